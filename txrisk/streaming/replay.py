@@ -1,0 +1,51 @@
+"""Backfills: feeding a stored table through a streaming job in ordered instalments."""
+
+import math
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from txrisk.functions.sql import count_at_most, number_array
+from txrisk.sources import files
+from txrisk.sources.scratch import scratch_folder
+from txrisk.streaming.runner import read_stream
+
+MIN_INSTALMENTS = 3
+ROWS_PER_INSTALMENT = 1_000_000_000
+
+
+def instalment_cuts(rows: DataFrame, clock: str, at_least: int = MIN_INSTALMENTS) -> list[int]:
+    """Values of the integer expression ``clock`` that cut ``rows`` into instalments of about equal size."""
+    parts = max(at_least, math.ceil(rows.count() / ROWS_PER_INSTALMENT))
+    shares = number_array([part / parts for part in range(1, parts)])
+    return rows.selectExpr(f"percentile_approx({clock}, {shares})").collect()[0][0] or []
+
+
+class Replay:
+    """A stream of ``rows`` that grows by one stretch of ``clock`` with every :meth:`deliver`.
+
+    An instalment is a folder of many files that appears in one step, so it is read in parallel and never
+    ahead of an earlier one.
+    """
+
+    def __init__(self, rows: DataFrame, clock: str, cuts: Sequence[int] | None = None):
+        self._spark, self._folder = rows.sparkSession, scratch_folder(rows.sparkSession, "replay")
+        cuts = instalment_cuts(rows, clock) if cuts is None else cuts
+        self.instalments = range(len(cuts) + 1)
+        number = count_at_most(number_array(cuts, "bigint"), len(cuts), clock)
+        rows.selectExpr("*", f"{number} AS instalment").write.partitionBy("instalment").parquet(f"{self._folder}/waiting")
+        self.stream = read_stream(self._spark, f"{self._folder}/delivered", rows.schema)
+
+    def deliver(self, number: int) -> None:
+        waiting = f"{self._folder}/waiting/instalment={number}"
+        if files.exists(self._spark, waiting):
+            files.publish(self._spark, waiting, f"{self._folder}/delivered/{number}")
+
+
+def backfill(start: Callable[..., StreamingQuery], *feeds: Replay) -> None:
+    """After each instalment of the ``feeds``, start the job on their streams and let it catch up and stop."""
+    for number in max((feed.instalments for feed in feeds), key=len):
+        for feed in feeds:
+            feed.deliver(number)
+        start(*(feed.stream for feed in feeds)).awaitTermination()
