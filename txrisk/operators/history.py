@@ -166,11 +166,13 @@ def _feature_columns() -> list[str]:
             ]
         columns += [f"{entity}_n AS {entity}_n_prev", f"transaction_dt - {entity}_last_dt AS {entity}_secs_since_last"]
     variance = _amount_variance()
+    # Trees can treat 0 specially, so an amount equal to the mean must give exactly 0, not rounding noise.
+    surplus = f"CAST(CAST(uid_n AS decimal(15, 0)) * CAST(amt AS {MONEY}) AS {AMOUNT_SUM}) - uid_amt"
     columns += [
         "try_divide(double(uid_amt), uid_n) AS uid_amt_mean_prev",
         f"sqrt(abs({variance})) * int({variance} >= {CONSTANT_VARIANCE}d) AS uid_amt_std_prev",
         "try_divide(transaction_amt, uid_amt_mean_prev) AS uid_amt_to_mean",
-        "(transaction_amt - uid_amt_mean_prev) / (uid_amt_std_prev + 1) AS uid_amt_zscore",
+        f"try_divide(double({surplus}), uid_n) / (uid_amt_std_prev + 1) AS uid_amt_zscore",
     ]
     for kind in _TRACKED:
         columns += [
