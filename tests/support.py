@@ -1,13 +1,16 @@
 """Helpers shared by the tests."""
 
+import io
 import math
 import os
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -94,3 +97,20 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     if wrong:
         differences = {name: pair for name, *pair in zip(names, *wrong[0]) if not same(*pair)}
         raise AssertionError(f"{len(wrong)} rows differ, first at {wrong[0][0][:2]}: {differences}")
+
+
+def assert_fields(actual: dict, expected: dict) -> None:
+    """``actual`` has every field of ``expected``, with the same value."""
+    assert {name: (actual[name], value) for name, value in expected.items() if not same(actual[name], value)} == {}
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def roc_auc(scored: pd.DataFrame) -> float:
+    """The share of (fraud, legitimate) pairs in which the fraud scores higher; ties count half."""
+    frauds, others = (scored.score[scored.is_fraud == label].to_numpy() for label in (1, 0))
+    return (1 + np.sign(frauds[:, None] - others).mean()) / 2

@@ -95,7 +95,7 @@ class Registry:
 
     def _append(self, name: str, record: dict) -> None:
         schema = StructType.fromDDL(TABLE_SCHEMAS[name])
-        row = small_frame(self.spark, [[record[column] for column in schema.names]], schema)
+        row = small_frame(self.spark, [[record.get(column) for column in schema.names]], schema)
         append_once(row, table_path(self.folder, name), f"entry-{uuid.uuid4().hex}")
 
     def describe(self, version: str) -> dict:

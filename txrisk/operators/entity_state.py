@@ -1,7 +1,7 @@
 """What the scoring stream remembers of cards and pseudo-users, as a table of events.
 
-A pseudo-user's events within seven days of its latest one are kept singly. Older ones are summed into one
-event per device and email domain, which preserves lifetime totals and the values it has used. A card's
+A pseudo-user's events within seven days of its latest one keep their own times. Older ones are summed into
+one event per device and email domain, which preserves lifetime totals and the values it has used. A card's
 state is the sum of its pseudo-users'. Being rows, not one value per key, the state of even the busiest
 card is spread over many tasks.
 """
@@ -9,36 +9,69 @@ card is spread over many tasks.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.operators.history import AMOUNT_SUM, SQUARE_SUM
+from txrisk.operators.history import AMOUNT_SUM, SQUARE_SUM, as_events
 from txrisk.operators.hot_keys import salted_lookup
 from txrisk.operators.ordered import running_totals
-from txrisk.schema import RETENTION_SECONDS
+from txrisk.schema import RETENTION_SECONDS, WINDOWS
+from txrisk.session import broadcast_bytes
 from txrisk.sources.scratch import materialize
 
 _POSITION = "struct(transaction_dt, transaction_id)"
 _IS_RECENT = f"transaction_dt >= last_dt - {RETENTION_SECONDS}"
 
+# An upper bound on a broadcast entry for a card or pseudo-user, whose keys are made of three numbers.
+_KEY_BYTES = 128
+
 
 def _with_last_time(events: DataFrame, key: str) -> DataFrame:
     latest = events.groupBy(key).agg(F.expr("max(transaction_dt) AS last_dt"))
-    return salted_lookup(events, latest, key, "transaction_id")
+    return salted_lookup(events, latest, key, _POSITION)
 
 
-def expire(events: DataFrame) -> DataFrame:
-    """Fold the events that no window can reach any more into their pseudo-user's totals."""
+def _fold(events: DataFrame, *apart: str) -> DataFrame:
+    """Sum the events that agree in entity, device, email and the expressions ``apart``, at their last position."""
     return (
-        _with_last_time(events, "uid")
-        .groupBy("card1", "uid", "device", "email", F.expr(f"IF({_IS_RECENT}, transaction_dt, NULL)"))
+        events.groupBy("card1", "uid", "device", "email", *map(F.expr, apart))
         .agg(
             F.expr(f"max({_POSITION}) AS position"),
             F.expr("sum(n) AS n"),
             F.expr(f"CAST(sum(amt) AS {AMOUNT_SUM}) AS amt"),
             F.expr(f"CAST(sum(amt_sq) AS {SQUARE_SUM}) AS amt_sq"),
         )
-        .select("card1", "uid", "position.*", "n", "amt", "amt_sq", "device", "email")
+        .selectExpr("card1", "uid", "position.*", "n", "amt", "amt_sq", "device", "email")
     )
 
 
+def expire(events: DataFrame) -> DataFrame:
+    """Fold the events that no window can reach any more into their pseudo-user's totals."""
+    return _fold(_with_last_time(events, "uid"), f"IF({_IS_RECENT}, transaction_dt, NULL)")
+
+
+def relevant_past(events: DataFrame, payments: DataFrame) -> DataFrame:
+    """As much of the stored events as the features of ``payments`` depend on.
+
+    Other cards are dropped, and a card's other pseudo-users count only towards the card. An event keeps
+    its own time only if the far edge of some payment's window can fall on either side of it. So what is
+    shuffled follows the size of the micro-batch, not the week of traffic behind a busy card.
+    """
+    count, first, last = payments.selectExpr("count(*)", "min(transaction_dt)", "max(transaction_dt)").collect()[0]
+    if not count:
+        return events.limit(0)
+
+    def mark_arriving(rows: DataFrame, key: str) -> DataFrame:
+        keys = as_events(payments).selectExpr(key, f"true AS {key}_arrives").distinct()
+        if count * _KEY_BYTES <= broadcast_bytes(events.sparkSession):
+            return rows.join(F.broadcast(keys), key, "left")
+        return salted_lookup(rows, keys, key, _POSITION)
+
+    marked = mark_arriving(mark_arriving(events, "card1").where("card1_arrives"), "uid")
+    blanks = {"uid": "string(card1)", "device": "NULL", "email": "NULL"}
+    pooled = marked.withColumns({name: F.expr(f"IF(uid_arrives, {name}, {blank})") for name, blank in blanks.items()})
+    near_edge = " OR ".join(f"transaction_dt BETWEEN {first - span} AND {last - span}" for span in WINDOWS.values())
+    edges_passed = " + ".join(f"int(transaction_dt >= {first - span})" for span in WINDOWS.values())
+    return materialize(_fold(pooled, edges_passed, f"IF({near_edge}, transaction_dt, NULL)"))
+
+
 def entity_summary(events: DataFrame) -> DataFrame:
     """One row per card and per pseudo-user: lifetime totals, the last seven days, and the values used."""
     entities = events.selectExpr("*", "explode(array(string(card1), uid)) AS entity_key")
@@ -80,8 +113,3 @@ def mark_late(requests: DataFrame, past: DataFrame) -> DataFrame:
         .where("is_request")
         .selectExpr("request_id", "coalesce(position <= position_before, false) AS is_late")
     )
-
-
-def events_of_cards(events: DataFrame, payments: DataFrame) -> DataFrame:
-    """The stored events of just those cards that occur in ``payments``, read once."""
-    return materialize(events.join(payments.select("card1").distinct(), "card1", "left_semi"))

@@ -1,58 +1,94 @@
 """The feature table, and the model input vectors made from it."""
 
 from collections.abc import Iterable, Sequence
-from itertools import groupby
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txrisk.functions.payment import flag_code, row_feature_columns
 from txrisk.operators.encoding import Encoders, source_column
 from txrisk.operators.history import history_features
 from txrisk.operators.prepare import with_identity
-from txrisk.schema import ENCODED_FEATURES, MAPPED_FEATURES
+from txrisk.schema import CATEGORY_COLUMNS, ENCODED_FEATURES, IDENTITY, MAPPED_FEATURES, TRANSACTIONS
 
+# Raw columns that labels, costs, row features, history or encoders read; the rest only feed the trees.
+_WORKING_COLUMNS = ("transaction_id", "transaction_dt", "transaction_amt", "is_fraud", "d1", *CATEGORY_COLUMNS)
+_PASSIVE_COLUMNS = frozenset(TRANSACTIONS.names + IDENTITY.names) - set(_WORKING_COLUMNS)
+_HOLDS = "packed_features"
 
-def feature_table(transactions: DataFrame, identity: DataFrame | None = None) -> DataFrame:
+
+def feature_table(
+    transactions: DataFrame, identity: DataFrame | None = None, for_inputs: Iterable[str] | None = None
+) -> DataFrame:
     """All raw columns, the pseudo-user, and the row and history features of every transaction.
 
     History is computed on a few narrow columns and joined back, so the hundreds of raw columns are
     never sorted by card. Filter the result, not the input: later rows need the earlier ones as history.
+    A table that is only meant ``for_inputs`` of models has these packed right at the scans.
     """
+    if for_inputs is not None:
+        names = list(for_inputs)
+        transactions = pack_inputs(transactions, names)
+        identity = None if identity is None else pack_inputs(identity, names)
     payments = transactions if identity is None else with_identity(transactions, identity)
     return with_features(payments, history_features(payments, cards=transactions))
 
 
 def with_features(payments: DataFrame, history: DataFrame, key: str = "transaction_id") -> DataFrame:
     """Add the row features and the already computed ``history`` features to ``payments``."""
-    return payments.selectExpr("*", *row_feature_columns()).join(history, key)
+    return payments.join(history, key).selectExpr("*", *row_feature_columns())
 
 
-def model_inputs(names: Iterable[str]) -> list[str]:
-    """The columns of the feature table that the given model features are made from."""
-    derived = {*ENCODED_FEATURES, *MAPPED_FEATURES}
-    return list(dict.fromkeys(["transaction_id", *(source_column(n) if n in derived else n for n in names)]))
+def _packed_places(rows: DataFrame) -> dict[str, tuple[str, int]]:
+    fields = (field for field in rows.schema if _HOLDS in field.metadata)
+    return {name: (field.name, place) for field in fields for place, name in enumerate(field.metadata[_HOLDS])}
 
 
-def feature_vectors(features: DataFrame, names: Sequence[str], encoders: Encoders, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns and ``features``: one 32-bit float per name, null where a value is missing.
+def pack_inputs(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Put the model inputs that ``rows`` can supply into one float array, and drop the passive raw columns.
 
-    Values that need no lookup are packed into one array first, so the encoder joins move narrow rows.
+    Joins and shuffles then move one block of 4-byte values instead of hundreds of 8-byte fields, and plans
+    stay narrow enough for whole-stage code generation. The array's metadata lists what it holds.
     """
+    done, columns = {*_packed_places(rows), *ENCODED_FEATURES}, set(rows.columns)
+    values = {}
+    for name in names:
+        source = source_column(name) if name in MAPPED_FEATURES else name
+        if name not in done and source in columns:
+            values[name] = f"`{name}`" if source == name else flag_code(source)
+    kept = [name for name in rows.columns if name not in _PASSIVE_COLUMNS]
+    if not values:
+        return rows.selectExpr(*kept)
+    block = F.expr(f"array({', '.join(f'float({value})' for value in values.values())})")
+    block_name = f"_from_{next(iter(values))}"
+    return rows.select("*", block.alias(block_name, metadata={_HOLDS: list(values)})).selectExpr(*kept, block_name)
+
+
+def feature_vectors(features: DataFrame, names: Sequence[str], encoders: Encoders, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns and ``features``: one 32-bit float per name, null where a value is missing."""
+    packed = pack_inputs(features, names)
+    places = _packed_places(packed)
+    unknown = [name for name in names if name not in places and name not in ENCODED_FEATURES]
+    if unknown:
+        raise ValueError(f"the feature table cannot supply {unknown}")
     encoded = [name for name in names if name in ENCODED_FEATURES]
-    plain = [name for name in names if name not in ENCODED_FEATURES]
-    values = (flag_code(source_column(name)) if name in MAPPED_FEATURES else f"`{name}`" for name in plain)
-    packed = features.selectExpr("*", f"CAST(array({', '.join(values)}) AS array<float>) AS _plain")
-    coded = encoders.apply(packed, encoded, list(dict.fromkeys(["transaction_id", *keep, "_plain"])))
-
-    pieces, taken = [], 0
-    for is_encoded, run in groupby(names, ENCODED_FEATURES.__contains__):
-        run = list(run)
-        if is_encoded:
-            pieces.append(f"CAST(array({', '.join(run)}) AS array<float>)")
+    blocks = (block for block, _ in places.values())
+    coded = encoders.apply(packed, encoded, list(dict.fromkeys(["transaction_id", *keep, *blocks])))
+    places |= {name: ("_codes", place) for place, name in enumerate(encoded)}
+
+    runs: list[list] = []
+    for block, place in map(places.get, names):
+        if runs and runs[-1][0] == block and runs[-1][2] == place:
+            runs[-1][2] += 1
         else:
-            pieces.append(f"slice(_plain, {taken + 1}, {len(run)})")
-            taken += len(run)
-    return coded.selectExpr(*keep, f"concat({', '.join(pieces)}) AS features")
+            runs.append([block, place, place + 1])
+    # A whole block is null where an outer join found no partner.
+    vector = ", ".join(
+        f"coalesce(slice({block}, {start + 1}, {end - start}), array_repeat(float(NULL), {end - start}))"
+        for block, start, end in runs
+    )
+    with_codes = coded.selectExpr("*", f"CAST(array({', '.join(encoded)}) AS array<float>) AS _codes")
+    return with_codes.selectExpr(*keep, f"concat({vector}) AS features")
 
 
 def vector_columns(names: Sequence[str], wanted: Sequence[str]) -> list[str]:

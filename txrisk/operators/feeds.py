@@ -52,14 +52,32 @@ def _once(rows: DataFrame, expression: str, name: str) -> DataFrame:
 def _decode(rows: DataFrame, kinds: dict[str, tuple[str, ...]]) -> DataFrame:
     """Add ``_raw`` and ``_typed``: per kind of field, an array of the JSON values and of the decoded ones.
 
-    Arrays keep the plan a few expressions wide although a request has well over a hundred fields.
+    Arrays keep the plan a few expressions wide although a request has well over a hundred fields. Nearly
+    all requests hold only JSON numbers in their numeric fields, which the parser converts by itself; just
+    the others are parsed again to look at each value, and only they have ``_raw.number``.
     """
-    fields = ", ".join(f"{name} variant" for names in kinds.values() for name in names)
-    raw = ", ".join(f"array({', '.join(f'_body.{name}' for name in names)}) AS {kind}" for kind, names in kinds.items())
-    typed = ", ".join(f"transform(_raw.{kind}, _value -> {_DECODERS[kind]('_value')}) AS {kind}" for kind in kinds)
-    parsed = rows.selectExpr("*", f"{parse_object('payload', fields)} AS _body")
-    grouped = parsed.selectExpr(*rows.columns, f"IF(_body IS NULL, NULL, struct({raw})) AS _raw")
-    return _once(grouped, f"struct({typed})", "_typed")
+
+    def parsed(number_type: str) -> str:
+        types = {"whole": "variant", "number": number_type, "text": "variant"}
+        return parse_object("payload", ", ".join(f"{n} {types[kind]}" for kind, names in kinds.items() for n in names))
+
+    def values(body: str, kind: str, element_type: str = "variant") -> str:
+        return f"CAST(array({', '.join(f'{body}.{name}' for name in kinds[kind])}) AS array<{element_type}>)"
+
+    overflows = "array_max(_numbers) <=> double('inf') OR array_min(_numbers) <=> double('-inf')"
+    raw = ", ".join(
+        f"IF(_odd IS NULL, {'NULL' if kind == 'number' else values('_usual', kind)}, {values('_odd', kind)}) AS {kind}"
+        for kind in kinds
+    )
+    typed = {kind: f"transform(_raw.{kind}, _value -> {_DECODERS[kind]('_value')})" for kind in kinds}
+    typed["number"] = f"coalesce({typed['number']}, _numbers)"
+    return (
+        rows.selectExpr("*", f"{parsed('double')} AS _usual")
+        .selectExpr("*", f"{values('_usual', 'number', 'double')} AS _numbers")
+        .selectExpr("*", f"IF(_usual IS NULL OR {overflows}, {parsed('variant')}, NULL) AS _odd")
+        .selectExpr(*rows.columns, "_numbers", f"IF(_usual IS NULL AND _odd IS NULL, NULL, struct({raw})) AS _raw")
+        .transform(_once, f"struct({', '.join(f'{sql} AS {kind}' for kind, sql in typed.items())})", "_typed")
+    )
 
 
 def _typed_columns(kinds: dict[str, tuple[str, ...]]) -> list[str]:
@@ -70,7 +88,6 @@ def decode_payloads(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Replace ``payload`` by the typed ``fields``; one that is absent or of the wrong type is null."""
     vendor_columns = [name for name in fields if name not in request_fields(())]
     kinds = {kind: tuple(n for n in names if n in fields) for kind, names in _fields_by_kind(vendor_columns).items()}
-    kinds = {kind: names for kind, names in kinds.items() if names}
     others = [name for name in rows.columns if name != "payload"]
     return _decode(rows, kinds).selectExpr(*others, *_typed_columns(kinds))
 
@@ -79,24 +96,23 @@ def check_requests(requests: DataFrame, vendor_columns: Sequence[str] = REQUEST_
     """Add the typed input fields and ``errors``: a ``(field, message, error_type)`` for every broken rule."""
     kinds = _fields_by_kind(vendor_columns)
     places = {name: f"{kind}[{place}]" for kind, names in kinds.items() for place, name in enumerate(names)}
-    single = [_error(is_missing(f"_raw.{places[n]}"), f"'{n}'", "is required", "missing") for n in _REQUIRED_FIELDS]
+    absent = {name: f"_typed.{places[name]} IS NULL AND {is_missing(f'_raw.{places[name]}')}" for name in _REQUIRED_FIELDS}
+    single = [_error(when, f"'{name}'", "is required", "missing") for name, when in absent.items()]
     single += [
         _error(broken.format(f"_typed.{places[name]}"), f"'{name}'", message, "out_of_range")
         for name, (broken, message) in _RANGES.items()
     ]
 
-    def each(kind: str, when: str, message: str, error_type: str) -> str:
+    def each(kind: str, suspect: str, when: str, message: str, error_type: str) -> str:
         error = _error(when, f"{text_array(kinds[kind])}[_place]", message, error_type)
-        return f"transform(_typed.{kind}, (_value, _place) -> {error})"
-
-    checks = [
-        f"array({', '.join(single)})",
-        each("text", f"length(_value) > {MAX_TEXT_LENGTH}", f"is longer than {MAX_TEXT_LENGTH} characters", "too_long"),
-        *(
-            each(kind, f"_value IS NULL AND NOT {is_missing(f'_raw.{kind}[_place]')}", message, "wrong_type")
-            for kind, message in _TYPE_MESSAGES.items()
-        ),
-    ]
+        return f"IF({suspect}, transform(_typed.{kind}, (_value, _place) -> {error}), array())"
+
+    too_long = f"is longer than {MAX_TEXT_LENGTH} characters"
+    checks = [f"array({', '.join(single)})"]
+    checks.append(each("text", "true", f"length(_value) > {MAX_TEXT_LENGTH}", too_long, "too_long"))
+    for kind, message in _TYPE_MESSAGES.items():
+        undecoded = f"_value IS NULL AND NOT {is_missing(f'_raw.{kind}[_place]')}"
+        checks.append(each(kind, f"_raw.{kind} IS NOT NULL", undecoded, message, "wrong_type"))
     errors = f"IF(_raw IS NULL, array({_UNREADABLE}), sort_array(array_compact(concat({', '.join(checks)}))))"
     checked = _once(_decode(requests, kinds), errors, "errors")
     return checked.selectExpr(*requests.columns, "errors", *_typed_columns(kinds))

@@ -9,7 +9,7 @@ from txrisk.session import min_task_rows, slice_limit, small_frame
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict:
-    """The values of ``key`` that hold more than a task's share of the rows, with the tasks each would fill.
+    """The values of ``key`` that would more than fill a shuffle partition, with the slices each needs.
 
     Fewer than ``slice_limit`` values can exceed ``1 / slice_limit`` of the rows, which bounds the result.
     """
@@ -17,16 +17,16 @@ def hot_keys(rows: DataFrame, key: str) -> dict:
     largest = rows.groupBy(key).count().where(f"count > {floor}").orderBy(F.desc("count")).limit(limit).collect()
     if not largest:
         return {}
-    share = max(floor, rows.count() / limit)
-    return {value: math.ceil(count / share) for value, count in largest if count > share}
+    slice_rows = rows.count() / limit
+    return {value: math.ceil(count / slice_rows) for value, count in largest if count > 2 * slice_rows}
 
 
-def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, row_id: str) -> DataFrame:
-    """Left-join a table with one row per text ``key``, spreading each hot key's rows by ``row_id``."""
+def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, row_id: str = "transaction_id") -> DataFrame:
+    """Left-join a table with one row per ``key``, spreading each hot key's rows by ``row_id``."""
     hot = hot_keys(rows, key)
     if not hot:
         return rows.join(lookup, key, "left")
-    salts = F.broadcast(small_frame(rows.sparkSession, hot.items(), f"{key} string, _salts int"))
+    salts = F.broadcast(small_frame(rows.sparkSession, hot.items(), f"{key} {dict(rows.dtypes)[key]}, _salts int"))
     salted = rows.join(salts, key, "left").selectExpr(
         "* EXCEPT (_salts)", f"int(pmod(xxhash64({row_id}), coalesce(_salts, 1))) AS _salt"
     )

@@ -1,12 +1,12 @@
 """Exploratory summaries of labelled payments. All are combined before their shuffle."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.payment import DAY, PSEUDO_USER
+from txrisk.functions.sql import text_array
 from txrisk.operators.ordered import ladder_quantiles, percentiles, value_ladder
 
 _SIZE_AND_RATE = ("count(*) AS n_rows", "avg(is_fraud) AS fraud_rate")
@@ -138,38 +138,34 @@ def pseudo_user_purity(payments: DataFrame, large: int = 5) -> DataFrame:
     )
 
 
-def null_counts(rows: DataFrame) -> DataFrame:
-    """``column_name``, ``n_null`` and ``n_rows`` of every column, in one pass.
-
-    Columns go missing in blocks, so rows are first counted by their pattern of nulls, 64 columns to a
-    word. That keeps the aggregation a few fields wide however many columns there are.
-    """
-    words = [rows.columns[start : start + 64] for start in range(0, len(rows.columns), 64)]
-    masks = (
-        reduce("{} | {}".format, (f"shiftleft(bigint(`{name}` IS NULL), {bit})" for bit, name in enumerate(word)))
-        for word in words
-    )
-    names = ", ".join(f"array({', '.join(map(repr, word))})" for word in words)
-    return (
-        rows.selectExpr(f"posexplode(array({', '.join(masks)})) AS (word, mask)")
-        .groupBy("word", "mask")
-        .count()
-        .selectExpr("mask", "count", f"posexplode(array({names})[word]) AS (bit, column_name)")
-        .groupBy("column_name")
-        .agg(F.expr("sum(count * bit_get(mask, bit)) AS n_null"), F.expr("sum(count) AS n_rows"))
+def _filled_counts(rows: DataFrame) -> DataFrame:
+    """``column_name``, ``n_filled`` and the table's ``n_rows`` for every column, from one aggregation."""
+    counts = ", ".join(f"count(`{name}`)" for name in rows.columns)
+    return rows.selectExpr("count(*) AS n_rows", f"array({counts}) AS counts").selectExpr(
+        f"inline(arrays_zip({text_array(rows.columns)}, counts)) AS (column_name, n_filled)", "n_rows"
     )
 
 
-def null_rates(rows: DataFrame) -> DataFrame:
-    """The number and share of nulls in every column."""
-    return null_counts(rows).selectExpr("column_name", "n_null", "n_null / n_rows AS null_rate")
+def null_rates(transactions: DataFrame, identity: DataFrame | None = None) -> DataFrame:
+    """The number and share of nulls in every column of the transactions, joined with ``identity`` if given.
+
+    The tables are counted apart and matched by id alone, so no wide row is joined.
+    """
+    counts = _filled_counts(transactions)
+    if identity is not None:
+        matched = identity.join(transactions, "transaction_id", "left_semi").drop("transaction_id")
+        counts = counts.union(_filled_counts(matched))
+    total = "max(n_rows) OVER ()"
+    return counts.selectExpr(
+        "column_name", f"{total} - n_filled AS n_null", f"try_divide({total} - n_filled, {total}) AS null_rate"
+    )
 
 
 def null_blocks(numbered_columns: DataFrame) -> DataFrame:
     """Group columns named like ``v7`` by their whole-number percentage of nulls."""
     return (
-        null_counts(numbered_columns)
-        .groupBy(F.expr("int(rint(100 * n_null / n_rows))").alias("null_percent"))
+        _filled_counts(numbered_columns)
+        .groupBy(F.expr("int(rint(try_divide(100 * (n_rows - n_filled), n_rows)))").alias("null_percent"))
         .agg(
             F.expr("int(count(*)) AS n_columns"),
             F.expr("sort_array(collect_list(int(regexp_extract(column_name, '[0-9]+$', 0)))) AS column_numbers"),

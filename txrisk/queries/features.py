@@ -86,5 +86,6 @@ def target_encode_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction's input vector for the served model."""
-    vectors = inputs.served_model(spark, data_dir).vectors(inputs.features(spark, data_dir), ["transaction_id"])
+    model = inputs.served_model(spark, data_dir)
+    vectors = model.vectors(inputs.features(spark, data_dir, model.feature_names), ["transaction_id"])
     return vectors.selectExpr("*", "size(features) - size(array_compact(features)) AS n_missing")

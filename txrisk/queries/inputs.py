@@ -43,8 +43,9 @@ def payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_identity(transactions(spark, data_dir), identity(spark, data_dir))
 
 
-def features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_table(transactions(spark, data_dir), identity(spark, data_dir))
+def features(spark: SparkSession, data_dir: str, names: Iterable[str]) -> DataFrame:
+    """The feature table, reduced to what models with the input ``names`` read."""
+    return feature_table(transactions(spark, data_dir), identity(spark, data_dir), names)
 
 
 def bounds(spark: SparkSession, data_dir: str) -> SplitBounds:

@@ -99,12 +99,9 @@ def monitor_and_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skew_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far logged features, scores and decisions differ from an offline run of the first model."""
-    report = check_serving_skew(
-        inputs.features(spark, data_dir),
-        inputs.prediction_log(spark, data_dir),
-        Registry(spark, data_dir).load(inputs.FIRST_VERSION),
-        f"{scratch_folder(spark, 'skew')}/report.json",
-    )
+    model = Registry(spark, data_dir).load(inputs.FIRST_VERSION)
+    features, log = inputs.features(spark, data_dir, model.feature_names), inputs.prediction_log(spark, data_dir)
+    report = check_serving_skew(features, log, model, f"{scratch_folder(spark, 'skew')}/report.json")
     return inputs.records(
         spark,
         [report],
@@ -121,6 +118,6 @@ def skew_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(read_table(spark, data_dir, "model_versions").select("model_version", "target_prior"), "model_version")
     )
     encoders = Encoders(read_table(spark, data_dir, "model_encoders"), "target_prior", scope=("model_version",))
-    rows = inputs.features(spark, data_dir).join(logged, "transaction_id")
+    rows = inputs.features(spark, data_dir, LOGGED_FEATURES).join(logged, "transaction_id")
     pairs = feature_vectors(rows, LOGGED_FEATURES, encoders, ["model_version", "logged"])
     return feature_mismatches(pairs, LOGGED_FEATURES, LOGGED_FEATURES, ["model_version"])

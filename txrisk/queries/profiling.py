@@ -50,7 +50,7 @@ def uid_purity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing share of every transaction and identity column."""
-    return profile.null_rates(inputs.payments(spark, data_dir))
+    return profile.null_rates(inputs.transactions(spark, data_dir), inputs.identity(spark, data_dir))
 
 
 def null_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from txrisk.models import importance, registry, scoring
 from txrisk.models.boosting import stopping_curve
 from txrisk.models.bundle import REFERENCE_ROWS, Model
-from txrisk.operators.features import model_inputs
 from txrisk.operators.sampling import sample_condition
 from txrisk.plans.evaluation import score_table
 from txrisk.queries import inputs
@@ -20,7 +19,8 @@ TOP_SHAPLEY_FEATURES = 20
 
 
 def _served_vectors(spark: SparkSession, data_dir: str, split: str | None = None) -> tuple[Model, DataFrame]:
-    model, features = inputs.served_model(spark, data_dir), inputs.features(spark, data_dir)
+    model = inputs.served_model(spark, data_dir)
+    features = inputs.features(spark, data_dir, model.feature_names)
     if split:
         features = features.where(inputs.bounds(spark, data_dir).condition(split))
     return model, model.vectors(features, ["transaction_id", "is_fraud"])
@@ -29,7 +29,7 @@ def _served_vectors(spark: SparkSession, data_dir: str, split: str | None = None
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served model's raw score, calibrated score and decision for every transaction."""
     model, out = inputs.served_model(spark, data_dir), scratch_folder(spark, "scored")
-    return score_table(inputs.features(spark, data_dir), model, out).drop("model_version")
+    return score_table(inputs.features(spark, data_dir, model.feature_names), model, out).drop("model_version")
 
 
 def path_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def build_drift_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     models, is_valid = inputs.scratch_registry(spark, data_dir), inputs.bounds(spark, data_dir).condition("valid")
     model = inputs.served_model(spark, data_dir)
     is_drawn = sample_condition(inputs.transactions(spark, data_dir).where(is_valid), REFERENCE_ROWS)
-    sample = inputs.features(spark, data_dir).where(f"{is_valid} AND {is_drawn}")
+    sample = inputs.features(spark, data_dir, model.feature_names).where(f"{is_valid} AND {is_drawn}")
     models.write_reference(model, model.reference_rows(model.vectors(sample, ["transaction_id", "is_fraud"])))
     return models.reference(model.version).selectExpr(
         "transaction_id", "int(is_fraud) AS is_fraud", "score", "log_amt", "card1_n_prev", "device_type_map", "addr1_freq"
@@ -83,8 +83,7 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     for number, version in enumerate(stored.versions()):
         stored.load(version).save(f"{folder}/{number}")
         copies.append(Model.load(spark, f"{folder}/{number}"))
-    needed = model_inputs(name for model in copies for name in model.feature_names)
-    features = materialize(inputs.features(spark, data_dir).selectExpr(*needed))
+    features = materialize(inputs.features(spark, data_dir, (name for copy in copies for name in copy.feature_names)))
     descriptions = (
         model.score(features, ()).select(
             F.lit(model.version).alias("model_version"),

@@ -22,6 +22,8 @@ def build_session(name: str = "txrisk", master: str | None = None, settings: dic
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Rows of several hundred columns stay in the CPU cache only in small batches.
+        "spark.sql.parquet.columnarReaderBatchSize": "512",
         # A micro-batch runs more distinct stages than the default cache of compiled code holds.
         "spark.sql.codegen.cache.maxEntries": "2000",
     }
@@ -36,7 +38,7 @@ def slice_limit(spark: SparkSession) -> int:
 
 def min_task_rows(spark: SparkSession) -> int:
     """The number of rows below which splitting a group costs more than it saves."""
-    return int(spark.conf.get(MIN_TASK_ROWS, "50000"))
+    return int(spark.conf.get(MIN_TASK_ROWS, "100000"))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

@@ -9,11 +9,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.operators.entity_state import entity_summary, events_of_cards, expire, mark_late
-from txrisk.operators.features import with_features
+from txrisk.operators.entity_state import entity_summary, expire, mark_late, relevant_past
+from txrisk.operators.features import pack_inputs, with_features
 from txrisk.operators.feeds import accepted, check_requests
 from txrisk.operators.history import EVENT_SCHEMA, as_events, history_features
-from txrisk.schema import REQUEST_VENDOR_COLUMNS
+from txrisk.schema import vendor_inputs
 from txrisk.sources.logs import append_once
 from txrisk.sources.scratch import materialize
 from txrisk.sources.tables import spread
@@ -44,7 +44,7 @@ class FeatureState:
         """Handle typed payments that arrive in event order; ``emit`` receives their ids and history features."""
         if self.events.has(batch):
             return
-        emit(history_features(payments, past=events_of_cards(self.events.unmerged(), payments)), batch)
+        emit(history_features(payments, past=relevant_past(self.events.unmerged(), payments)), batch)
         self.events.upsert(as_events(payments), batch)
 
     def take_requests(
@@ -53,18 +53,18 @@ class FeatureState:
         batch: Batch,
         set_aside_dir: str,
         emit: Emit | None = None,
-        vendor_columns: Sequence[str] = REQUEST_VENDOR_COLUMNS,
+        for_inputs: Sequence[str] = (),
     ) -> None:
-        """Handle raw requests; ``emit`` receives the accepted ones as rows of the feature table.
+        """Handle raw requests; ``emit`` receives the accepted ones as a feature table ``for_inputs`` of models.
 
         Invalid requests, and late ones that are not after everything their card has seen (retries among
         them), are logged in ``set_aside_dir`` and leave the state alone.
         """
         if self.events.has(batch):
             return
-        checked = materialize(check_requests(spread(requests), vendor_columns))
+        checked = materialize(pack_inputs(check_requests(spread(requests), vendor_inputs(for_inputs)), for_inputs))
         valid = accepted(checked)
-        past = events_of_cards(self.events.unmerged(), valid)
+        past = relevant_past(self.events.unmerged(), valid)
         judged = materialize(checked.join(mark_late(valid, past), "request_id", "left"))
         set_aside = judged.where("is_late IS NOT false").selectExpr(
             *("request_id", "received_at", "payload", "IF(is_late, 'late', 'invalid') AS status"),

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from txrisk.models.bundle import Model
 from txrisk.models.registry import Registry
 from txrisk.operators.features import vector_columns
-from txrisk.schema import LOGGED_FEATURES, TABLE_SCHEMAS, vendor_inputs
+from txrisk.schema import LOGGED_FEATURES, TABLE_SCHEMAS
 from txrisk.sources.logs import append_once, read_log
 from txrisk.sources.scratch import materialize
 from txrisk.streaming.requests import SET_ASIDE_SCHEMA, FeatureState
@@ -67,8 +67,8 @@ class ScoringStream:
             append_once(reduce(lambda a, b: a.unionByName(b, True), records), self._log_dir, batch.name)
 
         if duties:
-            vendor_columns = vendor_inputs(name for model in duties.values() for name in model.feature_names)
-            self._state.take_requests(requests, batch, self._set_aside_dir, log, vendor_columns)
+            names = [name for model in duties.values() for name in model.feature_names]
+            self._state.take_requests(requests, batch, self._set_aside_dir, log, names)
 
     def _duties(self, requests: DataFrame) -> dict[str, Model]:
         """The models that this micro-batch needs, each under the condition that selects its requests."""
