@@ -11,7 +11,6 @@ from txrisk.models.calibration import Calibration
 from txrisk.models.forest import Forest
 from txrisk.operators.encoding import Encoders
 from txrisk.schema import TABLE_SCHEMAS
-from txrisk.session import small_frame
 
 
 def leaf(value: float, cover: int = 10) -> dict:
@@ -43,7 +42,8 @@ def tiny_model(spark: SparkSession, offset: float = 0.0, **changes) -> Model:
         split("card1_cnt_1h", 0.5, leaf(-3 + offset), leaf(offset)),
         split("device_info_te", 0.5, leaf(0.0), leaf(2.0)),
     ]
-    codes = small_frame(spark, [("device_info_te", " Télé ", 0.9)], "feature string, category_key string, encoded double")
+    entry = {"feature": "device_info_te", "category_key": " Télé ", "encoded": 0.9}
+    codes = frame(spark, [entry], TABLE_SCHEMAS["model_encoders"])
     forest = forest_of(spark, trees, ["transaction_amt", "card1_cnt_1h", "device_info_te"])
     model = Model("", forest, Encoders(codes, 0.03), Calibration((0.0, 1.0), (0.0, 1.0)), Thresholds(0.4, float("inf")))
     return replace(model, **changes)

@@ -51,7 +51,8 @@ def test_the_latest_row_wins_and_fraud_wins_a_tie(spark):
 def registry(spark, tmp_path):
     models = Registry(spark, str(tmp_path / "models"))
     model = models.register(tiny_model(spark, monitor_columns=("transaction_amt", "never_logged")), NOON)
-    models.write_reference(model, spark.range(600).selectExpr("id % 100 / 100 AS score", "float(id % 50) AS transaction_amt"))
+    reference = spark.range(600).selectExpr("id % 100 / 100 AS score", "float(id % 50) AS transaction_amt")
+    models.write_reference(model, reference)
     return models
 
 
@@ -64,7 +65,8 @@ def test_only_shifted_recent_traffic_raises_the_alarm(spark, registry, tmp_path)
         ]
 
     def check(records):
-        log, labels = frame(spark, records, TABLE_SCHEMAS["prediction_log"]), frame(spark, [], TABLE_SCHEMAS["label_log"])
+        log = frame(spark, records, TABLE_SCHEMAS["prediction_log"])
+        labels = frame(spark, [], TABLE_SCHEMAS["label_log"])
         return check_drift(log, labels, registry, str(tmp_path), rules=DriftRules(window=500), now=NOON)
 
     calm = check(logged(range(500), 2.5) + logged(range(500, 1_000), 1.0))

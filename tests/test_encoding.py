@@ -30,7 +30,8 @@ def test_codes_equal_brute_force_whether_broadcast_or_shuffled(spark, any_size):
     for payment in later:
         for name in FEATURES:
             value = payment.get(source_column(name))
-            labels = [row["is_fraud"] for row in train if row[source_column(name)] == (value if value != "__nan__" else None)]
+            value = None if value == "__nan__" else value
+            labels = [row["is_fraud"] for row in train if row[source_column(name)] == value]
             code = len(labels) / 300 if name.endswith("freq") else (sum(labels) + 100 * prior) / (len(labels) + 100)
             assert_fields(coded[payment["transaction_id"]], {name: code})
 

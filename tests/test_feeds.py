@@ -93,7 +93,8 @@ def test_one_bad_label_rejects_its_post(spark):
         post(good, None): ["labels[1].transaction_id", "labels[1].is_fraud"],
         post(good, good | {"is_fraud": 2}): ["labels[1].is_fraud"],
         post(good | {"is_fraud": True}): ["labels[0].is_fraud"],
-        post(good | {"transaction_id": -1, "transaction_dt": 1.5}): ["labels[0].transaction_id", "labels[0].transaction_dt"],
+        post(good | {"transaction_id": -1}): ["labels[0].transaction_id"],
+        post(good | {"transaction_dt": 1.5}): ["labels[0].transaction_dt"],
         post(good) + "]": ["payload"],
         None: ["payload"],
     }

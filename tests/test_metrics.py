@@ -72,7 +72,8 @@ def test_the_cheapest_thresholds_equal_brute_force(spark, any_size, costs, limit
 
     def price(review, block):
         reviewed = costs.review + (1 - costs.catch_rate) * amounts * frauds
-        each = np.select([scores >= block, scores >= review], [costs.false_decline * ~frauds, reviewed], amounts * frauds)
+        blocked, approved = costs.false_decline * ~frauds, amounts * frauds
+        each = np.select([scores >= block, scores >= review], [blocked, reviewed], approved)
         return round(each.sum(), 6), review, block
 
     expected = min(price(*pair) for pair in combinations_with_replacement([*values, math.inf], 2))

@@ -37,7 +37,7 @@ def run_ingest(spark, folder: Path, transactions: list[dict], identities: list[d
 
 
 def raw(number: int, dt: int) -> dict:
-    return {"transaction_id": number, "transaction_dt": dt, "transaction_amt": 49.951, "is_fraud": number % 2, "card1": 300}
+    return dict(transaction_id=number, transaction_dt=dt, transaction_amt=49.951, is_fraud=number % 2, card1=300)
 
 
 def test_ingest_joins_narrows_and_orders(spark, tmp_path):

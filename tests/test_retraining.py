@@ -59,14 +59,15 @@ def test_a_better_challenger_becomes_champion(evidence, registry, tmp_path):
     assert run["champion_pr_auc"] == pytest.approx(run["holdout_frauds"] / run["holdout_rows"])
     assert [term.version for term in registry.terms()] == ["1", "2"]
     assert registry.reference("2").count() == registry.load("2").notes["holdout_rows"] == run["holdout_rows"]
-    assert [(row.run_trigger, row.reason) for row in registry.table("retrain_runs").collect()] == [("drift", run["reason"])]
+    (recorded,) = registry.table("retrain_runs").collect()
+    assert (recorded.run_trigger, recorded.reason) == ("drift", run["reason"])
     assert not list((tmp_path / "running").glob("*.json"))
 
 
 def test_holdout_labels_change_no_score(evidence, clueless):
     features = evidence.labelled_features(clueless.feature_names, RetrainRules())
     flipped = features.selectExpr("* EXCEPT (is_fraud)", "IF(row_role = 'holdout', 1 - is_fraud, is_fraud) AS is_fraud")
-    first, second = (fit_challenger(rows, clueless, QUICK, FEW_FINAL_ROUNDS) for rows in (features, flipped))
+    first, second = (fit_challenger(rows, clueless.describe(), QUICK, FEW_FINAL_ROUNDS) for rows in (features, flipped))
     scores = first.model.score_vectors(first.holdout, ["transaction_id", "is_fraud"])
     assert keyed(scores.drop("is_fraud")) == keyed(second.model.score_vectors(second.holdout, ["transaction_id"]))
     assert roc_auc(scores.toPandas()) > 0.72

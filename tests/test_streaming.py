@@ -33,7 +33,7 @@ def as_requests(spark, payments: list[dict], first_id: int = 0):
 
 
 def payment(number: int, dt: int, **fields) -> dict:
-    return {"transaction_id": number, "transaction_dt": dt, "transaction_amt": 10.0, "card1": 1, "product_cd": "W"} | fields
+    return dict(transaction_id=number, transaction_dt=dt, transaction_amt=10.0, card1=1, product_cd="W", **fields)
 
 
 def test_online_features_equal_brute_force_over_the_accepted_requests(spark, tmp_path, any_size):
@@ -53,7 +53,7 @@ def test_online_features_equal_brute_force_over_the_accepted_requests(spark, tmp
             lambda rows, _: emitted.update(keyed(rows.select("request_id", *HISTORY_FEATURES), "request_id")),
         )
 
-    statuses = {number: row["status"] for number, row in keyed(read_log(spark, aside, SET_ASIDE_SCHEMA), "request_id").items()}
+    statuses = dict(read_log(spark, aside, SET_ASIDE_SCHEMA).select("request_id", "status").collect())
     assert set(statuses.values()) == {"invalid", "late"} and len(statuses) + len(emitted) == len(feed)
     for number, request in enumerate(feed):
         if "transaction_id" not in request:
@@ -116,7 +116,8 @@ def test_a_promoted_model_serves_as_soon_as_it_can_be_loaded(spark, service):
 
 
 def test_rejected_posts_are_quarantined_with_their_errors(spark, tmp_path):
-    posts = [(1, at(0), '{"labels": [{"transaction_id": 4, "is_fraud": 1}]}'), (2, at(1), '{"labels": [{"is_fraud": 1}]}')]
+    good, bad = '{"labels": [{"transaction_id": 4, "is_fraud": 1}]}', '{"labels": [{"is_fraud": 1}]}'
+    posts = [(1, at(0), good), (2, at(1), bad)]
     feed = Replay(small_frame(spark, posts, TABLE_SCHEMAS["label_posts"]), "post_id")
     log, quarantine, checkpoint = (str(tmp_path / name) for name in ("log", "quarantine", "checkpoint"))
     backfill(lambda rows: start_label_intake(rows, log, quarantine, checkpoint), feed)

@@ -41,7 +41,7 @@ def test_ties_stay_together_and_move_the_live_cut(spark):
 def test_the_split_job_stores_bounds_and_live_rows(spark, tmp_path):
     paths = str(tmp_path / "split.json"), str(tmp_path / "live")
     summary = split_by_time(timed(spark, range(100)), *paths, SplitFractions(0.5, 0.25, 0.2))
-    assert {row.split_name: row.n_rows for row in summary.collect()} == {"train": 50, "valid": 25, "test": 25, "live": 5}
+    assert dict(summary.select("split_name", "n_rows").collect()) == {"train": 50, "valid": 25, "test": 25, "live": 5}
     assert load_bounds(spark, paths[0]) == SplitBounds(50, 75, 95)
     assert spark.read.parquet(paths[1]).count() == 5
 

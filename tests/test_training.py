@@ -24,8 +24,8 @@ def labelled_vectors(spark, count: int, seed: int):
     signal, missing = draw.normal(size=count), draw.random(count) < 0.3
     frauds = draw.random(count) < 1 / (1 + np.exp(3 - 2 * signal - 3 * missing))
     rows = [
-        (number, int(frauds[number]), [signal[number], None if missing[number] else draw.normal(9), draw.normal(), None])
-        for number in range(count)
+        (no, int(frauds[no]), [signal[no], None if missing[no] else draw.normal(9), draw.normal(), None])
+        for no in range(count)
     ]
     return small_frame(spark, rows, "transaction_id bigint, is_fraud int, features array<float>")
 
@@ -92,7 +92,8 @@ def test_tuning_keeps_its_history_and_refits_the_winner(train, valid, tmp_path):
 def test_the_logistic_baseline_minimises_its_stated_loss(train):
     rows = with_logistic_score(train, train, train.columns).toPandas()
     values = pd.DataFrame(rows.features.tolist(), dtype=float).dropna(axis=1, how="all")
-    design = pd.concat([values.fillna(values.median()), values.isna().loc[:, values.isna().any()]], axis=1).astype(float)
+    indicators = values.isna().loc[:, values.isna().any()].astype(float)
+    design = pd.concat([values.fillna(values.median()), indicators], axis=1)
     x = np.c_[(design - design.mean()) / design.std(ddof=0), np.ones(len(rows))]
     penalised, weights = np.diag([1.0] * (x.shape[1] - 1) + [0.0]), np.zeros(x.shape[1])
     for _ in range(20):

@@ -114,7 +114,7 @@ def test_a_bundle_scores_like_the_model_it_was_saved_from(spark, tmp_path):
     model = tiny_model(spark, version="9", notes={"best_round": 2})
     model.save(str(tmp_path))
     loaded = Model.load(spark, str(tmp_path))
-    payments = [payment | {"device_info": " Télé "} if payment["is_fraud"] else payment for payment in make_payments(50)]
+    payments = [row | {"device_info": " Télé "} if row["is_fraud"] else row for row in make_payments(50)]
     features = feature_table(frame(spark, payments, SCHEMA))
     assert loaded.describe() == model.describe()
     scores = keyed(loaded.score(features, ["transaction_id"]))
@@ -149,7 +149,8 @@ def test_a_new_reference_replaces_only_its_own_version(spark, tmp_path):
 
 def test_the_drift_reference_holds_valid_rows_as_batch_scoring_sees_them(spark):
     folder = data_dir("sf0.001")
-    reference, scores = keyed(stored_models.build_drift_reference(spark, folder)), keyed(stored_models.batch_score(spark, folder))
+    reference = keyed(stored_models.build_drift_reference(spark, folder))
+    scores = keyed(stored_models.batch_score(spark, folder))
     valid = inputs.transactions(spark, folder).where(inputs.bounds(spark, folder).condition("valid"))
     assert set(reference) == set(keyed(valid.select("transaction_id")))
     assert all(row["score"] == scores[number]["score"] for number, row in reference.items())

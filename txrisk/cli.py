@@ -98,10 +98,12 @@ def _watch(streams: Sequence[StreamingQuery], seconds: float = float("inf")) ->
     transactions_csv=Option("the raw transaction file or folder", required=True),
     identity_csv=Option("the raw identity file or folder", required=True),
     sample=SAMPLE,
+    multi_line=Option("allow line breaks inside quoted fields; each file is then read by one task", False),
 )
-def ingest(spark, space, transactions_csv, identity_csv, sample):
+def ingest(spark, space, transactions_csv, identity_csv, sample, multi_line):
     """Join the raw CSV extracts and store the transaction table."""
-    preparation.ingest(spark, transactions_csv, identity_csv, space.transactions, CARD_FRACTION if sample else None)
+    fraction = CARD_FRACTION if sample else None
+    preparation.ingest(spark, transactions_csv, identity_csv, space.transactions, fraction, multi_line)
 
 
 @job(

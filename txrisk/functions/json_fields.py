@@ -1,18 +1,21 @@
 """Strict decoding of JSON text. Fields are read as variants, which remember their JSON type."""
 
+from txrisk.functions.sql import let
+
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
 
 
-def parse_object(text: str, fields: str) -> str:
-    """``text`` as a struct of ``fields`` if it is exactly one JSON object, else null.
+def parse_object(text: str, fields: str, result: str = "_body") -> str:
+    """``result``, an expression over the struct ``_body`` of ``fields``, if ``text`` is exactly one such object.
 
-    Spark stops reading after the first JSON value. Wrapping the text in an envelope that ends with its
-    own hash makes the parser read to the end, so trailing rubbish is noticed.
+    Anything else gives null. Spark stops reading after the first JSON value; wrapping the text in an
+    envelope that ends with its own hash makes the parser read to the end, so trailing rubbish is noticed.
     """
     envelope = f"""concat('{{"body":[', {text}, '],"seal":', string(xxhash64({text})), '}}')"""
     parsed = f"from_json({envelope}, 'body array<struct<{fields}>>, seal bigint, broken string', {_STRICT})"
     intact = f"_doc.broken IS NULL AND _doc.seal = xxhash64({text}) AND size(_doc.body) = 1"
-    return f"transform(array({parsed}), _doc -> IF({intact}, get(_doc.body, 0), NULL))[0]"
+    body = let("_doc", parsed, f"IF({intact}, get(_doc.body, 0), NULL)")
+    return let("_body", body, f"IF(_body IS NULL, NULL, {result})")
 
 
 def is_missing(variant: str) -> str:
@@ -32,7 +35,7 @@ def as_number(variant: str) -> str:
 def as_whole(variant: str) -> str:
     """The value as a 64-bit integer (12.0 is one), exact beyond 2^53; null if it is none."""
     exact = f"try_cast({_digits(variant)} AS decimal(38, 19))"
-    return f"transform(array({exact}), _exact -> IF(_exact = floor(_exact), try_cast(_exact AS bigint), NULL))[0]"
+    return let("_exact", exact, "IF(_exact = floor(_exact), try_cast(_exact AS bigint), NULL)")
 
 
 def as_text(variant: str) -> str:

@@ -30,6 +30,11 @@ def number_array(values: Sequence[float], element_type: str = "double") -> str:
     return f"CAST({elements} AS array<{element_type}>)"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is computed once however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def count_at_most(ascending: str, length: int, value: str) -> str:
     """How many elements of a sorted array are ``<= value``, by binary search."""
     steps = number_array([1 << bit for bit in reversed(range(length.bit_length()))], "int")

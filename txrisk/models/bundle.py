@@ -108,4 +108,5 @@ class Model:
         if about is None:
             raise FileNotFoundError(f"no complete model bundle in {folder}")
         nodes = spark.read.schema(TABLE_SCHEMAS["model_nodes"]).parquet(f"{folder}/nodes")
-        return cls.assemble(about, nodes, spark.read.schema(TABLE_SCHEMAS["model_encoders"]).parquet(f"{folder}/encoders"))
+        codes = spark.read.schema(TABLE_SCHEMAS["model_encoders"]).parquet(f"{folder}/encoders")
+        return cls.assemble(about, nodes, codes)

@@ -6,7 +6,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.sql import count_at_most, double, number_array
+from txrisk.functions.sql import count_at_most, double, let, number_array
 
 # This much of the raw score is mixed back in, so flat stretches of the map keep the ranking.
 RAW_SHARE = 1e-6
@@ -26,7 +26,7 @@ class Calibration:
         Equal scores are pooled first. MLlib then pools violators within each score range in parallel and
         merges only the resulting blocks.
         """
-        points = scored.groupBy(F.col(raw).alias("x")).agg(F.expr("avg(is_fraud) AS y"), F.expr("double(count(*)) AS n"))
+        points = scored.groupBy(F.col(raw).alias("x")).agg(F.avg("is_fraud").alias("y"), F.count("*").alias("n"))
         fitted = IsotonicRegression(featuresCol="x", labelCol="y", weightCol="n").fit(points)
         if not len(fitted.boundaries):
             raise ValueError("calibration needs at least one labelled row")
@@ -38,7 +38,7 @@ class Calibration:
         slope = f"({ys}[_k] - {ys}[_k - 1]) / ({xs}[_k] - {xs}[_k - 1])"
         value = f"""CASE _k WHEN 0 THEN {double(self.knot_y[0])} WHEN {size} THEN {double(self.knot_y[-1])}
             ELSE {ys}[_k - 1] + {slope} * ({raw} - {xs}[_k - 1]) END"""
-        return f"transform(array({count_at_most(xs, size, raw)}), _k -> {value})[0]"
+        return let("_k", count_at_most(xs, size, raw), value)
 
     def calibrated(self, raw: str) -> str:
         """The fraud probability for ``raw``, which rises strictly with it."""

@@ -107,7 +107,8 @@ class Registry:
 
     def versions(self) -> list[str]:
         """All versions, in the order of their registration."""
-        return [row[1] for row in sorted(self.table("model_versions").select("registered_at", "model_version").collect())]
+        registered = self.table("model_versions").selectExpr("unix_micros(registered_at)", "model_version")
+        return [version for _, version in sorted(registered.collect())]
 
     def load(self, version: str) -> Model:
         if bundle := self._stored(f"bundles/{version}"):
@@ -118,7 +119,8 @@ class Registry:
     def terms(self) -> list[Term]:
         """All terms, oldest first."""
         terms = champion_terms(self.table("model_versions"), self.table("retrain_runs"))
-        rows = terms.selectExpr("-recency", "model_version", "unix_micros(champion_from)", "unix_micros(champion_until)")
+        span = "unix_micros(champion_from)", "unix_micros(champion_until)"
+        rows = terms.selectExpr("-recency", "model_version", *span)
         return [Term(*row[1:]) for row in sorted(rows.collect())]
 
     def champion(self) -> str:

@@ -119,7 +119,7 @@ def margins_by_round(vectors: DataFrame, forest: Forest, first_round: int = 1) -
             if round_no >= first_round:
                 values, group, rows = np.unique(margin, return_inverse=True, return_counts=True)
                 frauds = np.bincount(group, matrix[width]).astype(np.int64)
-                yield {"round_no": np.full(len(rows), round_no, np.int32), "margin": values, "n": rows, "frauds": frauds}
+                yield dict(round_no=np.full(len(rows), round_no, np.int32), margin=values, n=rows, frauds=frauds)
 
     labelled = vectors.selectExpr("array_append(features, float(is_fraud)) AS features")
     return _map_batches(labelled, [forest], (), "round_no int, margin double, n bigint, frauds bigint", compute)

@@ -57,13 +57,13 @@ class Encoders:
         columns = list(dict.fromkeys(map(source_column, features)))
         keys = {column: self._lookup_key(f"'{column}'", category_key(column)) for column in columns}
         prior = self.prior if isinstance(self.prior, str) else double(self.prior)
-        coded = rows.selectExpr(*keep, f"{prior} AS _prior", *(f"{key} AS _key_{c}" for c, key in keys.items()))
+        coded = keyed = rows.selectExpr(*keep, f"{prior} AS _prior", *(f"{key} AS _key_{c}" for c, key in keys.items()))
         shared = F.broadcast(self._codes.where(~F.col("source").isin(self.oversized)))
         for column in sorted(columns, key=self.oversized.__contains__):
             renamed = (f"lookup_key AS _key_{column}", f"freq AS _{column}_freq", f"te AS _{column}_te")
             if column in self.oversized:
                 codes = self._codes.where(f"source = '{column}'").selectExpr(*renamed)
-                coded = salted_lookup(coded, codes, f"_key_{column}", "transaction_id")
+                coded = salted_lookup(coded, codes, f"_key_{column}", "transaction_id", census=keyed)
             else:
                 coded = coded.join(shared.selectExpr(*renamed), f"_key_{column}", "left")
         unknown = {name: "_prior" if name.endswith("_te") else "0d" for name in features}

@@ -1,6 +1,7 @@
 """Validating and decoding the raw JSON feeds, and encoding payments as requests.
 
-These are per-row expressions without a shuffle, so they apply to tables and streams alike.
+These are per-row expressions without a shuffle, so they apply to tables and streams alike. A request has
+well over a hundred fields; they travel as one array per kind (whole, number, text), which keeps plans narrow.
 """
 
 from collections.abc import Sequence
@@ -8,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from txrisk.functions.json_fields import as_number, as_text, as_whole, is_missing, parse_object
-from txrisk.functions.sql import text_array
+from txrisk.functions.sql import let, text_array
 from txrisk.schema import NUMERIC_FIELDS, REQUEST_VENDOR_COLUMNS, TEXT_FIELDS
 
 PRODUCT_CODES = ("W", "C", "R", "H", "S")
@@ -18,23 +19,34 @@ MAX_LABELS_PER_POST = 10_000
 
 _WHOLE_FIELDS = ("transaction_id", "transaction_dt", "card1")
 _REQUIRED_FIELDS = (*_WHOLE_FIELDS, "transaction_amt", "product_cd")
+_LABEL_FIELDS = ("transaction_id", "is_fraud", "transaction_dt")
 _DECODERS = {"whole": as_whole, "number": as_number, "text": as_text}
 _TYPE_MESSAGES = {"whole": "must be a whole 64-bit number", "number": "must be a number", "text": "must be a string"}
+
+# Per field, the condition that puts a decoded value out of range, and the message for it.
 _RANGES = {
     **dict.fromkeys((*_WHOLE_FIELDS, "d1"), ("{} < 0", "must not be negative")),
     "transaction_amt": (f"NOT ({{0}} > 0 AND {{0}} <= {MAX_AMOUNT})", f"must be above 0 and at most {MAX_AMOUNT}"),
     "product_cd": (f"{{}} NOT IN {PRODUCT_CODES}", f"must be one of {', '.join(PRODUCT_CODES)}"),
 }
 
-
-def _fields_by_kind(vendor_columns: Sequence[str]) -> dict[str, tuple[str, ...]]:
-    numbers = tuple(name for name in (*NUMERIC_FIELDS, *vendor_columns) if name not in _WHOLE_FIELDS)
-    return {"whole": _WHOLE_FIELDS, "number": numbers, "text": TEXT_FIELDS}
+Kinds = dict[str, list[str]]
 
 
 def request_fields(vendor_columns: Sequence[str] = REQUEST_VENDOR_COLUMNS) -> list[str]:
     """The input fields of a scoring request."""
-    return [name for names in _fields_by_kind(vendor_columns).values() for name in names]
+    return list(dict.fromkeys((*_WHOLE_FIELDS, *NUMERIC_FIELDS, *vendor_columns, *TEXT_FIELDS)))
+
+
+def _by_kind(fields: Sequence[str]) -> Kinds:
+    kinds = {kind: [] for kind in _DECODERS}
+    for name in fields:
+        kinds["whole" if name in _WHOLE_FIELDS else "text" if name in TEXT_FIELDS else "number"].append(name)
+    return kinds
+
+
+def _places(kinds: Kinds) -> dict[str, str]:
+    return {name: f"{kind}[{place}]" for kind, names in kinds.items() for place, name in enumerate(names)}
 
 
 def _error(when: str, field: str, message: str, error_type: str) -> str:
@@ -49,114 +61,103 @@ def _once(rows: DataFrame, expression: str, name: str) -> DataFrame:
     return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
 
 
-def _decode(rows: DataFrame, kinds: dict[str, tuple[str, ...]]) -> DataFrame:
-    """Add ``_raw`` and ``_typed``: per kind of field, an array of the JSON values and of the decoded ones.
+def _decode(rows: DataFrame, kinds: Kinds) -> DataFrame:
+    """Add ``_raw`` with the JSON values of the payload's fields, and ``_typed`` with the decoded ones.
 
-    Arrays keep the plan a few expressions wide although a request has well over a hundred fields. Nearly
-    all requests hold only JSON numbers in their numeric fields, which the parser converts by itself; just
-    the others are parsed again to look at each value, and only they have ``_raw.number``.
+    Nearly all requests hold only finite JSON numbers in their numeric fields, which the parser converts by
+    itself. Just the others are parsed again to look at each value, and only they have ``_raw.number``.
     """
+    values = {kind: f"array({', '.join(f'_body.{name}' for name in names)})" for kind, names in kinds.items()}
 
-    def parsed(number_type: str) -> str:
+    def parsed(number_type: str, variants: str, doubles: str) -> str:
         types = {"whole": "variant", "number": number_type, "text": "variant"}
-        return parse_object("payload", ", ".join(f"{n} {types[kind]}" for kind, names in kinds.items() for n in names))
-
-    def values(body: str, kind: str, element_type: str = "variant") -> str:
-        return f"CAST(array({', '.join(f'{body}.{name}' for name in kinds[kind])}) AS array<{element_type}>)"
+        fields = ", ".join(f"{name} {types[kind]}" for kind, names in kinds.items() for name in names)
+        raw = (f"CAST({array} AS array<variant>) AS {kind}" for kind, array in (values | {"number": variants}).items())
+        return parse_object("payload", fields, f"struct({', '.join(raw)}, CAST({doubles} AS array<double>) AS ready)")
 
-    overflows = "array_max(_numbers) <=> double('inf') OR array_min(_numbers) <=> double('-inf')"
-    raw = ", ".join(
-        f"IF(_odd IS NULL, {'NULL' if kind == 'number' else values('_usual', kind)}, {values('_odd', kind)}) AS {kind}"
-        for kind in kinds
-    )
-    typed = {kind: f"transform(_raw.{kind}, _value -> {_DECODERS[kind]('_value')})" for kind in kinds}
-    typed["number"] = f"coalesce({typed['number']}, _numbers)"
-    return (
-        rows.selectExpr("*", f"{parsed('double')} AS _usual")
-        .selectExpr("*", f"{values('_usual', 'number', 'double')} AS _numbers")
-        .selectExpr("*", f"IF(_usual IS NULL OR {overflows}, {parsed('variant')}, NULL) AS _odd")
-        .selectExpr(*rows.columns, "_numbers", f"IF(_usual IS NULL AND _odd IS NULL, NULL, struct({raw})) AS _raw")
-        .transform(_once, f"struct({', '.join(f'{sql} AS {kind}' for kind, sql in typed.items())})", "_typed")
-    )
+    overflows = "array_max(_usual.ready) = double('inf') OR array_min(_usual.ready) = double('-inf')"
+    usual = let("_usual", parsed("double", "NULL", values["number"]), f"IF({overflows}, NULL, _usual)")
+    typed = {kind: f"transform(_raw.{kind}, _value -> {decode('_value')})" for kind, decode in _DECODERS.items()}
+    typed["number"] = f"coalesce(_raw.ready, {typed['number']})"
+    with_raw = _once(rows, f"coalesce({usual}, {parsed('variant', values['number'], 'NULL')})", "_raw")
+    return _once(with_raw, f"struct({', '.join(f'{array} AS {kind}' for kind, array in typed.items())})", "_typed")
 
 
-def _typed_columns(kinds: dict[str, tuple[str, ...]]) -> list[str]:
-    return [f"_typed.{kind}[{place}] AS {name}" for kind, names in kinds.items() for place, name in enumerate(names)]
+def _typed_columns(kinds: Kinds) -> list[str]:
+    return [f"_typed.{place} AS {name}" for name, place in _places(kinds).items()]
 
 
 def decode_payloads(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Replace ``payload`` by the typed ``fields``; one that is absent or of the wrong type is null."""
-    vendor_columns = [name for name in fields if name not in request_fields(())]
-    kinds = {kind: tuple(n for n in names if n in fields) for kind, names in _fields_by_kind(vendor_columns).items()}
-    others = [name for name in rows.columns if name != "payload"]
+    kinds, others = _by_kind(fields), [name for name in rows.columns if name != "payload"]
     return _decode(rows, kinds).selectExpr(*others, *_typed_columns(kinds))
 
 
-def check_requests(requests: DataFrame, vendor_columns: Sequence[str] = REQUEST_VENDOR_COLUMNS) -> DataFrame:
-    """Add the typed input fields and ``errors``: a ``(field, message, error_type)`` for every broken rule."""
-    kinds = _fields_by_kind(vendor_columns)
-    places = {name: f"{kind}[{place}]" for kind, names in kinds.items() for place, name in enumerate(names)}
-    absent = {name: f"_typed.{places[name]} IS NULL AND {is_missing(f'_raw.{places[name]}')}" for name in _REQUIRED_FIELDS}
-    single = [_error(when, f"'{name}'", "is required", "missing") for name, when in absent.items()]
+def _request_errors(kinds: Kinds) -> str:
+    places = _places(kinds)
+    single = [
+        _error(f"_typed.{place} IS NULL AND {is_missing(f'_raw.{place}')}", f"'{name}'", "is required", "missing")
+        for name, place in zip(_REQUIRED_FIELDS, map(places.get, _REQUIRED_FIELDS))
+    ]
     single += [
         _error(broken.format(f"_typed.{places[name]}"), f"'{name}'", message, "out_of_range")
         for name, (broken, message) in _RANGES.items()
     ]
 
-    def each(kind: str, suspect: str, when: str, message: str, error_type: str) -> str:
+    def each(kind: str, when: str, message: str, error_type: str) -> str:
         error = _error(when, f"{text_array(kinds[kind])}[_place]", message, error_type)
-        return f"IF({suspect}, transform(_typed.{kind}, (_value, _place) -> {error}), array())"
+        return f"IF(_raw.{kind} IS NULL, array(), transform(_typed.{kind}, (_value, _place) -> {error}))"
 
     too_long = f"is longer than {MAX_TEXT_LENGTH} characters"
-    checks = [f"array({', '.join(single)})"]
-    checks.append(each("text", "true", f"length(_value) > {MAX_TEXT_LENGTH}", too_long, "too_long"))
-    for kind, message in _TYPE_MESSAGES.items():
-        undecoded = f"_value IS NULL AND NOT {is_missing(f'_raw.{kind}[_place]')}"
-        checks.append(each(kind, f"_raw.{kind} IS NOT NULL", undecoded, message, "wrong_type"))
-    errors = f"IF(_raw IS NULL, array({_UNREADABLE}), sort_array(array_compact(concat({', '.join(checks)}))))"
-    checked = _once(_decode(requests, kinds), errors, "errors")
-    return checked.selectExpr(*requests.columns, "errors", *_typed_columns(kinds))
-
-
-def accepted(checked: DataFrame) -> DataFrame:
-    """The checked requests or posts without errors."""
-    return checked.where("size(errors) = 0").drop("errors")
+    checks = [f"array({', '.join(single)})", each("text", f"length(_value) > {MAX_TEXT_LENGTH}", too_long, "too_long")]
+    checks += [
+        each(kind, f"_value IS NULL AND NOT {is_missing(f'_raw.{kind}[_place]')}", message, "wrong_type")
+        for kind, message in _TYPE_MESSAGES.items()
+    ]
+    return f"IF(_raw IS NULL, array({_UNREADABLE}), sort_array(array_compact(concat({', '.join(checks)}))))"
 
 
-def quarantined(checked: DataFrame, id_column: str) -> DataFrame:
-    """The checked requests or posts with errors, as they arrived, with all that is wrong with them."""
-    return checked.where("size(errors) > 0").select(id_column, "received_at", "payload", "errors")
+def check_requests(requests: DataFrame, vendor_columns: Sequence[str] = REQUEST_VENDOR_COLUMNS) -> DataFrame:
+    """Add the typed input fields and ``errors``: a ``(field, message, error_type)`` for every bad field."""
+    kinds = _by_kind(request_fields(vendor_columns))
+    checked = _once(_decode(requests, kinds), _request_errors(kinds), "errors")
+    return checked.selectExpr(*requests.columns, "errors", *_typed_columns(kinds))
 
 
 def check_label_posts(posts: DataFrame) -> DataFrame:
     """Add the typed ``labels`` of each post and its ``errors``; one bad label rejects the whole post."""
-    names = ("transaction_id", "is_fraud", "transaction_dt")
-    # The list is first taken as text, so a post whose list has the wrong shape is still a readable object.
-    body = _once(posts, parse_object("payload", "labels string"), "_body")
-    label = f"struct<{', '.join(f'{name} variant' for name in names)}>"
-    raw = _once(body, f"from_json(payload, 'labels array<{label}>').labels", "_raw")
-    values = ", ".join(f"{as_whole(f'_label.{name}')} AS {name}" for name in names)
+    label = f"struct<{', '.join(f'{name} variant' for name in _LABEL_FIELDS)}>"
+    values = ", ".join(f"{as_whole(f'_label.{name}')} AS {name}" for name in _LABEL_FIELDS)
+    raw = _once(posts, parse_object("payload", f"labels array<{label}>", "_body.labels"), "_raw")
     typed = _once(raw, f"transform(_raw, _label -> struct({values}))", "labels")
 
+    has_time = f"NOT {is_missing('_raw[_place].transaction_dt')}"
     rules = {
         "transaction_id": ("coalesce(_label.transaction_id < 0, true)", "must be a whole number, at least 0"),
         "is_fraud": ("coalesce(_label.is_fraud NOT IN (0, 1), true)", "must be 0 or 1"),
-        "transaction_dt": (
-            f"_label.transaction_dt IS NULL AND NOT {is_missing('_raw[_place].transaction_dt')}",
-            "must be a whole number",
-        ),
+        "transaction_dt": (f"_label.transaction_dt IS NULL AND {has_time}", "must be a whole number"),
     }
     per_label = ", ".join(
         _error(broken, f"concat('labels[', string(_place), '].{name}')", message, "bad_label")
         for name, (broken, message) in rules.items()
     )
     bad_list = _error("true", "'labels'", f"must be a list of 1 to {MAX_LABELS_PER_POST} objects", "bad_list")
-    errors = f"""CASE WHEN _body IS NULL THEN array({_UNREADABLE})
-        WHEN labels IS NULL OR size(labels) NOT BETWEEN 1 AND {MAX_LABELS_PER_POST} THEN array({bad_list})
-        ELSE array_compact(flatten(transform(labels, (_label, _place) -> array({per_label})))) END"""
+    errors = f"""CASE WHEN size(labels) BETWEEN 1 AND {MAX_LABELS_PER_POST}
+        THEN array_compact(flatten(transform(labels, (_label, _place) -> array({per_label}))))
+        WHEN {parse_object("payload", "labels string")} IS NULL THEN array({_UNREADABLE}) ELSE array({bad_list}) END"""
     return _once(typed, errors, "errors").select(*posts.columns, "labels", "errors")
 
 
+def accepted(checked: DataFrame) -> DataFrame:
+    """The checked requests or posts without errors."""
+    return checked.where("size(errors) = 0").drop("errors")
+
+
+def quarantined(checked: DataFrame, id_column: str) -> DataFrame:
+    """The checked requests or posts with errors, as they arrived, with all that is wrong with them."""
+    return checked.where("size(errors) > 0").select(id_column, "received_at", "payload", "errors")
+
+
 def label_rows(accepted_posts: DataFrame) -> DataFrame:
     """One row per label of the accepted posts, numbered from 1 within its post."""
     return accepted_posts.selectExpr("post_id", "received_at", "posexplode(labels) AS (place, label)").selectExpr(
@@ -166,7 +167,7 @@ def label_rows(accepted_posts: DataFrame) -> DataFrame:
 
 def encode_payloads(payments: DataFrame, vendor_columns: Sequence[str] = REQUEST_VENDOR_COLUMNS) -> DataFrame:
     """Id, time, ``n_fields`` and a JSON ``payload`` of the non-null input fields; labels never appear."""
-    kinds = _fields_by_kind(vendor_columns)
-    filled = " + ".join(f"size(array_compact(array({', '.join(names)})))" for names in kinds.values())
-    payload = f"to_json(struct({', '.join(request_fields(vendor_columns))}), map('ignoreNullFields', 'true'))"
+    fields = request_fields(vendor_columns)
+    filled = " + ".join(f"size(array_compact(array({', '.join(names)})))" for names in _by_kind(fields).values())
+    payload = f"to_json(struct({', '.join(fields)}), map('ignoreNullFields', 'true'))"
     return payments.selectExpr("transaction_id", "transaction_dt", f"{filled} AS n_fields", f"{payload} AS payload")

@@ -9,8 +9,6 @@ have left all windows. Ordinary cards take one shuffle, which also serves their
 pseudo-users too large for one task are spread over many by :func:`running_totals`.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

@@ -1,7 +1,5 @@
 """Finding keys that are too frequent for one task, and joining in spite of them."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,19 +9,23 @@ from txrisk.session import min_task_rows, slice_limit, small_frame
 def hot_keys(rows: DataFrame, key: str) -> dict:
     """The values of ``key`` that would more than fill a shuffle partition, with the slices each needs.
 
-    Fewer than ``slice_limit`` values can exceed ``1 / slice_limit`` of the rows, which bounds the result.
+    Fewer than ``slice_limit`` values can exceed ``2 / slice_limit`` of the rows, which bounds the result.
+    The counts and their total share one pass over the key column.
     """
-    limit, floor = slice_limit(rows.sparkSession), min_task_rows(rows.sparkSession)
-    largest = rows.groupBy(key).count().where(f"count > {floor}").orderBy(F.desc("count")).limit(limit).collect()
-    if not largest:
-        return {}
-    slice_rows = rows.count() / limit
-    return {value: math.ceil(count / slice_rows) for value, count in largest if count > 2 * slice_rows}
+    spark, counts = rows.sparkSession, rows.groupBy(key).count()
+    slices = F.col("count") * slice_limit(spark) / counts.agg(F.sum("count")).scalar()
+    large = counts.where(f"count > {min_task_rows(spark)}").select(key, F.ceil(slices).alias("slices"))
+    return dict(large.where("slices > 2").collect())
+
 
+def salted_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, row_id: str, census: DataFrame | None = None
+) -> DataFrame:
+    """Left-join a table with one row per ``key``, spreading each hot key's rows by ``row_id``.
 
-def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, row_id: str = "transaction_id") -> DataFrame:
-    """Left-join a table with one row per ``key``, spreading each hot key's rows by ``row_id``."""
-    hot = hot_keys(rows, key)
+    ``census`` may name a table with the same keys as ``rows`` that is cheaper to count.
+    """
+    hot = hot_keys(rows if census is None else census, key)
     if not hot:
         return rows.join(lookup, key, "left")
     salts = F.broadcast(small_frame(rows.sparkSession, hot.items(), f"{key} {dict(rows.dtypes)[key]}, _salts int"))

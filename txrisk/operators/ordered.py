@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.sql import count_at_most, number_array
+from txrisk.functions.sql import count_at_most, let, number_array
 from txrisk.session import min_task_rows, slice_limit
 from txrisk.sources.scratch import materialize
 
@@ -42,7 +42,7 @@ def _range_number(rows: DataFrame, order: Sequence[str], edges: list[list]) -> s
     past_ties = len(edges[1]) + 1
     on_edge = f"get({arrays[0]}, _place - 1) = {order[0]}"
     number = f"_place * {past_ties + 1}L + IF({on_edge}, {places[1]}, {past_ties})"
-    return f"transform(array({places[0]}), _place -> {number})[0]"
+    return let("_place", places[0], number)
 
 
 def with_range(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from txrisk.operators.metrics import AVERAGE_PRECISION, BOTH_CLASSES, ROC_AUC, score_ladder
 from txrisk.operators.ordered import percentiles
-from txrisk.session import small_frame
+from txrisk.session import broadcast_bytes, small_frame
 from txrisk.sources.scratch import materialize
 
 LATENCY_BUDGET_MS = 50.0
 PERFORMANCE_WINDOW = 10_000
 MIN_LABELLED_ROWS = 200
 
+_KEY_BYTES = 64
+
 
 def latest_predictions(log: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``transaction_id`` and the ``columns`` of its most recently logged row."""
@@ -45,6 +47,17 @@ def most_recent(rows: DataFrame, count: int) -> DataFrame:
     return rows.orderBy(F.desc("transaction_dt"), F.desc("transaction_id")).limit(count)
 
 
+def with_logged_columns(chosen: DataFrame, log: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Fetch ``columns`` for the log rows that ``chosen`` names by ``transaction_id`` and ``logged_at``.
+
+    Choosing on a few narrow columns first spares the features of all other rows their shuffle.
+    """
+    key, chosen = ["transaction_id", "logged_at"], materialize(chosen)
+    if chosen.count() * _KEY_BYTES <= broadcast_bytes(log.sparkSession):
+        log = log.join(F.broadcast(chosen.select(key).distinct()), key, "left_semi")
+    return chosen.join(log.selectExpr(*key, *columns).dropDuplicates(key), key, "left")
+
+
 def performance(labelled: DataFrame, groups: DataFrame, min_rows: int = MIN_LABELLED_ROWS) -> DataFrame:
     """Quality of the logged scores and decisions for each row of ``groups``, whose columns are the keys.
 

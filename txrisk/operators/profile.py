@@ -35,10 +35,11 @@ def class_balance(payments: DataFrame, scopes: dict[str, str]) -> DataFrame:
 def daily_volume(payments: DataFrame, rolling_days: int = 7) -> DataFrame:
     """Rows and fraud rate per event day, with the mean rate over the last days that had payments."""
     recent = f"OVER (ORDER BY day_no ROWS {rolling_days - 1} PRECEDING)"
+    rolling = f"IF(count(*) {recent} = {rolling_days}, avg(fraud_rate) {recent}, NULL)"
     return (
         payments.groupBy(F.expr(DAY).alias("day_no"))
         .agg(*map(F.expr, _SIZE_AND_RATE))
-        .selectExpr("*", f"IF(count(*) {recent} = {rolling_days}, avg(fraud_rate) {recent}, NULL) AS rolling_fraud_rate")
+        .selectExpr("*", f"{rolling} AS rolling_fraud_rate")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from txrisk.models.bundle import Model
 from txrisk.models.registry import Registry
 from txrisk.operators.drift import DriftRules, drift_summary
-from txrisk.operators.predictions import latest_predictions, live_performance, most_recent
+from txrisk.operators.predictions import latest_predictions, live_performance, most_recent, with_logged_columns
 from txrisk.operators.retraining import RetrainRules
 from txrisk.operators.serving_skew import feature_mismatches, score_agreement
 from txrisk.plans.retraining import retraining_under_way
@@ -36,8 +36,9 @@ def check_drift(
     spark, version, now = registry.spark, version or registry.champion(), now or datetime.now(UTC)
     watched, reference = registry.describe(version)["monitor_columns"], registry.reference(version)
     columns = [name for name in watched if name in {*predictions.columns} & {*reference.columns}]
-    latest = latest_predictions(predictions, ["transaction_dt", "model_version", "score", *columns])
-    current = materialize(most_recent(latest.where(F.col("model_version") == version), rules.window))
+    latest = latest_predictions(predictions, ["transaction_dt", "model_version", "logged_at"])
+    chosen = most_recent(latest.where(F.col("model_version") == version), rules.window)
+    current = with_logged_columns(chosen, predictions, ["score", *columns])
     check = small_frame(spark, [(version, watched)], "model_version string, monitor_columns array<string>")
 
     summary = drift_summary(check, reference, current, columns, rules).collect()[0].asDict(recursive=True)
@@ -86,11 +87,12 @@ def check_serving_skew(features: DataFrame, predictions: DataFrame, model: Model
     """Recompute the logged transactions that the feature table has, and report how the log differs."""
     compared = [name for name in model.feature_names if name in predictions.columns]
     columns = ["score", "decision", *compared]
-    logged = latest_predictions(predictions, columns).selectExpr("transaction_id", f"struct({', '.join(columns)}) AS logged")
+    logged = logged_values(predictions, columns)
     vectors = model.vectors(features.join(logged, "transaction_id"), ["logged"])
     pairs = materialize(model.score_vectors(vectors, ["logged", "features"]))
 
-    by_feature = {row.feature: row.n_mismatched for row in feature_mismatches(pairs, model.feature_names, compared).collect()}
+    mismatches = feature_mismatches(pairs, model.feature_names, compared)
+    by_feature = dict(mismatches.select("feature", "n_mismatched").collect())
     report = score_agreement(pairs).collect()[0].asDict()
     cells, mismatched = report["n_rows"] * len(compared), sum(by_feature.values())
     report |= {

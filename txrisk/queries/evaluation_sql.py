@@ -67,7 +67,8 @@ _POLICIES = (
         FROM (SELECT model_name, list(score ORDER BY score) AS sorted FROM validated GROUP BY model_name))""",
     """reach AS (
         SELECT model_name, threshold, (row_number() OVER (PARTITION BY model_name ORDER BY threshold) - 1)::INT AS no,
-               count(*) FILTER (score >= threshold) AS hit, count(*) FILTER (score >= threshold AND is_fraud = 0) AS hurt,
+               count(*) FILTER (score >= threshold) AS hit,
+               count(*) FILTER (score >= threshold AND is_fraud = 0) AS hurt,
                sum(if(score < threshold AND is_fraud = 1, transaction_amt::DECIMAL(18, 3), 0))::DECIMAL(28, 3) AS missed
         FROM candidates JOIN validated USING (model_name) GROUP BY model_name, threshold)""",
     "settings(cost_setting, review, decline, catch) AS (VALUES ('default', 5, 25, 1), ('lean', 2, 10, 0.7))",
@@ -79,7 +80,8 @@ _POLICIES = (
         FROM settings, reach r JOIN reach b ON r.model_name = b.model_name AND r.no <= b.no)""",
     """cheapest AS (
         SELECT model_name, cost_setting, review_threshold, block_threshold, total_cost FROM policies
-        QUALIFY row_number() OVER (PARTITION BY model_name, cost_setting ORDER BY exact_cost, review_no, block_no) = 1)""",
+        QUALIFY row_number() OVER (PARTITION BY model_name, cost_setting
+            ORDER BY exact_cost, review_no, block_no) = 1)""",
 )
 
 THRESHOLD_COST_GRID = statement(
@@ -96,7 +98,8 @@ EVALUATE_SAVED_SCORES = statement(
         SELECT *, {decide("review_threshold", "block_threshold")} AS decision
         FROM tested JOIN cheapest USING (model_name) WHERE cost_setting = 'default')""",
     f"""board AS (
-        SELECT model_name, review_threshold, block_threshold, total_cost AS valid_cost, sum({cost()})::DOUBLE AS test_cost,
+        SELECT model_name, review_threshold, block_threshold, total_cost AS valid_cost,
+               sum({cost()})::DOUBLE AS test_cost,
                count(*) FILTER (decision = 'review') AS n_review, count(*) FILTER (decision = 'block') AS n_block,
                {PR_AUC} AS pr_auc, {ROC_AUC} AS roc_auc, {_BRIER} AS brier, fsum(is_fraud * transaction_amt) AS at_risk
         FROM {ranked("decided", "model_name")} GROUP BY ALL)""",

@@ -43,6 +43,11 @@ def novelty_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_features(payments, cards=transactions).selectExpr("transaction_id", *NOVELTY_FEATURES)
 
 
+def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pseudo-user and all 29 row and history features, computed without reading or storing the raw columns."""
+    return inputs.features(spark, data_dir, ()).selectExpr("transaction_id", "uid", *ROW_FEATURES, *HISTORY_FEATURES)
+
+
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the full feature table, and return its pseudo-user, row and history features."""
     out = scratch_folder(spark, "features")

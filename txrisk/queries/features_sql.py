@@ -25,7 +25,8 @@ ROW_FEATURES = _features("uid", *schema.ROW_FEATURES)
 VELOCITY_WINDOWS = _features(*schema.VELOCITY_FEATURES)
 AMOUNT_ANOMALY = _features(*schema.AMOUNT_FEATURES)
 NOVELTY_FLAGS = _features(*schema.NOVELTY_FEATURES)
-BUILD_FEATURE_TABLE = _features("uid", *schema.ROW_FEATURES, *schema.HISTORY_FEATURES)
+ENGINEERED_FEATURES = _features("uid", *schema.ROW_FEATURES, *schema.HISTORY_FEATURES)
+BUILD_FEATURE_TABLE = ENGINEERED_FEATURES
 
 VALUE_MAPS = f"SELECT transaction_id, {FLAG_COLUMNS} FROM {JOINED}"
 

@@ -39,7 +39,8 @@ def decode_logged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged requests as typed transactions, each with its label if one has arrived."""
     latest = predictions.latest_predictions(inputs.prediction_log(spark, data_dir), ["transaction_dt", "payload"])
     labelled = latest.join(predictions.latest_labels(inputs.label_log(spark, data_dir)), "transaction_id", "left")
-    return decode_payloads(labelled, DECODED_FIELDS).select("transaction_id", "transaction_dt", *DECODED_FIELDS, "is_fraud")
+    decoded = decode_payloads(labelled, DECODED_FIELDS)
+    return decoded.select("transaction_id", "transaction_dt", *DECODED_FIELDS, "is_fraud")
 
 
 def live_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def _distances(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Wasserstein distance of the score and every logged feature from the reference, per model version."""
     return _distances(spark, data_dir).selectExpr(
-        *_COMPARED, "wasserstein AS distance", "normed AS normed_distance", f"normed >= {DriftRules.column_limit}d AS drifted"
+        *_COMPARED, "wasserstein AS distance", "normed AS normed_distance", f"normed >= {_LIMIT} AS drifted"
     )
 
 
@@ -70,13 +71,14 @@ def drift_discrete(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         _distances(spark, data_dir)
         .where("is_discrete")
-        .selectExpr(*_COMPARED, "int(n_values) AS n_values", "drift AS distance", f"drift >= {DriftRules.column_limit}d AS drifted")
+        .selectExpr(*_COMPARED, "int(n_values) AS n_values", "drift AS distance", f"drift >= {_LIMIT} AS drifted")
     )
 
 
 def _drift_check(spark: SparkSession, data_dir: str, now: datetime | None = None) -> dict:
     log, labels = inputs.prediction_log(spark, data_dir), inputs.label_log(spark, data_dir)
-    return check_drift(log, labels, Registry(spark, data_dir), scratch_folder(spark, "drift"), inputs.SERVED_VERSION, now=now)
+    reports = scratch_folder(spark, "drift")
+    return check_drift(log, labels, Registry(spark, data_dir), reports, inputs.SERVED_VERSION, now=now)
 
 
 def drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

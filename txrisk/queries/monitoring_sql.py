@@ -62,7 +62,8 @@ def performance(rows: str, key: str, keys: str) -> str:
 LIVE_PERFORMANCE = statement(
     *(LATEST_PREDICTIONS, LATEST_LABELS, _LABELLED, "scopes(scope) AS (VALUES ('all'), ('recent'))"),
     f"""scoped AS (
-        SELECT 'all' AS scope, * FROM labelled UNION ALL (SELECT 'recent', * FROM labelled {NEWEST_FIRST} LIMIT 10000))""",
+        SELECT 'all' AS scope, * FROM labelled
+        UNION ALL (SELECT 'recent', * FROM labelled {NEWEST_FIRST} LIMIT 10000))""",
     performance("scoped", "scope", "scopes"),
 )
 
@@ -89,7 +90,8 @@ def distances(key: str) -> str:
         SELECT *, wasserstein / greatest(deviation, 0.001) AS normed, if(n_values <= 5, shannon, normed) AS drift
         FROM sample_sizes JOIN (
             SELECT {key}, column_name, coalesce(sum(area), 0) AS wasserstein,
-                   sqrt(greatest(sum(if(p > 0, p * ln(p / ((p + q) / 2)), 0) + if(q > 0, q * ln(q / ((p + q) / 2)), 0)) / 2,
+                   sqrt(greatest(sum(if(p > 0, p * ln(p / ((p + q) / 2)), 0)
+                                     + if(q > 0, q * ln(q / ((p + q) / 2)), 0)) / 2,
                                  0)) AS shannon
             FROM shares GROUP BY ALL) USING ({key}, column_name))"""
 
@@ -104,11 +106,13 @@ def drift_alarms(key: str) -> str:
         FROM (SELECT *, coalesce(size >= 500 AND score_drift IS NOT NULL, false) AS ok,
                      len(drifted_columns) / greatest(n_monitored, 1) AS drifted_share
               FROM checks
-              LEFT JOIN (SELECT {key}, count(*) AS size, min(transaction_dt) AS first_dt, max(transaction_dt) AS last_dt,
+              LEFT JOIN (SELECT {key}, count(*) AS size, min(transaction_dt) AS first_dt,
+                                max(transaction_dt) AS last_dt,
                                 avg(score) AS mean_score FROM current_rows GROUP BY ALL) USING ({key})
               LEFT JOIN (SELECT {key}, count(*) FILTER (column_name IN monitor_columns)::INT AS n_monitored,
                                 coalesce(list(column_name ORDER BY drift DESC, column_name)
-                                         FILTER (column_name IN monitor_columns AND drift >= 0.1), []) AS drifted_columns,
+                                         FILTER (column_name IN monitor_columns AND drift >= 0.1), [])
+                                         AS drifted_columns,
                                 max(drift) FILTER (column_name = 'score') AS score_drift
                          FROM distances JOIN checks USING ({key}) JOIN model_versions USING (model_version)
                          GROUP BY {key}) USING ({key})))"""
@@ -129,7 +133,8 @@ DRIFT_WASSERSTEIN = statement(
 
 DRIFT_DISCRETE = statement(
     *_BY_VERSION,
-    """SELECT model_version, column_name, n_reference, n_current, n_values, shannon AS distance, shannon >= 0.1 AS drifted
+    """SELECT model_version, column_name, n_reference, n_current, n_values, shannon AS distance,
+           shannon >= 0.1 AS drifted
     FROM distances WHERE n_values <= 5""",
 )
 
@@ -166,7 +171,8 @@ SKEW_CHECK = statement(
     *(CELLS, SCORES, _COMPARED),
     """SELECT count(*) AS n_rows, (SELECT count(*) FROM compared) AS n_cells,
            (SELECT count(*) FROM compared WHERE NOT matches) AS mismatched_cells,
-           (SELECT avg((NOT matches)::INT) FROM compared) AS mismatch_rate, max(abs(s.score - p.score)) AS max_score_gap,
+           (SELECT avg((NOT matches)::INT) FROM compared) AS mismatch_rate,
+           max(abs(s.score - p.score)) AS max_score_gap,
            quantile_cont(abs(s.score - p.score), 0.99) AS p99_score_gap,
            avg((s.decision = p.decision)::INT) AS decision_agreement
     FROM scores s JOIN latest_predictions p ON row_key = transaction_id""",
@@ -175,7 +181,8 @@ SKEW_CHECK = statement(
 SKEW_BY_FEATURE = statement(
     *(LATEST_PREDICTIONS, PAYMENTS, FEATURES),
     """wanted AS (
-        SELECT transaction_id AS row_key, model_version FROM latest_predictions SEMI JOIN model_versions USING (model_version))""",
+        SELECT transaction_id AS row_key, model_version
+        FROM latest_predictions SEMI JOIN model_versions USING (model_version))""",
     *(CELLS, _COMPARED),
     """SELECT model_version, feature, count(*) AS n_rows, count(*) FILTER (NOT matches) AS n_mismatched,
            count(*) FILTER ((value IS NULL) <> (logged IS NULL)) AS n_one_null

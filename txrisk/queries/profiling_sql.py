@@ -8,7 +8,8 @@ CLASS_BALANCE = statement(
         SELECT 'all' AS scope, count(*) FILTER (is_fraud = 0) AS n_legit, count(*) FILTER (is_fraud = 1) AS n_fraud
         FROM card_txns
         UNION ALL
-        SELECT 'train', count(*) FILTER (is_fraud = 0), count(*) FILTER (is_fraud = 1) FROM card_txns WHERE {IS_TRAIN})""",
+        SELECT 'train', count(*) FILTER (is_fraud = 0), count(*) FILTER (is_fraud = 1)
+        FROM card_txns WHERE {IS_TRAIN})""",
     """SELECT *, n_fraud / nullif(n_legit + n_fraud, 0) AS fraud_rate, 1 - fraud_rate AS never_fraud_accuracy,
            n_legit / greatest(n_fraud, 1) AS fraud_weight, sqrt(fraud_weight) AS sqrt_fraud_weight FROM counts""",
 )

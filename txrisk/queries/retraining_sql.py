@@ -58,7 +58,8 @@ RETRAIN_SPLIT = statement(*_MERGED, _ROLES, "SELECT * FROM roles")
 PROMOTION_GATE = statement(
     *(*_MERGED, _ROLES, FEATURES),
     "wanted AS (SELECT transaction_id AS row_key, model_version FROM roles, model_versions WHERE row_role = 'holdout')",
-    *(CELLS, SCORES, "judged AS (SELECT scores.*, is_fraud, transaction_amt FROM scores JOIN payments USING (row_key))"),
+    *(CELLS, SCORES),
+    "judged AS (SELECT scores.*, is_fraud, transaction_amt FROM scores JOIN payments USING (row_key))",
     f"""results AS (
         SELECT model_version, latency_p95_ms, count(row_key) AS holdout_rows, {PR_AUC} AS pr_auc,
                coalesce(sum({cost()}), 0)::DOUBLE AS total_cost

@@ -1,18 +1,15 @@
 """Applying, explaining and describing the stored models."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txrisk.models import importance, registry, scoring
 from txrisk.models.boosting import stopping_curve
 from txrisk.models.bundle import REFERENCE_ROWS, Model
 from txrisk.operators.sampling import sample_condition
-from txrisk.plans.evaluation import score_table
+from txrisk.plans.evaluation import describe_models, score_table, stress_test
 from txrisk.queries import inputs
 from txrisk.session import small_frame
-from txrisk.sources.scratch import materialize, scratch_folder
+from txrisk.sources.scratch import scratch_folder
 from txrisk.sources.tables import read_table
 
 TOP_SHAPLEY_FEATURES = 20
@@ -72,7 +69,8 @@ def build_drift_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     sample = inputs.features(spark, data_dir, model.feature_names).where(f"{is_valid} AND {is_drawn}")
     models.write_reference(model, model.reference_rows(model.vectors(sample, ["transaction_id", "is_fraud"])))
     return models.reference(model.version).selectExpr(
-        "transaction_id", "int(is_fraud) AS is_fraud", "score", "log_amt", "card1_n_prev", "device_type_map", "addr1_freq"
+        *("transaction_id", "int(is_fraud) AS is_fraud", "score"),
+        *("log_amt", "card1_n_prev", "device_type_map", "addr1_freq"),
     )
 
 
@@ -83,26 +81,20 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     for number, version in enumerate(stored.versions()):
         stored.load(version).save(f"{folder}/{number}")
         copies.append(Model.load(spark, f"{folder}/{number}"))
-    features = materialize(inputs.features(spark, data_dir, (name for copy in copies for name in copy.feature_names)))
-    descriptions = (
-        model.score(features, ()).select(
-            F.lit(model.version).alias("model_version"),
-            F.expr(f"{model.forest.n_trees}L AS n_trees"),
-            F.expr(f"{model.forest.nodes.num_rows}L AS n_nodes"),
-            F.expr(f"{model.encoders.table.count()}L AS n_encoder_keys"),
-            F.expr(f"{len(model.feature_names)}L AS n_features"),
-            F.expr("avg(score) AS mean_score"),
-            F.expr("count_if(decision = 'review') AS n_review"),
-            F.expr("count_if(decision = 'block') AS n_block"),
-        )
-        for model in copies
-    )
-    return reduce(DataFrame.union, descriptions)
+    names = [name for copy in copies for name in copy.feature_names]
+    return describe_models(inputs.features(spark, data_dir, names), copies)
+
+
+def policy_stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The served model's quality, decisions and cost on the live slice, as it was and under the shifted scenario."""
+    model, live_start = inputs.served_model(spark, data_dir), inputs.bounds(spark, data_dir).live_start
+    return stress_test(inputs.payments(spark, data_dir), model, live_start)
 
 
 def model_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which version is champion, previous champion and challenger, and when each served."""
-    return registry.model_roles(read_table(spark, data_dir, "model_versions"), read_table(spark, data_dir, "retrain_runs"))
+    versions, runs = read_table(spark, data_dir, "model_versions"), read_table(spark, data_dir, "retrain_runs")
+    return registry.model_roles(versions, runs)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ REASON_CODES = statement(
 EARLY_STOPPING_CURVE = statement(
     *(BOUNDS, PAYMENTS, FEATURES, wanted(SERVED_VERSION, f"NOT {IS_TRAIN} AND NOT {IS_TEST}"), CELLS, SCORES),
     """staged AS (
-        SELECT (tree_no + 1)::INT AS round_no, is_fraud, sum(node_value) OVER (PARTITION BY row_key ORDER BY tree_no) AS score
+        SELECT (tree_no + 1)::INT AS round_no, is_fraud,
+               sum(node_value) OVER (PARTITION BY row_key ORDER BY tree_no) AS score
         FROM paths JOIN payments USING (row_key) WHERE is_leaf)""",
     f"""curve AS MATERIALIZED (
         SELECT round_no, coalesce(avg(caught / flagged) FILTER (is_fraud = 1), 0) AS valid_pr_auc
@@ -53,7 +54,8 @@ EARLY_STOPPING_CURVE = statement(
 
 MODEL_SAVE_LOAD = statement(
     *(PAYMENTS, FEATURES, "wanted AS (SELECT row_key, model_version FROM payments, model_versions)", CELLS, SCORES),
-    """SELECT model_version, n_trees, n_nodes, n_encoder_keys, len(feature_names) AS n_features, mean_score, n_review, n_block
+    """SELECT model_version, n_trees, n_nodes, n_encoder_keys, len(feature_names) AS n_features,
+           mean_score, n_review, n_block
     FROM model_versions
     JOIN (SELECT model_version, count(DISTINCT tree_no) AS n_trees, count(*) AS n_nodes FROM model_nodes GROUP BY ALL)
         USING (model_version)

@@ -18,7 +18,7 @@ from txrisk.sources.scratch import scratch_folder
 from txrisk.sources.tables import read_table, table_path
 from txrisk.streaming import dashboards, series
 from txrisk.streaming.labels import LABEL_SCHEMA, OutcomeTable, start_label_intake
-from txrisk.streaming.replay import Replay, backfill
+from txrisk.streaming.replay import Replay, backfill, instalment_cuts
 from txrisk.streaming.requests import FeatureState
 from txrisk.streaming.runner import Batch, read_stream, start_append, start_batches
 from txrisk.streaming.scoring import ScoringStream
@@ -36,7 +36,8 @@ def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def _requests(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(read_table(spark, data_dir, "score_requests"), _ARRIVAL)
+    requests = read_table(spark, data_dir, "score_requests")
+    return Replay(requests, _ARRIVAL, instalment_cuts(requests, _ARRIVAL, at_least=2))
 
 
 def _run(feed: Replay, handle: Callable[[DataFrame, Batch], None], space: Workspace) -> None:
@@ -72,7 +73,8 @@ def stream_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
     state.warm(inputs.payments(spark, data_dir))
 
     def emit(features: DataFrame, batch: Batch) -> None:
-        append_once(features.select("request_id", "transaction_id", "uid", *NOVELTY_FEATURES), space.features, batch.name)
+        novelty = features.select("request_id", "transaction_id", "uid", *NOVELTY_FEATURES)
+        append_once(novelty, space.features, batch.name)
 
     _run(_requests(spark, data_dir), partial(state.take_requests, set_aside_dir=space.set_aside, emit=emit), space)
     return read_log(
@@ -107,7 +109,8 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         *("request_id", "'scored' AS status", "transaction_id", "activity.card1_cnt_24h", "activity.uid_n_prev"),
         *("score", "decision", "reasons.feature AS reasons"),
     )
-    return scored.unionByName(scoring.set_aside().select("request_id", "status", "transaction_id"), allowMissingColumns=True)
+    others = scoring.set_aside().select("request_id", "status", "transaction_id")
+    return scored.unionByName(others, allowMissingColumns=True)
 
 
 def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +133,8 @@ def stream_label_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current prediction and label per transaction, kept up to date from both logs."""
     space = _workspace(spark)
     outcomes = OutcomeTable(spark, space.state)
-    feeds = Replay(inputs.prediction_log(spark, data_dir).drop("payload"), _LOGGED), Replay(inputs.label_log(spark, data_dir), _ARRIVAL)
+    log, labels = inputs.prediction_log(spark, data_dir).drop("payload"), inputs.label_log(spark, data_dir)
+    feeds = Replay(log, _LOGGED), Replay(labels, _ARRIVAL)
     backfill(partial(outcomes.start, checkpoint=space.checkpoints), *feeds)
     return outcomes.read()
 
@@ -159,7 +163,8 @@ def stream_drift_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_performance_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live average precision, recall and precision every five minutes as labels arrive."""
-    space, log, labels = _workspace(spark), _stream(spark, data_dir, "prediction_log"), _stream(spark, data_dir, "label_log")
+    space = _workspace(spark)
+    log, labels = _stream(spark, data_dir, "prediction_log"), _stream(spark, data_dir, "label_log")
     return _caught_up(series.performance_series(log, labels, space.dashboards), space)
 
 

@@ -51,7 +51,8 @@ def _accepted(history: str) -> str:
     accepted AS (
         SELECT * FROM valid_requests r
         WHERE NOT EXISTS (FROM {history} e WHERE {overtakes}) AND NOT EXISTS (
-            FROM valid_requests e WHERE {overtakes} AND (e.received_at, e.request_id) < (r.received_at, r.request_id)))"""
+            FROM valid_requests e
+            WHERE {overtakes} AND (e.received_at, e.request_id) < (r.received_at, r.request_id)))"""
 
 
 _ON_WARM_STATE = (
@@ -76,16 +77,20 @@ STREAM_NOVELTY = statement(
 )
 
 STREAM_STATE_RETENTION = statement(
-    _accepted("(FROM card_txns LIMIT 0)"), _entities("accepted"), "SELECT * EXCLUDE (amt_sumsq, devices, emails) FROM entities"
+    _accepted("(FROM card_txns LIMIT 0)"),
+    _entities("accepted"),
+    "SELECT * EXCLUDE (amt_sumsq, devices, emails) FROM entities",
 )
 
 STREAM_SCORE_REQUESTS = statement(
     *(*_ON_WARM_STATE, wanted(SERVED_VERSION, "request_id IS NOT NULL"), CELLS, SCORES, CREDITS),
     """explained AS (
-        SELECT row_key, coalesce(list(feature ORDER BY credit_rank) FILTER (credit > 0 AND credit_rank <= 3), []) AS reasons
+        SELECT row_key,
+               coalesce(list(feature ORDER BY credit_rank) FILTER (credit > 0 AND credit_rank <= 3), []) AS reasons
         FROM credits GROUP BY row_key)""",
     """SELECT request_id,
-           CASE WHEN score IS NOT NULL THEN 'scored' WHEN transaction_id IS NOT NULL THEN 'late' ELSE 'invalid' END AS status,
+           CASE WHEN score IS NOT NULL THEN 'scored' WHEN transaction_id IS NOT NULL THEN 'late'
+                ELSE 'invalid' END AS status,
            transaction_id, card1_cnt_24h, uid_n_prev, score, decision, reasons
     FROM score_requests LEFT JOIN (SELECT request_id, transaction_id FROM valid_requests) USING (request_id)
     LEFT JOIN (SELECT request_id, card1_cnt_24h, uid_n_prev, score, decision, reasons
@@ -95,7 +100,8 @@ STREAM_SCORE_REQUESTS = statement(
 STREAM_MODEL_REFRESH = statement(
     *_ON_WARM_STATE,
     f"""wanted AS (
-        SELECT row_key, {champion_at("received_at", "<=")} AS model_version FROM payments WHERE request_id IS NOT NULL)""",
+        SELECT row_key, {champion_at("received_at", "<=")} AS model_version
+        FROM payments WHERE request_id IS NOT NULL)""",
     *(CELLS, SCORES),
     """SELECT request_id, transaction_id, model_version, card1_n_prev, score, decision
     FROM features JOIN scores USING (row_key)""",
@@ -103,18 +109,21 @@ STREAM_MODEL_REFRESH = statement(
 
 STREAM_INGEST_LABELS = statement(
     """lists AS (
-        SELECT post_id, received_at, CASE WHEN json_valid(payload) THEN json_extract(payload, '$.labels[*]') END AS items
+        SELECT post_id, received_at,
+               CASE WHEN json_valid(payload) THEN json_extract(payload, '$.labels[*]') END AS items
         FROM label_posts)""",
     f"""posted AS (
         SELECT post_id, received_at, label_no, {json_number("(item -> 'transaction_id')")} AS id,
                {json_number("(item -> 'is_fraud')")} AS label, {json_number("(item -> 'transaction_dt')")} AS dt,
                coalesce(json_type(item -> 'transaction_dt'), 'NULL') = 'NULL' AS undated
-        FROM (SELECT post_id, received_at, unnest(items) AS item, generate_subscripts(items, 1) AS label_no FROM lists))""",
+        FROM (SELECT post_id, received_at, unnest(items) AS item, generate_subscripts(items, 1) AS label_no
+              FROM lists))""",
     f"""SELECT post_id, label_no::INT AS label_no, id::BIGINT AS transaction_id, label::INT AS is_fraud,
            dt::BIGINT AS transaction_dt, received_at
     FROM posted WHERE post_id NOT IN (
         SELECT post_id FROM posted WHERE NOT coalesce(
-            label_no <= 10000 AND id >= 0 AND {is_whole("id")} AND label IN (0, 1) AND (undated OR {is_whole("dt")}), false))""",
+            label_no <= 10000 AND id >= 0 AND {is_whole("id")} AND label IN (0, 1)
+            AND (undated OR {is_whole("dt")}), false))""",
 )
 
 STREAM_LABEL_UPSERT = statement(
@@ -156,7 +165,8 @@ STREAM_PERFORMANCE_SERIES = statement(
     *(_ticks("label_log", "received_at"), _PREDICTIONS_AT),
     """labels_at AS (
         SELECT tick_at, transaction_id, is_fraud FROM ticks JOIN label_log ON received_at < tick_at
-        QUALIFY row_number() OVER (PARTITION BY tick_at, transaction_id ORDER BY received_at DESC, is_fraud DESC) = 1)""",
+        QUALIFY row_number() OVER (PARTITION BY tick_at, transaction_id
+            ORDER BY received_at DESC, is_fraud DESC) = 1)""",
     f"""labelled AS (
         SELECT tick_at, score, decision, is_fraud FROM predictions_at JOIN labels_at USING (tick_at, transaction_id)
         QUALIFY row_number() OVER (PARTITION BY tick_at {NEWEST_FIRST}) <= 10000)""",
@@ -164,8 +174,10 @@ STREAM_PERFORMANCE_SERIES = statement(
 )
 
 STREAM_DECISION_RATES = f"""
-SELECT window_start, count(*) FILTER (decision = 'approve') AS n_approve, count(*) FILTER (decision = 'review') AS n_review,
-       count(*) FILTER (decision = 'block') AS n_block, count(*) / 60 AS rows_per_second, n_review / count(*) AS review_share,
+SELECT window_start, count(*) FILTER (decision = 'approve') AS n_approve,
+       count(*) FILTER (decision = 'review') AS n_review,
+       count(*) FILTER (decision = 'block') AS n_block, count(*) / 60 AS rows_per_second,
+       n_review / count(*) AS review_share,
        n_block / count(*) AS block_share, review_share + block_share AS flag_share,
        list_sort(list(DISTINCT model_version)) AS model_versions
 FROM (SELECT {_window_start("logged_at", 5, 12)} AS window_start, decision, model_version FROM prediction_log)

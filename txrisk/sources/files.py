@@ -22,11 +22,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    system, target = _locate(spark, path)
-    system.mkdirs(target)
-
-
 def size_of(spark: SparkSession, path: str) -> int:
     system, target = _locate(spark, path)
     return system.getContentSummary(target).getLength()

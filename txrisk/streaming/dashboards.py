@@ -104,7 +104,7 @@ def _bucket_quantiles(panes: DataFrame) -> DataFrame:
     def estimate(percent: int) -> str:
         low = f"(size(filter(counts, seen -> 100 * seen < {percent} * n_rows)) - 1)"
         part = f"({percent} * n_rows / 100 - counts[{low}]) / (get(counts, {low} + 1) - counts[{low}])"
-        return f"coalesce(bounds[{low}] + (get(bounds, {low} + 1) - bounds[{low}]) * {part}, bounds[{low}]) AS p{percent}"
+        return f"bounds[{low}] + coalesce((get(bounds, {low} + 1) - bounds[{low}]) * {part}, 0) AS p{percent}"
 
     metrics = ", ".join(
         f"struct('{name}' AS metric, {name}_mean AS mean_value, {number_array([0, *bounds])} AS bounds, "
@@ -122,7 +122,9 @@ DECISION_RATES = Panel(
     (*(f"count_if(decision = '{d}') AS n_{d}" for d in _DECISIONS), "collect_set(model_version) AS model_versions"),
     _decision_rates,
 )
-LABEL_RATE = Panel("received_at", "1 minute", ("count(*) AS n_labels", "count_if(is_fraud = 1) AS n_frauds"), _label_rate)
+LABEL_RATE = Panel(
+    "received_at", "1 minute", ("count(*) AS n_labels", "count_if(is_fraud = 1) AS n_frauds"), _label_rate
+)
 ERROR_RATES = Panel(
     "received_at",
     "1 minute",

@@ -42,7 +42,7 @@ class OutcomeTable:
 
     @staticmethod
     def _latest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("transaction_id").agg(F.expr("max(label) AS label"), F.expr("max(prediction) AS prediction"))
+        return rows.groupBy("transaction_id").agg(*(F.max(side).alias(side) for side in ("label", "prediction")))
 
     def start(
         self, predictions: DataFrame, labels: DataFrame, checkpoint: str, interval: str | None = None

@@ -34,7 +34,8 @@ class Replay:
         cuts = instalment_cuts(rows, clock) if cuts is None else cuts
         self.instalments = range(len(cuts) + 1)
         number = count_at_most(number_array(cuts, "bigint"), len(cuts), clock)
-        rows.selectExpr("*", f"{number} AS instalment").write.partitionBy("instalment").parquet(f"{self._folder}/waiting")
+        numbered = rows.selectExpr("*", f"{number} AS instalment")
+        numbered.write.partitionBy("instalment").parquet(f"{self._folder}/waiting")
         self.stream = read_stream(self._spark, f"{self._folder}/delivered", rows.schema)
 
     def deliver(self, number: int) -> None:

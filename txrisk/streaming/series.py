@@ -5,34 +5,26 @@ summarised again: the latest ones in normal operation, earlier ones too when a r
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.functions.sql import text
 from txrisk.models.registry import Registry
-from txrisk.operators.drift import DriftRules, drift_summary
-from txrisk.operators.predictions import PERFORMANCE_WINDOW, performance
-from txrisk.operators.ticks import most_recent_at, overlap, spans, tick_of
-from txrisk.session import small_frame
+from txrisk.operators.drift import DriftRules
+from txrisk.operators.predictions import PERFORMANCE_WINDOW
+from txrisk.operators.ticks import tick_of
+from txrisk.plans.series import DRIFT_SCHEMA, PERFORMANCE_SCHEMA, drift_at, performance_at
 from txrisk.sources.logs import append_once, read_log
-from txrisk.sources.scratch import materialize
 from txrisk.streaming.runner import Batch, start_batches
 from txrisk.streaming.upsert import LatestRows
 
-# A long backlog is summarised in passes of this many ticks, which bounds every per-tick list and broadcast.
-_TICKS_PER_PASS = 576
-
-_DRIFT_SCHEMA = """tick bigint, model_version string, current_rows bigint, status string, drifted_share double,
-    score_drift double, drift_detected boolean"""
-_PERFORMANCE_SCHEMA = "tick bigint, labelled_rows bigint, n_frauds bigint, pr_auc double, recall double, precision double"
-
 
 class TickSeries:
-    """Keeps ``summarise(log, ticks)`` current for every non-null ``tick`` that occurs in a stream of rows."""
+    """Keeps ``summarise(log, ticks)`` current as rows arrive.
+
+    Each row has the first ``tick`` that sees it, and ``makes_tick``: whether that tick belongs in the series.
+    """
 
     def __init__(
         self, rows: DataFrame, folder: str, schema: str, summarise: Callable[[DataFrame, Sequence[int]], DataFrame]
@@ -51,76 +43,35 @@ class TickSeries:
 
     def _handle(self, rows: DataFrame, batch: Batch) -> None:
         append_once(rows, self._log_dir, batch.name)
-        stored = self._summaries.read()
-        earliest = rows.selectExpr("unix_seconds(min(stamp))").scalar()
-        stale = stored.select("tick").union(rows.select("tick")).where(F.col("tick") > earliest).distinct()
-        ticks = sorted(tick for (tick,) in stale.collect())
-        self._summaries.upsert(self._summarise(read_log(rows.sparkSession, self._log_dir, rows.schema), ticks), batch)
-
-
-def _in_passes(spark: SparkSession, ticks: Sequence[int], schema: str, summarise: Callable) -> DataFrame:
-    nothing = small_frame(spark, [], schema)
-    passes = (summarise(some).select(nothing.columns) for some in batched(ticks, _TICKS_PER_PASS))
-    return reduce(DataFrame.union, passes, nothing)
-
-
-def drift_at_ticks(
-    log: DataFrame, ticks: Sequence[int], registry: Registry, rules: DriftRules = DriftRules(), stamp: str = "logged_at"
-) -> DataFrame:
-    """The drift check of each tick's champion on the predictions logged before the tick."""
-    return _in_passes(log.sparkSession, ticks, _DRIFT_SCHEMA, lambda some: _drift_pass(log, some, registry, rules, stamp))
-
-
-def _drift_pass(log: DataFrame, ticks: Sequence[int], registry: Registry, rules: DriftRules, stamp: str) -> DataFrame:
-    terms = registry.terms()
-    champions = {
-        tick: next((term for term in reversed(terms[1:]) if term.start < tick * 1_000_000), terms[0]).version
-        for tick in ticks
-    }
-    watched = {version: registry.describe(version)["monitor_columns"] for version in set(champions.values())}
-    references = reduce(lambda a, b: a.unionByName(b, True), map(registry.reference, watched))
-    columns = sorted(set().union(*watched.values()) & set(log.columns) & set(references.columns))
-    checks = small_frame(
-        log.sparkSession,
-        [(tick, version, watched[version]) for tick, version in champions.items()],
-        "tick bigint, model_version string, monitor_columns array<string>",
-    )
-    changes = [tick for tick, before in zip(ticks, [None, *champions.values()]) if champions[tick] != before]
-    serving = " ".join(f"WHEN tick >= {tick} THEN {text(champions[tick])}" for tick in reversed(changes))
-    spanned = spans(log, stamp, ["transaction_dt", "model_version", "score", *columns], ticks)
-    current = materialize(most_recent_at(spanned, ticks, rules.window, f"model_version = CASE {serving} END"))
-    reference = references.join(F.broadcast(checks.drop("monitor_columns")), "model_version")
-    return drift_summary(checks, reference, current, columns, rules)
+        ticks = self._summaries.read().select("tick").union(rows.where("makes_tick").select("tick"))
+        stale = ticks.where(F.col("tick") >= rows.agg(F.min("tick")).scalar()).distinct()
+        log = read_log(rows.sparkSession, self._log_dir, rows.schema)
+        self._summaries.upsert(self._summarise(log, sorted(tick for (tick,) in stale.collect())), batch)
 
 
-def drift_series(predictions: DataFrame, registry: Registry, folder: str, rules: DriftRules = DriftRules()) -> TickSeries:
+def drift_series(
+    predictions: DataFrame, registry: Registry, folder: str, rules: DriftRules = DriftRules()
+) -> TickSeries:
     """The drift check at every tick that ends five minutes with predictions, following the champion."""
     features = [name for name, kind in predictions.dtypes if kind == "float"]
     rows = predictions.selectExpr(
-        *("logged_at AS stamp", f"{tick_of('logged_at')} AS tick"),
-        *("transaction_id", "transaction_dt", "model_version", "score", *features),
+        *("transaction_id", "transaction_dt", "logged_at", "model_version", "score", *features),
+        *(f"{tick_of('logged_at')} AS tick", "true AS makes_tick"),
     )
-    return TickSeries(rows, folder, _DRIFT_SCHEMA, lambda log, ticks: drift_at_ticks(log, ticks, registry, rules, "stamp"))
+    return TickSeries(rows, folder, DRIFT_SCHEMA, lambda log, ticks: drift_at(log, ticks, registry, rules))
 
 
 def performance_series(
     predictions: DataFrame, labels: DataFrame, folder: str, window: int = PERFORMANCE_WINDOW
 ) -> TickSeries:
     """Quality on the most recent labelled predictions, at every tick that ends five minutes with labels."""
-    logged = ["transaction_dt", "model_version", "score", "decision"]
-    rows = predictions.selectExpr("logged_at AS stamp", "transaction_id", *logged).unionByName(
-        labels.selectExpr("received_at AS stamp", f"{tick_of('received_at')} AS tick", "transaction_id", "is_fraud"),
-        allowMissingColumns=True,
+    rows = (
+        predictions.select("transaction_id", "transaction_dt", "logged_at", "model_version", "score", "decision")
+        .unionByName(labels.select("transaction_id", "received_at", "is_fraud"), allowMissingColumns=True)
+        .selectExpr("*", f"{tick_of('coalesce(logged_at, received_at)')} AS tick", "logged_at IS NULL AS makes_tick")
     )
 
-    def one_pass(log: DataFrame, ticks: Sequence[int]) -> DataFrame:
-        labelled = overlap(
-            spans(log.where("tick IS NULL"), "stamp", logged, ticks),
-            spans(log.where("tick IS NOT NULL"), "stamp", ["is_fraud"], ticks, tie_break="is_fraud"),
-        )
-        return performance(most_recent_at(labelled, ticks, window), small_frame(log.sparkSession, zip(ticks), "tick bigint"))
-
     def summarise(log: DataFrame, ticks: Sequence[int]) -> DataFrame:
-        return _in_passes(log.sparkSession, ticks, _PERFORMANCE_SCHEMA, lambda some: one_pass(log, some))
+        return performance_at(log.where("NOT makes_tick"), log.where("makes_tick"), ticks, window)
 
-    return TickSeries(rows, folder, _PERFORMANCE_SCHEMA, summarise)
+    return TickSeries(rows, folder, PERFORMANCE_SCHEMA, summarise)
