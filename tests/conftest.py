@@ -21,7 +21,7 @@ def spark():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make a few hundred rows take the paths of large data: many ranges, hot keys, no broadcasts."""
+    """Make a few hundred rows take the paths of large data: split hot keys and shuffled lookups."""
     with settings(spark, {MIN_TASK_ROWS: 10, BROADCAST_BYTES: 1_000}):
         yield
 

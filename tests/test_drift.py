@@ -28,7 +28,7 @@ def sides(spark):
 EXPECTED = {"same": 0, "moved": 7 / np.arange(100).std(), "flag": math.sqrt(math.log(2)), "constant": 0.5 / 0.001}
 
 
-def test_distances_worked_by_hand(spark, any_size):
+def test_distances_worked_by_hand(spark):
     distances = column_distances(*sides(spark), COLUMNS, ["model_version"])
     assert dict(distances.select("column_name", "drift").collect()) == pytest.approx(EXPECTED)
 

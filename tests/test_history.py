@@ -2,7 +2,7 @@ from tests.payments import BUSY_CARD, SCHEMA, history_of, make_payments, positio
 from tests.support import assert_fields, data_dir, frame, keyed, physical_plan
 from txrisk.operators.features import feature_table
 from txrisk.operators.history import history_features
-from txrisk.operators.hot_keys import hot_keys
+from txrisk.operators.hot_keys import count_keys
 from txrisk.queries.features import velocity_windows
 
 
@@ -23,7 +23,7 @@ def test_features_equal_brute_force(spark, any_size):
 
 
 def test_the_busy_card_is_found_hot(spark, as_if_large):
-    assert list(hot_keys(frame(spark, make_payments(400), SCHEMA), "card1")) == [BUSY_CARD]
+    assert list(count_keys(frame(spark, make_payments(400), SCHEMA), "card1").hot) == [BUSY_CARD]
 
 
 def test_later_payments_and_labels_change_nothing(spark):

@@ -64,7 +64,7 @@ def test_review_cannot_start_above_block():
 
 @pytest.mark.parametrize("costs", [Costs(), Costs(2, 10, 0.7)])
 @pytest.mark.parametrize("limit", [400, 17])
-def test_the_cheapest_thresholds_equal_brute_force(spark, any_size, costs, limit):
+def test_the_cheapest_thresholds_equal_brute_force(spark, costs, limit):
     draw = np.random.default_rng(6)
     scores = draw.beta(1, 3, 250).round(2)
     frauds, amounts = draw.random(250) < scores, draw.integers(1, 120, 250) * 10.0

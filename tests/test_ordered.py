@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_fields, keyed
-from txrisk.operators.hot_keys import hot_keys, salted_lookup
+from txrisk.operators.hot_keys import count_keys, salted_lookup
 from txrisk.operators.ordered import percentiles, running_totals, with_range, with_rank
 from txrisk.session import small_frame
 
@@ -21,7 +21,7 @@ def lopsided_rows(count: int = 900) -> list[tuple]:
     ]
 
 
-def test_running_totals_equal_brute_force(spark, any_size):
+def test_running_totals_equal_brute_force(spark):
     rows = lopsided_rows()
     table = small_frame(spark, rows, SCHEMA)
     totals = keyed(running_totals(table, ["second", "id"], ["kind"], sums=["value"], maxima=["id"]), "id")
@@ -37,7 +37,7 @@ def test_running_totals_equal_brute_force(spark, any_size):
         assert_fields(totals[number], expected)
 
 
-def test_a_value_that_holds_half_the_rows_is_split_over_ranges(spark, as_if_large):
+def test_a_value_that_holds_half_the_rows_is_split_over_ranges(spark):
     rows = lopsided_rows()
     ranged = with_range(small_frame(spark, rows, SCHEMA), ["second", "id"]).orderBy("second", "id").collect()
     numbers = [row["_range"] for row in ranged]
@@ -45,7 +45,7 @@ def test_a_value_that_holds_half_the_rows_is_split_over_ranges(spark, as_if_larg
     assert max(map(numbers.count, set(numbers))) < len(rows) / 10
 
 
-def test_ranks_run_both_ways(spark, any_size):
+def test_ranks_run_both_ways(spark):
     table = small_frame(spark, lopsided_rows(200), SCHEMA)
     for descending in (False, True):
         ranked = with_rank(table, "place", ["second", "id"], descending=descending).collect()
@@ -53,7 +53,7 @@ def test_ranks_run_both_ways(spark, any_size):
         assert [row.place for row in in_order] == list(range(1, 201))
 
 
-def test_percentiles_are_exact(spark, any_size):
+def test_percentiles_are_exact(spark):
     draw = random.Random(2)
     groups = {
         "single": [4.0],
@@ -76,5 +76,5 @@ def test_an_empty_table_has_no_totals(spark):
 def test_a_salted_lookup_equals_a_plain_join(spark, as_if_large):
     table = small_frame(spark, lopsided_rows(), SCHEMA)
     lookup = small_frame(spark, [("big", 1), ("unused", 2)], "kind string, code int")
-    assert hot_keys(table, "kind")["big"] > 8
+    assert count_keys(table, "kind").hot["big"] > 8
     assert keyed(salted_lookup(table, lookup, "kind", "id"), "id") == keyed(table.join(lookup, "kind", "left"), "id")

@@ -127,7 +127,7 @@ def test_the_scenario_shifts_only_the_live_slice(spark):
     assert set(rows.device_type[swapped]) == {"mobile"}
 
 
-def test_exported_requests_decode_to_their_payments_in_event_order(spark, tmp_path, any_size):
+def test_exported_requests_decode_to_their_payments_in_event_order(spark, tmp_path):
     payments = inputs.payments(spark, data_dir("sf0.001"))
     exported = sorted(export_requests(payments, str(tmp_path)).collect(), key=lambda row: row.sequence_no)
     source = payments.select(request_fields()).orderBy("transaction_dt", "transaction_id").toArrow().to_pylist()

@@ -116,6 +116,15 @@ class Registry:
         nodes, codes = self._rows_of("model_nodes", version), self._rows_of("model_encoders", version)
         return Model.assemble(self.describe(version), nodes, codes)
 
+    def encoder_entries(self) -> DataFrame:
+        """The encoder tables of all versions, bundled or not."""
+        bundled = (
+            self.load(version).encoders.table.withColumn("model_version", F.lit(version))
+            for version in self.versions()
+            if self._stored(f"bundles/{version}")
+        )
+        return reduce(DataFrame.unionByName, bundled, self.table("model_encoders"))
+
     def terms(self) -> list[Term]:
         """All terms, oldest first."""
         terms = champion_terms(self.table("model_versions"), self.table("retrain_runs"))

@@ -63,7 +63,7 @@ class Encoders:
             renamed = (f"lookup_key AS _key_{column}", f"freq AS _{column}_freq", f"te AS _{column}_te")
             if column in self.oversized:
                 codes = self._codes.where(f"source = '{column}'").selectExpr(*renamed)
-                coded = salted_lookup(coded, codes, f"_key_{column}", "transaction_id", census=keyed)
+                coded = salted_lookup(coded, codes, f"_key_{column}", "transaction_id", alike=keyed)
             else:
                 coded = coded.join(shared.selectExpr(*renamed), f"_key_{column}", "left")
         unknown = {name: "_prior" if name.endswith("_te") else "0d" for name in features}

@@ -16,6 +16,10 @@ _WORKING_COLUMNS = ("transaction_id", "transaction_dt", "transaction_amt", "is_f
 _PASSIVE_COLUMNS = frozenset(TRANSACTIONS.names + IDENTITY.names) - set(_WORKING_COLUMNS)
 _HOLDS = "packed_features"
 
+# Identity and history join one to one and are a fraction of a wide row's size, so hashing them is safe in
+# any partition that holds the wide rows, which are then shuffled once and never sorted.
+_UNSORTED = "shuffle_hash"
+
 
 def feature_table(
     transactions: DataFrame, identity: DataFrame | None = None, for_inputs: Iterable[str] | None = None
@@ -30,8 +34,10 @@ def feature_table(
         names = list(for_inputs)
         transactions = pack_inputs(transactions, names)
         identity = None if identity is None else pack_inputs(identity, names)
-    payments = transactions if identity is None else with_identity(transactions, identity)
-    return with_features(payments, history_features(payments, cards=transactions))
+    payments = wide = transactions
+    if identity is not None:
+        payments, wide = with_identity(transactions, identity), with_identity(transactions, identity.hint(_UNSORTED))
+    return with_features(wide, history_features(payments, cards=transactions).hint(_UNSORTED))
 
 
 def with_features(payments: DataFrame, history: DataFrame, key: str = "transaction_id") -> DataFrame:

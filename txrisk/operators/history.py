@@ -6,17 +6,20 @@ linear however many payments a window holds, and same-second payments are told a
 
 Totals run over *events*. An event is a payment or, in streaming state, a summary of ``n`` payments that
 have left all windows. Ordinary cards take one shuffle, which also serves their pseudo-users. Cards and
-pseudo-users too large for one task are spread over many by :func:`running_totals`.
+pseudo-users too large for one task are reduced to totals per second and spread over many.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.payment import PSEUDO_USER
 from txrisk.functions.sql import MONEY
-from txrisk.operators.hot_keys import hot_keys
-from txrisk.operators.ordered import EARLIER_ROWS, running_totals
-from txrisk.schema import WINDOWS
+from txrisk.operators.hot_keys import count_keys
+from txrisk.operators.ordered import EARLIER_ROWS, with_range
+from txrisk.schema import EVENT_ORDER, RETENTION_SECONDS, WINDOWS
+from txrisk.session import task_count
 from txrisk.sources.scratch import materialize
 
 AMOUNT_SUM = "decimal(27, 9)"
@@ -27,7 +30,8 @@ EVENT_SCHEMA = f"""card1 bigint, uid string, transaction_dt bigint, transaction_
 # Below this variance a pseudo-user counts as spending a constant amount.
 CONSTANT_VARIANCE = 1e-6
 
-_ORDER = "ORDER BY transaction_dt, transaction_id"
+_ORDER = f"ORDER BY {', '.join(EVENT_ORDER)}"
+_CELL = ("transaction_dt", "_range")
 _TRACKED = {"device": "device_info", "email": "p_emaildomain"}
 _GROUPS = {"card1": "card1", "uid": "card1, uid"}
 _WINDOWED = ("n", "amt")
@@ -51,22 +55,28 @@ def as_events(payments: DataFrame, *extra: str) -> DataFrame:
 
 
 def history_features(
-    payments: DataFrame, key: str = "transaction_id", past: DataFrame | None = None, cards: DataFrame | None = None
+    payments: DataFrame,
+    key: str = "transaction_id",
+    past: DataFrame | None = None,
+    cards: DataFrame | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """``key`` and the 24 history features of every payment.
+    """``key``, the ``carry`` expressions and the 24 history features of every payment.
 
     ``key`` identifies a row of ``payments``. ``past`` holds earlier events that count as history but get
     no row. ``cards`` may name a cheaper table with the same ``card1`` values, used to find hot cards.
     """
-    events = as_events(payments, f"{key} AS _key", "transaction_amt")
+    packed, unpacked = ([f"struct({', '.join(carry)}) AS _carried"], ["_carried.*"]) if carry else ([], [])
+    events = as_events(payments, f"{key} AS _key", "transaction_amt", *packed)
     if past is not None:
         events = events.unionByName(past, allowMissingColumns=True)
-    hot = list(hot_keys(events if cards is None else cards, "card1"))
-    ordinary = events.where(~F.col("card1").isin(hot)) if hot else events
+    census = count_keys(events if cards is None else cards, "card1")
+    is_hot = F.col("card1").isin(list(census.hot))
+    ordinary = events.where(~is_hot).repartition(task_count(events.sparkSession, census.rows), "card1")
     totals = _window_totals(_window_first_uses(_window_totals(ordinary, "card1")), "uid")
-    if hot:
-        totals = totals.unionByName(_hot_card_totals(materialize(events.where(F.col("card1").isin(hot)))))
-    return totals.where("_key IS NOT NULL").selectExpr(f"_key AS {key}", *_feature_columns())
+    if census.hot:
+        totals = totals.unionByName(_hot_card_totals(events.where(is_hot)))
+    return _with_variance(totals.where("_key IS NOT NULL")).selectExpr(f"_key AS {key}", *unpacked, *_feature_columns())
 
 
 def _window_first_uses(events: DataFrame) -> DataFrame:
@@ -75,9 +85,9 @@ def _window_first_uses(events: DataFrame) -> DataFrame:
     return events.selectExpr("*", *(first.format(kind, _ORDER) for kind in _TRACKED))
 
 
-def _window_totals(events: DataFrame, entity: str) -> DataFrame:
+def _window_totals(events: DataFrame, entity: str, within: str | None = None) -> DataFrame:
     """Totals before each event and before each window edge; growing frames add every row only once."""
-    group = f"PARTITION BY {_GROUPS[entity]}"
+    group = f"PARTITION BY {within or _GROUPS[entity]}"
     earlier = f"OVER ({group} {_ORDER} {EARLIER_ROWS})"
     expired = f"OVER ({group} ORDER BY transaction_dt RANGE BETWEEN UNBOUNDED PRECEDING AND {{}} PRECEDING)"
     return events.selectExpr(
@@ -93,65 +103,81 @@ def _window_totals(events: DataFrame, entity: str) -> DataFrame:
 
 
 def _hot_card_totals(events: DataFrame) -> DataFrame:
-    hot = list(hot_keys(events, "uid"))
-    ordinary = events.where(~F.col("uid").isin(hot)) if hot else events
-    users = _window_totals(_window_first_uses(ordinary), "uid")
+    """All totals for the events of hot cards. Most of their pseudo-users are still small enough for a window."""
+    events = with_range(materialize(_joined_first_uses(events)), EVENT_ORDER)
+    hot = list(count_keys(events, "uid").hot)
+    users = _window_totals(events.where(~F.col("uid").isin(hot)), "uid")
     if hot:
-        crowded = materialize(_joined_first_uses(events.where(F.col("uid").isin(hot))))
-        users = users.unionByName(crowded.join(_spread_totals(crowded, "uid"), "_key"))
-    return users.join(_spread_totals(events, "card1"), "_key")
+        crowded = events.where(F.col("uid").isin(hot))
+        users = users.unionByName(_spread_totals(crowded, _cell_totals(crowded, "uid"), "uid"))
+    return _spread_totals(users, _cell_totals(events, "card1"), "card1").drop("_range")
 
 
 def _joined_first_uses(events: DataFrame) -> DataFrame:
     """The marks of :func:`_window_first_uses`, from an aggregate that is combined before the shuffle."""
-    position = ["uid", "transaction_dt", "transaction_id"]
-    marked = events
-    for kind in _TRACKED:
-        firsts = (
-            events.where(f"{kind} IS NOT NULL")
-            .groupBy("uid", kind)
-            .agg(F.expr("min(struct(transaction_dt, transaction_id)) AS first"))
-            .selectExpr("uid", "first.*", f"1 AS new_{kind}")
-        )
-        marked = marked.join(firsts, position, "left")
-    return marked.fillna(0, [f"new_{kind}" for kind in _TRACKED])
+    firsts = (
+        events.unpivot(["uid", *EVENT_ORDER], list(_TRACKED), "kind", "value")
+        .where("value IS NOT NULL")
+        .groupBy("uid", "kind", "value")
+        .agg(F.min(F.struct(*EVENT_ORDER)).alias("first"))
+        .groupBy("uid", *(f"first.{name}" for name in EVENT_ORDER))
+        .agg(*(F.expr(f"max(int(kind = '{kind}')) AS new_{kind}") for kind in _TRACKED))
+    )
+    return events.join(firsts, ["uid", *EVENT_ORDER], "left").fillna(0, [f"new_{kind}" for kind in _TRACKED])
 
 
-def _spread_totals(events: DataFrame, entity: str) -> DataFrame:
-    """The totals of :func:`_window_totals` per ``_key``, without putting an entity in one task.
+def _cell_totals(events: DataFrame, entity: str) -> DataFrame:
+    """The totals of :func:`_window_totals` for *cells*: an entity's events of one second and range.
 
-    Each payment leaves a weightless probe at the far edge of each window. A probe's negative tie-break
-    sorts it ahead of the events of its second, so its running totals are those before the edge.
+    However busy an entity is, a week holds few more cells than seconds, and no window is longer than a
+    week. So each week is a group of bounded size that needs only the cells of the week before, and one
+    event that sums up all weeks before that.
     """
-    lags = ", ".join(map(str, (0, *WINDOWS.values())))
-    points = events.selectExpr("*", f"explode(IF(_key IS NULL, array(0), array({lags}))) AS lag").selectExpr(
-        entity,
-        "_key",
-        "lag",
-        "transaction_dt - lag AS second",
-        "IF(lag = 0, transaction_id, -1 - transaction_id) AS tie",
-        "IF(lag = 0, transaction_dt, NULL) AS last_dt",
-        *(f"IF(lag = 0, {measure}, NULL) AS {measure}" for measure in _LIFETIME[entity]),
+    measures = _LIFETIME[entity]
+    sums = [F.expr(f"sum({name}) AS {name}") for name in measures]
+    cells = (
+        events.groupBy(entity, *_CELL)
+        .agg(*sums)
+        .selectExpr("*", "_range AS transaction_id", f"transaction_dt div {RETENTION_SECONDS} AS week")
     )
-    totals = running_totals(points, ["second", "tie"], [entity], sums=_LIFETIME[entity], maxima=["last_dt"])
-    picks = [(0, measure, "") for measure in ("last_dt", *_LIFETIME[entity])]
-    picks += [(seconds, measure, f"_before_{span}") for span, seconds in WINDOWS.items() for measure in _WINDOWED]
-    return totals.groupBy("_key").agg(
-        *(F.expr(f"max(IF(lag = {lag}, {name}_before, NULL)) AS {entity}_{name}{edge}") for lag, name, edge in picks)
+    long_ago = f"OVER (PARTITION BY {entity} ORDER BY week RANGE BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)"
+    summaries = (
+        cells.groupBy(entity, "week")
+        .agg(*sums, F.expr("max(transaction_dt) AS last_dt"))
+        .selectExpr(
+            *(entity, "week AS for_week", f"max(last_dt) {long_ago} AS transaction_dt"),
+            *(f"sum({name}) {long_ago} AS {name}" for name in measures),
+        )
+        .where("transaction_dt IS NOT NULL")
     )
+    weeks = cells.selectExpr("*", "explode(array(week, week + 1)) AS for_week").unionByName(summaries, True)
+    totals = _window_totals(weeks, entity, f"{entity}, for_week").where("week = for_week")
+    return totals.drop("transaction_id", "week", "for_week", *measures)
+
+
+def _spread_totals(events: DataFrame, cells: DataFrame, entity: str) -> DataFrame:
+    """The totals of :func:`_window_totals`, from those before each cell and a window within it."""
+    cell = [entity, *_CELL]
+    earlier = f"OVER (PARTITION BY {', '.join(cell)} {_ORDER} {EARLIER_ROWS})"
+    totals = {name: f"{entity}_{name} + coalesce(sum({name}) {earlier}, 0)" for name in _LIFETIME[entity]}
+    totals["last_dt"] = f"greatest({entity}_last_dt, max(transaction_dt) {earlier})"
+    return events.join(cells, cell).withColumns({f"{entity}_{name}": F.expr(sql) for name, sql in totals.items()})
 
 
-def _amount_variance() -> str:
-    """Sample variance of the earlier amounts.
+def _with_variance(totals: DataFrame) -> DataFrame:
+    """Add the sample ``variance`` of the pseudo-user's earlier amounts.
 
     Both sums are first moved, in exact arithmetic, to a whole number next to the mean, so the
     subtraction in floating point loses nothing even for large, nearly equal amounts.
     """
-    centre = "CAST(floor(double(uid_amt) / uid_n) AS decimal(13, 0))"
-    rest = f"CAST(uid_amt - CAST(uid_n * {centre} AS {AMOUNT_SUM}) AS {MONEY})"
-    moved = f"CAST(uid_n * {centre} * {centre} AS decimal(26, 0)) + CAST(2 * {centre} * {rest} AS decimal(35, 9))"
+    moved = "CAST(uid_n * centre * centre AS decimal(26, 0)) + CAST(2 * centre * rest AS decimal(35, 9))"
     squares = f"CAST(uid_amt_sq AS {SQUARE_SUM}) - CAST({moved} AS {SQUARE_SUM})"
-    return f"IF(uid_n > 1, (double({squares}) - pow(double({rest}), 2) / uid_n) / (uid_n - 1), NULL)"
+    return totals.selectExpr(
+        "*",
+        "CAST(floor(try_divide(double(uid_amt), uid_n)) AS decimal(13, 0)) AS centre",
+        f"CAST(uid_amt - CAST(uid_n * centre AS {AMOUNT_SUM}) AS {MONEY}) AS rest",
+        f"try_divide(double({squares}) - try_divide(pow(double(rest), 2), uid_n), uid_n - 1) AS variance",
+    )
 
 
 def _feature_columns() -> list[str]:
@@ -163,12 +189,11 @@ def _feature_columns() -> list[str]:
                 f"double({entity}_amt - {entity}_amt_before_{span}) AS {entity}_amt_{span}",
             ]
         columns += [f"{entity}_n AS {entity}_n_prev", f"transaction_dt - {entity}_last_dt AS {entity}_secs_since_last"]
-    variance = _amount_variance()
     # Trees can treat 0 specially, so an amount equal to the mean must give exactly 0, not rounding noise.
     surplus = f"CAST(CAST(uid_n AS decimal(15, 0)) * CAST(amt AS {MONEY}) AS {AMOUNT_SUM}) - uid_amt"
     columns += [
         "try_divide(double(uid_amt), uid_n) AS uid_amt_mean_prev",
-        f"sqrt(abs({variance})) * int({variance} >= {CONSTANT_VARIANCE}d) AS uid_amt_std_prev",
+        f"IF(variance < {CONSTANT_VARIANCE}d, 0d, sqrt(variance)) AS uid_amt_std_prev",
         "try_divide(transaction_amt, uid_amt_mean_prev) AS uid_amt_to_mean",
         f"try_divide(double({surplus}), uid_n) / (uid_amt_std_prev + 1) AS uid_amt_zscore",
     ]

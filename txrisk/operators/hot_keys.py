@@ -1,31 +1,41 @@
 """Finding keys that are too frequent for one task, and joining in spite of them."""
 
+import math
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.session import min_task_rows, slice_limit, small_frame
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict:
-    """The values of ``key`` that would more than fill a shuffle partition, with the slices each needs.
+class Census(NamedTuple):
+    """The number of rows, and the hot keys with the number of slices that each needs."""
+
+    rows: int
+    hot: dict
+
+
+def count_keys(rows: DataFrame, key: str) -> Census:
+    """Find the values of ``key`` that would more than fill a shuffle partition.
 
     Fewer than ``slice_limit`` values can exceed ``2 / slice_limit`` of the rows, which bounds the result.
-    The counts and their total share one pass over the key column.
     """
-    spark, counts = rows.sparkSession, rows.groupBy(key).count()
-    slices = F.col("count") * slice_limit(spark) / counts.agg(F.sum("count")).scalar()
-    large = counts.where(f"count > {min_task_rows(spark)}").select(key, F.ceil(slices).alias("slices"))
-    return dict(large.where("slices > 2").collect())
+    total = rows.count()
+    slice_rows = total / slice_limit(rows.sparkSession)
+    hot_above = max(2 * slice_rows, min_task_rows(rows.sparkSession))
+    hot = rows.groupBy(key).count().where(F.col("count") > hot_above).collect() if total > hot_above else []
+    return Census(total, {value: math.ceil(count / slice_rows) for value, count in hot})
 
 
 def salted_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, row_id: str, census: DataFrame | None = None
+    rows: DataFrame, lookup: DataFrame, key: str, row_id: str, alike: DataFrame | None = None
 ) -> DataFrame:
     """Left-join a table with one row per ``key``, spreading each hot key's rows by ``row_id``.
 
-    ``census`` may name a table with the same keys as ``rows`` that is cheaper to count.
+    ``alike`` may name a table with the same keys as ``rows`` that is cheaper to count.
     """
-    hot = hot_keys(rows if census is None else census, key)
+    hot = count_keys(rows if alike is None else alike, key).hot
     if not hot:
         return rows.join(lookup, key, "left")
     salts = F.broadcast(small_frame(rows.sparkSession, hot.items(), f"{key} {dict(rows.dtypes)[key]}, _salts int"))

@@ -11,43 +11,47 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.sql import count_at_most, let, number_array
-from txrisk.session import min_task_rows, slice_limit
+from txrisk.functions.sql import number_array
+from txrisk.session import slice_limit
 from txrisk.sources.scratch import materialize
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
+_MIN_RANGE_ROWS = 32
+
 
 def _range_edges(rows: DataFrame, order: Sequence[str]) -> list[list]:
-    """Cut points for each order column: as many as there are tasks to fill, none for a small input."""
+    """Cut points for each order column: from a quantile sketch, at most the session's ``slice_limit``."""
     limit = slice_limit(rows.sparkSession)
     shares = number_array([step / limit for step in range(limit)])
     sketches = [f"percentile_approx({column}, {shares}, {max(4 * limit, 200)})" for column in order]
     count, *marks = rows.selectExpr("count(*)", *sketches).collect()[0]
-    ranges = min(limit, math.ceil(count / min_task_rows(rows.sparkSession)))
+    ranges = min(limit, math.ceil(count / _MIN_RANGE_ROWS))
     return [sorted({values[step * limit // ranges] for step in range(1, ranges)}) for values in marks]
 
 
-def _range_number(rows: DataFrame, order: Sequence[str], edges: list[list]) -> str:
-    """A number that never falls along ``order``.
+def with_range(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``_range``, which numbers consecutive stretches of ``order`` of about equal size.
 
     A value of the first column that is too frequent for one range is always among its cut points, and
-    the rows that hold a cut point are divided further by the second column.
+    the rows that hold a cut point are divided further by the second column. Each step of the binary
+    search over the cut points is a column of its own, so the search runs as generated code.
     """
-    types = dict(rows.dtypes)
-    arrays = [number_array(values, types[column]) for column, values in zip(order, edges)]
-    places = [count_at_most(array, len(values), column) for array, values, column in zip(arrays, edges, order)]
-    if len(order) == 1:
-        return places[0]
-    past_ties = len(edges[1]) + 1
-    on_edge = f"get({arrays[0]}, _place - 1) = {order[0]}"
-    number = f"_place * {past_ties + 1}L + IF({on_edge}, {places[1]}, {past_ties})"
-    return let("_place", places[0], number)
-
-
-def with_range(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``_range``, which cuts the rows into consecutive stretches of ``order`` of about equal size."""
-    return rows.withColumn("_range", F.expr(_range_number(rows, order, _range_edges(rows, order))))
+    edges, types, steps, places = _range_edges(rows, order), dict(rows.dtypes), [], []
+    for column, values in zip(order, edges):
+        steps.append(f"{number_array(values, types[column])} AS _edges_{column}")
+        place = "0"
+        for bit in reversed(range(max(len(values).bit_length(), 1))):
+            further = f"{place} + {1 << bit}"
+            steps.append(f"IF(get(_edges_{column}, {further} - 1) <= {column}, {further}, {place}) AS _{column}_{bit}")
+            place = f"_{column}_{bit}"
+        places.append(place)
+    number = places[0]
+    if len(order) > 1:
+        past_ties = len(edges[1]) + 1
+        on_edge = f"get(_edges_{order[0]}, {places[0]} - 1) = {order[0]}"
+        number = f"{places[0]} * {past_ties + 1}L + IF({on_edge}, {places[1]}, {past_ties})"
+    return rows.selectExpr("*", *steps).selectExpr(*rows.columns, f"{number} AS _range")
 
 
 def running_totals(
@@ -61,22 +65,11 @@ def running_totals(
 
     ``order`` names one or two non-null numeric columns that identify a row within its group. Each
     column ``c`` of ``sums`` gives ``c_before`` (0 on the first row) and ``c_total``; each of ``maxima``
-    gives ``c_before`` (null on the first row).
+    gives ``c_before`` (null on the first row). The rows are read three times, so they are checkpointed.
     """
     rows = materialize(rows)
-    edges = _range_edges(rows, order)
-    ranged = rows.withColumn("_range", F.expr(_range_number(rows, order, edges)))
-    cell = [*by, "_range"]
-    in_range = f"PARTITION BY {', '.join(cell)}"
-    earlier = f"OVER ({in_range} ORDER BY {', '.join(order)} {EARLIER_ROWS})"
-    if not edges[0]:
-        return ranged.selectExpr(
-            *rows.columns,
-            *(f"coalesce(sum({c}) {earlier}, 0) AS {c}_before" for c in sums),
-            *(f"max({c}) {earlier} AS {c}_before" for c in maxima),
-            *(f"sum({c}) OVER ({in_range}) AS {c}_total" for c in sums),
-        )
-
+    ranged, cell = with_range(rows, order), [*by, "_range"]
+    earlier = f"OVER (PARTITION BY {', '.join(cell)} ORDER BY {', '.join(order)} {EARLIER_ROWS})"
     in_group = f"PARTITION BY {', '.join(by)}" if by else ""
     earlier_ranges = f"OVER ({in_group} ORDER BY _range {EARLIER_ROWS})"
     combine = dict.fromkeys(sums, "sum") | dict.fromkeys(maxima, "max")

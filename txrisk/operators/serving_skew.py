@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.sql import is_close
 from txrisk.operators.ordered import ladder_quantiles, value_ladder
+from txrisk.operators.predictions import latest_predictions
+
+
+def logged_values(log: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``transaction_id``, and the ``columns`` of its latest prediction as the struct ``logged``."""
+    return latest_predictions(log, columns).selectExpr("transaction_id", f"struct({', '.join(columns)}) AS logged")
 
 
 def feature_mismatches(

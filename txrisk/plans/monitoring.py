@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from txrisk.models.bundle import Model
 from txrisk.models.registry import Registry
 from txrisk.operators.drift import DriftRules, drift_summary
+from txrisk.operators.encoding import Encoders
+from txrisk.operators.features import feature_vectors
 from txrisk.operators.predictions import latest_predictions, live_performance, most_recent, with_logged_columns
 from txrisk.operators.retraining import RetrainRules
-from txrisk.operators.serving_skew import feature_mismatches, score_agreement
+from txrisk.operators.serving_skew import feature_mismatches, logged_values, score_agreement
 from txrisk.plans.retraining import retraining_under_way
+from txrisk.schema import LOGGED_FEATURES
 from txrisk.session import small_frame
 from txrisk.sources import files
 from txrisk.sources.scratch import materialize
@@ -104,3 +107,17 @@ def check_serving_skew(features: DataFrame, predictions: DataFrame, model: Model
     }
     files.write_json(features.sparkSession, report_path, report)
     return report
+
+
+def mismatches_by_version(features: DataFrame, predictions: DataFrame, registry: Registry) -> DataFrame:
+    """Per registered version and logged feature, how often the log differs from an offline recomputation.
+
+    Each prediction is recomputed with the encoders of its own version, all versions in one pass.
+    """
+    logged = logged_values(predictions, ["model_version", *LOGGED_FEATURES]).selectExpr("*", "logged.model_version")
+    # One row per training run.
+    priors = registry.table("model_versions").select("model_version", "target_prior")
+    rows = features.join(logged.join(F.broadcast(priors), "model_version"), "transaction_id")
+    encoders = Encoders(registry.encoder_entries(), "target_prior", scope=("model_version",))
+    pairs = feature_vectors(rows, LOGGED_FEATURES, encoders, ["model_version", "logged"])
+    return feature_mismatches(pairs, LOGGED_FEATURES, LOGGED_FEATURES, ["model_version"])

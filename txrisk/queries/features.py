@@ -38,14 +38,14 @@ def amount_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def novelty_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each device and email domain is new to the pseudo-user, and how many it used before."""
-    transactions = inputs.transactions(spark, data_dir)
-    payments = with_identity(transactions, inputs.identity(spark, data_dir))
-    return history_features(payments, cards=transactions).selectExpr("transaction_id", *NOVELTY_FEATURES)
+    return engineered_features(spark, data_dir).selectExpr("transaction_id", *NOVELTY_FEATURES)
 
 
 def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pseudo-user and all 29 row and history features, computed without reading or storing the raw columns."""
-    return inputs.features(spark, data_dir, ()).selectExpr("transaction_id", "uid", *ROW_FEATURES, *HISTORY_FEATURES)
+    transactions = inputs.transactions(spark, data_dir)
+    payments = with_identity(transactions, inputs.identity(spark, data_dir))
+    return history_features(payments, cards=transactions, carry=row_feature_columns())
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txrisk.functions.sql import double
 from txrisk.models.registry import Registry, from_micros
 from txrisk.operators import predictions
 from txrisk.operators.drift import DriftRules, column_distances
-from txrisk.operators.encoding import Encoders
-from txrisk.operators.features import feature_vectors
 from txrisk.operators.feeds import decode_payloads
-from txrisk.operators.serving_skew import feature_mismatches
-from txrisk.plans.monitoring import check_drift, check_serving_skew, consider_retraining
+from txrisk.plans.monitoring import check_drift, check_serving_skew, consider_retraining, mismatches_by_version
 from txrisk.queries import inputs
 from txrisk.schema import LOGGED_FEATURES
 from txrisk.sources.scratch import scratch_folder
@@ -20,6 +18,7 @@ from txrisk.sources.tables import read_table
 DECODED_FIELDS = ("transaction_amt", "product_cd", "card1", "d1", "id_02", "v35", "p_emaildomain", "device_info")
 
 _COMPARED = ("model_version", "column_name", "n_reference", "n_current")
+_LIMIT = double(DriftRules.column_limit)
 
 
 def recent_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,12 +113,5 @@ def skew_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skew_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features the service computed differently from the offline job, under each version's own encoders."""
-    logged = (
-        predictions.latest_predictions(inputs.prediction_log(spark, data_dir), ["model_version", *LOGGED_FEATURES])
-        .selectExpr("transaction_id", "model_version", f"struct({', '.join(LOGGED_FEATURES)}) AS logged")
-        .join(read_table(spark, data_dir, "model_versions").select("model_version", "target_prior"), "model_version")
-    )
-    encoders = Encoders(read_table(spark, data_dir, "model_encoders"), "target_prior", scope=("model_version",))
-    rows = inputs.features(spark, data_dir, LOGGED_FEATURES).join(logged, "transaction_id")
-    pairs = feature_vectors(rows, LOGGED_FEATURES, encoders, ["model_version", "logged"])
-    return feature_mismatches(pairs, LOGGED_FEATURES, LOGGED_FEATURES, ["model_version"])
+    features, log = inputs.features(spark, data_dir, LOGGED_FEATURES), inputs.prediction_log(spark, data_dir)
+    return mismatches_by_version(features, log, Registry(spark, data_dir))

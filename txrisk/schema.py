@@ -9,6 +9,9 @@ def _numbered(prefix: str, numbers: Iterable[int], width: int = 1) -> tuple[str,
     return tuple(f"{prefix}{number:0{width}d}" for number in numbers)
 
 
+# The strict order of payments in time.
+EVENT_ORDER = ("transaction_dt", "transaction_id")
+
 COUNT_COLUMNS = _numbered("c", range(1, 15))
 DAY_GAP_COLUMNS = _numbered("d", range(1, 16))
 MATCH_COLUMNS = _numbered("m", range(1, 10))

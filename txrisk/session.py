@@ -12,12 +12,14 @@ BROADCAST_BYTES = "spark.txrisk.broadcastBytes"
 
 # Range edges and hot-key lists travel inside query plans, so their length is capped.
 _MAX_SLICES = 50_000
+_COSTLY_ROWS_PER_TASK = 5_000
 
 
 def build_session(name: str = "txrisk", master: str | None = None, settings: dict | None = None) -> SparkSession:
     """A session with the library's defaults; master and sizing normally come from ``spark-submit``."""
     defaults = {
         "spark.ui.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -36,6 +38,11 @@ def slice_limit(spark: SparkSession) -> int:
     return min(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Tasks for narrow rows that are costly to process, which Spark would bunch together for their few bytes."""
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // _COSTLY_ROWS_PER_TASK + 2)
+
+
 def min_task_rows(spark: SparkSession) -> int:
     """The number of rows below which splitting a group costs more than it saves."""
     return int(spark.conf.get(MIN_TASK_ROWS, "100000"))
