@@ -4,13 +4,13 @@ from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
-from tests.support import frame
 from txrisk.functions.policy import Thresholds
 from txrisk.models.bundle import Model
 from txrisk.models.calibration import Calibration
 from txrisk.models.forest import Forest
 from txrisk.operators.encoding import Encoders
 from txrisk.schema import TABLE_SCHEMAS
+from txrisk.session import records
 
 
 def leaf(value: float, cover: int = 10) -> dict:
@@ -26,14 +26,14 @@ def split(feature: str, threshold: float, left: dict, right: dict, missing="nan"
 
 def forest_of(spark: SparkSession, trees: list[dict], names: list[str]) -> Forest:
     unused = {"feature": "", "threshold": 0.0, "missing_type": "none", "default_left": False, "gain": 1.0}
-    records = []
+    entries = []
     for tree_no, root in enumerate(trees):
         nodes = [root]
         for node_no, node in enumerate(nodes):
             links = {"left_node": len(nodes), "right_node": len(nodes) + 1, "is_leaf": "children" not in node}
-            records.append(unused | node | links | {"tree_no": tree_no, "node_no": node_no})
+            entries.append(unused | node | links | {"tree_no": tree_no, "node_no": node_no})
             nodes += node.get("children", ())
-    return Forest.collect(frame(spark, records, TABLE_SCHEMAS["model_nodes"]), names)
+    return Forest.collect(records(spark, entries, TABLE_SCHEMAS["model_nodes"]), names)
 
 
 def tiny_model(spark: SparkSession, offset: float = 0.0, **changes) -> Model:
@@ -43,7 +43,7 @@ def tiny_model(spark: SparkSession, offset: float = 0.0, **changes) -> Model:
         split("device_info_te", 0.5, leaf(0.0), leaf(2.0)),
     ]
     entry = {"feature": "device_info_te", "category_key": " Télé ", "encoded": 0.9}
-    codes = frame(spark, [entry], TABLE_SCHEMAS["model_encoders"])
+    codes = records(spark, [entry], TABLE_SCHEMAS["model_encoders"])
     forest = forest_of(spark, trees, ["transaction_amt", "card1_cnt_1h", "device_info_te"])
     model = Model("", forest, Encoders(codes, 0.03), Calibration((0.0, 1.0), (0.0, 1.0)), Thresholds(0.4, float("inf")))
     return replace(model, **changes)

@@ -13,9 +13,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-from txrisk.session import small_frame
 
 NOON = datetime(2025, 1, 6, 12, tzinfo=UTC)
 
@@ -28,12 +25,6 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def frame(spark: SparkSession, records: list[dict], schema: StructType | str) -> DataFrame:
-    """Records as a DataFrame; fields that a record lacks are null."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return small_frame(spark, [[record.get(name) for name in schema.names] for record in records], schema)
-
-
 def keyed(rows: DataFrame, key: str = "transaction_id") -> dict:
     """The rows as dictionaries by ``key``, which must be unique."""
     records = rows.toArrow().to_pylist()

@@ -60,6 +60,11 @@ def test_from_raw_extracts_to_monitored_scoring(spark, tmp_path, capsys):
     assert json.loads(run("retrain", "--trigger=schedule"))["decision"] == "SKIPPED"
 
 
+def test_a_query_runs_by_name(spark, capsys):
+    main(["query", "--name=profiling.class_balance", f"--data={data_dir('sf0.001')}"])
+    assert "never_fraud_accuracy" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_every_job_explains_itself(job, capsys):
     with pytest.raises(SystemExit):

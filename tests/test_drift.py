@@ -5,14 +5,14 @@ import numpy as np
 import pytest
 
 from tests.forests import tiny_model
-from tests.support import NOON, at, frame, keyed
+from tests.support import NOON, at, keyed
 from txrisk.models.registry import Registry
 from txrisk.operators.drift import DriftRules, column_distances, window_drift
 from txrisk.operators.predictions import latest_labels, latest_predictions
 from txrisk.plans.monitoring import check_drift
 from txrisk.plans.workspace import Workspace
 from txrisk.schema import TABLE_SCHEMAS
-from txrisk.session import small_frame
+from txrisk.session import records, small_frame
 
 COLUMNS = ["same", "moved", "flag", "constant", "sparse"]
 
@@ -42,8 +42,8 @@ def test_the_latest_row_wins_and_fraud_wins_a_tie(spark):
     labels = [(1, 1, 0), (1, 0, 5), (2, 0, 3), (2, 1, 3), (2, 0, 3)]
     log = small_frame(spark, [(*row[:2], None, at(row[2])) for row in labels], TABLE_SCHEMAS["label_log"])
     assert {key: row["is_fraud"] for key, row in keyed(latest_labels(log)).items()} == {1: 0, 2: 1}
-    records = [{"transaction_id": 1, "logged_at": at(9)}] * 2 + [{"transaction_id": 1, "logged_at": at(2), "c1": 4.0}]
-    latest = latest_predictions(frame(spark, records, TABLE_SCHEMAS["prediction_log"]), ["c1"])
+    entries = [{"transaction_id": 1, "logged_at": at(9)}] * 2 + [{"transaction_id": 1, "logged_at": at(2), "c1": 4.0}]
+    latest = latest_predictions(records(spark, entries, TABLE_SCHEMAS["prediction_log"]), ["c1"])
     assert [tuple(row) for row in latest.collect()] == [(1, None)]
 
 
@@ -64,9 +64,9 @@ def test_only_shifted_recent_traffic_raises_the_alarm(spark, registry, tmp_path)
             for n in numbers
         ]
 
-    def check(records):
-        log = frame(spark, records, TABLE_SCHEMAS["prediction_log"])
-        labels = frame(spark, [], TABLE_SCHEMAS["label_log"])
+    def check(entries):
+        log = records(spark, entries, TABLE_SCHEMAS["prediction_log"])
+        labels = records(spark, [], TABLE_SCHEMAS["label_log"])
         return check_drift(log, labels, registry, str(tmp_path), rules=DriftRules(window=500), now=NOON)
 
     calm = check(logged(range(500), 2.5) + logged(range(500, 1_000), 1.0))

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tests.payments import SCHEMA, make_payments
-from tests.support import assert_fields, data_dir, frame, keyed
+from tests.support import assert_fields, data_dir, keyed
 from txrisk.functions.payment import category_key
 from txrisk.models.dataset import encode_for_training
 from txrisk.operators.encoding import CategoryCounts, source_column
@@ -10,7 +10,7 @@ from txrisk.operators.features import feature_vectors, pack_inputs
 from txrisk.queries import inputs
 from txrisk.queries.features import target_encode_out_of_fold
 from txrisk.schema import TARGET_COLUMNS
-from txrisk.session import small_frame
+from txrisk.session import records, small_frame
 
 FEATURES = ("card1_freq", "addr1_freq", "card1_te", "device_info_te", "product_cd_te")
 
@@ -24,8 +24,8 @@ def test_numbers_become_plain_digits(spark):
 def test_codes_equal_brute_force_whether_broadcast_or_shuffled(spark, any_size):
     train = make_payments(300)
     later = [*make_payments(60, seed=9), {"transaction_id": -1, "card1": 999, "addr1": 5.0, "device_info": "__nan__"}]
-    encoders = CategoryCounts(frame(spark, train, SCHEMA), FEATURES).encoders()
-    coded = keyed(encoders.apply(frame(spark, later, SCHEMA), FEATURES, ["transaction_id"]))
+    encoders = CategoryCounts(records(spark, train, SCHEMA), FEATURES).encoders()
+    coded = keyed(encoders.apply(records(spark, later, SCHEMA), FEATURES, ["transaction_id"]))
     prior = np.mean([payment["is_fraud"] for payment in train])
     for payment in later:
         for name in FEATURES:
@@ -37,7 +37,7 @@ def test_codes_equal_brute_force_whether_broadcast_or_shuffled(spark, any_size):
 
 
 def test_only_codes_within_the_budget_are_broadcast(spark, as_if_large):
-    encoders = CategoryCounts(frame(spark, make_payments(300), SCHEMA), FEATURES).encoders()
+    encoders = CategoryCounts(records(spark, make_payments(300), SCHEMA), FEATURES).encoders()
     assert set(encoders.oversized) == {"card1", "device_info"}
 
 
@@ -60,8 +60,8 @@ def test_no_vector_depends_on_its_own_label_or_on_later_ones(spark):
     own = next(payment for payment in payments if payment["transaction_dt"] < 1_000_000 and payment["card1"] == 7)
 
     def vectors(flip):
-        records = [payment | {"is_fraud": payment["is_fraud"] ^ flip(payment)} for payment in payments]
-        table = frame(spark, records, SCHEMA)
+        entries = [payment | {"is_fraud": payment["is_fraud"] ^ flip(payment)} for payment in payments]
+        table = records(spark, entries, SCHEMA)
         return keyed(encode_for_training(table, "transaction_dt < 1000000", ["card1_te"], ["transaction_id"])[0])
 
     original = vectors(lambda payment: False)

@@ -1,36 +1,37 @@
 from tests.payments import BUSY_CARD, SCHEMA, history_of, make_payments, position, uid
-from tests.support import assert_fields, data_dir, frame, keyed, physical_plan
+from tests.support import assert_fields, data_dir, keyed, physical_plan
 from txrisk.operators.features import feature_table
 from txrisk.operators.history import history_features
 from txrisk.operators.hot_keys import count_keys
 from txrisk.queries.features import velocity_windows
+from txrisk.session import records
 
 
 def one_user(spark, *payments: tuple[int, float]) -> list[dict]:
-    records = [
+    entries = [
         {"transaction_id": number, "transaction_dt": dt, "transaction_amt": amount, "card1": 1}
         for number, (dt, amount) in enumerate(payments)
     ]
-    return [row for _, row in sorted(keyed(history_features(frame(spark, records, SCHEMA))).items())]
+    return [row for _, row in sorted(keyed(history_features(records(spark, entries, SCHEMA))).items())]
 
 
 def test_features_equal_brute_force(spark, any_size):
     payments = make_payments(400)
-    features = keyed(feature_table(frame(spark, payments, SCHEMA)))
+    features = keyed(feature_table(records(spark, payments, SCHEMA)))
     assert len(features) == len(payments)
     for payment in payments:
         assert_fields(features[payment["transaction_id"]], history_of(payment, payments) | {"uid": uid(payment)})
 
 
 def test_the_busy_card_is_found_hot(spark, as_if_large):
-    assert list(count_keys(frame(spark, make_payments(400), SCHEMA), "card1").hot) == [BUSY_CARD]
+    assert list(count_keys(records(spark, make_payments(400), SCHEMA), "card1").hot) == [BUSY_CARD]
 
 
 def test_later_payments_and_labels_change_nothing(spark):
     payments = sorted(make_payments(200, seed=3), key=position)
-    whole = keyed(history_features(frame(spark, payments, SCHEMA)))
+    whole = keyed(history_features(records(spark, payments, SCHEMA)))
     earlier = [payment | {"is_fraud": 1 - payment["is_fraud"]} for payment in reversed(payments[:120])]
-    for number, features in keyed(history_features(frame(spark, earlier, SCHEMA))).items():
+    for number, features in keyed(history_features(records(spark, earlier, SCHEMA))).items():
         assert features == whole[number]
 
 
@@ -40,6 +41,12 @@ def test_a_window_holds_its_far_edge_and_earlier_ids_of_the_same_second(spark):
     assert [row["card1_secs_since_last"] for row in rows] == [None, 1, 3_600, 0]
 
 
+def test_payments_without_a_card_stay_but_share_no_card_history(spark, any_size):
+    payments = [payment | {"card1": None} if payment["is_fraud"] else payment for payment in make_payments(60)]
+    features = keyed(history_features(records(spark, payments, SCHEMA)))
+    assert all((features[row["transaction_id"]]["card1_cnt_7d"] is None) == row["is_fraud"] for row in payments)
+
+
 def test_a_constant_spender_has_exactly_no_deviation(spark):
     for amount in (29.99, 999_999.999):
         last = one_user(spark, *((second, amount) for second in range(8)))[-1]

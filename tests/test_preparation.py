@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tests.payments import SCHEMA, make_payments
-from tests.support import data_dir, frame, keyed
+from tests.support import data_dir, keyed
 from txrisk.operators.feeds import request_fields
 from txrisk.operators.prepare import conform, downcast, known_labels
 from txrisk.operators.profile import amount_histogram
@@ -16,17 +16,17 @@ from txrisk.operators.sampling import sample_cards, sample_rows
 from txrisk.plans.preparation import build_features, export_requests, ingest
 from txrisk.queries import inputs, preparation
 from txrisk.schema import IDENTITY, TRANSACTIONS
-from txrisk.session import small_frame
+from txrisk.session import records, small_frame
 
 AWKWARD_TEXT = ' "Télé", back\\slash\\ '
 
 
-def write_csv(path: Path, names: list[str], records: list[dict]) -> str:
+def write_csv(path: Path, names: list[str], entries: list[dict]) -> str:
     """The header is spelled as in a raw extract: ``TransactionId`` for ``transaction_id``."""
     with path.open("w", newline="", encoding="utf-8") as file:
         writer = csv.writer(file)
         writer.writerow(name.title().replace("_", "") for name in names)
-        writer.writerows([record.get(name) for name in names] for record in records)
+        writer.writerows([record.get(name) for name in names] for record in entries)
     return str(path)
 
 
@@ -59,10 +59,10 @@ def test_ingest_refuses_a_repeated_id(spark, tmp_path, transactions, identities)
         run_ingest(spark, tmp_path, transactions, identities)
 
 
-@pytest.mark.parametrize("records", [[raw(1, 5), raw(1, 5)], [raw(1, None)]])
-def test_features_need_a_strict_event_order(spark, tmp_path, records):
+@pytest.mark.parametrize("entries", [[raw(1, 5), raw(1, 5)], [raw(1, None)]])
+def test_features_need_a_strict_event_order(spark, tmp_path, entries):
     with pytest.raises(ValueError, match="repeated or null"):
-        build_features(frame(spark, records, SCHEMA), str(tmp_path / "features"))
+        build_features(records(spark, entries, SCHEMA), str(tmp_path / "features"))
 
 
 def test_integers_get_the_narrowest_type_that_holds_both_extremes(spark):
@@ -88,7 +88,7 @@ def test_card_sampling_is_exact_for_any_card(spark):
 
 @pytest.mark.parametrize("size", [1, 37, 300, 301])
 def test_a_row_sample_has_its_size_in_any_layout(spark, size):
-    table = frame(spark, make_payments(300), SCHEMA)
+    table = records(spark, make_payments(300), SCHEMA)
     drawn = keyed(sample_rows(table, size))
     assert len(drawn) == min(size, 300)
     assert drawn == keyed(sample_rows(table.repartition(5, "card1"), size))
@@ -105,7 +105,7 @@ def test_a_row_sample_resembles_its_table(spark):
 
 
 def test_a_label_is_known_from_the_moment_it_is_due(spark):
-    table = frame(spark, [raw(1, 100), raw(3, 101)], SCHEMA)
+    table = records(spark, [raw(1, 100), raw(3, 101)], SCHEMA)
     assert [row.known_label for row in known_labels(table, as_of_dt=100 + 48 * 3_600).collect()] == [1, None]
 
 
@@ -139,7 +139,7 @@ def test_exported_requests_decode_to_their_payments_in_event_order(spark, tmp_pa
 
 
 def test_a_histogram_of_one_value_is_centred_on_it(spark):
-    bins = amount_histogram(frame(spark, [raw(2, 0), raw(4, 0)], SCHEMA)).collect()
+    bins = amount_histogram(records(spark, [raw(2, 0), raw(4, 0)], SCHEMA)).collect()
     assert len(bins) == 80 and sum(row.n_rows for row in bins) == 2
     assert sum(row.density * (row.bin_high - row.bin_low) for row in bins) == pytest.approx(1)
     assert min(row.bin_low for row in bins) == pytest.approx(math.log1p(49.951) - 0.5)

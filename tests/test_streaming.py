@@ -10,11 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from tests.forests import tiny_model
 from tests.payments import SCHEMA, history_of, make_payments, position
-from tests.support import assert_fields, assert_same_table, at, data_dir, frame, keyed, run_sql
+from tests.support import assert_fields, assert_same_table, at, data_dir, keyed, run_sql
 from txrisk.models.registry import Registry
+from txrisk.plans.series import performance_at, presented
 from txrisk.queries import inputs, streams_sql
 from txrisk.schema import HISTORY_FEATURES, TABLE_SCHEMAS
-from txrisk.session import small_frame
+from txrisk.session import records, small_frame
 from txrisk.sources.logs import append_once, read_log
 from txrisk.streaming import dashboards, series
 from txrisk.streaming.labels import OutcomeTable, start_label_intake
@@ -44,7 +45,7 @@ def test_online_features_equal_brute_force_over_the_accepted_requests(spark, tmp
     feed.append(feed[0] | {"transaction_dt": 90 * DAY})
 
     emitted, aside = {}, str(tmp_path / "aside")
-    FeatureState(spark, str(tmp_path / "state")).warm(frame(spark, history, SCHEMA))
+    FeatureState(spark, str(tmp_path / "state")).warm(records(spark, history, SCHEMA))
     for number, (start, end) in enumerate([(0, 40), (40, 190), (190, 220), (220, len(feed))]):
         FeatureState(spark, str(tmp_path / "state")).take_requests(
             as_requests(spark, feed[start:end], start),
@@ -68,7 +69,7 @@ def test_online_features_equal_brute_force_over_the_accepted_requests(spark, tmp
 def test_old_events_are_folded_and_warming_twice_counts_once(spark, tmp_path):
     state = FeatureState(spark, str(tmp_path))
     for _ in range(2):
-        state.warm(frame(spark, [payment(day, day * DAY, device_info="phone") for day in range(30)], SCHEMA))
+        state.warm(records(spark, [payment(day, day * DAY, device_info="phone") for day in range(30)], SCHEMA))
     assert sorted(row.n for row in state.events.unmerged().collect()) == [1] * 8 + [22]
     user = keyed(state.entities(), "entity_kind")["uid"]
     assert_fields(user, {"n_seen": 30, "n_recent": 8, "oldest_recent_dt": 22 * DAY, "devices": ["phone"]})
@@ -194,6 +195,22 @@ def test_late_predictions_revise_earlier_drift_checks(spark, predictions, tmp_pa
     assert checks.latest().collect() == [max(checks.read().collect())]
 
 
+def test_a_series_read_from_its_horizon_equals_one_read_whole(spark, tmp_path):
+    def logged(number: int, second: int, dt: int) -> dict:
+        return dict(transaction_id=number, transaction_dt=dt, logged_at=at(second), score=number * 37 % 100 / 100)
+
+    # The last tick moves most transactions far back in event time, so its window reaches below the horizon.
+    entries = [logged(n, n, n) for n in range(1_200)] + [logged(n, 1_400, 0) for n in range(380, 1_200)]
+    log = records(spark, [record | {"decision": "review"} for record in entries], TABLE_SCHEMAS["prediction_log"])
+    labels = log.selectExpr("transaction_id", "bigint(transaction_id % 7 = 0) AS is_fraud", "logged_at AS received_at")
+    cut = [int(at(600).timestamp())]
+    feeds = Replay(log, "unix_seconds(logged_at)", cut), Replay(labels, "unix_seconds(received_at)", cut)
+    figures = series.performance_series(*(feed.stream for feed in feeds), str(tmp_path / "series"), window=250)
+    backfill(lambda *_: figures.start(str(tmp_path / "checkpoint")), *feeds)
+    whole = performance_at(log, labels, [int(at(300 * step).timestamp()) for step in range(1, 6)], window=250)
+    assert_same_table(figures.read().toArrow(), presented(whole).toArrow())
+
+
 def test_late_rows_revise_earlier_performance(predictions, labels, tmp_path):
     figures = series.performance_series(predictions.stream, labels.stream, str(tmp_path / "series"))
     backfill(lambda *_: figures.start(str(tmp_path / "checkpoint")), predictions, labels)

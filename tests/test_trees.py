@@ -8,14 +8,14 @@ import pytest
 
 from tests.forests import forest_of, leaf, split, tiny_model
 from tests.payments import SCHEMA, make_payments
-from tests.support import at, data_dir, frame, keyed
+from tests.support import at, data_dir, keyed
 from txrisk.models.boosting import stopping_curve
 from txrisk.models.bundle import Model
 from txrisk.models.registry import Registry, model_roles
 from txrisk.models.scoring import mean_absolute_shapley, with_contributions, with_margin, with_reasons
 from txrisk.operators.features import feature_table
 from txrisk.queries import inputs, stored_models
-from txrisk.session import small_frame
+from txrisk.session import records, small_frame
 
 NAMES = ["a", "b", "c", "d", "unused"]
 
@@ -115,7 +115,7 @@ def test_a_bundle_scores_like_the_model_it_was_saved_from(spark, tmp_path):
     model.save(str(tmp_path))
     loaded = Model.load(spark, str(tmp_path))
     payments = [row | {"device_info": " Télé "} if row["is_fraud"] else row for row in make_payments(50)]
-    features = feature_table(frame(spark, payments, SCHEMA))
+    features = feature_table(records(spark, payments, SCHEMA))
     assert loaded.describe() == model.describe()
     scores = keyed(loaded.score(features, ["transaction_id"]))
     assert scores == keyed(model.score(features, ["transaction_id"]))

@@ -7,6 +7,7 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from functools import partial
+from importlib import import_module
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -294,6 +295,21 @@ def loop(spark, space, feed_format, interval, round_cap):
     return service.cycle()
 
 
+@job(
+    name=Option("a function of txrisk.queries, such as profiling.daily_volume", required=True),
+    data=Option("the folder that holds the tables", required=True),
+    out=Option("store the result here as Parquet instead of showing its first rows"),
+)
+def query(spark, space, name, data, out):
+    """Run one of the ready-made analyses."""
+    module, _, function = name.partition(".")
+    result = getattr(import_module(f"txrisk.queries.{module}"), function)(spark, data)
+    if out:
+        result.write.parquet(out)
+    else:
+        result.show()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="txrisk", description="Card-payment risk jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True)

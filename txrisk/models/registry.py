@@ -13,11 +13,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from txrisk.models.bundle import Model
 from txrisk.schema import TABLE_SCHEMAS
-from txrisk.session import small_frame
+from txrisk.session import records
 from txrisk.sources import files
 from txrisk.sources.logs import append_once, read_log
 from txrisk.sources.tables import table_path
@@ -94,8 +93,7 @@ class Registry:
         return next((p for folder in self._folders if files.exists(self.spark, p := f"{folder}/{relative}")), None)
 
     def _append(self, name: str, record: dict) -> None:
-        schema = StructType.fromDDL(TABLE_SCHEMAS[name])
-        row = small_frame(self.spark, [[record.get(column) for column in schema.names]], schema)
+        row = records(self.spark, [record], TABLE_SCHEMAS[name])
         append_once(row, table_path(self.folder, name), f"entry-{uuid.uuid4().hex}")
 
     def describe(self, version: str) -> dict:

@@ -71,7 +71,7 @@ def history_features(
     if past is not None:
         events = events.unionByName(past, allowMissingColumns=True)
     census = count_keys(events if cards is None else cards, "card1")
-    is_hot = F.col("card1").isin(list(census.hot))
+    is_hot = F.col("card1").isin(list(census.hot)).eqNullSafe(True)
     ordinary = events.where(~is_hot).repartition(task_count(events.sparkSession, census.rows), "card1")
     totals = _window_totals(_window_first_uses(_window_totals(ordinary, "card1")), "uid")
     if census.hot:
@@ -180,15 +180,18 @@ def _with_variance(totals: DataFrame) -> DataFrame:
     )
 
 
+def _velocity_columns(entity: str) -> list[str]:
+    """Counts, sums and recency; a payment without a card has none for the card."""
+    values = {}
+    for span in WINDOWS:
+        values[f"cnt_{span}"] = f"{entity}_n - {entity}_n_before_{span}"
+        values[f"amt_{span}"] = f"double({entity}_amt - {entity}_amt_before_{span})"
+    values |= {"n_prev": f"{entity}_n", "secs_since_last": f"transaction_dt - {entity}_last_dt"}
+    return [f"IF({entity} IS NULL, NULL, {value}) AS {entity}_{name}" for name, value in values.items()]
+
+
 def _feature_columns() -> list[str]:
-    columns = []
-    for entity in _GROUPS:
-        for span in WINDOWS:
-            columns += [
-                f"{entity}_n - {entity}_n_before_{span} AS {entity}_cnt_{span}",
-                f"double({entity}_amt - {entity}_amt_before_{span}) AS {entity}_amt_{span}",
-            ]
-        columns += [f"{entity}_n AS {entity}_n_prev", f"transaction_dt - {entity}_last_dt AS {entity}_secs_since_last"]
+    columns = [*_velocity_columns("card1"), *_velocity_columns("uid")]
     # Trees can treat 0 specially, so an amount equal to the mean must give exactly 0, not rounding noise.
     surplus = f"CAST(CAST(uid_n AS decimal(15, 0)) * CAST(amt AS {MONEY}) AS {AMOUNT_SUM}) - uid_amt"
     columns += [

@@ -6,7 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.session import min_task_rows, slice_limit, small_frame
+from txrisk.session import broadcast_bytes, min_task_rows, slice_limit, small_frame
+
+_KEY_BYTES = 64
 
 
 class Census(NamedTuple):
@@ -46,3 +48,16 @@ def salted_lookup(
         "* EXCEPT (_salts)", "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
     )
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
+def prune(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop rows that match none of ``keys``, as far as that takes no shuffle; some may stay.
+
+    ``keys`` has a few fixed-width columns, ``transaction_id`` among them. Their id range reaches the scan,
+    and the keys themselves are broadcast if they are few enough.
+    """
+    count, low, high = keys.selectExpr("count(*)", "min(transaction_id)", "max(transaction_id)").collect()[0]
+    rows = rows.where(F.col("transaction_id").between(low, high))
+    if count * _KEY_BYTES > broadcast_bytes(rows.sparkSession):
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")

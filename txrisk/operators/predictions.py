@@ -9,17 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.operators.hot_keys import prune
 from txrisk.operators.metrics import AVERAGE_PRECISION, BOTH_CLASSES, ROC_AUC, score_ladder
 from txrisk.operators.ordered import percentiles
-from txrisk.session import broadcast_bytes, small_frame
+from txrisk.session import small_frame
 from txrisk.sources.scratch import materialize
 
 LATENCY_BUDGET_MS = 50.0
 PERFORMANCE_WINDOW = 10_000
 MIN_LABELLED_ROWS = 200
 
-_KEY_BYTES = 64
-
 
 def latest_predictions(log: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``transaction_id`` and the ``columns`` of its most recently logged row."""
@@ -53,9 +52,8 @@ def with_logged_columns(chosen: DataFrame, log: DataFrame, columns: Sequence[str
     Choosing on a few narrow columns first spares the features of all other rows their shuffle.
     """
     key, chosen = ["transaction_id", "logged_at"], materialize(chosen)
-    if chosen.count() * _KEY_BYTES <= broadcast_bytes(log.sparkSession):
-        log = log.join(F.broadcast(chosen.select(key).distinct()), key, "left_semi")
-    return chosen.join(log.selectExpr(*key, *columns).dropDuplicates(key), key, "left")
+    fetched = prune(log, chosen.select(key).distinct()).selectExpr(*key, *columns).dropDuplicates(key)
+    return chosen.join(fetched, key, "left")
 
 
 def performance(labelled: DataFrame, groups: DataFrame, min_rows: int = MIN_LABELLED_ROWS) -> DataFrame:

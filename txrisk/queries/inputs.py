@@ -1,9 +1,8 @@
 """The inputs and settings that the queries share."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from txrisk.models.boosting import Budget
 from txrisk.models.bundle import Model
@@ -12,7 +11,6 @@ from txrisk.operators.features import feature_table
 from txrisk.operators.prepare import with_identity
 from txrisk.operators.timeline import SplitBounds, split_bounds
 from txrisk.schema import TABLE_SCHEMAS
-from txrisk.session import small_frame
 from txrisk.sources.logs import read_log
 from txrisk.sources.scratch import scratch_folder
 from txrisk.sources.tables import read_table, table_path
@@ -67,9 +65,3 @@ def served_model(spark: SparkSession, data_dir: str) -> Model:
 def scratch_registry(spark: SparkSession, data_dir: str) -> Registry:
     """The folder's models, with everything new going to scratch space."""
     return Registry(spark, scratch_folder(spark, "models"), base=data_dir)
-
-
-def records(spark: SparkSession, summaries: Iterable[Mapping], schema: str) -> DataFrame:
-    """The fields of a job's summaries that ``schema`` names; those a summary lacks are null."""
-    struct = StructType.fromDDL(schema)
-    return small_frame(spark, [[summary.get(name) for name in struct.names] for summary in summaries], struct)

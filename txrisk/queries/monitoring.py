@@ -12,6 +12,7 @@ from txrisk.operators.feeds import decode_payloads
 from txrisk.plans.monitoring import check_drift, check_serving_skew, consider_retraining, mismatches_by_version
 from txrisk.queries import inputs
 from txrisk.schema import LOGGED_FEATURES
+from txrisk.session import records
 from txrisk.sources.scratch import scratch_folder
 from txrisk.sources.tables import read_table
 
@@ -82,7 +83,7 @@ def _drift_check(spark: SparkSession, data_dir: str, now: datetime | None = None
 
 def drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drift alarm for the served model's latest predictions."""
-    return inputs.records(
+    return records(
         spark,
         [_drift_check(spark, data_dir)],
         """status string, current_rows bigint, first_dt bigint, last_dt bigint, mean_score double, n_monitored int,
@@ -95,7 +96,7 @@ def monitor_and_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = inputs.prediction_log(spark, data_dir).selectExpr("unix_micros(max(logged_at))").collect()[0][0]
     outcome = consider_retraining(_drift_check(spark, data_dir, from_micros(latest)), Registry(spark, data_dir))
     schema = "as_of timestamp, drift_detected boolean, labelled_rows bigint, minutes_since_run double, verdict string"
-    return inputs.records(spark, [outcome], schema)
+    return records(spark, [outcome], schema)
 
 
 def skew_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +104,7 @@ def skew_check(spark: SparkSession, data_dir: str) -> DataFrame:
     model = Registry(spark, data_dir).load(inputs.FIRST_VERSION)
     features, log = inputs.features(spark, data_dir, model.feature_names), inputs.prediction_log(spark, data_dir)
     report = check_serving_skew(features, log, model, f"{scratch_folder(spark, 'skew')}/report.json")
-    return inputs.records(
+    return records(
         spark,
         [report],
         """n_rows bigint, n_cells bigint, mismatched_cells bigint, mismatch_rate double, max_score_gap double,

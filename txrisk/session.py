@@ -1,6 +1,6 @@
 """The Spark session, and the few session settings that size the library's work."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -53,8 +53,20 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))
 
 
+def as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def records(spark: SparkSession, rows: Iterable[Mapping], schema: StructType | str) -> DataFrame:
+    """A few in-memory records as a local relation, which Spark reads without starting Python workers.
+
+    Fields that ``schema`` does not name are ignored, and those that a record lacks are null.
+    """
+    schema = as_struct(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """A few in-memory rows as a local relation, which Spark reads without starting Python workers."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    """Like :func:`records`, for rows whose values are in the order of ``schema``."""
+    schema = as_struct(schema)
+    return records(spark, (dict(zip(schema.names, row, strict=True)) for row in rows), schema)

@@ -22,6 +22,6 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core work ahead of a CPU-heavy step; a scan with enough partitions is left alone."""
+    """Give every core a part of a scan ahead of a CPU-heavy step; one with enough partitions is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

@@ -1,7 +1,8 @@
 """The drift check and the live metrics as time series, with one summary per five-minute tick.
 
 A micro-batch is added to a narrow copy of the log, and only the ticks that can see one of its rows are
-summarised again: the latest ones in normal operation, earlier ones too when a row arrives late.
+summarised again: the latest ones in normal operation, earlier ones too when a row arrives late. Windows
+move forward, so it is nearly always enough to read the log from where the last settled window began.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,10 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.models.registry import Registry
 from txrisk.operators.drift import DriftRules
+from txrisk.operators.hot_keys import prune
 from txrisk.operators.predictions import PERFORMANCE_WINDOW
 from txrisk.operators.ticks import tick_of
-from txrisk.plans.series import DRIFT_SCHEMA, PERFORMANCE_SCHEMA, drift_at, performance_at
+from txrisk.plans.series import DRIFT_SCHEMA, PERFORMANCE_SCHEMA, drift_at, performance_at, presented
 from txrisk.sources.logs import append_once, read_log
+from txrisk.sources.scratch import materialize
 from txrisk.streaming.runner import Batch, start_batches
 from txrisk.streaming.upsert import LatestRows
 
@@ -36,17 +39,31 @@ class TickSeries:
         return start_batches(self._rows, self._handle, checkpoint, interval)
 
     def read(self) -> DataFrame:
-        return self._summaries.read().selectExpr("timestamp_seconds(tick) AS tick_at", "* EXCEPT (tick)")
+        return presented(self._summaries.read())
 
     def latest(self) -> DataFrame:
         return self.read().orderBy(F.desc("tick_at")).limit(1)
 
     def _handle(self, rows: DataFrame, batch: Batch) -> None:
         append_once(rows, self._log_dir, batch.name)
-        ticks = self._summaries.read().select("tick").union(rows.where("makes_tick").select("tick"))
-        stale = ticks.where(F.col("tick") >= rows.agg(F.min("tick")).scalar()).distinct()
+        stored, earliest = self._summaries.read(), rows.agg(F.min("tick")).collect()[0][0]
+        known = stored.select("tick").union(rows.where("makes_tick").select("tick"))
+        ticks = sorted(tick for (tick,) in known.where(F.col("tick") >= earliest).distinct().collect())
+        horizon = stored.where(F.col("tick") < earliest).selectExpr("max_by(full_from_dt, tick)").collect()[0][0]
         log = read_log(rows.sparkSession, self._log_dir, rows.schema)
-        self._summaries.upsert(self._summarise(log, sorted(tick for (tick,) in stale.collect())), batch)
+        self._summaries.upsert(self._revise(log, ticks, horizon), batch)
+
+    def _revise(self, log: DataFrame, ticks: list[int], horizon: int | None) -> DataFrame:
+        """Summarise from the transactions at or after ``horizon``, and from the whole log only where needed.
+
+        A window that fills without reaching below the horizon is exact, since all that was left out is older.
+        """
+        if horizon is None:
+            return self._summarise(log, ticks)
+        tail = prune(log, log.where(f"transaction_dt >= {horizon}").select("transaction_id").distinct())
+        settled = materialize(self._summarise(tail, ticks).where(f"full_from_dt >= {horizon}"))
+        done = {tick for (tick,) in settled.select("tick").collect()}
+        return settled.union(self._summarise(log, [tick for tick in ticks if tick not in done]))
 
 
 def drift_series(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from txrisk.session import small_frame
+from txrisk.session import as_struct, small_frame
 from txrisk.sources import files
 from txrisk.streaming.runner import Batch
 
@@ -86,7 +86,7 @@ class LatestRows:
     """An :class:`UpsertTable` in which a later micro-batch's row replaces the one with the same ``key``."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, key: str):
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        schema = as_struct(schema)
         values = ", ".join(name for name in (*schema.names, "batch_no") if name != key)
 
         def keep_latest(rows: DataFrame) -> DataFrame:
