@@ -10,8 +10,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # Short jobs on small tables end before the optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # One session compiles the stages of all tests.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m",
     }
     session = build_session("txrisk tests", "local[*]", options)
     session.sparkContext.setLogLevel("ERROR")

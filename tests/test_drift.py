@@ -8,7 +8,7 @@ from tests.forests import tiny_model
 from tests.support import NOON, at, keyed
 from txrisk.models.registry import Registry
 from txrisk.operators.drift import DriftRules, column_distances, window_drift
-from txrisk.operators.predictions import latest_labels, latest_predictions
+from txrisk.operators.predictions import latest_labels, latest_predictions, most_recent
 from txrisk.plans.monitoring import check_drift
 from txrisk.plans.workspace import Workspace
 from txrisk.schema import TABLE_SCHEMAS
@@ -47,6 +47,13 @@ def test_the_latest_row_wins_and_fraud_wins_a_tie(spark):
     assert [tuple(row) for row in latest.collect()] == [(1, None)]
 
 
+def test_the_most_recent_rows_break_ties_by_id(spark, any_size):
+    rows = spark.range(300).selectExpr("id AS transaction_id", "id % 4 AS transaction_dt")
+    expected = sorted(range(300), key=lambda number: (number % 4, number), reverse=True)
+    for count in (100, 400):
+        assert [row.transaction_id for row in most_recent(rows, count).collect()] == expected[:count]
+
+
 @pytest.fixture
 def registry(spark, tmp_path):
     models = Registry(spark, str(tmp_path / "models"))

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from tests.support import assert_fields, keyed
+from tests.support import assert_fields, keyed, physical_plan, settings
 from txrisk.operators.hot_keys import count_keys, salted_lookup
 from txrisk.operators.ordered import percentiles, running_totals, with_range, with_rank
 from txrisk.session import small_frame
@@ -45,6 +45,13 @@ def test_a_value_that_holds_half_the_rows_is_split_over_ranges(spark):
     assert max(map(numbers.count, set(numbers))) < len(rows) / 10
 
 
+def test_ranking_copes_with_the_many_ranges_of_a_large_cluster(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": 1_000}):
+        ranked = with_rank(spark.range(70_000).selectExpr("id", "id div 9 AS second"), "place", ["second", "id"])
+        assert len(physical_plan(ranked)) < 500_000
+    assert ranked.where("place <> id + 1").count() == 0
+
+
 def test_ranks_run_both_ways(spark):
     table = small_frame(spark, lopsided_rows(200), SCHEMA)
     for descending in (False, True):

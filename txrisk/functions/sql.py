@@ -35,10 +35,16 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def count_at_most(ascending: str, length: int, value: str) -> str:
-    """How many elements of a sorted array are ``<= value``, by binary search."""
+def count_leading(length: int, condition: str) -> str:
+    """How many indexes below ``length`` meet ``condition`` on ``{0}``, by binary search; those that do come first."""
     steps = number_array([1 << bit for bit in reversed(range(length.bit_length()))], "int")
-    return f"aggregate({steps}, 0, (_n, _step) -> IF(get({ascending}, _n + _step - 1) <= {value}, _n + _step, _n))"
+    holds = f"_n + _step <= {length} AND {condition.format('_n + _step - 1')}"
+    return f"aggregate({steps}, 0, (_n, _step) -> IF({holds}, _n + _step, _n))"
+
+
+def count_at_most(ascending: str, length: int, value: str) -> str:
+    """How many elements of a sorted array are ``<= value``."""
+    return count_leading(length, f"{ascending}[{{0}}] <= {value}")
 
 
 def uniform(key: str, seed: int, draw: int = 0) -> str:

@@ -2,56 +2,41 @@
 
 A window function sorts each group in one task. Here the sort order is first cut into ranges of about
 equal size; windows run inside each range, and the totals of the ranges before it are added. The cut
-points are approximate, but they only affect balance, never a result.
+points come from a sample, but they only affect balance, never a result.
 """
 
 import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.sql import number_array
+from txrisk.functions.sql import count_leading, number_array
 from txrisk.session import slice_limit
 from txrisk.sources.scratch import materialize
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
-_MIN_RANGE_ROWS = 32
+_SAMPLES_PER_RANGE = 32
 
 
-def _range_edges(rows: DataFrame, order: Sequence[str]) -> list[list]:
-    """Cut points for each order column: from a quantile sketch, at most the session's ``slice_limit``."""
-    limit = slice_limit(rows.sparkSession)
-    shares = number_array([step / limit for step in range(limit)])
-    sketches = [f"percentile_approx({column}, {shares}, {max(4 * limit, 200)})" for column in order]
-    count, *marks = rows.selectExpr("count(*)", *sketches).collect()[0]
-    ranges = min(limit, math.ceil(count / _MIN_RANGE_ROWS))
-    return [sorted({values[step * limit // ranges] for step in range(1, ranges)}) for values in marks]
+def _cut_points(rows: DataFrame, order: Sequence[str]) -> pa.Table:
+    """Fewer than ``slice_limit`` ascending values of ``order``, taken at even steps from a sample of bounded size."""
+    fraction = min(_SAMPLES_PER_RANGE * slice_limit(rows.sparkSession) / max(rows.count(), 1), 1.0)
+    sample = rows.selectExpr(*order).sample(fraction, seed=0).toArrow()
+    ranges = min(slice_limit(rows.sparkSession), math.ceil(len(sample) / _SAMPLES_PER_RANGE))
+    steps = pa.array([step * len(sample) // ranges for step in range(1, ranges)], pa.int64())
+    return sample.sort_by([(column, "ascending") for column in order]).take(steps)
 
 
 def with_range(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``_range``, which numbers consecutive stretches of ``order`` of about equal size.
-
-    A value of the first column that is too frequent for one range is always among its cut points, and
-    the rows that hold a cut point are divided further by the second column. Each step of the binary
-    search over the cut points is a column of its own, so the search runs as generated code.
-    """
-    edges, types, steps, places = _range_edges(rows, order), dict(rows.dtypes), [], []
-    for column, values in zip(order, edges):
-        steps.append(f"{number_array(values, types[column])} AS _edges_{column}")
-        place = "0"
-        for bit in reversed(range(max(len(values).bit_length(), 1))):
-            further = f"{place} + {1 << bit}"
-            steps.append(f"IF(get(_edges_{column}, {further} - 1) <= {column}, {further}, {place}) AS _{column}_{bit}")
-            place = f"_{column}_{bit}"
-        places.append(place)
-    number = places[0]
-    if len(order) > 1:
-        past_ties = len(edges[1]) + 1
-        on_edge = f"get(_edges_{order[0]}, {places[0]} - 1) = {order[0]}"
-        number = f"{places[0]} * {past_ties + 1}L + IF({on_edge}, {places[1]}, {past_ties})"
-    return rows.selectExpr("*", *steps).selectExpr(*rows.columns, f"{number} AS _range")
+    """Add ``_range``, which numbers consecutive stretches of ``order`` of about equal size."""
+    cuts, types = _cut_points(rows, order), dict(rows.dtypes)
+    # One array per column, because only arrays of plain numbers are folded into constants.
+    cut = ", ".join(f"{number_array(cuts[column].to_pylist(), types[column])}[{{0}}]" for column in order)
+    passed = count_leading(len(cuts), f"({cut}) <= ({', '.join(order)})")
+    return rows.selectExpr("*", f"coalesce({passed}, 0) AS _range")
 
 
 def running_totals(
@@ -63,27 +48,27 @@ def running_totals(
 ) -> DataFrame:
     """Describe, for each row, the rows of its group that come before it.
 
-    ``order`` names one or two non-null numeric columns that identify a row within its group. Each
+    ``order`` names non-null numeric columns that identify a row within its group. Each
     column ``c`` of ``sums`` gives ``c_before`` (0 on the first row) and ``c_total``; each of ``maxima``
     gives ``c_before`` (null on the first row). The rows are read three times, so they are checkpointed.
     """
-    rows = materialize(rows)
-    ranged, cell = with_range(rows, order), [*by, "_range"]
-    earlier = f"OVER (PARTITION BY {', '.join(cell)} ORDER BY {', '.join(order)} {EARLIER_ROWS})"
-    in_group = f"PARTITION BY {', '.join(by)}" if by else ""
-    earlier_ranges = f"OVER ({in_group} ORDER BY _range {EARLIER_ROWS})"
+    # As a struct, a null key matches itself in a plain equi-join, whose shuffle then also serves the window.
+    group = f"struct({', '.join(by)})" if by else "0"
+    ranged = with_range(materialize(rows), order).selectExpr("*", f"{group} AS _group")
+    earlier = f"OVER (PARTITION BY _group, _range ORDER BY {', '.join(order)} {EARLIER_ROWS})"
+    earlier_ranges = f"OVER (PARTITION BY _group ORDER BY _range {EARLIER_ROWS})"
     combine = dict.fromkeys(sums, "sum") | dict.fromkeys(maxima, "max")
-    # One row per group and range, so these windows see at most a few times `slice_limit` rows.
+    # One row per group and range, so these windows see at most `slice_limit` rows.
     carried = (
-        ranged.groupBy(*cell)
+        ranged.groupBy("_group", "_range")
         .agg(*(F.expr(f"{function}({c}) AS {c}") for c, function in combine.items()))
         .selectExpr(
-            *(f"{key} AS _of{key}" for key in cell),
+            *("_group", "_range"),
             *(f"{function}({c}) {earlier_ranges} AS _carried_{c}" for c, function in combine.items()),
-            *(f"sum({c}) OVER ({in_group}) AS {c}_total" for c in sums),
+            *(f"sum({c}) OVER (PARTITION BY _group) AS {c}_total" for c in sums),
         )
     )
-    return ranged.join(carried, F.expr(" AND ".join(f"{key} <=> _of{key}" for key in cell))).selectExpr(
+    return ranged.join(carried.hint("shuffle_hash"), ["_group", "_range"]).selectExpr(
         *rows.columns,
         *(f"coalesce(_carried_{c}, 0) + coalesce(sum({c}) {earlier}, 0) AS {c}_before" for c in sums),
         *(f"greatest(_carried_{c}, max({c}) {earlier}) AS {c}_before" for c in maxima),

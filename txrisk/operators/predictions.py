@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 from txrisk.operators.hot_keys import prune
 from txrisk.operators.metrics import AVERAGE_PRECISION, BOTH_CLASSES, ROC_AUC, score_ladder
 from txrisk.operators.ordered import percentiles
-from txrisk.session import small_frame
+from txrisk.operators.timeline import Timeline
+from txrisk.session import min_task_rows, shuffle_partitions, small_frame
 from txrisk.sources.scratch import materialize
 
 LATENCY_BUDGET_MS = 50.0
 PERFORMANCE_WINDOW = 10_000
 MIN_LABELLED_ROWS = 200
 
+# Picking the largest rows is this much cheaper per row than the work that `min_task_rows` is sized for.
+_MERGE_FACTOR = 20
+
 
 def latest_predictions(log: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``transaction_id`` and the ``columns`` of its most recently logged row."""
@@ -42,7 +46,16 @@ def labelled_predictions(predictions: DataFrame, labels: DataFrame) -> DataFrame
 
 
 def most_recent(rows: DataFrame, count: int) -> DataFrame:
-    """The last ``count`` rows in event order; each task keeps only its own best before they are merged."""
+    """The last ``count`` rows in event order.
+
+    Each task keeps only its own last rows before they are merged. Where even those would be too many for
+    the merging task, the second in which the result begins is looked up first.
+    """
+    if count * shuffle_partitions(rows.sparkSession) > _MERGE_FACTOR * min_task_rows(rows.sparkSession):
+        rows = materialize(rows)
+        timeline = Timeline(rows)
+        if timeline.size > count:
+            rows = rows.where(f"transaction_dt >= {timeline.at([timeline.size - count])[0].dt}")
     return rows.orderBy(F.desc("transaction_dt"), F.desc("transaction_id")).limit(count)
 
 

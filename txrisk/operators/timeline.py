@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.sql import double, number_array
+from txrisk.functions.sql import double
 
 # The day that event second 0 is shown as.
 CLOCK_ORIGIN = "2017-11-30"
@@ -132,8 +132,8 @@ def approximate_bounds(
     test = fractions.train + fractions.valid
     shares = {"valid_start": fractions.train, "test_start": test, "live_start": 1 - (1 - test) * fractions.live_of_test}
     shares = {name: round(share, 12) for name, share in shares.items()}
-    sketch = f"percentile_approx(transaction_dt, {number_array(list(shares.values()))}, {round(1 / rank_error)})"
-    times = transactions.selectExpr(sketch).collect()[0][0] or ["NULL"] * len(shares)
+    estimates = transactions.approxQuantile("transaction_dt", list(shares.values()), rank_error)
+    times = list(map(int, estimates)) or ["NULL"] * len(shares)
     bounds = ", ".join(
         f"struct('{name}' AS bound_name, {double(share)} AS target_share, bigint({dt}) AS bound_dt, "
         f"count_if(transaction_dt < {dt}) AS rows_before)"

@@ -11,7 +11,7 @@ MIN_TASK_ROWS = "spark.txrisk.minTaskRows"
 BROADCAST_BYTES = "spark.txrisk.broadcastBytes"
 
 # Range edges and hot-key lists travel inside query plans, so their length is capped.
-_MAX_SLICES = 50_000
+_MAX_SLICES = 20_000
 _COSTLY_ROWS_PER_TASK = 5_000
 
 
@@ -33,14 +33,18 @@ def build_session(name: str = "txrisk", master: str | None = None, settings: dic
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def slice_limit(spark: SparkSession) -> int:
     """Into how many slices ordered or skewed data is cut at most: two per shuffle partition."""
-    return min(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
+    return min(2 * shuffle_partitions(spark), _MAX_SLICES)
 
 
 def task_count(spark: SparkSession, rows: int) -> int:
     """Tasks for narrow rows that are costly to process, which Spark would bunch together for their few bytes."""
-    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // _COSTLY_ROWS_PER_TASK + 2)
+    return min(shuffle_partitions(spark), rows // _COSTLY_ROWS_PER_TASK + 2)
 
 
 def min_task_rows(spark: SparkSession) -> int:

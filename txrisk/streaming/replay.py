@@ -18,8 +18,8 @@ ROWS_PER_INSTALMENT = 1_000_000_000
 def instalment_cuts(rows: DataFrame, clock: str, at_least: int = MIN_INSTALMENTS) -> list[int]:
     """Values of the integer expression ``clock`` that cut ``rows`` into instalments of about equal size."""
     parts = max(at_least, math.ceil(rows.count() / ROWS_PER_INSTALMENT))
-    shares = number_array([part / parts for part in range(1, parts)])
-    return rows.selectExpr(f"percentile_approx({clock}, {shares})").collect()[0][0] or []
+    shares = [part / parts for part in range(1, parts)]
+    return list(map(int, rows.selectExpr(f"{clock} AS clock").approxQuantile("clock", shares, 0.05 / parts)))
 
 
 class Replay:
