@@ -2,8 +2,11 @@
 
 import json
 
-from tests.support import at, keyed
+from tests.support import assert_same_table, at, data_dir, keyed, run_sql
 from txrisk.operators.feeds import accepted, check_label_posts, check_requests, decode_payloads, label_rows
+from txrisk.queries import preparation
+from txrisk.queries.preparation_sql import VALIDATE_REQUESTS
+from txrisk.queries.streams_sql import STREAM_INGEST_LABELS
 from txrisk.schema import TABLE_SCHEMAS
 from txrisk.session import small_frame
 
@@ -105,3 +108,13 @@ def test_one_bad_label_rejects_its_post(spark):
         (5, 1, None),
         (6, 0, -3),
     ]
+
+
+def test_the_quarantines_hold_exactly_what_is_not_accepted(spark):
+    folder = data_dir("sf0.01")
+    faults = preparation.quarantined_requests(spark, folder).select("request_id", "field")
+    expected = run_sql(f"SELECT request_id, unnest(bad_fields) AS field FROM ({VALIDATE_REQUESTS})", folder)
+    assert_same_table(faults.toArrow(), expected)
+    rejected = preparation.quarantined_label_posts(spark, folder).select("post_id").distinct()
+    expected = run_sql(f"SELECT post_id FROM label_posts EXCEPT SELECT post_id FROM ({STREAM_INGEST_LABELS})", folder)
+    assert_same_table(rejected.toArrow(), expected)

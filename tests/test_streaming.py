@@ -23,7 +23,7 @@ from txrisk.streaming.replay import Replay, backfill
 from txrisk.streaming.requests import SET_ASIDE_SCHEMA, FeatureState
 from txrisk.streaming.runner import Batch, read_stream
 from txrisk.streaming.scoring import ScoringStream
-from txrisk.streaming.upsert import UpsertTable
+from txrisk.streaming.upsert import LatestRows, UpsertTable
 
 DAY = 86_400
 
@@ -150,6 +150,13 @@ def test_small_upserts_leave_the_snapshot_alone_and_apply_once(spark, tmp_path):
     assert not snapshot.exists() and table.read().count() == 300_002
 
 
+def test_a_stream_with_a_new_checkpoint_replaces_the_rows_of_its_predecessor(spark, tmp_path):
+    table = LatestRows(spark, str(tmp_path), "id bigint, source string", "id")
+    for stream, number in (("old", 41), ("new", 0)):
+        table.upsert(spark.range(1).selectExpr("id", f"'{stream}' AS source"), Batch(stream, number))
+    assert [row.source for row in table.read().collect()] == ["new"]
+
+
 def out_of_order(log, stamp: str) -> Replay:
     """Two instalments: the second has the end of the log, and stragglers from all but its beginning."""
     early, late = log.selectExpr(f"percentile_approx(unix_micros({stamp}), array(0.4, 0.8))").collect()[0][0]

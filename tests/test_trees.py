@@ -159,3 +159,15 @@ def test_the_drift_reference_holds_valid_rows_as_batch_scoring_sees_them(spark):
 def test_the_shapley_summary_ranks_twenty_features(spark):
     rows = sorted(stored_models.shapley_summary(spark, data_dir("sf0.001")).collect(), key=lambda row: -row[2])
     assert [row.importance_rank for row in rows] == list(range(1, 21)) and rows[-1].mean_abs_value > 0
+
+
+def test_the_stress_test_prices_the_live_slice_as_batch_scoring_decides_it(spark):
+    folder = data_dir("sf0.01")
+    live = inputs.transactions(spark, folder).where(inputs.bounds(spark, folder).condition("live"))
+    decided = stored_models.batch_score(spark, folder).join(live, "transaction_id")
+    rows = decided.select("decision", "is_fraud", "transaction_amt").collect()
+    prices = [{"approve": fraud * amount, "review": 5, "block": 25 * (1 - fraud)}[made] for made, fraud, amount in rows]
+    scenarios = keyed(stored_models.policy_stress_test(spark, folder), "scenario")
+    assert scenarios["actual"]["n_rows"] == scenarios["shifted"]["n_rows"] == len(rows)
+    assert scenarios["actual"]["total_cost"] == pytest.approx(sum(prices))
+    assert scenarios["shifted"]["total_cost"] > scenarios["actual"]["total_cost"]

@@ -35,6 +35,15 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def unfused(value: str) -> str:
+    """``value`` unchanged, in a form that keeps its projection out of whole-stage code generation.
+
+    A fused stage is one method, and the JVM only interprets methods above 8,000 bytes. A projection that
+    holds a lambda is generated on its own, in small methods, which is several times faster for long ones.
+    """
+    return let("_same", value, "_same")
+
+
 def count_leading(length: int, condition: str) -> str:
     """How many indexes below ``length`` meet ``condition`` on ``{0}``, by binary search; those that do come first."""
     steps = number_array([1 << bit for bit in reversed(range(length.bit_length()))], "int")

@@ -98,7 +98,7 @@ class Model:
     def save(self, folder: str) -> None:
         """Write a self-contained bundle of Parquet and JSON. The description comes last and marks it complete."""
         spark = self.encoders.table.sparkSession
-        self.forest.to_frame(spark).coalesce(1).write.parquet(f"{folder}/nodes")
+        self.forest.save(spark, f"{folder}/nodes")
         self.encoders.table.select("feature", "category_key", "encoded").write.parquet(f"{folder}/encoders")
         files.write_json(spark, f"{folder}/model.json", self.describe())
 

@@ -54,6 +54,9 @@ class Forest:
     def to_frame(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(self.nodes)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.to_frame(spark).coalesce(1).write.parquet(path)
+
     @cached_property
     def trees(self) -> list[list[tuple]]:
         """The trees in boosting order, each as plain tuples with the fields of :class:`Node`."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.payment import category_key
-from txrisk.functions.sql import double
+from txrisk.functions.sql import double, unfused
 from txrisk.operators.hot_keys import salted_lookup
 from txrisk.schema import ENCODED_FEATURES
 from txrisk.session import broadcast_bytes
@@ -56,6 +56,7 @@ class Encoders:
         """
         columns = list(dict.fromkeys(map(source_column, features)))
         keys = {column: self._lookup_key(f"'{column}'", category_key(column)) for column in columns}
+        keys |= {column: unfused(keys[column]) for column in columns[:1]}
         prior = self.prior if isinstance(self.prior, str) else double(self.prior)
         coded = keyed = rows.selectExpr(*keep, f"{prior} AS _prior", *(f"{key} AS _key_{c}" for c, key in keys.items()))
         shared = F.broadcast(self._codes.where(~F.col("source").isin(self.oversized)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.payment import flag_code, row_feature_columns
+from txrisk.functions.sql import unfused
 from txrisk.operators.encoding import Encoders, source_column
 from txrisk.operators.history import history_features
 from txrisk.operators.prepare import with_identity
@@ -65,7 +66,8 @@ def pack_inputs(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     kept = [name for name in rows.columns if name not in _PASSIVE_COLUMNS]
     if not values:
         return rows.selectExpr(*kept)
-    block = F.expr(f"array({', '.join(f'float({value})' for value in values.values())})")
+    first, *others = (f"float({value})" for value in values.values())
+    block = F.expr(f"array({', '.join([unfused(first), *others])})")
     block_name = f"_from_{next(iter(values))}"
     return rows.select("*", block.alias(block_name, metadata={_HOLDS: list(values)})).selectExpr(*kept, block_name)
 
@@ -80,7 +82,8 @@ def feature_vectors(features: DataFrame, names: Sequence[str], encoders: Encoder
     encoded = [name for name in names if name in ENCODED_FEATURES]
     blocks = (block for block, _ in places.values())
     coded = encoders.apply(packed, encoded, list(dict.fromkeys(["transaction_id", *keep, *blocks])))
-    places |= {name: ("_codes", place) for place, name in enumerate(encoded)}
+    codes = unfused(f"CAST(array({', '.join(encoded)}) AS array<float>)")
+    places |= {name: (codes, place) for place, name in enumerate(encoded)}
 
     runs: list[list] = []
     for block, place in map(places.get, names):
@@ -93,8 +96,7 @@ def feature_vectors(features: DataFrame, names: Sequence[str], encoders: Encoder
         f"coalesce(slice({block}, {start + 1}, {end - start}), array_repeat(float(NULL), {end - start}))"
         for block, start, end in runs
     )
-    with_codes = coded.selectExpr("*", f"CAST(array({', '.join(encoded)}) AS array<float>) AS _codes")
-    return with_codes.selectExpr(*keep, f"concat({vector}) AS features")
+    return coded.selectExpr(*keep, f"concat({vector}) AS features")
 
 
 def vector_columns(names: Sequence[str], wanted: Sequence[str]) -> list[str]:

@@ -1,11 +1,14 @@
 """Quality, calibration and cost of the saved scores."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.functions.policy import Costs, Thresholds
 from txrisk.models.calibration import Calibration
 from txrisk.operators import metrics, thresholds
 from txrisk.plans.evaluation import report_scores
+from txrisk.sources import files
 from txrisk.sources.scratch import scratch_folder
 from txrisk.sources.tables import read_table
 
@@ -77,6 +80,7 @@ def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuned scores as fraud probabilities, by a monotone map learned on valid."""
     scores = _saved(spark, data_dir)
     calibration = Calibration.fit(scores.where("split_name = 'valid'"), "score_tuned")
+    files.write_json(spark, f"{scratch_folder(spark, 'calibration')}/knots.json", asdict(calibration))
     return scores.selectExpr(
         "transaction_id",
         "split_name",

@@ -24,7 +24,7 @@ TRIAL_ROUND_CAP = "spark.txrisk.trialRoundCap"
 
 def budget(spark: SparkSession, trials: int = Budget.trials) -> Budget:
     """An interactive training budget, which the session can raise. Scheduled jobs use the full :class:`Budget`."""
-    rounds, trial_rounds = int(spark.conf.get(ROUND_CAP, "30")), int(spark.conf.get(TRIAL_ROUND_CAP, "10"))
+    rounds, trial_rounds = int(spark.conf.get(ROUND_CAP, "30")), int(spark.conf.get(TRIAL_ROUND_CAP, "6"))
     return Budget(round_cap=rounds, trials=trials, trial_round_cap=trial_rounds)
 
 

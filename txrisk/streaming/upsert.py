@@ -61,6 +61,10 @@ class UpsertTable:
     def has(self, batch: Batch) -> bool:
         return self._manifest()["applied"].get(batch.stream, -1) >= batch.number
 
+    def progress(self) -> int:
+        """A number that rises with every micro-batch applied, even across new checkpoints."""
+        return sum(number + 1 for number in self._manifest()["applied"].values())
+
     def reset(self, rows: DataFrame) -> None:
         """Start over from ``rows``, forgetting all earlier content."""
         self._commit(self._write(self._merge(rows), "snapshot"), {})
@@ -95,7 +99,7 @@ class LatestRows:
         self._table = UpsertTable(spark, folder, StructType(list(schema)).add("batch_no", "long"), keep_latest)
 
     def upsert(self, rows: DataFrame, batch: Batch) -> None:
-        self._table.upsert(rows.selectExpr("*", f"{batch.number}L AS batch_no"), batch)
+        self._table.upsert(rows.selectExpr("*", f"{self._table.progress()}L AS batch_no"), batch)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("batch_no")
