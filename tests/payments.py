@@ -31,7 +31,7 @@ def make_payments(count: int, seed: int = 0) -> list[dict]:
                 "addr1": None if busy < 0.34 else draw.choice([None, 100.5, 101.5, 102.0]),
                 "d1": None if busy < 0.34 else draw.choice([None, dt // 86_400 + 2.5]),
                 "p_emaildomain": draw.choice([None, "a.example", "A.example", "a.example ", ""]),
-                "device_info": draw.choice([None, None, "Télé", "Télé", f"phone {draw.randrange(30)}"]),
+                "device_info": draw.choice([None, None, "Tél", "Tél", f"phone {draw.randrange(30)}"]),
             }
         )
     return payments
