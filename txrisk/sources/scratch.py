@@ -2,10 +2,15 @@
 
 import re
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txrisk.session import overridden
+from txrisk.sources.files import OwnedPath
+
+# Once a table is written, nothing reads the shuffles behind it again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -19,10 +24,42 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder on shared storage that no other run uses."""
-    return f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return OwnedPath(spark, _shared_root(spark), purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, which outlives the loss of any executor."""
     _shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    with overridden(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stash(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table: compressed, prunable, and of a size the planner knows."""
+    return _write(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+class Scratch:
+    """Shared folders and tables that are needed only inside one ``with`` block, and are removed at its end."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._root = OwnedPath(spark, _shared_root(spark), "scratch")
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._root.discard()
+
+    def folder(self, purpose: str) -> str:
+        return OwnedPath(self._spark, self._root.path, purpose).path
+
+    def table(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """``rows`` as stored. A stored aggregate also leaves Spark free to split the hot keys of a join with it."""
+        return _write(rows, self.folder(purpose))
