@@ -42,19 +42,26 @@ def _describe(minhash: MinHash, texts: pa.Array) -> pa.Array:
     )
 
 
-def _odd_sketches(minhash: MinHash, texts: pa.Array) -> pa.Array:
-    return to_blobs(minhash.odd_sketches(minhash.sample(*minhash.shingle_sets(texts))))
+def _sketches(minhash: MinHash, texts: pa.Array) -> pa.Array:
+    samples = minhash.sample(*minhash.shingle_sets(texts))
+    return fields(sketch=to_blobs(minhash.odd_sketches(samples)), bands=to_blobs(minhash.band_keys(samples)))
 
 
 def _screen(minhash: MinHash, tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Invite both documents of every pair that may link to the meeting of their two homes."""
-    sketches = blob_matrix(tiles["sketch"], np.uint64)
-    ids, components = tiles["doc_id"].to_numpy(), tiles["component"].to_numpy()
+    """Invite both documents of every pair that may link to the meeting of their two homes.
+
+    Documents of one home have met already, and a pair is left to the lowest-numbered bucket that it shares.
+    """
+    sketches, bands = blob_matrix(tiles["sketch"], np.uint64), blob_matrix(tiles["bands"], np.int64)
+    ids, components, here = (tiles[name].to_numpy() for name in ("doc_id", "component", "bucket"))
     homes, home_numbers = np.unique(tiles["home"].to_numpy(), return_inverse=True)
     visits = np.zeros((len(tiles), len(homes)), bool)
     for left, right in tile_pairs(tiles["tile"].to_numpy(), tiles["side"].to_numpy()):
-        likely = (components[left] != components[right]) & minhash.may_link(sketches[left], sketches[right])
+        strangers = (components[left] != components[right]) & (home_numbers[left] != home_numbers[right])
+        likely = strangers & minhash.may_link(sketches[left], sketches[right])
         left, right = left[likely], right[likely]
+        elsewhere = ((bands[left] == bands[right]) & (bands[left] < here[left, None])).any(axis=1)
+        left, right = left[~elsewhere], right[~elsewhere]
         visits[left, home_numbers[right]] = visits[right, home_numbers[left]] = True
     rows, visited = np.nonzero(visits)
     yield pa.record_batch({"meeting": homes[home_numbers[rows]] + homes[visited], "doc_id": ids[rows]})
@@ -99,7 +106,7 @@ def _distinct_sets(texts: DataFrame, minhash: MinHash, scratch: Scratch) -> Data
 
 
 def _candidates(texts: DataFrame, sets: DataFrame, minhash: MinHash, block_rows: int, scratch: Scratch) -> DataFrame:
-    """The documents that share a bucket, with their shared ``buckets``, ``home``, ``text`` and odd ``sketch``."""
+    """The documents that share a bucket, with their shared ``buckets``, ``home``, ``text`` and sketches."""
     members = sets.selectExpr("doc_id", "n_shingles", "explode(buckets) AS bucket")
     shared = scratch.table(members.groupBy("bucket").count().where("count > 1"), "buckets")
     blocks = f"ceil(max(count) * ceil(max(n_shingles) / {_SHINGLES_PER_PLACE}) / {block_rows})"
@@ -112,7 +119,8 @@ def _candidates(texts: DataFrame, sets: DataFrame, minhash: MinHash, block_rows:
     placed = members.join(shared, "bucket").groupBy("doc_id").agg(*map(F.expr, summary)).join(texts, "doc_id")
     copy_no = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id"))
     once = placed.withColumn("copy_no", copy_no).where("copy_no = 1").drop("copy_no")
-    return scratch.table(once.withColumn("sketch", per_text(partial(_odd_sketches, minhash), "binary")), "candidates")
+    sketches = per_text(partial(_sketches, minhash), "sketch binary, bands binary")
+    return scratch.table(with_fields(once, sketches), "candidates")
 
 
 def _home_invitations(candidates: DataFrame) -> DataFrame:
@@ -127,12 +135,12 @@ def _home_invitations(candidates: DataFrame) -> DataFrame:
 
 def _screened_invitations(candidates: DataFrame, minhash: MinHash, block_rows: int, scratch: Scratch) -> DataFrame:
     """Screen the buckets that span components. Members of a bucket's largest one need not meet each other."""
-    members = candidates.selectExpr("doc_id", "component", "home", "sketch", "explode(buckets) AS bucket")
+    members = candidates.selectExpr("doc_id", "component", "home", "sketch", "bands", "explode(buckets) AS bucket")
     sizes = ("max((count, component)).component AS largest", "max(count) AS guests", "sum(count) - max(count) AS hosts")
     buckets = members.groupBy("bucket", "component").count().groupBy("bucket").agg(*map(F.expr, sizes))
     members = members.join(scratch.table(buckets.where("hosts > 0"), "unsettled"), "bucket")
     members = members.selectExpr("* EXCEPT (largest)", "component = largest AS is_guest")
-    tiles = deal_tiles(members, "doc_id", 4 * block_rows).drop("bucket")
+    tiles = deal_tiles(members, "doc_id", 4 * block_rows)
     return map_groups(tiles, "tile", partial(_screen, minhash), "meeting long, doc_id long", 4 * block_rows, ["side"])
 
 
