@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from txrisk.llm.arrays import blob_matrix, bounds_of, ranges, run_starts, scatter, to_blobs, to_lists
 from txrisk.llm.components import LINKS, connected_components
 from txrisk.llm.minhash import MinHash
-from txrisk.llm.tasks import fields, map_groups, per_text, spare_name, with_fields
+from txrisk.llm.tasks import broadcast_if_small, fields, map_groups, per_text, spare_name, with_fields
 from txrisk.llm.tiles import BOTH, deal_tiles, tile_pairs
 from txrisk.sources.scratch import Scratch, stash
 
@@ -99,7 +99,7 @@ def _distinct_sets(texts: DataFrame, minhash: MinHash, scratch: Scratch) -> Data
     repeated = scratch.table(groups.where("copies > 1").drop("copies"), "copies")
     original = "IF(first < doc_id, first, doc_id)"
     buckets = f"IF(doc_id = {original} AND n_shingles > 0, buckets, NULL)"
-    sets = sets.join(repeated, "fingerprint", "left")
+    sets = sets.join(broadcast_if_small(repeated), "fingerprint", "left")
     return scratch.table(
         sets.selectExpr("doc_id", "n_shingles", f"{original} AS original", f"{buckets} AS buckets"), "sets"
     )
@@ -116,7 +116,9 @@ def _candidates(texts: DataFrame, sets: DataFrame, minhash: MinHash, block_rows:
         "max((count, bucket)).bucket AS largest_bucket",
         f"xxhash64(max((count, bucket)).bucket, pmod(xxhash64(doc_id), {blocks})) AS home",
     )
-    placed = members.join(shared, "bucket").groupBy("doc_id").agg(*map(F.expr, summary)).join(texts, "doc_id")
+    homes = members.join(broadcast_if_small(shared), "bucket").groupBy("doc_id").agg(*map(F.expr, summary))
+    homes = scratch.table(homes, "homes")
+    placed = texts.join(broadcast_if_small(homes.select("doc_id")), "doc_id", "left_semi").join(homes, "doc_id")
     copy_no = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id"))
     once = placed.withColumn("copy_no", copy_no).where("copy_no = 1").drop("copy_no")
     sketches = per_text(partial(_sketches, minhash), "sketch binary, bands binary")
