@@ -35,6 +35,11 @@ BAD_FIELDS = {
     request('"transaction_amt":0'): ["transaction_amt"],
     request('"transaction_amt":1000000.01,"d1":"-0.5"'): ["d1", "transaction_amt"],
     request('"c1":true,"c2":"NaN","c3":"1e3","c4":" 1","c5":[1],"c6":""'): ["c1", "c2", "c3", "c4", "c5", "c6"],
+    request('"card1":1e-30,"transaction_dt":-1e-30'): ["card1", "transaction_dt"],
+    request('"card1":12.00000000000000000001'): ["card1"],
+    request('"device_info":{"a":1,"a":2}'): ["device_info"],
+    request('"c1":[{"a":{"}":1},"a":2}],"m1":"{\\"a\\":1}"'): ["c1"],
+    request('"c1":{broken}'): ["payload"],
     request('"c1":1e999'): ["c1"],
     request('"c2":"Infinity"'): ["c2"],
     request('"v20":{"k":1},"card4":7,"m1":true'): ["card4", "m1", "v20"],

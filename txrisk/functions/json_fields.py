@@ -1,6 +1,7 @@
 """Strict decoding of JSON text. Fields are read as variants, which remember their JSON type."""
 
 from txrisk.functions.sql import let
+from txrisk.functions.sql import text as literal
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
 
@@ -18,6 +19,19 @@ def parse_object(text: str, fields: str, result: str = "_body") -> str:
     return let("_body", body, f"IF(_body IS NULL, NULL, {result})")
 
 
+def without_nested_members(text: str, depth: int = 16) -> str:
+    """A JSON object's text with the objects inside it emptied, or null if it is no JSON object.
+
+    A variant cannot hold an object that repeats a key, though an empty one is just as wrong for a plain field.
+    """
+    string = r'"(?:[^"\\]++|\\.)*+"'
+    members = rf'(?:[^{{}}"]++|{string})*+'
+    for _ in range(depth):
+        members = rf'(?:[^{{}}"]++|{string}|\{{{members}\}})*+'
+    pattern = literal(rf"(^\s*+\{{|{string})|(\{{){members}(\}})")
+    return parse_object(text, "_unused string", f"regexp_replace({text}, {pattern}, '$1$2$3')")
+
+
 def is_missing(variant: str) -> str:
     return f"({variant} IS NULL OR is_variant_null({variant}))"
 
@@ -34,8 +48,10 @@ def as_number(variant: str) -> str:
 
 def as_whole(variant: str) -> str:
     """The value as a 64-bit integer (12.0 is one), exact beyond 2^53; null if it is none."""
-    exact = f"try_cast({_digits(variant)} AS decimal(38, 19))"
-    return let("_exact", exact, "IF(_exact = floor(_exact), try_cast(_exact AS bigint), NULL)")
+    # Wholeness is tested before any cast can round: on the digits, or on the double that an exponent stands for.
+    is_whole = "IF(contains(_text, 'E'), try_cast(_text AS double) % 1 = 0, _text RLIKE '^-?[0-9]+([.]0+)?$')"
+    whole = "try_cast(try_cast(_text AS decimal(38, 0)) AS bigint)"
+    return let("_text", _digits(variant), f"IF({is_whole}, {whole}, NULL)")
 
 
 def as_text(variant: str) -> str:

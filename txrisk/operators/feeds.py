@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from txrisk.functions.json_fields import as_number, as_text, as_whole, is_missing, parse_object
+from txrisk.functions.json_fields import as_number, as_text, as_whole, is_missing, parse_object, without_nested_members
 from txrisk.functions.sql import let, text_array
 from txrisk.schema import NUMERIC_FIELDS, REQUEST_VENDOR_COLUMNS, TEXT_FIELDS
 
@@ -69,17 +69,18 @@ def _decode(rows: DataFrame, kinds: Kinds) -> DataFrame:
     """
     values = {kind: f"array({', '.join(f'_body.{name}' for name in names)})" for kind, names in kinds.items()}
 
-    def parsed(number_type: str, variants: str, doubles: str) -> str:
+    def parsed(text: str, number_type: str, variants: str, doubles: str) -> str:
         types = {"whole": "variant", "number": number_type, "text": "variant"}
         fields = ", ".join(f"{name} {types[kind]}" for kind, names in kinds.items() for name in names)
         raw = (f"CAST({array} AS array<variant>) AS {kind}" for kind, array in (values | {"number": variants}).items())
-        return parse_object("payload", fields, f"struct({', '.join(raw)}, CAST({doubles} AS array<double>) AS ready)")
+        return parse_object(text, fields, f"struct({', '.join(raw)}, CAST({doubles} AS array<double>) AS ready)")
 
     overflows = "array_max(_usual.ready) = double('inf') OR array_min(_usual.ready) = double('-inf')"
-    usual = let("_usual", parsed("double", "NULL", values["number"]), f"IF({overflows}, NULL, _usual)")
+    usual = let("_usual", parsed("payload", "double", "NULL", values["number"]), f"IF({overflows}, NULL, _usual)")
     typed = {kind: f"transform(_raw.{kind}, _value -> {decode('_value')})" for kind, decode in _DECODERS.items()}
     typed["number"] = f"coalesce(_raw.ready, {typed['number']})"
-    with_raw = _once(rows, f"coalesce({usual}, {parsed('variant', values['number'], 'NULL')})", "_raw")
+    careful = let("_flat", without_nested_members("payload"), parsed("_flat", "variant", values["number"], "NULL"))
+    with_raw = _once(rows, f"coalesce({usual}, {careful})", "_raw")
     return _once(with_raw, f"struct({', '.join(f'{array} AS {kind}' for kind, array in typed.items())})", "_typed")
 
 
