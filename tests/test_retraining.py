@@ -61,6 +61,7 @@ def test_a_better_challenger_becomes_champion(evidence, registry, tmp_path):
     assert registry.reference("2").count() == registry.load("2").notes["holdout_rows"] == run["holdout_rows"]
     (recorded,) = registry.table("retrain_runs").collect()
     assert (recorded.run_trigger, recorded.reason) == ("drift", run["reason"])
+    assert (recorded.champion_cost, recorded.challenger_cost) == (run["champion_cost"], run["challenger_cost"])
     assert not list((tmp_path / "running").glob("*.json"))
 
 

@@ -62,7 +62,8 @@ def test_a_fit_depends_on_neither_layout_nor_length(train):
 
 def test_boosting_stops_well_before_a_distant_cap(train, valid):
     shuffled = valid.selectExpr("features", "int(transaction_id % 7 = 0) AS is_fraud")
-    assert Booster(train, NAMES, Budget(patience=2)).fit_until_stop(shuffled, SMALL_TREES).best_round < 12
+    fit = Booster(train, NAMES, Budget(patience=2)).fit_until_stop(shuffled, SMALL_TREES)
+    assert fit.best_round < 12 and fit.stop_round == fit.best_round + 2
 
 
 def test_weightings_follow_the_class_ratio(train, valid):

@@ -1,6 +1,9 @@
 """Features and keys that depend on a single payment."""
 
-from txrisk.schema import FLAG_CODES, NUMERIC_FIELDS
+from collections.abc import Mapping
+
+from txrisk.functions.sql import text
+from txrisk.schema import FLAG_CODES, NUMERIC_COLUMNS
 
 DAY = "(transaction_dt div 86400)"
 
@@ -25,15 +28,15 @@ def row_feature_columns() -> list[str]:
     return [f"{expression} AS {name}" for name, expression in ROW_EXPRESSIONS.items()]
 
 
-def flag_code(column: str) -> str:
-    """The fixed code of a flag column; null for anything that is not one of its known values."""
-    cases = " ".join(f"WHEN '{text}' THEN {code}" for text, code in FLAG_CODES[column].items())
+def flag_code(column: str, codes: Mapping[str, int] | None = None) -> str:
+    """A flag column's code, by default its fixed one; null for anything that is not one of its known values."""
+    cases = " ".join(f"WHEN {text(value)} THEN {code:d}" for value, code in (codes or FLAG_CODES[column]).items())
     return f"CASE {column} {cases} END"
 
 
 def category_key(column: str) -> str:
     """The encoder key of a value: its text, a number in plain digits (``1234.0``), or ``__nan__``."""
-    if column not in NUMERIC_FIELDS:
+    if column not in NUMERIC_COLUMNS:
         return f"coalesce({column}, '__nan__')"
     whole = f"try_cast({column} AS bigint)"
     digits = f"regexp_replace(string(try_cast({column} AS decimal(38, 18))), '(?<=[0-9])0+$', '')"

@@ -13,12 +13,10 @@ from txrisk.models.scoring import probability, with_margin, with_reasons
 from txrisk.operators.encoding import Encoders
 from txrisk.operators.features import feature_vectors, vector_columns
 from txrisk.operators.ordered import percentiles
-from txrisk.operators.sampling import sample_rows
 from txrisk.schema import TABLE_SCHEMAS
 from txrisk.sources import files
 
 REFERENCE_ROWS = 20_000
-LATENCY_ROWS = 500
 
 
 @dataclass(frozen=True)
@@ -45,9 +43,15 @@ class Model:
         """``keep``, ``raw_score``, ``score`` and ``decision`` for each row of a feature table."""
         return self.score_vectors(self.vectors(features, keep), keep)
 
-    def score_vectors(self, vectors: DataFrame, keep: Sequence[str], explain: bool = False) -> DataFrame:
-        """Score ready-made vectors; ``explain`` adds ``reasons`` and ``latency_ms``."""
-        margins = (with_reasons if explain else with_margin)(vectors, self.forest, keep)
+    def score_vectors(self, vectors: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Score ready-made vectors."""
+        return self._decided(with_margin(vectors, self.forest, keep))
+
+    def serve_vectors(self, vectors: DataFrame, keep: Sequence[str], since: float) -> DataFrame:
+        """Like :meth:`score_vectors`, with ``reasons`` and the ``latency_ms`` that passed ``since`` an epoch second."""
+        return self._decided(with_reasons(vectors, self.forest, keep, since=since))
+
+    def _decided(self, margins: DataFrame) -> DataFrame:
         return (
             margins.selectExpr("* EXCEPT (margin)", f"{probability('margin')} AS raw_score")
             .selectExpr("*", f"{self.calibration.calibrated('raw_score')} AS score")
@@ -61,8 +65,8 @@ class Model:
         return scored.selectExpr("transaction_id", "bigint(is_fraud) AS is_fraud", "score", *columns)
 
     def measure_latency(self, vectors: DataFrame) -> float:
-        """The 95th percentile of the milliseconds that scoring and explaining takes per row in small batches."""
-        timed = with_reasons(sample_rows(vectors, LATENCY_ROWS), self.forest, ())
+        """The 95th percentile of the milliseconds that scoring and explaining takes per row, over all rows."""
+        timed = with_reasons(vectors, self.forest, ())
         return percentiles(timed, "latency_ms", [95]).collect()[0][0] or 0.0
 
     def describe(self) -> dict:

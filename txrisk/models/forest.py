@@ -48,6 +48,13 @@ class Forest:
         """The margin before any feature is looked at: the sum of the roots."""
         return pc.sum(self.nodes.filter(pc.field("node_no") == 0)["node_value"]).as_py()
 
+    @property
+    def base_value(self) -> float:
+        """The margin with every feature averaged out by cover, to which Shapley values are added."""
+        nodes = self.nodes.to_pandas()
+        leaves = nodes[nodes.is_leaf]
+        return float((leaves.node_value * leaves.cover / leaves.groupby("tree_no").cover.transform("sum")).sum())
+
     def truncate(self, rounds: int) -> "Forest":
         return Forest(self.nodes.filter(pc.field("tree_no") < rounds), self.feature_names)
 

@@ -76,11 +76,14 @@ def with_contributions(vectors: DataFrame, forest: Forest, keep: Sequence[str])
     return explained.selectExpr(*keep, f"{double(forest.bias)} AS bias", "margin", "contributions")
 
 
-def with_reasons(vectors: DataFrame, forest: Forest, keep: Sequence[str], count: int = MAX_REASONS) -> DataFrame:
+def with_reasons(
+    vectors: DataFrame, forest: Forest, keep: Sequence[str], count: int = MAX_REASONS, since: float | None = None
+) -> DataFrame:
     """``keep``, ``margin``, ``latency_ms`` and ``reasons``: the features that pushed the margin up most.
 
     A reason has ``feature``, ``feature_value`` and ``contribution``; ties go to the earlier feature.
-    Latency is the time spent scoring and explaining the row's batch, divided by its rows.
+    Latency is the time that has passed ``since`` an epoch second when the row's result is ready. Without one it
+    is the model's own time: that spent scoring and explaining the row's batch, divided by its rows.
     """
 
     def compute(trees, matrix):
@@ -93,12 +96,13 @@ def with_reasons(vectors: DataFrame, forest: Forest, keep: Sequence[str], count:
             places[:, rank] = credits.argmax(axis=1)
             sizes[:, rank] = credits[rows, places[:, rank]]
             credits[rows, places[:, rank]] = 0
+        seconds = (time.perf_counter() - started) / len(rows) if since is None else max(time.time() - since, 0.0)
         yield {
             "margin": margin,
             "_places": row_lists(places),
             "_values": row_lists(matrix[places, rows[:, None]]),
             "_sizes": row_lists(sizes),
-            "latency_ms": np.full(len(rows), 1000 * (time.perf_counter() - started) / len(rows)),
+            "latency_ms": np.full(len(rows), 1000 * seconds),
         }
 
     added = "margin double, _places array<int>, _values array<float>, _sizes array<double>, latency_ms double"
@@ -126,17 +130,23 @@ def margins_by_round(vectors: DataFrame, forest: Forest, first_round: int = 1) -
 
 
 def mean_absolute_shapley(vectors: DataFrame, forest: Forest) -> DataFrame:
-    """Every feature's ``mean_abs_value`` over all rows; a batch is reduced to one sum per feature."""
+    """Every feature's ``mean_abs_value`` over all rows."""
+    return shapley_means(vectors, forest).drop("mean_value")
+
+
+def shapley_means(vectors: DataFrame, forest: Forest) -> DataFrame:
+    """Every feature's ``mean_value`` and ``mean_abs_value``; a batch is reduced to two sums per feature."""
 
     def compute(trees, matrix):
         values = np.zeros(matrix.shape)
         for tree in trees:
             add_shapley_values(tree, matrix, values)
         places = np.arange(len(matrix), dtype=np.int32)
-        yield {"place": places, "total": np.abs(values).sum(axis=1), "n": np.full(len(matrix), matrix.shape[1])}
+        totals = {"total": values.sum(axis=1), "abs_total": np.abs(values).sum(axis=1)}
+        yield {"place": places, **totals, "n": np.full(len(matrix), matrix.shape[1])}
 
     return (
-        _map_batches(vectors, [forest], (), "place int, total double, n bigint", compute)
+        _map_batches(vectors, [forest], (), "place int, total double, abs_total double, n bigint", compute)
         .groupBy(F.expr(f"{text_array(forest.feature_names)}[place]").alias("feature"))
-        .agg(F.expr("sum(total) / sum(n) AS mean_abs_value"))
+        .agg(F.expr("sum(total) / sum(n) AS mean_value"), F.expr("sum(abs_total) / sum(n) AS mean_abs_value"))
     )

@@ -31,6 +31,10 @@ def source_column(feature: str) -> str:
     return feature.rpartition("_")[0]
 
 
+def is_encoded(feature: str) -> bool:
+    return feature.endswith(("_freq", "_te"))
+
+
 def fold_number(seed: int = 42) -> str:
     """A repeatable, shuffled fold for each transaction, independent of its label."""
     return f"int(pmod(xxhash64(bigint(transaction_id), {seed}, 'fold'), {FOLDS}))"
@@ -75,8 +79,8 @@ class Encoders:
 
     @cached_property
     def _codes(self) -> DataFrame:
-        """Both codes of a category side by side, so a column needs one join."""
-        return (
+        """Both codes of a category side by side, so a column needs one join. All columns share one computation."""
+        return materialize(
             self.table.selectExpr("*", f"{_SOURCE} AS source")
             .groupBy("source", F.expr(f"{self._lookup_key('source', 'category_key')} AS lookup_key"))
             .agg(*(F.expr(f"max(IF(endswith(feature, '_{k}'), encoded, NULL)) AS {k}") for k in ("freq", "te")))

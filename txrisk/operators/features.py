@@ -7,20 +7,16 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.payment import flag_code, row_feature_columns
 from txrisk.functions.sql import unfused
-from txrisk.operators.encoding import Encoders, source_column
+from txrisk.operators.encoding import Encoders, is_encoded, source_column
 from txrisk.operators.history import history_features
 from txrisk.operators.prepare import with_identity
-from txrisk.schema import CATEGORY_COLUMNS, ENCODED_FEATURES, IDENTITY, MAPPED_FEATURES, TRANSACTIONS
+from txrisk.schema import CATEGORY_COLUMNS, IDENTITY, MAPPED_FEATURES, TRANSACTIONS
 
 # Raw columns that labels, costs, row features, history or encoders read; the rest only feed the trees.
 _WORKING_COLUMNS = ("transaction_id", "transaction_dt", "transaction_amt", "is_fraud", "d1", *CATEGORY_COLUMNS)
 _PASSIVE_COLUMNS = frozenset(TRANSACTIONS.names + IDENTITY.names) - set(_WORKING_COLUMNS)
 _HOLDS = "packed_features"
 
-# Identity and history join one to one and are a fraction of a wide row's size, so hashing them is safe in
-# any partition that holds the wide rows, which are then shuffled once and never sorted.
-_UNSORTED = "shuffle_hash"
-
 
 def feature_table(
     transactions: DataFrame, identity: DataFrame | None = None, for_inputs: Iterable[str] | None = None
@@ -35,10 +31,8 @@ def feature_table(
         names = list(for_inputs)
         transactions = pack_inputs(transactions, names)
         identity = None if identity is None else pack_inputs(identity, names)
-    payments = wide = transactions
-    if identity is not None:
-        payments, wide = with_identity(transactions, identity), with_identity(transactions, identity.hint(_UNSORTED))
-    return with_features(wide, history_features(payments, cards=transactions).hint(_UNSORTED))
+    payments = transactions if identity is None else with_identity(transactions, identity)
+    return with_features(payments, history_features(payments, cards=transactions))
 
 
 def with_features(payments: DataFrame, history: DataFrame, key: str = "transaction_id") -> DataFrame:
@@ -57,13 +51,16 @@ def pack_inputs(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     Joins and shuffles then move one block of 4-byte values instead of hundreds of 8-byte fields, and plans
     stay narrow enough for whole-stage code generation. The array's metadata lists what it holds.
     """
-    done, columns = {*_packed_places(rows), *ENCODED_FEATURES}, set(rows.columns)
+    names = list(names)
+    encoded = set(filter(is_encoded, names))
+    done, columns = {*_packed_places(rows), *encoded}, set(rows.columns)
     values = {}
     for name in names:
-        source = source_column(name) if name in MAPPED_FEATURES else name
+        source = source_column(name) if name in MAPPED_FEATURES and name not in columns else name
         if name not in done and source in columns:
             values[name] = f"`{name}`" if source == name else flag_code(source)
-    kept = [name for name in rows.columns if name not in _PASSIVE_COLUMNS]
+    passive = _PASSIVE_COLUMNS - set(map(source_column, encoded))
+    kept = [name for name in rows.columns if name not in passive]
     if not values:
         return rows.selectExpr(*kept)
     first, *others = (f"float({value})" for value in values.values())
@@ -76,10 +73,10 @@ def feature_vectors(features: DataFrame, names: Sequence[str], encoders: Encoder
     """The ``keep`` columns and ``features``: one 32-bit float per name, null where a value is missing."""
     packed = pack_inputs(features, names)
     places = _packed_places(packed)
-    unknown = [name for name in names if name not in places and name not in ENCODED_FEATURES]
+    unknown = [name for name in names if name not in places and not is_encoded(name)]
     if unknown:
         raise ValueError(f"the feature table cannot supply {unknown}")
-    encoded = [name for name in names if name in ENCODED_FEATURES]
+    encoded = list(filter(is_encoded, names))
     blocks = (block for block, _ in places.values())
     coded = encoders.apply(packed, encoded, list(dict.fromkeys(["transaction_id", *keep, *blocks])))
     codes = unfused(f"CAST(array({', '.join(encoded)}) AS array<float>)")

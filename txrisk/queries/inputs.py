@@ -1,6 +1,7 @@
 """The inputs and settings that the queries share."""
 
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,11 +22,15 @@ FIRST_VERSION = "1"
 ROUND_CAP = "spark.txrisk.roundCap"
 TRIAL_ROUND_CAP = "spark.txrisk.trialRoundCap"
 
+# The queries that search settings make over thirty fits, so they use short ones. The train job does not.
+SEARCH_BUDGET = Budget(round_cap=100, trial_round_cap=12)
 
-def budget(spark: SparkSession, trials: int = Budget.trials) -> Budget:
-    """An interactive training budget, which the session can raise. Scheduled jobs use the full :class:`Budget`."""
-    rounds, trial_rounds = int(spark.conf.get(ROUND_CAP, "30")), int(spark.conf.get(TRIAL_ROUND_CAP, "6"))
-    return Budget(round_cap=rounds, trials=trials, trial_round_cap=trial_rounds)
+
+def budget(spark: SparkSession, default: Budget = Budget()) -> Budget:
+    """The ``default`` training budget, with the round caps that the session sets."""
+    rounds = int(spark.conf.get(ROUND_CAP, str(default.round_cap)))
+    trial_rounds = int(spark.conf.get(TRIAL_ROUND_CAP, str(default.trial_round_cap)))
+    return replace(default, round_cap=rounds, trial_round_cap=trial_rounds)
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:

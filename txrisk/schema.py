@@ -128,6 +128,8 @@ IDENTITY = _struct(
     {T.LongType(): ("transaction_id",), T.StringType(): (*TEXT_FIELDS, "id_23", "id_27", "id_34")},
 )
 
+NUMERIC_COLUMNS = frozenset(field.name for field in (*TRANSACTIONS, *IDENTITY) if field.dataType != T.StringType())
+
 _LOGGED = ", ".join(f"{name} float" for name in LOGGED_FEATURES)
 
 TABLE_SCHEMAS: dict[str, T.StructType | str] = {
@@ -149,5 +151,6 @@ TABLE_SCHEMAS: dict[str, T.StructType | str] = {
     "model_encoders": "model_version string, feature string, category_key string, encoded double",
     "retrain_runs": """challenger_version string, run_at timestamp, run_trigger string, champion_version string,
         holdout_rows bigint, holdout_frauds bigint, champion_pr_auc double, challenger_pr_auc double,
-        challenger_latency_p95_ms double, decision string, reason string""",
+        challenger_latency_p95_ms double, decision string, reason string, champion_cost double,
+        challenger_cost double""",
 }

@@ -27,6 +27,8 @@ def build_session(name: str = "txrisk", master: str | None = None, settings: dic
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Rows of several hundred columns stay in the CPU cache only in small batches.
         "spark.sql.parquet.columnarReaderBatchSize": "512",
+        # Lets a join skip its sort where the measured partitions of one side are small enough to hash.
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
         # A micro-batch runs more distinct stages than the default cache of compiled code holds.
         "spark.sql.codegen.cache.maxEntries": "2000",
     }

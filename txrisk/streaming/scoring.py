@@ -1,6 +1,7 @@
 """The scoring service: raw requests in, explained decisions appended to the prediction log."""
 
 import logging
+import time
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -31,7 +32,8 @@ class ScoringStream:
 
     The registry is consulted for every micro-batch, so a promotion takes effect without a restart and
     without touching the feature state. With ``backfill`` a prediction is stamped with its request's arrival
-    time instead of the wall clock.
+    time instead of the wall clock. Its ``latency_ms`` runs from the start of its micro-batch, through validation
+    and feature lookup, to its explained score.
     """
 
     def __init__(
@@ -58,12 +60,12 @@ class ScoringStream:
         return read_log(self._registry.spark, self._set_aside_dir, SET_ASIDE_SCHEMA)
 
     def handle(self, requests: DataFrame, batch: Batch) -> None:
-        duties = self._duties(requests)
+        began, duties = time.time(), self._duties(requests)
         self._loaded = {model.version: model for model in duties.values()}
 
         def log(features: DataFrame, batch: Batch) -> None:
             features = materialize(features) if len(duties) > 1 else features
-            records = (self._records(features.where(condition), model) for condition, model in duties.items())
+            records = (self._records(features.where(duty), model, began) for duty, model in duties.items())
             append_once(reduce(lambda a, b: a.unionByName(b, True), records), self._log_dir, batch.name)
 
         if duties:
@@ -98,13 +100,13 @@ class ScoringStream:
             self._loaded[version] = model
         return self._loaded[version]
 
-    def _records(self, features: DataFrame, model: Model) -> DataFrame:
+    def _records(self, features: DataFrame, model: Model, began: float) -> DataFrame:
         """Log rows with the whole input vector, and the monitored features also as columns of their own."""
         keep = ["request_id", "received_at", "transaction_id", "transaction_dt", "payload", "activity"]
         vectors = model.vectors(features.selectExpr("*", f"struct({', '.join(_ACTIVITY)}) AS activity"), keep)
         named = list(dict.fromkeys([*LOGGED_FEATURES, *model.monitor_columns]))
         return (
-            model.score_vectors(vectors, [*keep, "features"], explain=True)
+            model.serve_vectors(vectors, [*keep, "features"], began)
             .selectExpr("*", f"{self._clock} AS logged_at", *vector_columns(model.feature_names, named))
             .withColumn("model_version", F.lit(model.version))
         )
