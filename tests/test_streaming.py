@@ -2,6 +2,7 @@
 
 import json
 import random
+import time
 from functools import partial
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from tests.forests import tiny_model
 from tests.payments import SCHEMA, history_of, make_payments, position
 from tests.support import assert_fields, assert_same_table, at, data_dir, keyed, run_sql
 from txrisk.models.registry import Registry
+from txrisk.operators.entity_state import relevant_past
 from txrisk.plans.series import performance_at, presented
 from txrisk.queries import inputs, streams_sql
 from txrisk.schema import HISTORY_FEATURES, TABLE_SCHEMAS
@@ -70,11 +72,36 @@ def test_old_events_are_folded_and_warming_twice_counts_once(spark, tmp_path):
     state = FeatureState(spark, str(tmp_path))
     for _ in range(2):
         state.warm(records(spark, [payment(day, day * DAY, device_info="phone") for day in range(30)], SCHEMA))
-    assert sorted(row.n for row in state.events.unmerged().collect()) == [1] * 8 + [22]
+    assert sorted(row.n for row in state.tables.read("events").collect()) == [1] * 8 + [22]
     user = keyed(state.entities(), "entity_kind")["uid"]
     assert_fields(user, {"n_seen": 30, "n_recent": 8, "oldest_recent_dt": 22 * DAY, "devices": ["phone"]})
 
 
+def test_an_update_expires_its_own_card_and_leaves_other_buckets_unread(spark, tmp_path):
+    history = spark.range(50_000).selectExpr(
+        *("id AS transaction_id", "id div 10000 AS transaction_dt", "id % 10000 AS card1", "10d AS transaction_amt"),
+        *("double(NULL) AS addr1", "double(NULL) AS d1"),
+    )
+    FeatureState(spark, str(tmp_path)).warm(history)
+    own = spark.sql("SELECT pmod(xxhash64(1L), 8)").first()[0]
+    # The other buckets' files are corrupted on purpose, so that any read of them fails.
+    for part in tmp_path.glob(f"events/bucket=[!{own}]/*/*.parquet"):
+        part.write_bytes(b"unreadable")
+    for day in (30, 60, 61):
+        state, arriving = FeatureState(spark, str(tmp_path)), records(spark, [payment(10**6 + day, day * DAY)], SCHEMA)
+        state.take_payments(arriving, Batch("test", day), lambda rows, _: rows.collect())
+    assert sorted(row.n for row in state.tables.read("events", arriving).where("card1 = 1").collect()) == [1, 1, 6]
+    assert state.entities().where("entity_key = '1'").select("n_seen", "n_recent").collect() == [(8, 2)]
+    assert state.entities().count() == 20_000 and len(list(tmp_path.glob("events/*/turn=*"))) == 9
+
+
+def test_a_stale_payment_of_another_card_does_not_enlarge_the_past(spark, tmp_path):
+    state, fresh = FeatureState(spark, str(tmp_path)), payment(9_000, 7 * DAY)
+    state.warm(records(spark, [payment(number, 600 * number) for number in range(1_000)], SCHEMA))
+    arriving = records(spark, [fresh, payment(9_001, 0) | {"card1": 2}], SCHEMA)
+    assert relevant_past(state.tables.read("events"), arriving).count() <= 7
+
+
 @pytest.fixture
 def service(spark, tmp_path):
     """A registry with one model, and a function that delivers payments and lets a scoring stream catch up."""
@@ -96,7 +123,7 @@ def service(spark, tmp_path):
 def test_a_crash_between_log_and_state_loses_and_doubles_nothing(service, monkeypatch):
     _, state, deliver = service
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
-        broken.setattr(state.events, "upsert", None)
+        broken.setattr(state.tables, "merge", None)
         deliver(0, 1)
     logged = deliver(2)
     assert [logged[number]["activity"]["card1_n_prev"] for number in range(3)] == [0, 1, 2]
@@ -105,6 +132,13 @@ def test_a_crash_between_log_and_state_loses_and_doubles_nothing(service, monkey
     assert logged[2]["features"][:2] == [10, 2] and logged[2]["latency_ms"] > 0
 
 
+def test_a_slow_feature_lookup_shows_in_the_logged_latency(service, monkeypatch):
+    _, state, deliver = service
+    read, began = state.tables.read, time.time()
+    monkeypatch.setattr(state.tables, "read", lambda *arguments: time.sleep(4) or read(*arguments))
+    assert 4_000 < deliver(0)[0]["latency_ms"] < 1_000 * (time.time() - began)
+
+
 def test_a_promoted_model_serves_as_soon_as_it_can_be_loaded(spark, service):
     registry, _, deliver = service
     registry.record_run({"challenger_version": "2", "run_at": at(1), "decision": "PROMOTED"})
@@ -141,15 +175,21 @@ def test_a_log_aligns_files_by_name_and_hides_unfinished_ones(spark, tmp_path):
 def test_small_upserts_leave_the_snapshot_alone_and_apply_once(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), "id bigint", lambda rows: rows.coalesce(1))
     table.reset(spark.range(100_000))
-    (snapshot,) = tmp_path.glob("snapshot-*")
+    (snapshot,) = tmp_path.glob("snapshot-*/*.parquet")
     for number in (0, 1, 1):
         table.upsert(spark.range(1), Batch("test", number))
-    assert list(tmp_path.glob("snapshot-*")) == [snapshot] and table.read().count() == 100_002
+    assert list(tmp_path.glob("snapshot-*/*.parquet")) == [snapshot] and table.read().count() == 100_002
     for number in (2, 3):
         table.upsert(spark.range(100_000), Batch("test", number))
     assert not snapshot.exists() and table.read().count() == 300_002
 
 
+def test_restarted_writers_leave_no_more_than_two_snapshots(spark, tmp_path):
+    for number in range(4):
+        UpsertTable(spark, str(tmp_path), "id bigint", lambda rows: rows).upsert(spark.range(9), Batch("test", number))
+    assert len(list(tmp_path.glob("snapshot-*"))) == 2
+
+
 def test_a_stream_with_a_new_checkpoint_replaces_the_rows_of_its_predecessor(spark, tmp_path):
     table = LatestRows(spark, str(tmp_path), "id bigint, source string", "id")
     for stream, number in (("old", 41), ("new", 0)):

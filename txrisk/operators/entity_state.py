@@ -16,6 +16,10 @@ from txrisk.schema import RETENTION_SECONDS, WINDOWS
 from txrisk.session import broadcast_bytes
 from txrisk.sources.scratch import materialize
 
+ENTITY_SCHEMA = """card1 bigint, entity_kind string, entity_key string, n_seen bigint, amt_sum double, amt_sumsq double,
+    last_dt bigint, n_recent bigint, amt_recent double, oldest_recent_dt bigint, devices array<string>,
+    emails array<string>"""
+
 _POSITION = "struct(transaction_dt, transaction_id)"
 _IS_RECENT = f"transaction_dt >= last_dt - {RETENTION_SECONDS}"
 
@@ -51,15 +55,16 @@ def relevant_past(events: DataFrame, payments: DataFrame) -> DataFrame:
     """As much of the stored events as the features of ``payments`` depend on.
 
     Other cards are dropped, and a card's other pseudo-users count only towards the card. An event keeps
-    its own time only if the far edge of some payment's window can fall on either side of it. So what is
-    shuffled follows the size of the micro-batch, not the week of traffic behind a busy card.
+    its own time only if the far edge of a window of its own card's payments can fall on either side of it.
+    So what is shuffled follows the size of the micro-batch, not the week of traffic behind a busy card.
     """
-    count, first, last = payments.selectExpr("count(*)", "min(transaction_dt)", "max(transaction_dt)").collect()[0]
+    count = payments.count()
     if not count:
         return events.limit(0)
 
     def mark_arriving(rows: DataFrame, key: str) -> DataFrame:
-        keys = as_events(payments).selectExpr(key, f"true AS {key}_arrives").distinct()
+        times = (F.min("transaction_dt").alias(f"{key}_first"), F.max("transaction_dt").alias(f"{key}_last"))
+        keys = as_events(payments).groupBy(key).agg(*times, F.lit(True).alias(f"{key}_arrives"))
         if count * _KEY_BYTES <= broadcast_bytes(events.sparkSession):
             return rows.join(F.broadcast(keys), key, "left")
         return salted_lookup(rows, keys, key, _POSITION)
@@ -67,8 +72,9 @@ def relevant_past(events: DataFrame, payments: DataFrame) -> DataFrame:
     marked = mark_arriving(mark_arriving(events, "card1").where("card1_arrives"), "uid")
     blanks = {"uid": "string(card1)", "device": "NULL", "email": "NULL"}
     pooled = marked.withColumns({name: F.expr(f"IF(uid_arrives, {name}, {blank})") for name, blank in blanks.items()})
-    near_edge = " OR ".join(f"transaction_dt BETWEEN {first - span} AND {last - span}" for span in WINDOWS.values())
-    edges_passed = " + ".join(f"int(transaction_dt >= {first - span})" for span in WINDOWS.values())
+    edges = [(f"card1_first - {span}", f"card1_last - {span}") for span in WINDOWS.values()]
+    near_edge = " OR ".join(f"transaction_dt BETWEEN {first} AND {last}" for first, last in edges)
+    edges_passed = " + ".join(f"int(transaction_dt >= {first})" for first, _ in edges)
     return materialize(_fold(pooled, edges_passed, f"IF({near_edge}, transaction_dt, NULL)"))
 
 
@@ -79,7 +85,7 @@ def entity_summary(events: DataFrame) -> DataFrame:
     return (
         _with_last_time(entities, "entity_key")
         .selectExpr("*", "IF(entity_key = uid, 'uid', 'card1') AS entity_kind")
-        .groupBy("entity_kind", "entity_key")
+        .groupBy("card1", "entity_kind", "entity_key")
         .agg(
             F.expr("sum(n) AS n_seen"),
             F.expr("double(sum(amt)) AS amt_sum"),

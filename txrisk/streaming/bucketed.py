@@ -1,0 +1,82 @@
+"""Parquet tables partitioned by a hash of the card, so that a micro-batch touches only its own cards' part."""
+
+import math
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from txrisk.session import min_task_rows, small_frame
+from txrisk.sources import files
+from txrisk.streaming.runner import Batch
+
+_MIN_BUCKETS = 8
+
+
+class CardTables:
+    """A table of ``events`` and a table of ``entities`` that ``summarise`` derives from it, both with ``card1``.
+
+    Every bucket has two partitions that take turns. A commit overwrites the idle ones and then replaces
+    ``current.json``, which says whose turn it is and which batch came last. So a failed commit changes nothing,
+    and no restart can leave more than two copies behind. There must be only one writer.
+
+    The number of ``buckets`` is fixed by the first commit. By default each then holds about one task's rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schemas: Mapping[str, str],
+        summarise: Callable[[DataFrame], DataFrame],
+        buckets: int | None = None,
+    ):
+        self._spark, self._folder, self._schemas = spark, folder, schemas
+        self._summarise, self._buckets = summarise, buckets
+
+    def _current(self) -> dict:
+        return files.read_json(self._spark, f"{self._folder}/current.json") or {"turns": {}, "applied": {}}
+
+    def _read(self, table: str, turns: Mapping[str, int]) -> DataFrame:
+        paths = [f"{self._folder}/{table}/bucket={bucket}/turn={turn}" for bucket, turn in turns.items()]
+        schema = self._schemas[table]
+        return self._spark.read.schema(schema).parquet(*paths) if paths else small_frame(self._spark, [], schema)
+
+    @staticmethod
+    def _bucket(buckets: int) -> str:
+        return f"string(pmod(xxhash64(bigint(card1)), {buckets}))"
+
+    def _touched(self, rows: DataFrame, buckets: int) -> Sequence[str]:
+        return [bucket for (bucket,) in rows.selectExpr(self._bucket(buckets)).distinct().collect()]
+
+    def has(self, batch: Batch) -> bool:
+        return self._current()["applied"].get(batch.stream, -1) >= batch.number
+
+    def read(self, table: str, cards: DataFrame | None = None) -> DataFrame:
+        """The whole table, or only the buckets that hold the ``card1`` values of ``cards``."""
+        current = self._current()
+        turns = current["turns"]
+        wanted = self._touched(cards, current["buckets"]) if turns and cards is not None else turns
+        return self._read(table, {bucket: turns[bucket] for bucket in wanted if bucket in turns})
+
+    def merge(self, events: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch | None) -> None:
+        """Rewrite the buckets of ``events`` as ``combine`` of old and new rows; without a ``batch``, start anew."""
+        before = self._current()
+        after = before if batch else {"turns": {}, "applied": {}}
+        if not after["turns"]:
+            by_size = max(math.ceil(events.count() / min_task_rows(self._spark)), _MIN_BUCKETS)
+            after = after | {"buckets": self._buckets or by_size}
+        turns = {bucket: 1 - before["turns"].get(bucket, 1) for bucket in self._touched(events, after["buckets"])}
+        if turns:
+            stored = self._read("events", {bucket: turn for bucket, turn in after["turns"].items() if bucket in turns})
+            self._write("events", combine(stored.unionByName(events)), after["buckets"], turns)
+            self._write("entities", self._summarise(self._read("events", turns)), after["buckets"], turns)
+        applied = after["applied"] | ({batch.stream: batch.number} if batch else {})
+        after |= {"turns": after["turns"] | turns, "applied": applied}
+        files.write_json(self._spark, f"{self._folder}/current.json", after)
+
+    def _write(self, table: str, rows: DataFrame, buckets: int, turns: Mapping[str, int]) -> None:
+        rows = rows.selectExpr("*", f"{self._bucket(buckets)} AS bucket")
+        rows = rows.withColumn("turn", rows.bucket.isin([bucket for bucket in turns if turns[bucket]]).cast("int"))
+        # Rebalancing gives each bucket few files, and splits one that holds a hot card.
+        writer = rows.hint("rebalance", "bucket").write.partitionBy("bucket", "turn").mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(f"{self._folder}/{table}")

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.operators.entity_state import entity_summary, expire, mark_late, relevant_past
+from txrisk.operators.entity_state import ENTITY_SCHEMA, entity_summary, expire, mark_late, relevant_past
 from txrisk.operators.features import pack_inputs, with_features
 from txrisk.operators.feeds import accepted, check_requests
 from txrisk.operators.history import EVENT_SCHEMA, as_events, history_features
@@ -17,8 +17,8 @@ from txrisk.schema import vendor_inputs
 from txrisk.sources.logs import append_once
 from txrisk.sources.scratch import materialize
 from txrisk.sources.tables import spread
+from txrisk.streaming.bucketed import CardTables
 from txrisk.streaming.runner import Batch
-from txrisk.streaming.upsert import UpsertTable
 
 SET_ASIDE_SCHEMA = """request_id bigint, received_at timestamp, payload string, status string, transaction_id bigint,
     errors array<struct<field string, message string, error_type string>>"""
@@ -27,25 +27,29 @@ Emit = Callable[[DataFrame, Batch], None]
 
 
 class FeatureState:
-    """The history of all cards and pseudo-users, kept in ``folder``."""
+    """The history of all cards and pseudo-users, kept in ``folder`` in ``buckets`` of cards.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.events = UpsertTable(spark, folder, EVENT_SCHEMA, expire)
+    A micro-batch reads and rewrites only the buckets of its cards. Their expired events are folded each time.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+        schemas = {"events": EVENT_SCHEMA, "entities": ENTITY_SCHEMA}
+        self.tables = CardTables(spark, folder, schemas, entity_summary, buckets)
 
     def warm(self, payments: DataFrame) -> None:
         """Discard the state and load ``payments`` as the history to start from."""
-        self.events.reset(materialize(as_events(payments)))
+        self.tables.merge(materialize(as_events(payments)), expire, batch=None)
 
     def entities(self) -> DataFrame:
-        """The current state as one row per card and per pseudo-user."""
-        return entity_summary(self.events.unmerged())
+        """The current state as it is stored: one row per card and per pseudo-user."""
+        return self.tables.read("entities").drop("card1")
 
     def take_payments(self, payments: DataFrame, batch: Batch, emit: Emit) -> None:
         """Handle typed payments that arrive in event order; ``emit`` receives their ids and history features."""
-        if self.events.has(batch):
+        if self.tables.has(batch):
             return
-        emit(history_features(payments, past=relevant_past(self.events.unmerged(), payments)), batch)
-        self.events.upsert(as_events(payments), batch)
+        emit(history_features(payments, past=relevant_past(self.tables.read("events", payments), payments)), batch)
+        self.tables.merge(as_events(payments), expire, batch)
 
     def take_requests(
         self,
@@ -60,12 +64,12 @@ class FeatureState:
         Invalid requests, and late ones that are not after everything their card has seen (retries among
         them), are logged in ``set_aside_dir`` and leave the state alone.
         """
-        if self.events.has(batch):
+        if self.tables.has(batch):
             return
         checked = materialize(pack_inputs(check_requests(spread(requests), vendor_inputs(for_inputs)), for_inputs))
         valid = accepted(checked)
-        past = relevant_past(self.events.unmerged(), valid)
-        judged = materialize(checked.join(mark_late(valid, past), "request_id", "left"))
+        stored = self.tables.read("events", valid)
+        judged = materialize(checked.join(mark_late(valid, stored), "request_id", "left"))
         set_aside = judged.where("is_late IS NOT false").selectExpr(
             *("request_id", "received_at", "payload", "IF(is_late, 'late', 'invalid') AS status"),
             *("IF(is_late, transaction_id, NULL) AS transaction_id", "errors"),
@@ -73,5 +77,6 @@ class FeatureState:
         append_once(set_aside.hint("rebalance"), set_aside_dir, batch.name)
         timely = judged.where("NOT is_late").drop("errors", "is_late")
         if emit:
+            past = relevant_past(stored, timely)
             emit(with_features(timely, history_features(timely, "request_id", past), "request_id"), batch)
-        self.events.upsert(as_events(timely), batch)
+        self.tables.merge(as_events(timely), expire, batch)

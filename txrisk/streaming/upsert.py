@@ -20,13 +20,15 @@ class UpsertTable:
     A micro-batch writes only its own changes. They are merged into a new snapshot once they reach a share
     of its size, so the cost of rewriting is spread over many batches. ``parts.json`` names the current
     folders and the last batch applied; replacing it is the commit. There must be only one writer.
+
+    Two sets of folder names take turns, so a new snapshot overwrites the one before the last: readers can finish,
+    and restarts leave nothing to pile up.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, schema: StructType | str, merge: Callable[[DataFrame], DataFrame]
     ):
         self._spark, self._folder, self._schema, self._merge = spark, folder, schema, merge
-        self._written: list[files.OwnedPath] = []
 
     def _manifest(self) -> dict:
         return files.read_json(self._spark, f"{self._folder}/parts.json") or {"bytes": {}, "applied": {}}
@@ -36,23 +38,15 @@ class UpsertTable:
             return small_frame(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*(f"{self._folder}/{name}" for name in parts))
 
-    def _write(self, rows: DataFrame, kind: str) -> dict[str, int]:
-        part = files.OwnedPath(self._spark, self._folder, kind)
-        self._written.append(part)
-        rows.write.parquet(part.path)
-        return {part.name: files.size_of(self._spark, part.path)}
+    def _write(self, rows: DataFrame, name: str) -> dict[str, int]:
+        rows.write.mode("overwrite").parquet(f"{self._folder}/{name}")
+        return {name: files.size_of(self._spark, f"{self._folder}/{name}")}
+
+    def _snapshot(self, rows: DataFrame) -> dict[str, int]:
+        return self._write(self._merge(rows), f"snapshot-{int('snapshot-0' in self._manifest()['bytes'])}")
 
     def _commit(self, parts: dict[str, int], applied: dict[str, int]) -> None:
-        """Folders that this writer made are dropped one commit after their last use, so readers can finish."""
-        in_use = {*parts, *self._manifest()["bytes"]}
         files.write_json(self._spark, f"{self._folder}/parts.json", {"bytes": parts, "applied": applied})
-        for part in [part for part in self._written if part.name not in in_use]:
-            part.discard()
-            self._written.remove(part)
-
-    def unmerged(self) -> DataFrame:
-        """The rows of the snapshot and of the changes, as stored."""
-        return self._read(list(self._manifest()["bytes"]))
 
     def read(self) -> DataFrame:
         parts = list(self._manifest()["bytes"])
@@ -67,7 +61,7 @@ class UpsertTable:
 
     def reset(self, rows: DataFrame) -> None:
         """Start over from ``rows``, forgetting all earlier content."""
-        self._commit(self._write(self._merge(rows), "snapshot"), {})
+        self._commit(self._snapshot(rows), {})
 
     def upsert(self, changes: DataFrame, batch: Batch) -> None:
         """Apply a micro-batch, unless it has been applied before."""
@@ -77,12 +71,13 @@ class UpsertTable:
             return
         manifest = self._manifest()
         if not manifest["bytes"]:
-            parts = self._write(self._merge(changes), "snapshot")
+            parts = self._snapshot(changes)
         else:
-            parts = manifest["bytes"] | self._write(changes, "changes")
+            snapshot, *earlier = manifest["bytes"]
+            parts = manifest["bytes"] | self._write(changes, f"changes-{len(earlier)}-to-{snapshot}")
             snapshot_bytes, *pending = parts.values()
             if len(parts) > _MAX_PARTS or sum(pending) >= _MAX_PENDING_SHARE * snapshot_bytes:
-                parts = self._write(self._merge(self._read(list(parts))), "snapshot")
+                parts = self._snapshot(self._read(list(parts)))
         self._commit(parts, manifest["applied"] | {batch.stream: batch.number})
 
 
