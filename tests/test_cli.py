@@ -9,6 +9,7 @@ from tests.support import at, data_dir, keyed
 from txrisk.cli import JOBS, main
 from txrisk.models.registry import Registry
 from txrisk.plans.workspace import Workspace
+from txrisk.queries.training import FEATURE_LISTS
 from txrisk.sources.raw_csv import CSV_DIALECT
 from txrisk.sources.tables import read_table
 
@@ -36,6 +37,10 @@ def test_from_raw_extracts_to_monitored_scoring(spark, tmp_path, capsys):
     report = json.loads(Path(space.training, "metrics.json").read_text())
     assert float(report["models"]["score_calibrated"]["review_threshold"]) == registry.load("1").thresholds.review
     assert registry.reference("1").count() == 90
+    assert len(json.loads(Path(space.training, "feature_importance.json").read_text())) == 25
+    assert len(json.loads(Path(space.training, "shapley_summary.json").read_text())) == 20
+    run("matrix", f"--feature-list={FEATURE_LISTS / 'device.json'}")
+    assert spark.read.parquet(f"{space.training}/matrices/device-list/matrix").count() == 600
     assert "score_logistic" in run("evaluate", "--review=2")
 
     for job in ("score", "export", "warm"):

@@ -6,13 +6,16 @@ import pytest
 
 from tests.forests import tiny_model
 from tests.support import NOON, at, keyed
+from txrisk.cli import main
 from txrisk.models.registry import Registry
 from txrisk.operators.drift import DriftRules, column_distances, window_drift
 from txrisk.operators.predictions import latest_labels, latest_predictions, most_recent
 from txrisk.plans.monitoring import check_drift
+from txrisk.plans.series import DRIFT_SCHEMA
 from txrisk.plans.workspace import Workspace
 from txrisk.schema import TABLE_SCHEMAS
 from txrisk.session import records, small_frame
+from txrisk.streaming.upsert import LatestRows
 
 COLUMNS = ["same", "moved", "flag", "constant", "sparse"]
 
@@ -90,3 +93,30 @@ def test_missing_logs_count_as_empty(spark, registry, tmp_path):
     summary = check_drift(space.prediction_log(spark), space.label_log(spark), registry, space.drift_reports)
     assert (summary["status"], summary["current_rows"], summary["drift_detected"]) == ("insufficient_data", 0, False)
     assert summary["performance"]["recent"]["labelled_rows"] == 0
+
+
+def logged_hours(spark, shift: int):
+    return spark.range(600).selectExpr(
+        *("id AS transaction_id", "id AS transaction_dt", f"timestamp_seconds({NOON.timestamp()}) AS logged_at"),
+        *("'1' AS model_version", "0.5d AS score", "'approve' AS decision", f"float(id % 12 + {shift}) AS hour_of_day"),
+    )
+
+
+def test_a_small_reference_leaves_the_check_possible(spark, registry, tmp_path):
+    registry.write_reference(registry.load("1"), spark.range(40).selectExpr("id / 40 AS score"))
+    summary = check_drift(logged_hours(spark, 0), Workspace.at(str(tmp_path)).label_log(spark), registry, str(tmp_path))
+    figures = ("status", "mean_score", "n_monitored", "score_drift", "drift_detected")
+    assert [summary[name] for name in figures] == ["ok", 0.5, 0, None, False]
+
+
+def test_the_tracked_series_and_the_report_agree_on_a_column_that_only_this_model_logs(spark, tmp_path, capsys):
+    space = Workspace.at(str(tmp_path))
+    models = Registry(spark, space.registry)
+    model = models.register(tiny_model(spark, monitor_columns=("hour_of_day",)), at(-60))
+    models.write_reference(model, logged_hours(spark, 0).select("score", "hour_of_day"))
+    logged_hours(spark, 12).write.parquet(f"{space.predictions}/first")
+    for job in ("track", "drift"):
+        main([job, "--workspace", str(tmp_path)])
+    report = json.loads(capsys.readouterr().out)
+    (tracked,) = LatestRows(spark, f"{space.dashboards}/drift/summaries", DRIFT_SCHEMA, "tick").read().collect()
+    assert tracked.drifted_share == report["drifted_share"] == 1 and tracked.drift_detected and report["drift_detected"]

@@ -9,6 +9,7 @@ from dataclasses import fields
 from functools import partial
 from importlib import import_module
 from typing import NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from txrisk.functions.policy import Costs
 from txrisk.models.boosting import Budget
 from txrisk.models.bundle import Model
+from txrisk.models.feature_list import FeatureList
 from txrisk.models.registry import Registry
 from txrisk.operators.drift import DriftRules
 from txrisk.operators.prepare import shift_scenario
@@ -136,19 +138,32 @@ def features(spark, space):
     preparation.build_features(spark.read.parquet(space.transactions), space.features)
 
 
+@job("features", "bounds", "training", feature_list=Option("a JSON file that lists the inputs", required=True))
+def matrix(spark, space, feature_list):
+    """Fit the encoders of a feature list and store its training matrix."""
+    listed, bounds = FeatureList.load(spark, feature_list), preparation.load_bounds(spark, space.bounds)
+    rows = listed.with_mapped(spark.read.parquet(space.features))
+    training.build_matrix(rows, bounds, listed, f"{space.training}/matrices/{quote(listed.version, safe='')}-list")
+
+
 @job(
     *("features", "bounds", "selection", "registry", "training"),
     sample=SAMPLE,
     trials=Option("how many tree settings are tried", Budget.trials, int),
     round_cap=ROUND_CAP,
+    feature_list=Option("a JSON file that lists the inputs; by default all features, with the chosen vendor columns"),
 )
-def train(spark, space, sample, trials, round_cap):
-    """Train, calibrate and price a model, then register it."""
+def train(spark, space, sample, trials, round_cap, feature_list):
+    """Train, calibrate, price and explain a model, then register it."""
     rows = spark.read.parquet(space.features)
+    if feature_list:
+        names = FeatureList.load(spark, feature_list).servable_names()
+    else:
+        names = model_features(preparation.load_vendor_columns(spark, space.selection))
     run = training.train_and_publish(
         sample_cards(rows) if sample else rows,
         preparation.load_bounds(spark, space.bounds),
-        model_features(preparation.load_vendor_columns(spark, space.selection)),
+        names,
         Registry(spark, space.registry),
         space.training,
         Budget(round_cap=round_cap, trials=trials, trial_round_cap=round_cap),
@@ -221,7 +236,8 @@ def labels(spark, space, feed_format, interval):
 )
 def track(spark, space, feed_format, interval, max_delay):
     """Keep the dashboard counters, the drift and performance series and the outcome table up to date."""
-    log = read_stream(spark, space.predictions, TABLE_SCHEMAS["prediction_log"])
+    registry = Registry(spark, space.registry)
+    log = read_stream(spark, space.predictions, registry.log_schema())
     received = read_stream(spark, space.labels, TABLE_SCHEMAS["label_log"])
     panels = {
         "decision_rates": (dashboards.DECISION_RATES, log),
@@ -232,7 +248,7 @@ def track(spark, space, feed_format, interval, max_delay):
     }
     folder = space.dashboards
     starts = {name: dashboards.Dashboard(*panel, f"{folder}/{name}", max_delay).start for name, panel in panels.items()}
-    starts["drift"] = series.drift_series(log, Registry(spark, space.registry), f"{folder}/drift").start
+    starts["drift"] = series.drift_series(log, registry, f"{folder}/drift").start
     starts["performance"] = series.performance_series(log, received, f"{folder}/performance").start
     starts["outcomes"] = partial(OutcomeTable(spark, f"{folder}/outcomes").start, log, received)
     _watch([start(f"{space.checkpoints}/{name}", interval) for name, start in starts.items()])
@@ -241,7 +257,8 @@ def track(spark, space, feed_format, interval, max_delay):
 @job("predictions", "labels", "registry", "drift_reports", version=VERSION, window=WINDOW)
 def drift(spark, space, version, window):
     """Check the latest predictions for drift."""
-    logs, registry = (space.prediction_log(spark), space.label_log(spark)), Registry(spark, space.registry)
+    registry = Registry(spark, space.registry)
+    logs = space.prediction_log(spark, registry), space.label_log(spark)
     return monitoring.check_drift(*logs, registry, space.drift_reports, version, DriftRules(window=window))
 
 
@@ -287,12 +304,12 @@ def loop(spark, space, feed_format, interval, round_cap):
     payments, bounds = spark.read.parquet(space.transactions), preparation.load_bounds(spark, space.bounds)
     service = Service(space, Registry(spark, space.registry), payments, bounds.live_start, Budget(round_cap))
     feeds = _requests(spark, space, feed_format), _label_posts(spark, space, feed_format)
-    streams = service.start_streams(*feeds, interval)
-    while interval:
+    if not interval:
+        return service.catch_up(*feeds)
+    streams = [*service.start_streams(*feeds, interval), service.start_checks(f"{CHECK_EVERY.seconds} seconds")]
+    while True:
         _watch(streams, CHECK_EVERY.total_seconds())
         logging.getLogger(__name__).info("%s", service.cycle()["run"])
-    _watch(streams)
-    return service.cycle()
 
 
 @job(

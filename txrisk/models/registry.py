@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.models.bundle import Model
-from txrisk.schema import TABLE_SCHEMAS
+from txrisk.schema import LOGGED_FEATURES, TABLE_SCHEMAS
 from txrisk.session import records
 from txrisk.sources import files
 from txrisk.sources.logs import append_once, read_log
@@ -108,6 +108,12 @@ class Registry:
         registered = self.table("model_versions").selectExpr("unix_micros(registered_at)", "model_version")
         return [version for _, version in sorted(registered.collect())]
 
+    def log_schema(self) -> str:
+        """The columns of a prediction log, with every feature that a registered version monitors."""
+        monitored = self.table("model_versions").selectExpr("explode(monitor_columns)").distinct().collect()
+        extra = sorted({name for (name,) in monitored} - set(LOGGED_FEATURES))
+        return ", ".join([TABLE_SCHEMAS["prediction_log"], *(f"`{name}` float" for name in extra)])
+
     def load(self, version: str) -> Model:
         if bundle := self._stored(f"bundles/{version}"):
             return Model.load(self.spark, bundle)

@@ -97,7 +97,13 @@ def performance(labelled: DataFrame, groups: DataFrame, min_rows: int = MIN_LABE
 
 def live_performance(predictions: DataFrame, labels: DataFrame, window: int = PERFORMANCE_WINDOW) -> DataFrame:
     """Performance over ``all`` labelled predictions and over the ``recent`` ones, across model versions."""
-    labelled = materialize(labelled_predictions(predictions, labels).drop("model_version", "received_at", "outcome"))
+    return current_performance(latest_predictions(predictions, ["transaction_dt", "score", "decision"]), labels, window)
+
+
+def current_performance(current: DataFrame, labels: DataFrame, window: int = PERFORMANCE_WINDOW) -> DataFrame:
+    """:func:`live_performance` for predictions that are already down to one per transaction."""
+    current = current.select("transaction_id", "transaction_dt", "score", "decision")
+    labelled = materialize(current.join(latest_labels(labels).drop("received_at"), "transaction_id"))
     scoped = labelled.selectExpr("*", "'all' AS scope").unionByName(
         most_recent(labelled, window).selectExpr("*", "'recent' AS scope")
     )

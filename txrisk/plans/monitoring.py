@@ -12,7 +12,7 @@ from txrisk.models.registry import Registry
 from txrisk.operators.drift import DriftRules, drift_summary
 from txrisk.operators.encoding import Encoders
 from txrisk.operators.features import feature_vectors
-from txrisk.operators.predictions import latest_predictions, live_performance, most_recent, with_logged_columns
+from txrisk.operators.predictions import current_performance, latest_predictions, most_recent, with_logged_columns
 from txrisk.operators.retraining import RetrainRules
 from txrisk.operators.serving_skew import feature_mismatches, logged_values, score_agreement
 from txrisk.plans.retraining import retraining_under_way
@@ -39,13 +39,14 @@ def check_drift(
     spark, version, now = registry.spark, version or registry.champion(), now or datetime.now(UTC)
     watched, reference = registry.describe(version)["monitor_columns"], registry.reference(version)
     columns = [name for name in watched if name in {*predictions.columns} & {*reference.columns}]
-    latest = latest_predictions(predictions, ["transaction_dt", "model_version", "logged_at"])
+    narrow = ["transaction_dt", "model_version", "logged_at", "score", "decision"]
+    latest = materialize(latest_predictions(predictions, narrow))
     chosen = most_recent(latest.where(F.col("model_version") == version), rules.window)
-    current = with_logged_columns(chosen, predictions, ["score", *columns])
+    current = with_logged_columns(chosen, predictions, columns)
     check = small_frame(spark, [(version, watched)], "model_version string, monitor_columns array<string>")
 
     summary = drift_summary(check, reference, current, columns, rules).collect()[0].asDict(recursive=True)
-    summary["performance"] = {row.scope: row.asDict() for row in live_performance(predictions, labels).collect()}
+    summary["performance"] = {row.scope: row.asDict() for row in current_performance(latest, labels).collect()}
     summary |= {"checked_at": now, "rules": asdict(rules)}
     for name in (f"drift-{now:%Y%m%dT%H%M%S}.json", "latest.json"):
         files.write_json(spark, f"{report_dir}/{name}", summary)

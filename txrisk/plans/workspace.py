@@ -4,6 +4,7 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txrisk.models.registry import Registry
 from txrisk.schema import TABLE_SCHEMAS
 from txrisk.sources.logs import read_log
 
@@ -38,7 +39,10 @@ class Workspace:
         """The standard layout below ``folder``, except for the paths ``chosen`` by name."""
         return cls(**{item.name: chosen.get(item.name) or f"{folder}/{item.default}" for item in fields(cls)})
 
-    def prediction_log(self, spark: SparkSession) -> DataFrame:
+    def prediction_log(self, spark: SparkSession, registry: Registry | None = None) -> DataFrame:
+        """The log with the columns that a ``registry``'s models monitor, or else with all that any file has."""
+        if registry:
+            return read_log(spark, self.predictions, registry.log_schema())
         return read_log(spark, self.predictions, TABLE_SCHEMAS["prediction_log"], extra_columns=True)
 
     def label_log(self, spark: SparkSession) -> DataFrame:
