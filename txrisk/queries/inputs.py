@@ -22,11 +22,13 @@ FIRST_VERSION = "1"
 ROUND_CAP = "spark.txrisk.roundCap"
 TRIAL_ROUND_CAP = "spark.txrisk.trialRoundCap"
 
-# The queries that search settings make over thirty fits, so they use short ones. The train job does not.
-SEARCH_BUDGET = Budget(round_cap=100, trial_round_cap=12)
+# A round takes several Spark jobs, so the interactive queries boost for minutes at most; those that make over thirty
+# fits use shorter ones still. The command-line jobs have the full budget.
+INTERACTIVE_BUDGET = Budget(round_cap=150)
+SEARCH_BUDGET = Budget(round_cap=60, trial_round_cap=10)
 
 
-def budget(spark: SparkSession, default: Budget = Budget()) -> Budget:
+def budget(spark: SparkSession, default: Budget = INTERACTIVE_BUDGET) -> Budget:
     """The ``default`` training budget, with the round caps that the session sets."""
     rounds = int(spark.conf.get(ROUND_CAP, str(default.round_cap)))
     trial_rounds = int(spark.conf.get(TRIAL_ROUND_CAP, str(default.trial_round_cap)))
