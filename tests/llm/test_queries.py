@@ -37,7 +37,8 @@ def test_piece_checksums_are_those_of_the_library_ids(spark, folder, texts):
     ids = {n: [*tokenizer.encode(text, add_special_tokens=False).ids, 0] for n, text in texts.items()}
     pieces = rows_of(queries.least_squares_packing(spark, folder))
     for piece in pieces:
-        assert piece["ids_crc32"] == zlib.crc32(np.array(ids[piece["doc_id"]][piece["start"] :][: piece["length"]], "<u4"))
+        piece_ids = ids[piece["doc_id"]][piece["start"] :][: piece["length"]]
+        assert piece["ids_crc32"] == zlib.crc32(np.array(piece_ids, "<u4"))
     tokens = sum(piece["length"] for piece in pieces)
     assert tokens == sum(map(len, ids.values())) > 0.99 * 1024 * len({piece["sequence_id"] for piece in pieces})
 
