@@ -118,12 +118,19 @@ def _search_shard(window: int, shard: pa.RecordBatch) -> Iterator[pa.RecordBatch
         yield _stretches(shard, rows, firsts + to_document[rows], lengths, salts[rows], hashes[ranges(firsts, lengths)])
 
 
+def _shared_anchors(texts: DataFrame, settings: RepeatSettings, scratch: Scratch) -> DataFrame:
+    """Per document, its anchors that occur more than once, with their counts. All other anchors leave the disk."""
+    anchors = texts.select("doc_id", per_text(partial(_anchors, settings), "array<long>").alias("anchors"))
+    with Scratch(texts.sparkSession) as counting:
+        anchors = counting.table(anchors, "anchors").selectExpr("doc_id", "explode(anchors) AS anchor")
+        counts = counting.table(anchors.groupBy("anchor").count().where("count > 1"), "counts")
+        shared = anchors.join(counts, "anchor").groupBy("doc_id").agg(F.expr("collect_list((anchor, count)) AS shared"))
+        return scratch.table(shared, "shared-anchors")
+
+
 def _matches(texts: DataFrame, settings: RepeatSettings, scratch: Scratch) -> DataFrame:
     """Overlapping intervals of words that together cover every window seen before."""
-    anchors = texts.select("doc_id", per_text(partial(_anchors, settings), "array<long>").alias("anchors"))
-    anchors = scratch.table(anchors, "anchors").selectExpr("doc_id", "explode(anchors) AS anchor")
-    counts = scratch.table(anchors.groupBy("anchor").count().where("count > 1"), "shared-anchors")
-    shared = anchors.join(counts, "anchor").groupBy("doc_id").agg(F.expr("collect_list((anchor, count)) AS shared"))
+    shared = _shared_anchors(texts, settings, scratch)
     suspects = texts.join(shared.selectExpr("doc_id", "shared.anchor AS anchors", "shared.count AS counts"), "doc_id")
     pending, passes = suspects.mapInArrow(partial(_shared_passages, settings), f"{_STRETCH}, key long"), []
     while True:
