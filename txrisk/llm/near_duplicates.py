@@ -137,11 +137,12 @@ def _home_invitations(candidates: DataFrame) -> DataFrame:
 
 def _screened_invitations(candidates: DataFrame, minhash: MinHash, block_rows: int, scratch: Scratch) -> DataFrame:
     """Screen the buckets that span components. Members of a bucket's largest one need not meet each other."""
-    members = candidates.selectExpr("doc_id", "component", "home", "sketch", "bands", "explode(buckets) AS bucket")
+    members = candidates.selectExpr("doc_id", "component", "explode(buckets) AS bucket")
     sizes = ("max((count, component)).component AS largest", "max(count) AS guests", "sum(count) - max(count) AS hosts")
     buckets = members.groupBy("bucket", "component").count().groupBy("bucket").agg(*map(F.expr, sizes))
     members = members.join(scratch.table(buckets.where("hosts > 0"), "unsettled"), "bucket")
     members = members.selectExpr("* EXCEPT (largest)", "component = largest AS is_guest")
+    members = members.join(candidates.select("doc_id", "home", "sketch", "bands"), "doc_id")
     tiles = deal_tiles(members, "doc_id", 4 * block_rows)
     return map_groups(tiles, "tile", partial(_screen, minhash), "meeting long, doc_id long", 4 * block_rows, ["side"])
 
