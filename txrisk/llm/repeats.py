@@ -95,18 +95,30 @@ def _covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:size] > 0
 
 
+def _earlier_matches(symbols: np.ndarray, bounds: np.ndarray, numbers: np.ndarray, window: int) -> tuple:
+    """Index the distinct passages, whose ``numbers`` rise as they first appear, and search every passage in those
+    that appeared before it. Later copies of a passage all put the same question, so they share one search."""
+    sizes, appeared = np.diff(bounds), np.concatenate([[0], np.maximum.accumulate(numbers) + 1])
+    is_new = np.diff(appeared) > 0
+    index = FMIndex(symbols[np.repeat(is_new, sizes)], bounds_of(sizes[is_new]))
+    _, asked, question = np.unique(2 * numbers + is_new, return_index=True, return_inverse=True)
+    streamed, streamed_bounds = symbols[ranges(bounds[asked], sizes[asked])], bounds_of(sizes[asked])
+    answered, starts, ends = index.long_matches(streamed, streamed_bounds, appeared[asked], window)
+    answer_bounds = np.searchsorted(answered, np.arange(len(asked) + 1))
+    counts = np.diff(answer_bounds)[question]
+    rows, answers = owners_of(bounds_of(counts)), ranges(answer_bounds[question], counts)
+    shift = bounds[rows] - streamed_bounds[question[rows]]
+    return rows, starts[answers] + shift, ends[answers] + shift
+
+
 def _search_shard(window: int, shard: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The shard's matches with earlier text, and the unmatched windows that another salt may have seen earlier."""
     shard = shard.take(np.lexsort([shard[name].to_numpy() for name in ("start", "version", "doc_id")]))
     places = np.stack([shard[name].to_numpy() for name in ("doc_id", "version", "start")])
     shard = shard.filter(np.concatenate([[True], (places[:, 1:] != places[:, :-1]).any(axis=0)]))
     hashes, bounds = from_blobs(shard["words"], np.uint64)
-    symbols, sizes = pd.factorize(hashes)[0], np.diff(bounds)
-    # Distinct passages are numbered as they first appear; a passage may match those that appeared before it.
-    appeared = np.concatenate([[0], np.maximum.accumulate(shard["words"].dictionary_encode().indices.to_numpy()) + 1])
-    is_new = np.diff(appeared) > 0
-    index = FMIndex(symbols[np.repeat(is_new, sizes)], bounds_of(sizes[is_new]))
-    rows, starts, ends = index.long_matches(symbols, bounds, appeared[:-1], window)
+    sizes, numbers = np.diff(bounds), shard["words"].dictionary_encode().indices.to_numpy()
+    rows, starts, ends = _earlier_matches(pd.factorize(hashes)[0], bounds, numbers, window)
     to_document, salts = shard["start"].to_numpy() - bounds[:-1], shard["salts"].to_numpy()
     yield _stretches(shard, rows, starts + to_document[rows], ends - starts)
 
