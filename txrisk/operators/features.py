@@ -10,7 +10,7 @@ from txrisk.functions.sql import unfused
 from txrisk.operators.encoding import Encoders, is_encoded, source_column
 from txrisk.operators.history import history_features
 from txrisk.operators.prepare import with_identity
-from txrisk.schema import CATEGORY_COLUMNS, IDENTITY, MAPPED_FEATURES, TRANSACTIONS
+from txrisk.schema import CATEGORY_COLUMNS, HISTORY_FEATURES, IDENTITY, MAPPED_FEATURES, TRANSACTIONS
 
 # Raw columns that labels, costs, row features, history or encoders read; the rest only feed the trees.
 _WORKING_COLUMNS = ("transaction_id", "transaction_dt", "transaction_amt", "is_fraud", "d1", *CATEGORY_COLUMNS)
@@ -23,16 +23,22 @@ def feature_table(
 ) -> DataFrame:
     """All raw columns, the pseudo-user, and the row and history features of every transaction.
 
-    History is computed on a few narrow columns and joined back, so the hundreds of raw columns are
-    never sorted by card. Filter the result, not the input: later rows need the earlier ones as history.
+    History is computed on a few narrow columns, which also carry the identity row as one value, so the hundreds
+    of raw columns meet a single join and are never sorted by card. Filter the result, not the input: later rows
+    need the earlier ones as history.
     A table that is only meant ``for_inputs`` of models has these packed right at the scans.
     """
     if for_inputs is not None:
         names = list(for_inputs)
         transactions = pack_inputs(transactions, names)
         identity = None if identity is None else pack_inputs(identity, names)
-    payments = transactions if identity is None else with_identity(transactions, identity)
-    return with_features(payments, history_features(payments, cards=transactions))
+    if identity is None:
+        return with_features(transactions, history_features(transactions, cards=transactions))
+    devices = identity.selectExpr("transaction_id", "device_info", "struct(* EXCEPT (transaction_id)) AS _identity")
+    history = history_features(with_identity(transactions, devices), cards=transactions, carry=["_identity"])
+    raw = (f"`{name}`" for name in transactions.columns)
+    joined = transactions.join(history, "transaction_id")
+    return joined.selectExpr(*raw, "_identity.*", *HISTORY_FEATURES, *row_feature_columns())
 
 
 def with_features(payments: DataFrame, history: DataFrame, key: str = "transaction_id") -> DataFrame:

@@ -1,5 +1,7 @@
 """The Parquet tables of a data folder, each stored as ``<folder>/<name>.parquet``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.schema import TABLE_SCHEMAS
@@ -15,9 +17,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Overwrite the table at ``path`` and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+def store(rows: DataFrame, path: str, filtered_by: Sequence[str] | None = None) -> DataFrame:
+    """Overwrite the table at ``path`` and return it as stored.
+
+    Parquet updates its statistics for every value it writes. A wide table can limit that to the columns that it
+    is ``filtered_by``.
+    """
+    options = {}
+    if filtered_by is not None:
+        options = {"parquet.size.statistics.enabled": False, "parquet.column.statistics.enabled": False}
+        options |= {f"parquet.column.statistics.enabled#{name}": True for name in filtered_by}
+    rows.write.mode("overwrite").options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
