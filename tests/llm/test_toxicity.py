@@ -45,6 +45,15 @@ def test_unlabelled_toxic_documents_are_found_and_put_in_their_category(spark):
         assert row["p_threat"] == 0 and (row["p_toxic"] == 0 or row["text"].strip())
 
 
+def test_a_form_that_no_label_shows_is_found_by_its_stem(spark):
+    # Made-up words: the abusive stem and a harmless one differ only in their seventh letter.
+    random, stems = Random(3), ["grobnak", *["grobnal"] * 4]
+    rows = [(n, f"{prose(random, 30)} {stems[n % 5]}{n}") for n in range(400)]
+    known = labels(spark, [(n, 1, int(n % 5 == 0)) for n in range(300)])
+    flagged = classify_toxicity(documents(spark, rows), known).where("toxic")
+    assert sorted(row["doc_id"] for row in rows_of(flagged)) == list(range(0, 400, 5))
+
+
 def test_without_labels_nothing_is_flagged_but_at_threshold_zero(spark):
     rows = documents(spark, [(1, "some text")])
     assert classify_toxicity(rows, labels(spark, [])).select("p_toxic", "toxic").collect() == [(0, False)]

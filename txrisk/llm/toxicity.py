@@ -23,7 +23,8 @@ CATEGORY_CUES = {
     "threat": "kill murder shoot stab strangle hang lynch torture".split(),
 }
 
-_STEM_BYTES = (4, 6)
+# Stems of every usual length let the forms of a word share their few labelled examples, in any language.
+_STEM_BYTES = range(3, 9)
 
 
 @dataclass(frozen=True)
