@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import with_clashes
+from tests.support import settings
 from txrisk.llm.metric_tree import NO_ROW, MetricTree
 from txrisk.llm.search import fixed_point, top_k_by_inner_product
 from txrisk.session import small_frame
@@ -48,6 +49,28 @@ def test_shards_together_give_the_brute_force_answer_and_skip_unusable_rows(spar
     assert sorted(found.collect()) == expected
 
 
+def test_scores_found_elsewhere_prune_from_the_start():
+    vectors = clustered(np.random.default_rng(0), 8000)
+    cold, warm, nobody = MetricTree(vectors), MetricTree(vectors), np.full(50, NO_ROW)
+    rows, scores = cold.search(vectors[:50], 10, nobody)
+    better, _ = warm.search(vectors[:50], 10, nobody, to_beat=scores[:, 2])
+    assert (better == np.where(scores > scores[:, 2:3], rows, NO_ROW)).all() and warm.computed < cold.computed
+
+
+@pytest.mark.parametrize("spread", [1, 1 << 29])
+def test_query_groups_and_successive_trees_keep_scores_and_ties_exact(spark, spread):
+    matrix, ids = np.random.default_rng(2).integers(-spread, spread + 1, (400, 3)), range(-200, 200)
+    vectors = small_frame(spark, zip(ids, matrix.tolist()), "vec_id long, vector array<long>")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        found = top_k_by_inner_product(vectors.where("vec_id % 10 = 0"), vectors, shard_rows=6, query_bytes=2500)
+        found = sorted(found.collect())
+    expected = []
+    for query, products in zip(ids[::10], (matrix[::10] @ matrix.T).tolist()):
+        best = sorted((-score, n) for n, score in zip(ids, products) if n != query)[:10]
+        expected += [(query, rank, n, -score) for rank, (score, n) in enumerate(best, 1)]
+    assert found == expected
+
+
 def test_few_or_no_candidates(spark):
     vectors = fixed_point(small_frame(spark, [(0, [0.5, -0.0001]), (1, [1.0, 1.0])], EMBEDDINGS), 1024)
     assert top_k_by_inner_product(vectors.where("vec_id = 0"), vectors).collect() == [(0, 1, 1, 511 * 1024)]

@@ -10,8 +10,8 @@ import math
 import numpy as np
 
 NO_ROW = -1
+NO_SCORE = -np.iinfo(np.int64).max
 
-_NO_SCORE = -np.iinfo(np.int64).max
 # Scores are exact. Distances are rounded, so every bound is loosened by this share of the vectors' scale.
 _ROUNDING = 1e-6
 
@@ -36,22 +36,28 @@ class MetricTree:
             for matrix, values in zip((self.rows, self.parent_distances, self.children, self.radii), page):
                 matrix[number, : len(values)] = values
 
-    def search(self, queries: np.ndarray, k: int, skipped: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def search(
+        self, queries: np.ndarray, k: int, skipped: np.ndarray, to_beat: np.ndarray | int = NO_SCORE
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The rows and scores of each query's ``k`` best vectors, but for its ``skipped`` row; ties go to lower rows.
 
         Every query keeps its own queue of pages and always opens the one with the lowest bound. The queries take
-        their steps together. Places that cannot be filled have ``NO_ROW``.
+        their steps together. Only scores above a query's ``to_beat`` count, so what it has found in other trees
+        prunes this one from the first step. Places that cannot be filled have ``NO_ROW`` and ``NO_SCORE``.
         """
-        best_rows, best_scores = np.full((len(queries), k), NO_ROW), np.full((len(queries), k), _NO_SCORE)
+        best_rows, best_scores = np.full((len(queries), k), NO_ROW), np.full((len(queries), k), NO_SCORE)
         scale = np.square(queries, dtype=np.float64).sum(axis=1) + self.largest_square
-        reach = np.full(len(queries), np.finfo(np.float64).max)
         queue = np.full((len(queries), len(self.rows)), np.inf)
         queue[:, 0], to_router = 0, np.zeros_like(queue)
-        everyone = np.arange(len(queries))
+        everyone, to_beat = np.arange(len(queries)), np.broadcast_to(to_beat, len(queries))
 
         def distance(lanes: np.ndarray, scores: np.ndarray) -> np.ndarray:
             return np.sqrt(np.maximum(scale[lanes] - 2.0 * scores, 0))
 
+        def reach_of(lanes: np.ndarray, scores: np.ndarray) -> np.ndarray:
+            return distance(lanes, scores) + _ROUNDING * np.sqrt(scale[lanes])
+
+        reach = reach_of(everyone, to_beat)
         while True:
             pages = queue.argmin(axis=1)
             active = np.flatnonzero(queue[everyone, pages] <= reach)
@@ -71,11 +77,12 @@ class MetricTree:
             to_router[lanes[inner], children[inner]] = distances = distance(lanes[inner], scores[inner])
             queue[lanes[inner], children[inner]] = distances - self.radii[pages[inner], slots[inner]]
 
-            good = np.flatnonzero((children == NO_ROW) & (rows != skipped[lanes]) & (scores >= best_scores[lanes, -1]))
+            high = (scores > to_beat[lanes]) & (scores >= best_scores[lanes, -1])
+            good = np.flatnonzero(high & (children == NO_ROW) & (rows != skipped[lanes]))
             if len(good):
                 improved = _admit(best_rows, best_scores, lanes[good], rows[good], scores[good])
                 full = improved[best_rows[improved, -1] != NO_ROW]
-                reach[full] = distance(full, best_scores[full, -1]) + _ROUNDING * np.sqrt(scale[full])
+                reach[full] = reach_of(full, best_scores[full, -1])
 
 
 def _bulk_load(points: np.ndarray, page_size: int) -> list[tuple]:

@@ -1,4 +1,8 @@
-"""Exact top-k search by inner product: one M-tree per shard, with the queries streamed through it in blocks."""
+"""Exact top-k search by inner product: groups of queries pass through one M-tree after another.
+
+A task pairs a group of queries with a slice of the candidates. It holds the queries, their best results and a single
+tree, so a slice can be far larger than memory and a query is shuffled once per slice, not once per tree.
+"""
 
 import math
 from functools import partial
@@ -10,14 +14,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.llm.arrays import padded_matrix
-from txrisk.llm.metric_tree import NO_ROW, MetricTree
-from txrisk.llm.tasks import Batches
+from txrisk.llm.metric_tree import NO_ROW, NO_SCORE, MetricTree
+from txrisk.llm.tasks import Batches, whole_groups
+from txrisk.session import shuffle_partitions
 
 SHARD_ROWS = 8192
+QUERY_BYTES = 64 << 20
 
 IS_FINITE = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
 
 _QUERY_BLOCK = 128
+# Bounds the work that is repeated when an executor is lost.
+_SHARDS_PER_TASK = 32
 
 
 def fixed_point(embeddings: DataFrame, scale: int) -> DataFrame:
@@ -33,38 +41,51 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return matrix
 
 
-def _search_shard(k: int, width: int, skip_own: bool, batches: Batches) -> Batches:
-    """Index a shard's rows, which arrive first and in the order of their ids, then answer the queries that follow."""
-    stored, first_queries = [], []
+def _search_slice(k: int, width: int, skip_own: bool, shard_rows: int, batches: Batches) -> Batches:
+    """Hold the queries, which arrive first, and index the candidates that follow one shard at a time.
+
+    Candidates come in the order of their ids, so of equal scores the one found first stays.
+    """
+    held, rest = [], []
     for batch in batches:
-        count = batch["is_query"].false_count
-        stored.append(batch[:count])
+        count = batch["is_query"].true_count
+        held.append(batch[:count])
         if count < len(batch):
-            first_queries.append(batch[count:])
+            rest.append(batch[count:])
             break
-    if not sum(map(len, stored)):
+    if not sum(map(len, held)):
         return
-    stored = pa.concat_batches(stored)
-    ids, firsts = np.unique(stored["vec_id"].to_numpy(), return_index=True)
-    tree = MetricTree(_matrix(stored["vector"].take(firsts), width))
-    for batch in chain(first_queries, batches):
-        for block in (batch[first : first + _QUERY_BLOCK] for first in range(0, len(batch), _QUERY_BLOCK)):
-            query_ids = block["vec_id"].to_numpy()
-            own = np.minimum(np.searchsorted(ids, query_ids), len(ids) - 1)
-            skipped = np.where(skip_own & (ids[own] == query_ids), own, NO_ROW)
-            rows, scores = tree.search(_matrix(block["vector"], width), k, skipped)
-            found = rows != NO_ROW
-            query_ids = np.repeat(query_ids, found.sum(axis=1))
-            yield pa.record_batch({"query_id": query_ids, "vec_id": ids[rows[found]], "score": scores[found]})
+    held = pa.concat_batches(held)
+    query_ids, queries = held["vec_id"].to_numpy(), _matrix(held["vector"], width)
+    best_ids, best_scores = np.zeros((len(held), k), np.int64), np.full((len(held), k), NO_SCORE)
+    for shard in whole_groups(chain(rest, batches), "vec_id", shard_rows):
+        ids, firsts = np.unique(shard["vec_id"].to_numpy(), return_index=True)
+        tree = MetricTree(_matrix(shard["vector"].take(firsts), width))
+        own = np.minimum(np.searchsorted(ids, query_ids), len(ids) - 1)
+        skipped = np.where(skip_own & (ids[own] == query_ids), own, NO_ROW)
+        for block in (slice(first, first + _QUERY_BLOCK) for first in range(0, len(held), _QUERY_BLOCK)):
+            rows, scores = tree.search(queries[block], k, skipped[block], to_beat=best_scores[block, -1])
+            found, scores = np.hstack([best_ids[block], ids[rows]]), np.hstack([best_scores[block], scores])
+            top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+            best_ids[block], best_scores[block] = np.take_along_axis(found, top, 1), np.take_along_axis(scores, top, 1)
+    filled = best_scores != NO_SCORE
+    query_ids = np.repeat(query_ids, filled.sum(axis=1))
+    yield pa.record_batch({"query_id": query_ids, "vec_id": best_ids[filled], "score": best_scores[filled]})
 
 
 def top_k_by_inner_product(
-    queries: DataFrame, candidates: DataFrame, k: int = 10, skip_own: bool = True, shard_rows: int = SHARD_ROWS
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int = 10,
+    skip_own: bool = True,
+    shard_rows: int = SHARD_ROWS,
+    query_bytes: int = QUERY_BYTES,
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` best candidates, exactly.
 
-    Both tables have ``vec_id`` and an integer ``vector``; see :func:`fixed_point`. Candidates are dealt by id into
-    shards of about ``shard_rows``, so copies of one vector spread evenly. Nothing is broadcast or collected.
+    Both tables have ``vec_id`` and an integer ``vector``; see :func:`fixed_point`. Both are dealt out by id, so
+    copies of one vector spread evenly. A task holds about ``query_bytes`` of queries and results, and a tree of
+    ``shard_rows`` candidates. Nothing is broadcast or collected.
 
     - Ties go to the smaller id. With ``skip_own``, a query does not find the candidate that has its id.
     - A query with fewer than ``k`` candidates gets them all; if either table is empty, so is the result.
@@ -76,14 +97,18 @@ def top_k_by_inner_product(
     candidates = candidates.selectExpr(*columns).where(usable).withColumn("is_query", F.lit(False))
     queries = queries.selectExpr(*columns).where(usable).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     rows = candidates.union(queries.withColumn("is_query", F.lit(True)))
-    count, width = rows.selectExpr("count_if(NOT is_query)", "coalesce(max(size(vector)), 0)").first()
-    shards = max(math.ceil(count / shard_rows), 1)
-    targets = f"IF(is_query, sequence(0, {shards - 1}), array(int(pmod(xxhash64(vec_id), {shards}))))"
+    sizes = rows.selectExpr("count_if(is_query)", "count_if(NOT is_query)", "coalesce(max(size(vector)), 0)")
+    query_count, candidate_count, width = sizes.first()
+    groups = max(math.ceil(query_count * 8 * (width + 2 * k) / query_bytes), 1)
+    shards = max(math.ceil(candidate_count / shard_rows), 1)
+    slices = min(shards, math.ceil(max(shards / _SHARDS_PER_TASK, shuffle_partitions(rows.sparkSession) / groups)))
+    along_group = f"transform(sequence(0, {slices - 1}), n -> pmod(hash(vec_id), {groups}) * {slices} + n)"
+    along_slice = f"transform(sequence(0, {groups - 1}), n -> n * {slices} + pmod(hash(vec_id), {slices}))"
     found = (
-        rows.selectExpr("*", f"explode({targets}) AS shard")
-        .repartitionById(shards, "shard")
-        .sortWithinPartitions("is_query", "vec_id", "vector")
-        .mapInArrow(partial(_search_shard, k, width, skip_own), "query_id long, vec_id long, score long")
+        rows.selectExpr("*", f"explode(IF(is_query, {along_group}, {along_slice})) AS task")
+        .repartitionById(groups * slices, "task")
+        .sortWithinPartitions(F.desc("is_query"), "vec_id", "vector")
+        .mapInArrow(partial(_search_slice, k, width, skip_own, shard_rows), "query_id long, vec_id long, score long")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

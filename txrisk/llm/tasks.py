@@ -61,7 +61,8 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() * row_bytes <= broadcast_bytes(rows.sparkSession) else rows
 
 
-def _whole_groups(batches: Batches, key: str, rows: int) -> Batches:
+def whole_groups(batches: Batches, key: str, rows: int) -> Batches:
+    """Rows that are sorted by ``key``, in batches of about ``rows`` that never divide a group."""
     held = None
     for batch in batches:
         held = batch if held is None else pa.concat_batches([held, batch])
@@ -88,7 +89,7 @@ def map_groups(
     """
 
     def apply(batches: Batches) -> Batches:
-        for groups in _whole_groups(batches, key, batch_rows):
+        for groups in whole_groups(batches, key, batch_rows):
             yield from function(groups)
 
     return rows.repartition(key).sortWithinPartitions(key, *order).mapInArrow(apply, schema)
