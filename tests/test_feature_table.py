@@ -1,9 +1,11 @@
 import pyarrow.parquet as pq
+import pytest
 
-from tests.support import assert_same_table, data_dir, physical_plan, run_sql
+from tests.support import assert_same_table, data_dir, physical_plan, run_sql, settings
 from txrisk.operators.features import feature_table
 from txrisk.plans.preparation import build_features
 from txrisk.queries import inputs
+from txrisk.session import BROADCAST_BYTES
 
 
 def test_the_stored_table_has_every_raw_value_and_can_be_pruned_by_its_keys(spark, tmp_path):
@@ -16,7 +18,9 @@ def test_the_stored_table_has_every_raw_value_and_can_be_pruned_by_its_keys(spar
     assert bounded == {"transaction_dt", "transaction_id", "card1"}
 
 
-def test_identity_is_read_once(spark):
+@pytest.mark.parametrize(("budget", "join"), [(1 << 20, "ShuffledHashJoin"), (1_000, "SortMergeJoin")])
+def test_identity_is_read_once_and_history_is_hashed_only_within_the_budget(spark, budget, join):
     folder = data_dir("sf0.001")
-    plan = physical_plan(feature_table(inputs.transactions(spark, folder), inputs.identity(spark, folder)))
-    assert plan.count("FileScan") == 3
+    with settings(spark, {BROADCAST_BYTES: budget}):
+        plan = physical_plan(feature_table(inputs.transactions(spark, folder), inputs.identity(spark, folder)))
+    assert plan.count("FileScan") == 3 and plan.count(join) == 1

@@ -11,12 +11,16 @@ from txrisk.operators.encoding import Encoders, is_encoded, source_column
 from txrisk.operators.history import history_features
 from txrisk.operators.prepare import with_identity
 from txrisk.schema import CATEGORY_COLUMNS, HISTORY_FEATURES, IDENTITY, MAPPED_FEATURES, TRANSACTIONS
+from txrisk.session import broadcast_bytes, shuffle_partitions
 
 # Raw columns that labels, costs, row features, history or encoders read; the rest only feed the trees.
 _WORKING_COLUMNS = ("transaction_id", "transaction_dt", "transaction_amt", "is_fraud", "d1", *CATEGORY_COLUMNS)
 _PASSIVE_COLUMNS = frozenset(TRANSACTIONS.names + IDENTITY.names) - set(_WORKING_COLUMNS)
 _HOLDS = "packed_features"
 
+# The size in memory of the history features with a full identity row.
+_HISTORY_ROW_BYTES = 768
+
 
 def feature_table(
     transactions: DataFrame, identity: DataFrame | None = None, for_inputs: Iterable[str] | None = None
@@ -32,15 +36,26 @@ def feature_table(
         names = list(for_inputs)
         transactions = pack_inputs(transactions, names)
         identity = None if identity is None else pack_inputs(identity, names)
+    strategy = _join_strategy(transactions)
     if identity is None:
-        return with_features(transactions, history_features(transactions, cards=transactions))
+        return with_features(transactions, history_features(transactions, cards=transactions).hint(strategy))
     devices = identity.selectExpr("transaction_id", "device_info", "struct(* EXCEPT (transaction_id)) AS _identity")
     history = history_features(with_identity(transactions, devices), cards=transactions, carry=["_identity"])
     raw = (f"`{name}`" for name in transactions.columns)
-    joined = transactions.join(history, "transaction_id")
+    joined = transactions.join(history.hint(strategy), "transaction_id")
     return joined.selectExpr(*raw, "_identity.*", *HISTORY_FEATURES, *row_feature_columns())
 
 
+def _join_strategy(transactions: DataFrame) -> str:
+    """Hash the history where a partition of it is small, and sort both sides otherwise.
+
+    Left alone, Spark goes by file sizes and would broadcast raw rows that are forty times as large in memory.
+    """
+    spark = transactions.sparkSession
+    partition_bytes = transactions.count() * _HISTORY_ROW_BYTES / shuffle_partitions(spark)
+    return "shuffle_hash" if partition_bytes <= broadcast_bytes(spark) else "merge"
+
+
 def with_features(payments: DataFrame, history: DataFrame, key: str = "transaction_id") -> DataFrame:
     """Add the row features and the already computed ``history`` features to ``payments``."""
     return payments.join(history, key).selectExpr("*", *row_feature_columns())
