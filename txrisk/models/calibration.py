@@ -11,6 +11,9 @@ from txrisk.functions.sql import count_at_most, double, let, number_array
 # This much of the raw score is mixed back in, so flat stretches of the map keep the ranking.
 RAW_SHARE = 1e-6
 
+# Knots travel inside query plans. Their number grows only with about the cube root of the labelled rows.
+MAX_KNOTS = 100_000
+
 
 @dataclass(frozen=True)
 class Calibration:
@@ -30,6 +33,8 @@ class Calibration:
         fitted = IsotonicRegression(featuresCol="x", labelCol="y", weightCol="n").fit(points)
         if not len(fitted.boundaries):
             raise ValueError("calibration needs at least one labelled row")
+        if len(fitted.boundaries) > MAX_KNOTS:
+            raise ValueError(f"the calibration has more than {MAX_KNOTS} knots; round the scores first")
         return cls(tuple(fitted.boundaries.tolist()), tuple(fitted.predictions.tolist()))
 
     def fitted(self, raw: str) -> str:
