@@ -309,7 +309,7 @@ def loop(spark, space, feed_format, interval, round_cap):
     streams = [*service.start_streams(*feeds, interval), service.start_checks(f"{CHECK_EVERY.seconds} seconds")]
     while True:
         _watch(streams, CHECK_EVERY.total_seconds())
-        logging.getLogger(__name__).info("%s", service.cycle()["run"])
+        logging.getLogger(__name__).info("%s", service.cycle(always_count=False)["run"])
 
 
 @job(
