@@ -4,13 +4,31 @@ from collections import Counter
 import numpy as np
 
 from tests.llm.corpus import with_clashes
+from txrisk.llm import similar_vectors
 from txrisk.llm.cross_polytope import hadamard, plan_hashing
 from txrisk.llm.similar_vectors import near_duplicate_vectors
+from txrisk.llm.tiles import deal_tiles
 from txrisk.session import small_frame
 
 EMBEDDINGS = "vec_id long, embedding array<float>, label int"
 
 
+def assert_matches_brute_force(spark, vectors: np.ndarray, labels: np.ndarray, block_rows: int) -> int:
+    """Compare every row's result with that of all cosines, and return how many of these reach the threshold."""
+    ids = np.arange(len(vectors))
+    rows = small_frame(spark, zip(ids.tolist(), vectors.tolist(), labels.tolist()), EMBEDDINGS)
+    found = near_duplicate_vectors(with_clashes(rows), block_rows=block_rows).toPandas().sort_values("vec_id")
+
+    units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    linked, components = (units @ units.T >= 0.98) & (labels == labels[:, None]), ids
+    for _ in range(30):
+        components = np.where(linked, components, len(ids)).min(axis=1)
+    assert found.n_links.tolist() == (linked.sum(axis=1) - 1).tolist()
+    assert found.component_id.tolist() == components.tolist()
+    assert found.kept.tolist() == (components == ids).tolist()
+    return linked.sum()
+
+
 def test_the_fast_transform_is_the_hadamard_matrix():
     signs = [[(-1) ** (row & column).bit_count() for column in range(16)] for row in range(16)]
     assert hadamard(np.eye(16)).tolist() == signs
@@ -28,16 +46,31 @@ def test_links_and_components_match_brute_force_around_the_threshold(spark):
     centres = random.normal(size=(60, 40))[np.maximum(random.integers(-30, 60, 900), 0)]
     vectors = ((centres + random.normal(0, 0.13, centres.shape)) * random.uniform(0.1, 9, (900, 1))).astype(np.float32)
     vectors[800:], labels = vectors[random.integers(20, size=100)], random.integers(2, size=900)
-    rows = small_frame(spark, zip(range(900), vectors.tolist(), labels.tolist()), EMBEDDINGS)
-    found = near_duplicate_vectors(with_clashes(rows), block_rows=16).toPandas().sort_values("vec_id")
+    assert assert_matches_brute_force(spark, vectors, labels, block_rows=16) > 5000
 
-    units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
-    linked, components = (units @ units.T >= 0.98) & (labels == labels[:, None]), np.arange(900)
-    for _ in range(30):
-        components = np.where(linked, components, 900).min(axis=1)
-    assert found.n_links.tolist() == (linked.sum(axis=1) - 1).tolist() and linked.sum() > 5000
-    assert found.component_id.tolist() == components.tolist()
-    assert found.kept.tolist() == (components == np.arange(900)).tolist()
+
+def test_a_crowd_of_near_copies_is_counted_without_meeting_itself(spark, monkeypatch):
+    dealt = []
+
+    def deal_and_count(members, *options):
+        dealt.append(members.selectExpr("max(hosts)", "max(guests)").first())
+        return deal_tiles(members, *options)
+
+    monkeypatch.setattr(similar_vectors, "deal_tiles", deal_and_count)
+    random = np.random.default_rng(1)
+    # Thirty rows lie on the fringe of the crowd, and link with only a part of it.
+    noise = random.normal(size=(2000, 40)) * np.where(np.arange(2000) < 30, 0.19, 0.04)[:, None]
+    vectors = ((random.choice([-1, 1], 40) + noise) * random.uniform(0.1, 9, (2000, 1))).astype(np.float32)
+    vectors[1900:] = vectors[:100]
+    assert 1900**2 < assert_matches_brute_force(spark, vectors, np.zeros(2000, int), block_rows=64) < 1995**2
+    [(hosts, guests)] = dealt
+    assert hosts <= 30 and guests >= 1870
+
+
+def test_different_vectors_under_one_id_add_up_their_links(spark):
+    rows = [(1, [1.0, 2.0], 1), (1, [1.0, 2.001], 1), (2, [1.0, 2.002], 1)]
+    found = near_duplicate_vectors(small_frame(spark, rows, EMBEDDINGS))
+    assert sorted(map(tuple, found.collect())) == [(1, 4, 1, True), (1, 4, 1, True), (2, 2, 1, False)]
 
 
 def test_odd_rows_link_with_nothing(spark):

@@ -2,6 +2,7 @@
 
 Only bucket numbers are shuffled to find out where vectors meet. Shared buckets are compared in tiles, which return
 link counts and a spanning forest, never the pairs. A pair is counted in the lowest-numbered bucket it meets in.
+Near copies that crowd a bucket form a clique: they are counted as a whole and compared only with outsiders.
 """
 
 from collections.abc import Iterator
@@ -13,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.llm.arrays import from_lists, padded_matrix, to_lists
+from txrisk.llm.cliques import find_cliques
 from txrisk.llm.components import LINKS, connected_components, merge_roots
 from txrisk.llm.cross_polytope import CrossPolytope, plan_hashing
 from txrisk.llm.search import IS_FINITE
-from txrisk.llm.tasks import Batches, map_groups
+from txrisk.llm.tasks import Batches, broadcast_if_small, map_groups
 from txrisk.llm.tiles import deal_tiles, tile_pairs
 from txrisk.sources.scratch import Scratch, stash
 
@@ -42,10 +44,11 @@ def _with_buckets(hashing: CrossPolytope, batches: Batches) -> Batches:
 
 def _verify(hashing: CrossPolytope, cosine: float, tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """For each vector that has links here: the copies that they lead to, and one vector of its component."""
-    ids, copies, here = (tiles[name].to_numpy() for name in ("vec_id", "copies", "bucket"))
+    ids, copies, here, cliques = (tiles[name].to_numpy() for name in ("vec_id", "copies", "bucket", "clique"))
     vectors = _directions(tiles["embedding"], hashing.width)
     norms = np.linalg.norm(vectors, axis=1)
     buckets = from_lists(tiles["buckets"])[0].reshape(len(tiles), hashing.tables, -1)
+    at_home = (buckets[:, :, 0] == here[:, None]).any(axis=1)
     links, roots = np.zeros(len(tiles), np.int64), np.arange(len(tiles))
 
     def met_before(hosts: np.ndarray, visitors: np.ndarray) -> np.ndarray:
@@ -53,6 +56,8 @@ def _verify(hashing: CrossPolytope, cosine: float, tiles: pa.RecordBatch) -> Ite
         return ((buckets[visitors] == own) & (own < here[hosts, None, None])).any(axis=(1, 2))
 
     for left, right in tile_pairs(tiles["tile"].to_numpy(), tiles["side"].to_numpy()):
+        meet = (at_home[left] | at_home[right]) & (cliques[left] != cliques[right])
+        left, right = left[meet], right[meet]
         close = np.einsum("ij,ij->i", vectors[left], vectors[right]) / (norms[left] * norms[right]) >= cosine
         left, right = left[close], right[close]
         first_time = ~met_before(left, right) & ~met_before(right, left)
@@ -64,16 +69,45 @@ def _verify(hashing: CrossPolytope, cosine: float, tiles: pa.RecordBatch) -> Ite
     yield pa.record_batch({"node": ids[linked], "other": ids[roots[linked]], "links": links[linked]})
 
 
-def _shared_tiles(distinct: DataFrame, hashing: CrossPolytope, block_rows: int, scratch: Scratch) -> DataFrame:
-    """The vectors in the tiles of the buckets where they meet another. A vector is a guest in those it only probes."""
+def _hashed(distinct: DataFrame, hashing: CrossPolytope, scratch: Scratch) -> DataFrame:
+    """The vectors with their ``buckets`` and a ``row_no``, which tells apart those that share an id."""
     scoped = distinct.selectExpr("first AS vec_id", "copies", "embedding", "xxhash64(label, size(embedding)) AS scope")
     hashed = scoped.mapInArrow(partial(_with_buckets, hashing), f"{scoped.schema.toDDL()}, buckets array<long>")
-    hashed = scratch.table(hashed.drop("scope"), "buckets")
-    members = hashed.selectExpr("vec_id", "posexplode(buckets) AS (place, bucket)")
-    members = members.selectExpr("vec_id", "bucket", f"place % {1 + hashing.probes} > 0 AS is_guest")
-    sizes = members.groupBy("bucket").agg(F.expr("count_if(NOT is_guest) hosts"), F.expr("count_if(is_guest) guests"))
-    shared = scratch.table(sizes.where("hosts > 0 AND hosts + guests > 1"), "shared-buckets")
-    return deal_tiles(members.join(shared, "bucket").join(hashed, "vec_id"), "vec_id", block_rows)
+    return scratch.table(hashed.drop("scope").withColumn("row_no", F.monotonically_increasing_id()), "buckets")
+
+
+def _seated(members: DataFrame, shared: DataFrame, cliques: DataFrame, scratch: Scratch) -> DataFrame:
+    """The members of the buckets where somebody has to be compared, as hosts and guests.
+
+    Guests need not meet each other. They are those who only probe the bucket, or its largest clique if that has more.
+    """
+    counts = members.join(cliques, "row_no").groupBy("bucket", "clique").count()
+    buckets = shared.join(counts.groupBy("bucket").agg(F.expr("max((count, clique)) AS largest")), "bucket", "left")
+    buckets = buckets.selectExpr(
+        "bucket",
+        "IF(largest.count > probing, largest.clique, NULL) AS guest_clique",
+        "greatest(largest.count, probing) AS guests",
+        "size - guests AS hosts",
+    )
+    buckets = broadcast_if_small(scratch.table(buckets.where("hosts > 0"), "unsettled"))
+    seated = members.join(buckets, "bucket").join(cliques, "row_no", "left")
+    is_guest = "IF(guest_clique IS NULL, is_probe, clique <=> guest_clique) AS is_guest"
+    return seated.selectExpr("row_no", "bucket", "hosts", "guests", is_guest, "coalesce(clique, row_no) AS clique")
+
+
+def _links(distinct: DataFrame, hashing: CrossPolytope, cosine: float, block_rows: int, scratch: Scratch) -> DataFrame:
+    """Rows of ``node``, ``other`` and ``links`` that connect what is linked, and add up to each node's link count."""
+    hashed = _hashed(distinct, hashing, scratch)
+    members = hashed.selectExpr("row_no", "posexplode(buckets) AS (place, bucket)")
+    members = members.selectExpr("row_no", "bucket", f"place % {1 + hashing.probes} > 0 AS is_probe")
+    sizes = members.groupBy("bucket").agg(F.expr("count(*) AS size"), F.expr("count_if(is_probe) AS probing"))
+    shared = scratch.table(sizes.where("size > greatest(probing, 1)"), "shared-buckets")
+    crowded = members.join(broadcast_if_small(shared.where(f"size > {block_rows}")), "bucket")
+    cliques = find_cliques(hashed, crowded, cosine, scratch)
+    seated = _seated(members, shared, broadcast_if_small(cliques.select("row_no", "clique")), scratch)
+    tiles, verify = deal_tiles(seated.join(hashed, "row_no"), "row_no", block_rows), partial(_verify, hashing, cosine)
+    found = map_groups(tiles, "tile", verify, f"{LINKS}, links long", 4 * block_rows, ["side"])
+    return scratch.table(found.union(cliques.select(found.columns)), "links")
 
 
 def near_duplicate_vectors(
@@ -101,9 +135,7 @@ def near_duplicate_vectors(
         distinct = scratch.table(distinct.agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")), "vectors")
         count, dimensions = distinct.selectExpr("count(*)", "coalesce(max(size(embedding)), 1)").first()
         hashing = plan_hashing(count, dimensions, cosine, miss_rate, probes)
-        tiles, verify = _shared_tiles(distinct, hashing, block_rows, scratch), partial(_verify, hashing, cosine)
-        found = map_groups(tiles, "tile", verify, f"{LINKS}, links long", 4 * block_rows, ["side"])
-        found = scratch.table(found, "links")
+        found = _links(distinct, hashing, cosine, block_rows, scratch)
         links = scratch.table(found.groupBy("node").agg(F.sum("links").alias("links")), "link-counts")
         as_node = ("IF(first < vec_id, first, vec_id) AS node", "IF(first <= vec_id, copies - 1, 0) AS twins")
         groups = (
