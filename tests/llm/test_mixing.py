@@ -1,3 +1,4 @@
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -48,13 +49,34 @@ def test_the_sample_has_the_target_shares(corpus):
         assert reached.to_dict() == pytest.approx(shares, abs=0.015)
 
 
-def test_flattened_targets_agree_with_each_other_and_small_values_are_pooled(corpus):
-    calibration = calibrate(corpus, Mixture(exponent=0.5, token_share=0.3, max_values=2))
+def test_flattened_targets_agree_with_each_other(corpus):
+    calibration = calibrate(corpus, Mixture(exponent=0.5, token_share=0.3))
     report = calibration.report()
     assert report.expected.tolist() == pytest.approx(report.wanted.tolist(), rel=1e-4)
-    sources = report[report.dimension == "source"]
+    sources = report[(report.dimension == "source") & (report.available > 0)]
     assert (sources.wanted / sources.available**0.5).std() == pytest.approx(0, abs=1e-6)
-    assert len(sources) == 3 and calibration.sample(corpus).where("probability > 0").count() == 60_000
+    assert len(sources) == 4 and calibration.sample(corpus).where("probability > 0").count() == 60_000
+
+
+def test_values_that_are_not_held_in_memory_get_the_same_probabilities(corpus):
+    mixture = Mixture(targets={"lang": {"en": 0.6, "de": 0.4}}, exponent=0.5, token_share=0.2)
+    in_memory, as_table = calibrate(corpus, mixture), calibrate(corpus, replace(mixture, max_values=2))
+    assert in_memory.rare_cells is None and as_table.rare_cells is not None
+    expected, found = (
+        calibration.sample(corpus).select("doc_id", "probability").toPandas().sort_values("doc_id").to_numpy()
+        for calibration in (in_memory, as_table)
+    )
+    np.testing.assert_allclose(found, expected, rtol=1e-4)
+    report = as_table.report()
+    assert len(report) == 9 and report.expected.tolist() == pytest.approx(report.wanted.tolist(), rel=1e-4)
+
+
+def test_each_of_thousands_of_sources_gets_its_own_share(spark):
+    rows = spark.range(3000).selectExpr("id AS doc_id", "'' AS text", "nullif(id, 7) AS source", "id + 100 AS n_tokens")
+    mixed = mix_sources(with_clashes(rows), Mixture(["source"], token_share=0.1, exponent=0.5)).toPandas()
+    drawn = mixed.n_tokens * mixed.probability
+    assert len(mixed) == 3000 and drawn.sum() == pytest.approx(0.1 * mixed.n_tokens.sum())
+    assert (drawn / mixed.n_tokens**0.5).std() == pytest.approx(0, abs=1e-9)
 
 
 def test_topics_follow_vocabulary(spark):

@@ -2,11 +2,14 @@
 
 Tokens are totalled per cell, a combination of source, language and topic. Raking finds one factor for every value
 of every dimension such that the sample has the wanted tokens in each. A document's probability is the product of
-its three factors, at most 1, and a hash draws against it. Documents are never shuffled.
+its three factors, at most 1, and a hash draws against it.
+
+A few values per dimension are raked in memory, and no document is shuffled. Any larger number is raked as a table,
+to the same marginals, and only the documents with a rare value are joined with it.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -14,13 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.sql import uniform
+from txrisk.llm.table_raking import LARGEST_PRODUCT, rake_table, with_wanted_tokens
 from txrisk.llm.tasks import spare_name
 from txrisk.session import small_frame
-from txrisk.sources.scratch import Scratch
+from txrisk.sources.scratch import Scratch, stash
 
 _SWEEPS = 2000
 _TOLERANCE = 1e-7
-_LARGEST_PRODUCT = 1e9
 
 
 @dataclass(frozen=True)
@@ -28,8 +31,8 @@ class Mixture:
     """What to draw: ``token_share`` of all tokens, with ``targets[dimension][value]`` as relative weights.
 
     Values are compared as text, and one that a dimension's targets omit gets nothing. A dimension without targets
-    is flattened: its shares are raised to ``exponent``. Beyond the targeted and the ``max_values`` largest values of
-    a dimension, the rest are raked together as one, which bounds the table of cells.
+    is flattened: its shares are raised to ``exponent``. Only the targeted and the ``max_values`` largest values of
+    a dimension are held in memory. The rest stay in a table, where each has its own marginal and factor too.
     """
 
     dimensions: Sequence[str] = ("source", "lang", "topic")
@@ -43,7 +46,10 @@ class Mixture:
 @dataclass(frozen=True)
 class Calibration:
     """Every cell's ``tokens`` and ``probabilities``. ``codes[d]`` numbers its value among ``values[d]``, with one
-    more number for the pooled rest, and ``wanted[d]`` has the tokens that each of these should contribute."""
+    more number for the rest, and ``wanted[d]`` has the tokens that each of these should contribute.
+
+    Where there are ``rare_cells``, the rest is only summed up here, and that table has the probabilities.
+    """
 
     mixture: Mixture
     values: list[list[str | None]]
@@ -51,6 +57,7 @@ class Calibration:
     tokens: np.ndarray
     wanted: list[np.ndarray]
     probabilities: np.ndarray
+    rare_cells: DataFrame | None = None
 
     def report(self) -> pd.DataFrame:
         """Available, wanted and expected tokens per value. The last two differ only where targets cannot be met."""
@@ -69,13 +76,32 @@ class Calibration:
 
     def sample(self, documents: DataFrame) -> DataFrame:
         """Add ``probability`` and ``kept``."""
-        cell, chance = spare_name(), spare_name()
-        rows = zip(self.codes.T.tolist(), self.probabilities.tolist())
-        cells = F.broadcast(small_frame(documents.sparkSession, rows, f"{cell} array<int>, {chance} double"))
-        found = documents.join(cells, _cell(self.mixture.dimensions, self.values) == F.col(cell), "left")
         ticket = uniform("coalesce(doc_id, xxhash64(text))", self.mixture.seed, draw=1)
-        found = found.withColumn("probability", F.coalesce(chance, F.lit(0.0))).drop(cell, chance)
-        return found.withColumn("kept", F.expr(f"{ticket} < probability"))
+        return self.with_probability(documents).withColumn("kept", F.expr(f"{ticket} < probability"))
+
+    def with_probability(self, rows: DataFrame) -> DataFrame:
+        """Add the ``probability`` of each row's cell, which is 0 for a cell that the calibration has not seen."""
+        cell, chance, dimensions = spare_name(), spare_name(), self.mixture.dimensions
+
+        def looked_up(rows: DataFrame, key: Column, cells: DataFrame) -> DataFrame:
+            found = rows.join(cells, key == F.col(cell), "left")
+            return found.withColumn("probability", F.coalesce(chance, F.lit(0.0))).drop(cell, chance)
+
+        held, codes = zip(self.codes.T.tolist(), self.probabilities.tolist()), _cell(dimensions, self.values)
+        held = F.broadcast(small_frame(rows.sparkSession, held, f"{cell} array<int>, {chance} double"))
+        if self.rare_cells is None:
+            return looked_up(rows, codes, held)
+        is_rare = _is_rare(codes, self.values)
+        rare = looked_up(rows.where(is_rare), _names(dimensions), self.rare_cells.toDF(cell, chance))
+        return looked_up(rows.where(~is_rare), codes, held).union(rare)
+
+
+def _names(dimensions: Sequence[str]) -> Column:
+    return F.array(*(F.col(dimension).cast("string") for dimension in dimensions))
+
+
+def _is_rare(codes: Column, values: list[list[str | None]]) -> Column:
+    return F.array_max(F.array(*(codes[place] == len(named) for place, named in enumerate(values))))
 
 
 def _cell(dimensions: Sequence[str], values: list[list[str | None]]) -> Column:
@@ -101,22 +127,28 @@ def rake(tokens: np.ndarray, codes: Sequence[np.ndarray], wanted: Sequence[np.nd
         worst = 0.0
         for code, totals in zip(reversed(codes), reversed(wanted)):
             reached = np.bincount(code, tokens * np.minimum(products, 1), len(totals))
-            products = np.minimum(products * _ratio(totals, reached)[code], _LARGEST_PRODUCT)
+            products = np.minimum(products * _ratio(totals, reached)[code], LARGEST_PRODUCT)
             worst = max(worst, np.abs(totals - reached).max())
         if worst <= _TOLERANCE * tokens.sum():
             break
     return np.minimum(products, 1)
 
 
-def _marginals(mixture: Mixture, values: list[list], codes: np.ndarray, tokens: np.ndarray) -> list[np.ndarray]:
-    """Wanted tokens per value. Each untargeted dimension is flattened within the combinations of those settled
-    before it, so the marginals agree even where, say, topics follow languages."""
-    budget, wanted = mixture.token_share * tokens.sum(), {}
+def _targeted_tokens(mixture: Mixture, values: list[list], budget: float) -> dict[int, np.ndarray]:
+    """Wanted tokens per value, by the place of each dimension that has targets."""
+    wanted = {}
     for place, dimension in enumerate(mixture.dimensions):
         if dimension in mixture.targets:
             weights = np.array([*(mixture.targets[dimension].get(value, 0) for value in values[place]), 0.0])
             wanted[place] = budget * _ratio(weights, weights.sum())
-    drawn = tokens * (rake(tokens, codes[list(wanted)], list(wanted.values())) if wanted else mixture.token_share)
+    return wanted
+
+
+def _marginals(start: Calibration, targeted: dict[int, np.ndarray]) -> list[np.ndarray]:
+    """Wanted tokens per value. Each untargeted dimension is flattened within the combinations of those settled
+    before it, so the marginals agree even where, say, topics follow languages."""
+    mixture, values, codes = start.mixture, start.values, start.codes
+    drawn, wanted = start.tokens * start.probabilities, dict(targeted)
     for place in (place for place in range(len(values)) if place not in wanted):
         outer = np.unique(np.vstack([codes[list(wanted)], 0 * codes[place]]), axis=1, return_inverse=True)[1]
         inner = np.unique(np.vstack([outer, codes[place]]), axis=1, return_inverse=True)[1]
@@ -126,6 +158,23 @@ def _marginals(mixture: Mixture, values: list[list], codes: np.ndarray, tokens:
     return [wanted[place] for place in range(len(values))]
 
 
+def _raked_as_table(
+    cells: DataFrame, start: Calibration, targeted: dict[int, np.ndarray], scratch: Scratch
+) -> Calibration:
+    """Flatten and rake the cells where they lie, and collect only their totals per held value."""
+    mixture, values, places = start.mixture, start.values, range(len(start.values))
+    columns = (_names(mixture.dimensions), _cell(mixture.dimensions, values), "n_tokens", "probability")
+    cells = start.with_probability(cells).select(*columns).toDF("names", "codes", "tokens", "product")
+    flattened = [place for place in places if place not in targeted]
+    cells = with_wanted_tokens(cells, list(targeted), flattened, mixture.exponent, scratch)
+    cells = rake_table(cells, len(values), scratch)
+    mean = F.expr("coalesce(try_divide(sum(tokens * probability), sum(tokens)), avg(probability))")
+    _, wanted, probabilities = zip(*sorted(cells.groupBy("codes").agg(F.sum("wanted"), mean).collect()))
+    wanted = [targeted.get(place, np.bincount(start.codes[place], wanted, len(values[place]) + 1)) for place in places]
+    rare_cells = stash(cells.where(_is_rare(F.col("codes"), values)).select("names", "probability"), "rare-cells")
+    return replace(start, wanted=wanted, probabilities=np.array(probabilities), rare_cells=rare_cells)
+
+
 def calibrate(documents: DataFrame, mixture: Mixture = Mixture()) -> Calibration:
     """Total the ``n_tokens`` of all documents per cell and rake them to the mixture."""
     cells = documents.groupBy(*(F.col(name).cast("string").alias(name) for name in mixture.dimensions))
@@ -137,10 +186,15 @@ def calibrate(documents: DataFrame, mixture: Mixture = Mixture()) -> Calibration
             largest = [row[0] for row in largest.head(mixture.max_values)]
             values.append(list(dict.fromkeys([*mixture.targets.get(name, ()), *largest])))
         totals = sorted(cells.groupBy(_cell(mixture.dimensions, values)).sum("n_tokens").collect())
-    codes = np.array([cell for cell, _ in totals], np.int64).reshape(-1, len(values)).T
-    tokens = np.array([count for _, count in totals], np.float64)
-    wanted = _marginals(mixture, values, codes, tokens)
-    return Calibration(mixture, values, codes, tokens, wanted, rake(tokens, codes, wanted))
+        codes = np.array([cell for cell, _ in totals], np.int64).reshape(-1, len(values)).T
+        tokens = np.array([count for _, count in totals], np.float64)
+        targeted = _targeted_tokens(mixture, values, mixture.token_share * tokens.sum())
+        shares = rake(tokens, codes[list(targeted)], list(targeted.values())) if targeted else mixture.token_share
+        start = Calibration(mixture, values, codes, tokens, [], np.full(len(tokens), shares, np.float64))
+        if any(len(named) in codes[place] for place, named in enumerate(values) if place not in targeted):
+            return _raked_as_table(cells, start, targeted, scratch)
+    wanted = _marginals(start, targeted)
+    return replace(start, wanted=wanted, probabilities=rake(tokens, codes, wanted))
 
 
 def mix_sources(documents: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
@@ -149,7 +203,7 @@ def mix_sources(documents: DataFrame, mixture: Mixture = Mixture()) -> DataFrame
     - Null is a value like any other in a dimension. Null or negative token counts are 0; such documents, and those
       with empty texts, are drawn at their cell's rate. A long document weighs by its tokens.
     - The id decides the draw, or the text where there is none, so repeated rows stay or go together.
-    - A value with fewer tokens than its target gives all it has. Of equally large values, the first by name are named.
+    - A value with fewer tokens than its target gives all it has. Ties decide only which values are held in memory.
     - An empty table gives an empty result. Other columns are passed on; those named like the new ones are replaced.
     """
     return calibrate(documents, mixture).sample(documents)

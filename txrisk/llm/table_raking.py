@@ -1,0 +1,64 @@
+"""Iterative proportional fitting on a table of cells of any size, for dimensions with millions of values.
+
+A cell has its ``names``, one per dimension, its ``tokens`` and the ``product`` of its factors. Every step totals
+the cells that agree in some dimensions, and joins a factor back to them.
+"""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from txrisk.functions.sql import double
+from txrisk.sources.scratch import Scratch
+
+LARGEST_PRODUCT = 1e9
+
+_LEAST_PROGRESS = 1e-6
+_REACHED = "sum(tokens * least(product, 1))"
+
+
+def _scaled(
+    cells: DataFrame, places: Sequence[int], factor: str, scratch: Scratch, *figures: str
+) -> tuple[DataFrame, DataFrame]:
+    """The cells times the aggregate ``factor`` of those that agree at ``places``, and these groups' ``figures``."""
+    keyed = cells.withColumn("agreed", F.filter("names", lambda _, place: place.isin(list(places))))
+    groups = keyed.groupBy("agreed").agg(*map(F.expr, (f"coalesce({factor}, 0) AS factor", *figures)))
+    groups = scratch.table(groups, "factors")
+    scaled = keyed.join(groups, "agreed").withColumn("product", F.expr(f"least(product * factor, {LARGEST_PRODUCT})"))
+    return scratch.table(scaled.select(cells.columns), "cells"), groups
+
+
+def with_wanted_tokens(
+    cells: DataFrame, settled: Sequence[int], flattened: Sequence[int], exponent: float, scratch: Scratch
+) -> DataFrame:
+    """Add ``wanted``, whose totals per value are the marginals to rake to.
+
+    Each ``flattened`` dimension has its shares raised to ``exponent``, within the combinations of those before it.
+    """
+    drawn, settled = "sum(tokens * product)", list(settled)
+    for place in flattened:
+        cells = cells.withColumn("wanted", F.expr("tokens * product"))
+        cells, _ = _scaled(cells, [*settled, place], f"pow(nullif({drawn}, 0), {double(exponent - 1)})", scratch)
+        cells, _ = _scaled(cells, settled, f"try_divide(sum(wanted), {drawn})", scratch)
+        settled.append(place)
+    return cells.withColumn("wanted", F.expr("tokens * product"))
+
+
+def rake_table(cells: DataFrame, dimensions: int, scratch: Scratch) -> DataFrame:
+    """Add the ``probability`` at which every value's expected tokens match the total of its cells' ``wanted``.
+
+    Sweeps end when they no longer lessen the misplaced tokens; earlier dimensions then come closest.
+    """
+    enough = _LEAST_PROGRESS * cells.selectExpr("coalesce(sum(tokens), 0)").first()[0]
+    factor, error = f"try_divide(sum(wanted), {_REACHED})", f"abs(sum(wanted) - {_REACHED}) AS misplaced"
+    cells, before = cells.withColumn("product", F.lit(1.0)), math.inf
+    while True:
+        misplaced = 0.0
+        for place in reversed(range(dimensions)):
+            cells, groups = _scaled(cells, [place], factor, scratch, error)
+            misplaced += groups.selectExpr("coalesce(sum(misplaced), 0)").first()[0]
+        if min(misplaced, before - misplaced) <= enough:
+            return cells.withColumn("probability", F.expr("least(product, 1)"))
+        before = misplaced
