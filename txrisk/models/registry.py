@@ -6,6 +6,7 @@ training run, not with the payments.
 """
 
 import uuid
+from copy import copy
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from functools import reduce
@@ -81,10 +82,18 @@ class Registry:
     def __init__(self, spark: SparkSession, folder: str, base: str | None = None):
         self.spark, self.folder = spark, folder
         self._folders = [folder] if base in (None, folder) else [folder, base]
+        self._runs_until: datetime | None = None
+
+    def as_of(self, moment: datetime) -> "Registry":
+        """The same registry without the runs after ``moment``, and so with the champion of that time."""
+        view = copy(self)
+        view._runs_until = moment
+        return view
 
     def table(self, name: str) -> DataFrame:
         parts = (read_log(self.spark, table_path(folder, name), TABLE_SCHEMAS[name]) for folder in self._folders)
-        return reduce(DataFrame.unionByName, parts)
+        rows = reduce(DataFrame.unionByName, parts)
+        return rows.where(F.col("run_at") <= self._runs_until) if name == "retrain_runs" and self._runs_until else rows
 
     def _rows_of(self, name: str, version: str) -> DataFrame:
         return self.table(name).where(F.col("model_version") == version)

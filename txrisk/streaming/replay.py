@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.functions.sql import count_at_most, number_array
 from txrisk.sources import files
+from txrisk.sources.logs import append_once
 from txrisk.sources.scratch import scratch_folder
 from txrisk.streaming.runner import read_stream
 
@@ -18,6 +19,8 @@ ROWS_PER_INSTALMENT = 1_000_000_000
 def instalment_cuts(rows: DataFrame, clock: str, at_least: int = MIN_INSTALMENTS) -> list[int]:
     """Values of the integer expression ``clock`` that cut ``rows`` into instalments of about equal size."""
     parts = max(at_least, math.ceil(rows.count() / ROWS_PER_INSTALMENT))
+    if parts == 1:
+        return []
     shares = [part / parts for part in range(1, parts)]
     return list(map(int, rows.selectExpr(f"{clock} AS clock").approxQuantile("clock", shares, 0.05 / parts)))
 
@@ -44,6 +47,28 @@ class Replay:
             files.publish(self._spark, waiting, f"{self._folder}/delivered/{number}")
 
 
+class Backlog:
+    """Like :class:`Replay`, for a job that learns only on the way at which values of ``clock`` it has to pause."""
+
+    END = 2**63 - 1
+
+    def __init__(self, rows: DataFrame, clock: str):
+        self._rows, self._reached = rows, -self.END
+        self._clock = f"coalesce({clock}, {self._reached})"
+        self._folder = f"{scratch_folder(rows.sparkSession, 'backlog')}/delivered"
+
+    def waiting(self, end: int) -> DataFrame:
+        """The rows before ``end`` that have not been delivered yet."""
+        return self._rows.where(f"{self._clock} >= {self._reached} AND {self._clock} < {end}")
+
+    def deliver(self, end: int) -> DataFrame:
+        """Add the rows before ``end`` to the stream, and return the stream."""
+        if not (rows := self.waiting(end)).isEmpty():
+            append_once(rows, self._folder, f"before-{end}")
+        self._reached = max(self._reached, end)
+        return read_stream(rows.sparkSession, self._folder, rows.schema)
+
+
 def backfill(start: Callable[..., StreamingQuery], *feeds: Replay) -> None:
     """After each instalment of the ``feeds``, start the job on their streams and let it catch up and stop."""
     for number in max((feed.instalments for feed in feeds), key=len):

@@ -66,17 +66,29 @@ class FeatureState:
         """
         if self.tables.has(batch):
             return
-        checked = materialize(pack_inputs(check_requests(spread(requests), vendor_inputs(for_inputs)), for_inputs))
-        valid = accepted(checked)
-        stored = self.tables.read("events", valid)
-        judged = materialize(checked.join(mark_late(valid, stored), "request_id", "left"))
+        judged, timely, stored = self._judge(requests, for_inputs)
         set_aside = judged.where("is_late IS NOT false").selectExpr(
             *("request_id", "received_at", "payload", "IF(is_late, 'late', 'invalid') AS status"),
             *("IF(is_late, transaction_id, NULL) AS transaction_id", "errors"),
         )
         append_once(set_aside.hint("rebalance"), set_aside_dir, batch.name)
-        timely = judged.where("NOT is_late").drop("errors", "is_late")
         if emit:
-            past = relevant_past(stored, timely)
-            emit(with_features(timely, history_features(timely, "request_id", past), "request_id"), batch)
+            emit(_request_features(timely, stored), batch)
         self.tables.merge(as_events(timely), expire, batch)
+
+    def preview(self, requests: DataFrame, for_inputs: Sequence[str] = ()) -> DataFrame:
+        """The feature table that :meth:`take_requests` would emit; the state stays as it is."""
+        _, timely, stored = self._judge(requests, for_inputs)
+        return _request_features(timely, stored)
+
+    def _judge(self, requests: DataFrame, for_inputs: Sequence[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """All requests with their ``errors`` and ``is_late``, the timely ones, and their cards' stored events."""
+        checked = materialize(pack_inputs(check_requests(spread(requests), vendor_inputs(for_inputs)), for_inputs))
+        valid = accepted(checked)
+        stored = self.tables.read("events", valid)
+        judged = materialize(checked.join(mark_late(valid, stored), "request_id", "left"))
+        return judged, judged.where("NOT is_late").drop("errors", "is_late"), stored
+
+
+def _request_features(timely: DataFrame, stored: DataFrame) -> DataFrame:
+    return with_features(timely, history_features(timely, "request_id", relevant_past(stored, timely)), "request_id")

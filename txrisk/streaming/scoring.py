@@ -64,14 +64,25 @@ class ScoringStream:
         self._loaded = {model.version: model for model in duties.values()}
 
         def log(features: DataFrame, batch: Batch) -> None:
-            features = materialize(features) if len(duties) > 1 else features
-            records = (self._records(features.where(duty), model, began) for duty, model in duties.items())
-            append_once(reduce(lambda a, b: a.unionByName(b, True), records), self._log_dir, batch.name)
+            append_once(self._score(features, duties, began), self._log_dir, batch.name)
 
         if duties:
             names = [name for model in duties.values() for name in model.feature_names]
             self._state.take_requests(requests, batch, self._set_aside_dir, log, names)
 
+    def preview(self, requests: DataFrame) -> DataFrame:
+        """The predictions that :meth:`handle` would log next; the logs and the state stay as they are."""
+        began, duties = time.time(), self._duties(requests)
+        if not duties:
+            return self.predictions().limit(0)
+        names = [name for model in duties.values() for name in model.feature_names]
+        return self._score(self._state.preview(requests, names), duties, began)
+
+    def _score(self, features: DataFrame, duties: dict[str, Model], began: float) -> DataFrame:
+        features = materialize(features) if len(duties) > 1 else features
+        records = (self._records(features.where(duty), model, began) for duty, model in duties.items())
+        return reduce(lambda a, b: a.unionByName(b, True), records)
+
     def _duties(self, requests: DataFrame) -> dict[str, Model]:
         """The models that this micro-batch needs, each under the condition that selects its requests."""
         if self._version is not None:
