@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, rows_of
-from txrisk.llm.entities import find_mentions
+from txrisk.llm.entities import find_mentions, may_hold_entities
 from txrisk.llm.names import FEMALE, GIVEN_NAMES, MALE, family_gender, script_of
 from txrisk.llm.personal_data import replace_personal_data
 from txrisk.llm.surrogates import propose, render
@@ -64,6 +64,22 @@ def test_look_alikes_are_left_alone(text):
     assert [mention for mention in mentions(text)] == []
 
 
+def test_the_cues_hide_nothing_from_the_detectors(monkeypatch):
+    given = [name for names in GIVEN_NAMES.values() for name in names]
+    texts = [f"{form} SMITH" for name in given for form in (name, name.upper(), name[:-1] + name[-1].upper())]
+    texts = pa.array(texts + [frame.format(written) for _, frame, written in EXAMPLES])
+    screened, suspects = list(find_mentions(texts)), may_hold_entities(texts).to_pylist()
+    monkeypatch.setattr("txrisk.llm.entities._holds", lambda texts, cue: [True] * len(texts))
+    assert screened == list(find_mentions(texts))
+    assert all(suspects) and len({row for row, _ in screened}) == len(texts)
+
+
+def test_a_name_in_capitals_gets_the_same_surrogate_in_a_text_of_its_own(spark):
+    texts = documents(spark, enumerate(["John Smith", "JOHN SMITH"]))
+    usual, capitals = (row["text"] for row in rows_of(replace_personal_data(texts, KEY).orderBy("doc_id")))
+    assert capitals == usual.upper() != "JOHN SMITH"
+
+
 def test_names_keep_gender_script_and_coreference(spark):
     texts = [
         "Maria Okafor met Mr. Zebulon Quist. Later Quist thanked MARIA and Ms. Okafor.",

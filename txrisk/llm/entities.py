@@ -94,7 +94,7 @@ _DETECTORS = (
 _GENDERS = {name.lower(): gender for (_, gender), names in GIVEN_NAMES.items() for name in names}
 _TITLE = "|".join(regex.escape(title) for title in TITLES)
 _NAME = r"\p{Lu}\p{L}*+(?:['-]\p{Lu}\p{L}*+)?(?<=\p{L}{2})"
-_NAME_CUE = rf"(?:{_TITLE}|{'|'.join(name for names in GIVEN_NAMES.values() for name in names)}) "
+_NAME_CUE = rf"(?:{_TITLE}|(?i:{'|'.join(name for names in GIVEN_NAMES.values() for name in names)})) "
 _TITLED_NAME = rf"\b({_TITLE}) (?:(?:Dr|Prof)\. )?(?:({_NAME}) (?:\p{{Lu}}\. )?)?({_NAME})"
 _FULL_NAME = rf"\b({_NAME})(?= (?:\p{{Lu}}\. )?({_NAME}))"
 
