@@ -1,7 +1,7 @@
 """The streaming jobs, run to the end of the stored tables.
 
-Jobs whose result depends on order, or that carry state of their own, get the table in ordered instalments
-and are stopped and restarted from their checkpoint after each.
+Jobs whose result depends on order get the table in ordered instalments, and are stopped and restarted from their
+checkpoint after each. The others read it where it lies.
 """
 
 from collections.abc import Callable
@@ -24,7 +24,6 @@ from txrisk.streaming.runner import Batch, read_stream, start_append, start_batc
 from txrisk.streaming.scoring import ScoringStream
 
 _ARRIVAL = "unix_micros(received_at)"
-_LOGGED = "unix_micros(logged_at)"
 
 
 def _workspace(spark: SparkSession) -> Workspace:
@@ -122,8 +121,8 @@ def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label log that the valid label posts produce."""
     space = _workspace(spark)
-    posts = Replay(read_table(spark, data_dir, "label_posts"), _ARRIVAL)
-    backfill(lambda rows: start_label_intake(rows, space.labels, space.quarantine, space.checkpoints), posts)
+    posts = _stream(spark, data_dir, "label_posts")
+    start_label_intake(posts, space.labels, space.quarantine, space.checkpoints).awaitTermination()
     return read_log(spark, space.labels, LABEL_SCHEMA).selectExpr(
         "post_id", "label_no", "transaction_id", "int(is_fraud) AS is_fraud", "transaction_dt", "received_at"
     )
@@ -133,17 +132,15 @@ def stream_label_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current prediction and label per transaction, kept up to date from both logs."""
     space = _workspace(spark)
     outcomes = OutcomeTable(spark, space.state)
-    log, labels = inputs.prediction_log(spark, data_dir).drop("payload"), inputs.label_log(spark, data_dir)
-    feeds = Replay(log, _LOGGED), Replay(labels, _ARRIVAL)
-    backfill(partial(outcomes.start, checkpoint=space.checkpoints), *feeds)
+    log, labels = _stream(spark, data_dir, "prediction_log"), _stream(spark, data_dir, "label_log")
+    outcomes.start(log, labels, space.checkpoints).awaitTermination()
     return outcomes.read()
 
 
 def append_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append all predictions to a new log, across restarts, and read that log back."""
+    """Append all predictions to a new log, and read that log back."""
     space = _workspace(spark)
-    feed = Replay(inputs.prediction_log(spark, data_dir), _LOGGED)
-    backfill(lambda rows: start_append(rows, space.predictions, space.checkpoints), feed)
+    start_append(_stream(spark, data_dir, "prediction_log"), space.predictions, space.checkpoints).awaitTermination()
     return space.prediction_log(spark).selectExpr(
         *("transaction_id", "logged_at", "model_version", "score", "decision", "uid_amt_zscore"),
         "length(payload) AS payload_length",
