@@ -63,3 +63,11 @@ class Scratch:
     def table(self, rows: DataFrame, purpose: str) -> DataFrame:
         """``rows`` as stored. A stored aggregate also leaves Spark free to split the hot keys of a join with it."""
         return _write(rows, self.folder(purpose))
+
+    def replace(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Like :meth:`table`, and once ``rows`` are stored, everything made earlier in this block is removed."""
+        earlier, self._root = self._root, OwnedPath(self._spark, _shared_root(self._spark), "scratch")
+        try:
+            return self.table(rows, purpose)
+        finally:
+            earlier.discard()
