@@ -14,6 +14,7 @@ STATEMENTS = {
     queries.odd_sketch_duplicates: queries_sql.SHINGLE_DUPLICATE_GROUPS,
     queries.repeated_substrings: queries_sql.WORDS_IN_REPEATED_WINDOWS,
     queries.cross_polytope_duplicates: queries_sql.COSINE_DUPLICATE_GROUPS,
+    queries.filter_interactions: queries_sql.FILTER_ORDER_COUNTS,
 }
 
 

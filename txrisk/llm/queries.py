@@ -9,8 +9,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txrisk.llm.filter_audit import audit_filters, cleaning_filters
 from txrisk.llm.importance import importance_resample
 from txrisk.llm.language_model import fit_language_model
+from txrisk.llm.manifest import FIELDS, build_manifest, fold_proof, leaf_digest, proof_digest
 from txrisk.llm.minhash import MinHash
 from txrisk.llm.mixing import mix_sources
 from txrisk.llm.near_duplicates import near_duplicate_groups
@@ -18,6 +20,7 @@ from txrisk.llm.packing import pack_documents
 from txrisk.llm.personal_data import replace_personal_data
 from txrisk.llm.repeats import remove_repeats
 from txrisk.llm.search import fixed_point, top_k_by_inner_product
+from txrisk.llm.secrets import PATTERNS, scan_secrets
 from txrisk.llm.similar_vectors import near_duplicate_vectors
 from txrisk.llm.topics import with_topics
 from txrisk.llm.toxicity import classify_toxicity
@@ -101,3 +104,40 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
 def cross_polytope_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's links and group among those of its label, at a cosine of 0.98."""
     return near_duplicate_vectors(read_table(spark, folder, "embeddings"), cosine=0.98)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, what five cleaning filters keep, remove and cost at each step of all their 120 orders."""
+    documents, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    return audit_filters(documents, labels, cleaning_filters())
+
+
+def merkle_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in the corpus's Merkle tree, and whether its proof still holds in a tampering drill.
+
+    The drill presents the documents whose id has an even checksum without their line breaks.
+    """
+    stripped = F.expr(r"IF(crc32(string(doc_id)) % 2 = 0, replace(text, '\n', ''), text)")
+    presented = leaf_digest([stripped if field == "text" else field for field in FIELDS])
+    altered = F.when(stripped != F.col("text"), presented)
+    manifest = build_manifest(read_table(spark, folder, "documents"), carry={"altered_leaf": altered})
+    return manifest.select(
+        *("doc_id", "leaf", "subroot", "root"),
+        proof_digest(manifest.proof).alias("proof_sha256"),
+        fold_proof(F.coalesce("altered_leaf", "leaf"), manifest.proof).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's secrets: counts and a digest of those that patterns find, and the spans of all of them."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    return scan_secrets(read_table(spark, folder, "documents")).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(secrets, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in PATTERNS),
+        f"sha2({listed(f'filter(secrets, span -> span.kind IN {tuple(PATTERNS)})')}, 256) AS base_sha256",
+        f"{listed('secrets')} AS spans",
+        "bigint(size(literals)) AS n_sensitive_literals",
+    )

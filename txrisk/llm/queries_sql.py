@@ -59,3 +59,34 @@ links AS (
 SELECT id AS vec_id, (SELECT count(*) FROM links WHERE links.id = components.id) AS n_links, component_id,
     id = component_id AS kept
 FROM components"""
+
+FILTER_ORDER_COUNTS = f"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS text, {_WORDS.format("text")} AS words
+    FROM documents),
+judged AS (
+    SELECT part, quality, toxic, concat(
+        IF(len(words) < 200, 'A', ''),
+        IF(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+        IF(100 * len(regexp_extract_all(text, '[A-Z]')) > 3 * length(text), 'C', ''),
+        IF(regexp_matches(text, '[#$%&*|]'), 'D', ''),
+        IF(doc_id > min(doc_id) OVER (PARTITION BY text), 'E', '')) AS failed
+    FROM texts LEFT JOIN labels USING (doc_id)),
+orders(filter_order) AS (
+    SELECT '' UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) letters(letter)
+    WHERE NOT contains(filter_order, letter)),
+walked AS (
+    SELECT *, contains(failed, filter_order[step]) AS fails,
+           translate(failed, left(filter_order, step - 1), '') = failed AS alive
+    FROM judged, orders, range(1, 6) steps(step) WHERE length(filter_order) = 5),
+counted AS (
+    SELECT part, filter_order, step::INT AS step,
+           count(*) FILTER (alive AND NOT fails) AS kept, count(*) FILTER (alive AND fails) AS removed,
+           count(*) FILTER (fails AND NOT alive) AS redundant,
+           count(*) FILTER (failed = filter_order[step]) AS unique_fails,
+           count(*) FILTER (alive AND fails AND quality = 1) AS good_lost,
+           count(*) FILTER (alive AND fails AND toxic = 1) AS toxic_lost
+    FROM walked GROUP BY ALL)
+SELECT *, (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley FROM counted
+"""

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from txrisk.llm.arrays import blob_matrix, portions, run_starts, to_blobs
 from txrisk.session import broadcast_bytes
@@ -29,7 +30,7 @@ def in_portions(batches: Iterable[pa.RecordBatch]) -> Batches:
     return (batch[rows] for batch in batches for rows in text_portions(batch["text"]))
 
 
-def per_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+def per_text(function: Callable[[pa.Array], pa.Array], result_type: DataType | str) -> Column:
     """``function`` of the ``text`` column, computed portion by portion. Only that column is sent to Python."""
 
     def apply(texts: pa.Array) -> pa.Array:
