@@ -6,7 +6,8 @@ import pytest
 
 from tests.forests import forest_of, leaf, tiny_model
 from tests.support import NOON, at, data_dir, keyed, roc_auc
-from txrisk.models.boosting import Budget, TreeSettings
+from txrisk.models.boosting import Budget
+from txrisk.models.growing import TreeSettings
 from txrisk.models.registry import Registry
 from txrisk.operators.retraining import RetrainRules
 from txrisk.plans.monitoring import consider_retraining

@@ -6,9 +6,11 @@ import pandas as pd
 import pytest
 
 from tests.support import data_dir, roc_auc, settings
+from txrisk.models import boosting
 from txrisk.models.baselines import with_logistic_score
-from txrisk.models.boosting import Booster, Budget, TreeSettings
-from txrisk.models.scoring import with_raw_scores
+from txrisk.models.boosting import Booster, Budget, Candidate, stopping_curve
+from txrisk.models.growing import TreeSettings
+from txrisk.models.scoring import with_margin, with_raw_scores
 from txrisk.models.tuning import SEARCH_SPACE, best_of, compare_weightings, trial_settings
 from txrisk.plans.training import tune
 from txrisk.queries import inputs, training
@@ -47,7 +49,8 @@ def test_trees_learn_from_values_and_from_gaps(train, valid):
 
 
 def test_stored_trees_route_training_rows_as_the_learner_did(train):
-    forest = Booster(train, NAMES).fit(replace(SMALL_TREES, row_share=1.0, feature_share=1.0), rounds=1)
+    unpenalised = replace(SMALL_TREES, row_share=1.0, feature_share=1.0, l2_penalty=0.0)
+    forest = Booster(train, NAMES).fit(unpenalised, rounds=1)
     scored = with_raw_scores(train, {"score": forest}, ["is_fraud"]).toPandas()
     leaves = forest.nodes.to_pandas().query("is_leaf").groupby("node_value").cover.sum()
     assert scored.groupby("score").size().tolist() == leaves.tolist()
@@ -66,6 +69,44 @@ def test_boosting_stops_well_before_a_distant_cap(train, valid):
     assert fit.best_round < 12 and fit.stop_round == fit.best_round + 2
 
 
+def test_no_round_is_grown_twice_and_each_fit_stops_as_it_would_alone(train, valid, monkeypatch):
+    firsts, as_forest = [], boosting.as_forest
+    monkeypatch.setattr(boosting, "as_forest", lambda *given: firsts.append(given[-1]) or as_forest(*given))
+    booster = Booster(train, NAMES, Budget(patience=4))
+    alone = booster.fit_until_stop(valid, SMALL_TREES)
+    assert firsts == list(range(0, alone.stop_round, 3)) and alone.stop_round == alone.best_round + 4
+    other, same = booster.fit_side_by_side(valid, [Candidate(TreeSettings(0.2, 3, 10), 2.0), Candidate(SMALL_TREES)])
+    assert same[1:] == alone[1:] and same.forest.nodes.equals(alone.forest.nodes)
+    assert other.stop_round == other.best_round + 4
+    assert other.forest.nodes.to_pandas().groupby("tree_no").is_leaf.sum().max() == 3
+
+
+def test_the_curve_is_the_average_precision_of_every_prefix(train, valid, any_size):
+    forest, expected = Booster(train, NAMES).fit(SMALL_TREES, rounds=5), []
+    for rounds in range(1, 6):
+        rows = with_margin(valid, forest.truncate(rounds), ["is_fraud"]).toPandas()
+        expected.append(np.mean([rows.is_fraud[rows.margin >= at].mean() for at in rows.margin[rows.is_fraud == 1]]))
+    assert stopping_curve(valid, forest).precisions == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("fraud_weight", [1.0, 9.0])
+@pytest.mark.parametrize(("block_rate", "tolerance"), [(0.0, 1e-9), (1.0, 2e-3)])
+def test_every_weighting_takes_the_same_share_of_a_newton_step(spark, fraud_weight, block_rate, tolerance):
+    group, labels = np.arange(400) % 2, (np.arange(400) % 20 < 3 + 5 * (np.arange(400) % 2)).astype(int)
+    rows = [(number, int(labels[number]), [float(group[number])]) for number in range(400)]
+    table = small_frame(spark, rows, "transaction_id bigint, is_fraud int, features array<float>")
+    booster = Booster(table, ["group"], Budget(block_rate=block_rate))
+    forest = booster.fit(TreeSettings(0.05, 2, 10, 1.0, 1.0, l2_penalty=5.0), 3, fraud_weight)
+
+    weights = np.where(labels, fraud_weight, 1)
+    margins = np.full(400, np.log((weights @ labels + 0.5) / (weights @ (1 - labels) + 0.5)))
+    for _ in range(3):
+        p = 1 / (1 + np.exp(-margins))
+        curvature = np.bincount(group, weights * np.maximum(p * (1 - p), np.abs(labels - p) / 4))
+        margins += 0.05 * (np.bincount(group, weights * (labels - p)) / (curvature + 5))[group]
+    assert with_margin(table, forest, ()).toPandas().margin.tolist() == pytest.approx(margins, abs=tolerance)
+
+
 def test_weightings_follow_the_class_ratio(train, valid):
     booster = Booster(train, NAMES, Budget(round_cap=2))
     options = compare_weightings(booster, valid, SMALL_TREES)
@@ -77,13 +118,13 @@ def test_weightings_follow_the_class_ratio(train, valid):
 def test_trials_are_distinct_repeatable_and_within_range():
     trials = trial_settings(30, seed=42)
     assert trials == trial_settings(30, seed=42) and len(set(trials)) == 30
-    assert astuple(trials[0]) == (0.1, 63, 100, 0.5, 0.8, 0)
+    assert astuple(trials[0]) == (0.1, 63, 100, 0.5, 0.8, 0, 1)
     for name, (low, high, _) in SEARCH_SPACE.items():
         assert all(low <= getattr(trial, name) <= high for trial in trials)
 
 
 def test_tuning_keeps_its_history_and_refits_the_winner(train, valid, tmp_path):
-    booster = Booster(train, NAMES, Budget(round_cap=2, trials=3, trial_round_cap=2))
+    booster = Booster(train, NAMES, Budget(round_cap=2, trials=3))
     tuned = tune(booster, valid, str(tmp_path / "trials.json"))
     history = json.loads((tmp_path / "trials.json").read_text())
     assert best_of(tuned.trials).record() == max(history, key=lambda record: record["valid_pr_auc"])

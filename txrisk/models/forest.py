@@ -58,6 +58,18 @@ class Forest:
     def truncate(self, rounds: int) -> "Forest":
         return Forest(self.nodes.filter(pc.field("tree_no") < rounds), self.feature_names)
 
+    def after(self, rounds: int) -> "Forest":
+        return Forest(self.nodes.filter(pc.field("tree_no") >= rounds), self.feature_names)
+
+    @classmethod
+    def joined(cls, parts: Sequence["Forest"]) -> "Forest":
+        """One forest from consecutive parts of it."""
+        return cls(pa.concat_tables(part.nodes for part in parts).combine_chunks(), parts[0].feature_names)
+
+    def with_values(self, values: np.ndarray) -> "Forest":
+        place = self.nodes.schema.get_field_index("node_value")
+        return Forest(self.nodes.set_column(place, "node_value", pa.array(values)), self.feature_names)
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(self.nodes)
 

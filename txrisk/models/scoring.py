@@ -112,23 +112,6 @@ def with_reasons(
     return _map_batches(vectors, [forest], keep, added, compute).selectExpr(*keep, "margin", "latency_ms", reasons)
 
 
-def margins_by_round(vectors: DataFrame, forest: Forest, first_round: int = 1) -> DataFrame:
-    """Rows ``n`` and ``frauds`` per boosting round and margin, already counted within each batch."""
-    width = len(forest.feature_names)
-
-    def compute(trees, matrix):
-        margin = np.zeros(matrix.shape[1])
-        for round_no, tree in enumerate(trees, 1):
-            margin += leaf_values(tree, matrix)
-            if round_no >= first_round:
-                values, group, rows = np.unique(margin, return_inverse=True, return_counts=True)
-                frauds = np.bincount(group, matrix[width]).astype(np.int64)
-                yield dict(round_no=np.full(len(rows), round_no, np.int32), margin=values, n=rows, frauds=frauds)
-
-    labelled = vectors.selectExpr("array_append(features, float(is_fraud)) AS features")
-    return _map_batches(labelled, [forest], (), "round_no int, margin double, n bigint, frauds bigint", compute)
-
-
 def mean_absolute_shapley(vectors: DataFrame, forest: Forest) -> DataFrame:
     """Every feature's ``mean_abs_value`` over all rows."""
     return shapley_means(vectors, forest).drop("mean_value")

@@ -2,10 +2,11 @@
 
 import json
 import math
+import time
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _java(spark: SparkSession, name: str):
@@ -22,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system."""
+    system, target = _locate(spark, path)
+    return system.makeQualified(target).toString()
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     system, target = _locate(spark, path)
     return system.getContentSummary(target).getLength()
@@ -36,6 +43,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that match a glob ``pattern``, relative to it and sorted."""
+    system, target = _locate(spark, f"{folder}/{pattern}")
+    found = (status.getPath().toString().split("/") for status in system.globStatus(target) or ())
+    return sorted("/".join(parts[-len(pattern.split("/")) :]) for parts in found)
+
+
+def date_in_name_order(spark: SparkSession, folder: str) -> None:
+    """Give a folder's files modification times, one second apart and ending now, that ascend with their names."""
+    names = sorted(list_names(spark, folder), key=len)
+    for second, name in enumerate(names, int(time.time()) - len(names)):
+        system, target = _locate(spark, f"{folder}/{name}")
+        system.setTimes(target, 1000 * second, -1)
+        if system.getFileStatus(target).getModificationTime() != 1000 * second:
+            raise OSError(f"the file system of {folder} does not let modification times be set")
+
+
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Make a finished folder visible under its final name in one step."""
     system, target = _locate(spark, path)
@@ -86,7 +110,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 class OwnedPath:
-    """A newly invented, unique path below ``parent``. Nothing else is ever deleted by the library."""
+    """A newly invented, unique path below ``parent``, which the library may therefore delete."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str, suffix: str = ""):
         self._spark = spark
@@ -96,3 +120,15 @@ class OwnedPath:
     def discard(self) -> None:
         system, target = _locate(self._spark, self.path)
         system.delete(target, True)
+
+
+class OwnedCheckpoint:
+    """A new reliable checkpoint of some ``rows``, whose files the library may therefore delete."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows.checkpoint()
+        self._path = self.rows._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+
+    def discard(self) -> None:
+        system, target = _locate(self.rows.sparkSession, self._path)
+        system.delete(target, True)

@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.session import overridden
-from txrisk.sources.files import OwnedPath
+from txrisk.sources.files import OwnedCheckpoint, OwnedPath
 
 # Once a table is written, nothing reads the shuffles behind it again.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -33,15 +33,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _write(rows: DataFrame, path: str) -> DataFrame:
+def _write(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
     with overridden(rows.sparkSession, _FREE_SHUFFLES):
         rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return reader.read.schema(rows.schema).parquet(path)
 
 
 def stash(rows: DataFrame, purpose: str) -> DataFrame:
     """Like :func:`materialize`, but as a Parquet table: compressed, prunable, and of a size the planner knows."""
-    return _write(rows, scratch_folder(rows.sparkSession, purpose))
+    return _write(rows, scratch_folder(rows.sparkSession, purpose), rows.sparkSession)
 
 
 class Scratch:
@@ -62,7 +62,7 @@ class Scratch:
 
     def table(self, rows: DataFrame, purpose: str) -> DataFrame:
         """``rows`` as stored. A stored aggregate also leaves Spark free to split the hot keys of a join with it."""
-        return _write(rows, self.folder(purpose))
+        return _write(rows, self.folder(purpose), self._spark)
 
     def replace(self, rows: DataFrame, purpose: str) -> DataFrame:
         """Like :meth:`table`, and once ``rows`` are stored, everything made earlier in this block is removed."""
@@ -71,3 +71,24 @@ class Scratch:
             return self.table(rows, purpose)
         finally:
             earlier.discard()
+
+
+class Evolving:
+    """``rows`` that change step by step inside one ``with`` block. Only the checkpoint of the last step is kept."""
+
+    def __init__(self, rows: DataFrame):
+        _shared_root(rows.sparkSession)
+        self.rows, self._stored = rows, None
+
+    def __enter__(self) -> "Evolving":
+        return self
+
+    def __exit__(self, *_) -> None:
+        if self._stored:
+            self._stored.discard()
+
+    def become(self, rows: DataFrame) -> None:
+        earlier, self._stored = self._stored, OwnedCheckpoint(rows)
+        self.rows = self._stored.rows
+        if earlier:
+            earlier.discard()
