@@ -3,6 +3,7 @@
 import io
 import math
 import os
+from collections.abc import Callable
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
@@ -13,6 +14,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from txrisk.sources.logs import append_once
+from txrisk.streaming.runner import read_stream
 
 NOON = datetime(2025, 1, 6, 12, tzinfo=UTC)
 
@@ -107,3 +112,22 @@ def roc_auc(scored: pd.DataFrame) -> float:
     """The share of (fraud, legitimate) pairs in which the fraud scores higher; ties count half."""
     frauds, others = (scored.score[scored.is_fraud == label].to_numpy() for label in (1, 0))
     return (1 + np.sign(frauds[:, None] - others).mean()) / 2
+
+
+class Inbox:
+    """A stream of ``rows`` that arrive in two deliveries; those that meet ``is_second`` come last."""
+
+    def __init__(self, rows: DataFrame, is_second: str, folder: Path):
+        self._parts, self._folder = [rows.where(f"NOT ({is_second})"), rows.where(is_second)], str(folder)
+        self.stream = read_stream(rows.sparkSession, self._folder, rows.schema)
+
+    def deliver(self, number: int) -> None:
+        append_once(self._parts[number], self._folder, str(number))
+
+
+def run_twice(start: Callable[..., StreamingQuery], *inboxes: Inbox) -> None:
+    """After each delivery, start a job on the inboxes' streams and let it catch up and stop."""
+    for number in (0, 1):
+        for inbox in inboxes:
+            inbox.deliver(number)
+        start(*(inbox.stream for inbox in inboxes)).awaitTermination()

@@ -49,8 +49,8 @@ def test_from_raw_extracts_to_monitored_scoring(spark, tmp_path, capsys):
     write_feed(space.requests, "request_id", lines)
     labels = [{"transaction_id": json.loads(line)["transaction_id"], "is_fraud": 0} for line in lines[:5]]
     write_feed(space.label_posts, "post_id", [json.dumps({"labels": labels})])
-    cycle = json.loads(run("loop"))
-    assert (cycle["verdict"], cycle["labelled_rows"], cycle["summary"]["current_rows"]) == ("no_drift", 5, len(lines))
+    tick = json.loads(run("loop"))
+    assert (tick["verdict"], tick["labelled_rows"], tick["current_rows"]) == ("no_drift", 5, len(lines))
 
     offline = keyed(spark.read.parquet(space.scored))
     assert all(row["score"] == offline[number]["score"] for number, row in keyed(space.prediction_log(spark)).items())
@@ -60,7 +60,7 @@ def test_from_raw_extracts_to_monitored_scoring(spark, tmp_path, capsys):
     for job in ("serve", "labels", "track"):
         run(job)
     assert space.prediction_log(spark).count() == len(lines)
-    assert len(list(Path(space.dashboards).rglob("parts.json"))) == 8
+    assert len(list(Path(space.dashboards).rglob("parts.json"))) == 9
     assert json.loads(run("monitor"))["run"]["reason"] == "no drift was detected"
     assert json.loads(run("retrain", "--trigger=schedule"))["decision"] == "SKIPPED"
 

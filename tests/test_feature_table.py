@@ -1,11 +1,16 @@
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_table, data_dir, physical_plan, run_sql, settings
 from txrisk.operators.features import feature_table
+from txrisk.operators.prepare import downcast
 from txrisk.plans.preparation import build_features
 from txrisk.queries import inputs
+from txrisk.schema import EVENT_ORDER
 from txrisk.session import BROADCAST_BYTES
+from txrisk.sources.buckets import IN_PLACE_JOINS, read_bucketed, store_bucketed
 
 
 def test_the_stored_table_has_every_raw_value_and_can_be_pruned_by_its_keys(spark, tmp_path):
@@ -24,3 +29,19 @@ def test_identity_is_read_once_and_history_is_hashed_only_within_the_budget(spar
     with settings(spark, {BROADCAST_BYTES: budget}):
         plan = physical_plan(feature_table(inputs.transactions(spark, folder), inputs.identity(spark, folder)))
     assert plan.count("FileScan") == 3 and plan.count(join) == 1
+
+
+def test_a_bucketed_table_is_in_event_order_and_its_raw_rows_stay_in_place(spark, tmp_path, any_size):
+    names = "transaction_amt card1 addr1 d1 p_emaildomain r_emaildomain device_info v1".split()
+    payments = downcast(inputs.payments(spark, data_dir("sf0.01")).select(*EVENT_ORDER, *names))
+    for _ in range(2):
+        store_bucketed(payments, f"{tmp_path}/table", EVENT_ORDER, 6_000)
+    parts = [pq.read_table(part, columns=[*EVENT_ORDER]) for part in sorted(tmp_path.glob("table/*.parquet"))]
+    positions = [tuple(row.values()) for part in parts for row in part.to_pylist()]
+    assert len(parts) == 3 and len(positions) == 6_000 and positions == sorted(positions)
+
+    with settings(spark, IN_PLACE_JOINS):
+        features = feature_table(read_bucketed(spark, f"{tmp_path}/table"))
+        above_raw_scan = re.split(r"FileScan [^\n]*v1#", physical_plan(features))[0]
+        assert "SortMergeJoin" in above_raw_scan and not re.search(r"Exchange|Sort \[", above_raw_scan)
+        assert_same_table(features.toArrow(), feature_table(payments).toArrow())

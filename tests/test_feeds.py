@@ -3,7 +3,14 @@
 import json
 
 from tests.support import assert_same_table, at, data_dir, keyed, run_sql
-from txrisk.operators.feeds import accepted, check_label_posts, check_requests, decode_payloads, label_rows
+from txrisk.operators.feeds import (
+    RequestSchema,
+    accepted,
+    check_label_posts,
+    check_requests,
+    decode_payloads,
+    label_rows,
+)
 from txrisk.queries import preparation
 from txrisk.queries.preparation_sql import VALIDATE_REQUESTS
 from txrisk.queries.streams_sql import STREAM_INGEST_LABELS
@@ -41,6 +48,10 @@ BAD_FIELDS = {
     request('"c1":[{"a":{"}":1},"a":2}],"m1":"{\\"a\\":1}"'): ["c1"],
     request('"c1":{broken}'): ["payload"],
     request('"c1":1e999'): ["c1"],
+    request('"card1":1.00000000000000000001e0'): ["card1"],
+    request(f'"card1":1.{"0" * 45}1'): ["card1"],
+    request('"card1":9.223372036854775808e18,"transaction_dt":1e-400'): ["card1", "transaction_dt"],
+    request('"card1":9.223372036854775807e18,"transaction_dt":0e999,"transaction_id":1200E-2'): [],
     request('"c2":"Infinity"'): ["c2"],
     request('"v20":{"k":1},"card4":7,"m1":true'): ["card4", "m1", "v20"],
     "{}": ["card1", "product_cd", "transaction_amt", "transaction_dt", "transaction_id"],
@@ -123,3 +134,20 @@ def test_the_quarantines_hold_exactly_what_is_not_accepted(spark):
     rejected = preparation.quarantined_label_posts(spark, folder).select("post_id").distinct()
     expected = run_sql(f"SELECT post_id FROM label_posts EXCEPT SELECT post_id FROM ({STREAM_INGEST_LABELS})", folder)
     assert_same_table(rejected.toArrow(), expected)
+
+
+def test_whole_numbers_with_an_exponent_keep_every_digit(spark):
+    payload = request('"note":"a \\" 1e5","transaction_id":9007199254740993e0')
+    assert check_requests(feed(spark, "score_requests", [payload])).first().transaction_id == 9007199254740993
+    post = '{"labels": [{"transaction_id": 1, "is_fraud": 0}, {"transaction_id": 90071992547409.93e2, "is_fraud": 1e0}]}'
+    labels = label_rows(accepted(check_label_posts(feed(spark, "label_posts", [post]))))
+    assert labels.select("transaction_id", "is_fraud").collect() == [(1, 0), (9007199254740993, 1)]
+
+
+def test_only_the_fields_of_a_models_schema_are_checked(spark):
+    schema = RequestSchema().covering(["id_07", "id_23_map", "card5_freq", "uid_cnt_1h", "card1_te"])
+    assert set(schema.fields) - set(RequestSchema().fields) == {"id_07", "id_23", "card5"}
+    payload = request('"c1":"wrong","id_07":"wrong","id_23":5,"card5":[]')
+    assert check_requests(feed(spark, "score_requests", [payload]), schema).select("errors.field").first()[0] == [
+        *("card5", "id_07", "id_23")
+    ]

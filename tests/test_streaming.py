@@ -1,161 +1,29 @@
-"""The requests and labels here are made up for the tests."""
+"""The labels and predictions here are made up for the tests."""
 
-import json
-import random
-import time
 from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
-from tests.forests import tiny_model
-from tests.payments import SCHEMA, history_of, make_payments, position
-from tests.support import assert_fields, assert_same_table, at, data_dir, keyed, run_sql
+from tests.support import Inbox, assert_same_table, at, data_dir, keyed, run_sql, run_twice
 from txrisk.models.registry import Registry
-from txrisk.operators.entity_state import relevant_past
 from txrisk.plans.series import performance_at, presented
 from txrisk.queries import inputs, streams_sql
-from txrisk.schema import HISTORY_FEATURES, TABLE_SCHEMAS
+from txrisk.schema import TABLE_SCHEMAS
 from txrisk.session import records, small_frame
 from txrisk.sources.logs import append_once, read_log
 from txrisk.streaming import dashboards, series
 from txrisk.streaming.labels import OutcomeTable, start_label_intake
-from txrisk.streaming.replay import Replay, backfill
-from txrisk.streaming.requests import SET_ASIDE_SCHEMA, FeatureState
-from txrisk.streaming.runner import Batch, read_stream
-from txrisk.streaming.scoring import ScoringStream
+from txrisk.streaming.runner import Batch
 from txrisk.streaming.upsert import LatestRows, UpsertTable
 
-DAY = 86_400
-
-
-def as_requests(spark, payments: list[dict], first_id: int = 0):
-    rows = [(number, at(number // 3), json.dumps(payment)) for number, payment in enumerate(payments, first_id)]
-    return small_frame(spark, rows, TABLE_SCHEMAS["score_requests"])
-
-
-def payment(number: int, dt: int, **fields) -> dict:
-    return dict(transaction_id=number, transaction_dt=dt, transaction_amt=10.0, card1=1, product_cd="W", **fields)
-
-
-def test_online_features_equal_brute_force_over_the_accepted_requests(spark, tmp_path, any_size):
-    draw, payments = random.Random(5), sorted(make_payments(360, seed=5), key=position)
-    history, feed = payments[:90], payments[90:]
-    for stray in [*draw.sample(payments[:240], 25), {"card1": 7}, {}]:
-        feed.insert(draw.randrange(150, len(feed)), stray)
-    feed.append(feed[0] | {"transaction_dt": 90 * DAY})
-
-    emitted, aside = {}, str(tmp_path / "aside")
-    FeatureState(spark, str(tmp_path / "state")).warm(records(spark, history, SCHEMA))
-    for number, (start, end) in enumerate([(0, 40), (40, 190), (190, 220), (220, len(feed))]):
-        FeatureState(spark, str(tmp_path / "state")).take_requests(
-            as_requests(spark, feed[start:end], start),
-            Batch("test", number),
-            aside,
-            lambda rows, _: emitted.update(keyed(rows.select("request_id", *HISTORY_FEATURES), "request_id")),
-        )
-
-    statuses = dict(read_log(spark, aside, SET_ASIDE_SCHEMA).select("request_id", "status").collect())
-    assert set(statuses.values()) == {"invalid", "late"} and len(statuses) + len(emitted) == len(feed)
-    for number, request in enumerate(feed):
-        if "transaction_id" not in request:
-            assert statuses[number] == "invalid"
-        elif any(seen["card1"] == request["card1"] and position(seen) >= position(request) for seen in history):
-            assert statuses[number] == "late"
-        else:
-            assert_fields(emitted[number], history_of(request, history))
-            history.append(request)
-
-
-def test_old_events_are_folded_and_warming_twice_counts_once(spark, tmp_path):
-    state = FeatureState(spark, str(tmp_path))
-    for _ in range(2):
-        state.warm(records(spark, [payment(day, day * DAY, device_info="phone") for day in range(30)], SCHEMA))
-    assert sorted(row.n for row in state.tables.read("events").collect()) == [1] * 8 + [22]
-    user = keyed(state.entities(), "entity_kind")["uid"]
-    assert_fields(user, {"n_seen": 30, "n_recent": 8, "oldest_recent_dt": 22 * DAY, "devices": ["phone"]})
-
-
-def test_an_update_expires_its_own_card_and_leaves_other_buckets_unread(spark, tmp_path):
-    history = spark.range(50_000).selectExpr(
-        *("id AS transaction_id", "id div 10000 AS transaction_dt", "id % 10000 AS card1", "10d AS transaction_amt"),
-        *("double(NULL) AS addr1", "double(NULL) AS d1"),
-    )
-    FeatureState(spark, str(tmp_path)).warm(history)
-    own = spark.sql("SELECT pmod(xxhash64(1L), 8)").first()[0]
-    # The other buckets' files are corrupted on purpose, so that any read of them fails.
-    for part in tmp_path.glob(f"events/bucket=[!{own}]/*/*.parquet"):
-        part.write_bytes(b"unreadable")
-    for day in (30, 60, 61):
-        state, arriving = FeatureState(spark, str(tmp_path)), records(spark, [payment(10**6 + day, day * DAY)], SCHEMA)
-        state.take_payments(arriving, Batch("test", day), lambda rows, _: rows.collect())
-    assert sorted(row.n for row in state.tables.read("events", arriving).where("card1 = 1").collect()) == [1, 1, 6]
-    assert state.entities().where("entity_key = '1'").select("n_seen", "n_recent").collect() == [(8, 2)]
-    assert state.entities().count() == 20_000 and len(list(tmp_path.glob("events/*/turn=*"))) == 9
-
-
-def test_a_stale_payment_of_another_card_does_not_enlarge_the_past(spark, tmp_path):
-    state, fresh = FeatureState(spark, str(tmp_path)), payment(9_000, 7 * DAY)
-    state.warm(records(spark, [payment(number, 600 * number) for number in range(1_000)], SCHEMA))
-    arriving = records(spark, [fresh, payment(9_001, 0) | {"card1": 2}], SCHEMA)
-    assert relevant_past(state.tables.read("events"), arriving).count() <= 7
-
-
-@pytest.fixture
-def service(spark, tmp_path):
-    """A registry with one model, and a function that delivers payments and lets a scoring stream catch up."""
-    registry, state = Registry(spark, str(tmp_path / "models")), FeatureState(spark, str(tmp_path / "state"))
-    registry.register(tiny_model(spark), at(-60))
-    scoring = ScoringStream(registry, state, str(tmp_path / "log"), str(tmp_path / "aside"))
-    inbox = read_stream(spark, str(tmp_path / "inbox"), TABLE_SCHEMAS["score_requests"])
-
-    def deliver(*numbers: int) -> dict:
-        if numbers:
-            requests = as_requests(spark, [payment(number, 60 * number) for number in numbers], numbers[0])
-            append_once(requests, str(tmp_path / "inbox"), str(numbers[0]))
-        scoring.start(inbox, str(tmp_path / "checkpoint")).awaitTermination()
-        return keyed(scoring.predictions())
-
-    return registry, state, deliver
-
-
-def test_a_crash_between_log_and_state_loses_and_doubles_nothing(service, monkeypatch):
-    _, state, deliver = service
-    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
-        broken.setattr(state.tables, "merge", None)
-        deliver(0, 1)
-    logged = deliver(2)
-    assert [logged[number]["activity"]["card1_n_prev"] for number in range(3)] == [0, 1, 2]
-    assert [logged[number]["decision"] for number in range(3)] == ["approve", "review", "review"]
-    assert logged[2]["reasons"] == [{"feature": "card1_cnt_1h", "feature_value": 2, "contribution": 1.5}]
-    assert logged[2]["features"][:2] == [10, 2] and logged[2]["latency_ms"] > 0
-
-
-def test_a_slow_feature_lookup_shows_in_the_logged_latency(service, monkeypatch):
-    _, state, deliver = service
-    read, began = state.tables.read, time.time()
-    monkeypatch.setattr(state.tables, "read", lambda *arguments: time.sleep(4) or read(*arguments))
-    assert 4_000 < deliver(0)[0]["latency_ms"] < 1_000 * (time.time() - began)
-
-
-def test_a_promoted_model_serves_as_soon_as_it_can_be_loaded(spark, service):
-    registry, _, deliver = service
-    registry.record_run({"challenger_version": "2", "run_at": at(1), "decision": "PROMOTED"})
-    deliver(2, 3)
-    registry.register(tiny_model(spark, offset=1.0), at(1))
-    logged = deliver(4)
-    assert [(row["model_version"], row["activity"]["card1_n_prev"]) for _, row in sorted(logged.items())] == [
-        *(("1", 0), ("1", 1), ("2", 2))
-    ]
-
 
 def test_rejected_posts_are_quarantined_with_their_errors(spark, tmp_path):
     good, bad = '{"labels": [{"transaction_id": 4, "is_fraud": 1}]}', '{"labels": [{"is_fraud": 1}]}'
     posts = [(1, at(0), good), (2, at(1), bad)]
-    feed = Replay(small_frame(spark, posts, TABLE_SCHEMAS["label_posts"]), "post_id")
+    feed = Inbox(small_frame(spark, posts, TABLE_SCHEMAS["label_posts"]), "post_id = 2", tmp_path / "posts")
     log, quarantine, checkpoint = (str(tmp_path / name) for name in ("log", "quarantine", "checkpoint"))
-    backfill(lambda rows: start_label_intake(rows, log, quarantine, checkpoint), feed)
+    run_twice(lambda rows: start_label_intake(rows, log, quarantine, checkpoint), feed)
     assert list(keyed(read_log(spark, log, TABLE_SCHEMAS["label_log"]))) == [4]
     (rejected,) = read_log(spark, quarantine, "post_id bigint", extra_columns=True).collect()
     assert (rejected.post_id, rejected.errors[0].field) == (2, "labels[0].transaction_id")
@@ -197,11 +65,11 @@ def test_a_stream_with_a_new_checkpoint_replaces_the_rows_of_its_predecessor(spa
     assert [row.source for row in table.read().collect()] == ["new"]
 
 
-def out_of_order(log, stamp: str) -> Replay:
-    """Two instalments: the second has the end of the log, and stragglers from all but its beginning."""
+def out_of_order(log, stamp: str, folder: Path) -> Inbox:
+    """The second delivery has the end of the log, and stragglers from all but its beginning."""
     early, late = log.selectExpr(f"percentile_approx(unix_micros({stamp}), array(0.4, 0.8))").collect()[0][0]
     straggles = f"unix_micros({stamp}) > {late} OR unix_micros({stamp}) > {early} AND hash({stamp}) % 4 = 0"
-    return Replay(log, f"int({straggles})", [1])
+    return Inbox(log, straggles, folder / stamp)
 
 
 def assert_final(result, statement: str) -> None:
@@ -209,18 +77,18 @@ def assert_final(result, statement: str) -> None:
 
 
 @pytest.fixture
-def predictions(spark):
-    return out_of_order(inputs.prediction_log(spark, data_dir("sf0.01")), "logged_at")
+def predictions(spark, tmp_path):
+    return out_of_order(inputs.prediction_log(spark, data_dir("sf0.01")), "logged_at", tmp_path)
 
 
 @pytest.fixture
-def labels(spark):
-    return out_of_order(inputs.label_log(spark, data_dir("sf0.01")), "received_at")
+def labels(spark, tmp_path):
+    return out_of_order(inputs.label_log(spark, data_dir("sf0.01")), "received_at", tmp_path)
 
 
 def test_counters_take_late_rows_and_survive_a_repeated_batch(predictions, tmp_path):
     board = dashboards.Dashboard(dashboards.DECISION_RATES, predictions.stream, str(tmp_path / "panes"))
-    for number in predictions.instalments:
+    for number in (0, 1):
         predictions.deliver(number)
         board.start(str(tmp_path / "checkpoint")).awaitTermination()
         # Without its commit mark, Spark runs the last micro-batch again on the next start.
@@ -231,13 +99,13 @@ def test_counters_take_late_rows_and_survive_a_repeated_batch(predictions, tmp_p
 
 def test_outcomes_do_not_depend_on_arrival_order(spark, predictions, labels, tmp_path):
     outcomes = OutcomeTable(spark, str(tmp_path / "outcomes"))
-    backfill(partial(outcomes.start, checkpoint=str(tmp_path / "checkpoint")), predictions, labels)
-    assert_final(outcomes.read(), streams_sql.STREAM_LABEL_UPSERT)
+    run_twice(partial(outcomes.start, checkpoint=str(tmp_path / "checkpoint")), predictions, labels)
+    assert_final(outcomes.read().drop("transaction_dt"), streams_sql.STREAM_LABEL_UPSERT)
 
 
 def test_late_predictions_revise_earlier_drift_checks(spark, predictions, tmp_path):
     checks = series.drift_series(predictions.stream, Registry(spark, data_dir("sf0.01")), str(tmp_path / "series"))
-    backfill(lambda _: checks.start(str(tmp_path / "checkpoint")), predictions)
+    run_twice(lambda _: checks.start(str(tmp_path / "checkpoint")), predictions)
     assert_final(checks.read(), streams_sql.STREAM_DRIFT_SERIES)
     assert checks.latest().collect() == [max(checks.read().collect())]
 
@@ -250,15 +118,15 @@ def test_a_series_read_from_its_horizon_equals_one_read_whole(spark, tmp_path):
     entries = [logged(n, n, n) for n in range(1_200)] + [logged(n, 1_400, 0) for n in range(380, 1_200)]
     log = records(spark, [record | {"decision": "review"} for record in entries], TABLE_SCHEMAS["prediction_log"])
     labels = log.selectExpr("transaction_id", "bigint(transaction_id % 7 = 0) AS is_fraud", "logged_at AS received_at")
-    cut = [int(at(600).timestamp())]
-    feeds = Replay(log, "unix_seconds(logged_at)", cut), Replay(labels, "unix_seconds(received_at)", cut)
+    stamped = {"logged_at": log, "received_at": labels}
+    feeds = [Inbox(rows, f"{stamp} >= '{at(600)}'", tmp_path / stamp) for stamp, rows in stamped.items()]
     figures = series.performance_series(*(feed.stream for feed in feeds), str(tmp_path / "series"), window=250)
-    backfill(lambda *_: figures.start(str(tmp_path / "checkpoint")), *feeds)
+    run_twice(lambda *_: figures.start(str(tmp_path / "checkpoint")), *feeds)
     whole = performance_at(log, labels, [int(at(300 * step).timestamp()) for step in range(1, 6)], window=250)
     assert_same_table(figures.read().toArrow(), presented(whole).toArrow())
 
 
 def test_late_rows_revise_earlier_performance(predictions, labels, tmp_path):
     figures = series.performance_series(predictions.stream, labels.stream, str(tmp_path / "series"))
-    backfill(lambda *_: figures.start(str(tmp_path / "checkpoint")), predictions, labels)
+    run_twice(lambda *_: figures.start(str(tmp_path / "checkpoint")), predictions, labels)
     assert_final(figures.read(), streams_sql.STREAM_PERFORMANCE_SERIES)

@@ -6,6 +6,7 @@ import logging
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import UTC, datetime
 from functools import partial
 from importlib import import_module
 from typing import NamedTuple
@@ -28,11 +29,11 @@ from txrisk.plans.service import CHECK_EVERY, Service
 from txrisk.plans.workspace import Workspace
 from txrisk.schema import TABLE_SCHEMAS, model_features, vendor_inputs
 from txrisk.session import build_session
+from txrisk.sources.buckets import SLICE, read_bucketed
 from txrisk.streaming import dashboards, series
 from txrisk.streaming.labels import OutcomeTable, start_label_intake
-from txrisk.streaming.requests import FeatureState
-from txrisk.streaming.runner import read_stream
-from txrisk.streaming.scoring import ScoringStream
+from txrisk.streaming.runner import catch_up, read_stream
+from txrisk.streaming.scoring import RELOAD_SCHEMA
 
 
 class Option(NamedTuple):
@@ -75,8 +76,12 @@ def _model(spark: SparkSession, space: Workspace, version: str | None) -> Model:
     return registry.load(version or registry.champion())
 
 
+def _payments(spark: SparkSession, space: Workspace) -> DataFrame:
+    return spark.read.parquet(space.transactions).drop(SLICE)
+
+
 def _evidence(spark: SparkSession, space: Workspace) -> retraining.Evidence:
-    payments, bounds = spark.read.parquet(space.transactions), preparation.load_bounds(spark, space.bounds)
+    payments, bounds = _payments(spark, space), preparation.load_bounds(spark, space.bounds)
     return retraining.Evidence(payments, bounds.live_start, space.prediction_log(spark), space.label_log(spark))
 
 
@@ -135,7 +140,7 @@ def select(spark, space, **limits):
 @job("transactions", "features")
 def features(spark, space):
     """Build the offline feature table."""
-    preparation.build_features(spark.read.parquet(space.transactions), space.features)
+    preparation.build_features(read_bucketed(spark, space.transactions), space.features)
 
 
 @job("features", "bounds", "training", feature_list=Option("a JSON file that lists the inputs", required=True))
@@ -157,16 +162,16 @@ def train(spark, space, sample, trials, round_cap, feature_list):
     """Train, calibrate, price and explain a model, then register it."""
     rows = spark.read.parquet(space.features)
     if feature_list:
-        names = FeatureList.load(spark, feature_list).servable_names()
+        inputs = FeatureList.load(spark, feature_list)
     else:
-        names = model_features(preparation.load_vendor_columns(spark, space.selection))
+        inputs = model_features(preparation.load_vendor_columns(spark, space.selection))
     run = training.train_and_publish(
         sample_cards(rows) if sample else rows,
         preparation.load_bounds(spark, space.bounds),
-        names,
+        inputs,
         Registry(spark, space.registry),
         space.training,
-        Budget(round_cap=round_cap, trials=trials, trial_round_cap=round_cap),
+        Budget(round_cap=round_cap, trials=trials),
     )
     return {"model_version": run.model.version, **run.model.notes}
 
@@ -201,24 +206,26 @@ def export(spark, space, shift_from):
     preparation.export_requests(live, space.exported, vendor_inputs(vendor_columns))
 
 
-@job("transactions", "bounds", "state", until=Option("the cut-off event time; the live start by default", kind=int))
+@job(
+    *("transactions", "bounds", "state", "checkpoints"),
+    until=Option("the cut-off event time; the live start by default", kind=int),
+)
 def warm(spark, space, until):
     """Replace the online feature state by all history before a time."""
     until = preparation.load_bounds(spark, space.bounds).live_start if until is None else until
-    FeatureState(spark, space.state).warm(spark.read.parquet(space.transactions).where(f"transaction_dt < {until}"))
+    space.feature_state(spark).warm(_payments(spark, space).where(f"transaction_dt < {until}"))
 
 
 @job(
-    *("requests", "registry", "state", "predictions", "set_aside", "checkpoints"),
+    *("requests", "registry", "state", "predictions", "set_aside", "reloads", "checkpoints"),
     version=VERSION,
     feed_format=FEED_FORMAT,
     interval=INTERVAL,
 )
 def serve(spark, space, version, feed_format, interval):
     """Score the request feed into the prediction log."""
-    registry, state = Registry(spark, space.registry), FeatureState(spark, space.state)
-    scoring = ScoringStream(registry, state, space.predictions, space.set_aside, version)
-    _watch([scoring.start(_requests(spark, space, feed_format), f"{space.checkpoints}/scoring", interval)])
+    scoring = space.scoring(Registry(spark, space.registry), version)
+    (_watch if interval else catch_up)(scoring.start(_requests(spark, space, feed_format), interval))
 
 
 @job("label_posts", "labels", "quarantine", "checkpoints", feed_format=FEED_FORMAT, interval=INTERVAL)
@@ -229,7 +236,7 @@ def labels(spark, space, feed_format, interval):
 
 
 @job(
-    *("requests", "predictions", "labels", "registry", "dashboards", "checkpoints"),
+    *("requests", "predictions", "reloads", "labels", "registry", "dashboards", "checkpoints"),
     feed_format=FEED_FORMAT,
     interval=INTERVAL,
     max_delay=Option("a watermark for the counters, such as '7 days'; by default no row is too late"),
@@ -239,8 +246,10 @@ def track(spark, space, feed_format, interval, max_delay):
     registry = Registry(spark, space.registry)
     log = read_stream(spark, space.predictions, registry.log_schema())
     received = read_stream(spark, space.labels, TABLE_SCHEMAS["label_log"])
+    serving = dashboards.serving_events(log, read_stream(spark, space.reloads, RELOAD_SCHEMA))
     panels = {
         "decision_rates": (dashboards.DECISION_RATES, log),
+        "model_reloads": (dashboards.MODEL_RELOADS, serving),
         "score_histogram": (dashboards.SCORE_HISTOGRAM, log),
         "bucket_quantiles": (dashboards.BUCKET_QUANTILES, log),
         "label_rate": (dashboards.LABEL_RATE, received),
@@ -258,8 +267,12 @@ def track(spark, space, feed_format, interval, max_delay):
 def drift(spark, space, version, window):
     """Check the latest predictions for drift."""
     registry = Registry(spark, space.registry)
-    logs = space.prediction_log(spark, registry), space.label_log(spark)
-    return monitoring.check_drift(*logs, registry, space.drift_reports, version, DriftRules(window=window))
+    outcomes = space.current_outcomes(
+        read_stream(spark, space.predictions, TABLE_SCHEMAS["prediction_log"]),
+        read_stream(spark, space.labels, TABLE_SCHEMAS["label_log"]),
+    )
+    log, rules = space.partitioned_log(registry), DriftRules(window=window)
+    return monitoring.check_recent_drift(log, outcomes, registry, space.drift_reports, version, rules)
 
 
 @job(
@@ -280,9 +293,12 @@ def retrain(spark, space, trigger, round_cap):
 )
 def monitor(spark, space, auto_retrain, window, round_cap):
     """Check for drift and decide whether to retrain."""
-    start = partial(retrain, spark, space, round_cap=round_cap) if auto_retrain else None
-    summary = drift(spark, space, None, window)
-    return monitoring.consider_retraining(summary, Registry(spark, space.registry), start_retraining=start)
+    summary, registry = drift(spark, space, None, window), Registry(spark, space.registry)
+
+    def start(trigger: str) -> dict:
+        return retraining.retrain(_evidence(spark, space), registry, trigger, Budget(round_cap), drift=summary)
+
+    return monitoring.consider_retraining(summary, registry, start_retraining=start if auto_retrain else None)
 
 
 @job("features", "predictions", "registry", "skew_report", version=VERSION)
@@ -294,22 +310,22 @@ def skew(spark, space, version):
 
 @job(
     *("transactions", "bounds", "registry", "requests", "label_posts", "state", "predictions", "set_aside"),
-    *("labels", "quarantine", "drift_reports", "checkpoints"),
+    *("reloads", "labels", "quarantine", "drift_reports", "checkpoints"),
     feed_format=FEED_FORMAT,
     interval=INTERVAL,
     round_cap=ROUND_CAP,
 )
 def loop(spark, space, feed_format, interval, round_cap):
     """Score, take in labels, check drift every five minutes, and retrain on drift or weekly."""
-    payments, bounds = spark.read.parquet(space.transactions), preparation.load_bounds(spark, space.bounds)
+    payments, bounds = _payments(spark, space), preparation.load_bounds(spark, space.bounds)
     service = Service(space, Registry(spark, space.registry), payments, bounds.live_start, Budget(round_cap))
     feeds = _requests(spark, space, feed_format), _label_posts(spark, space, feed_format)
     if not interval:
         return service.catch_up(*feeds)
-    streams = [*service.start_streams(*feeds, interval), service.start_checks(f"{CHECK_EVERY.seconds} seconds")]
+    streams = service.start(*feeds, interval)
     while True:
         _watch(streams, CHECK_EVERY.total_seconds())
-        logging.getLogger(__name__).info("%s", service.cycle(always_count=False)["run"])
+        logging.getLogger(__name__).info("%s", service.settle(datetime.now(UTC)))
 
 
 @job(

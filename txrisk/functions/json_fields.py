@@ -4,6 +4,8 @@ from txrisk.functions.sql import let
 from txrisk.functions.sql import text as literal
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"^(-?)(\d+)(?:[.](\d+))?(?:[eE]([+-]?\d+))?\z"
 
 
 def parse_object(text: str, fields: str, result: str = "_body") -> str:
@@ -24,11 +26,10 @@ def without_nested_members(text: str, depth: int = 16) -> str:
 
     A variant cannot hold an object that repeats a key, though an empty one is just as wrong for a plain field.
     """
-    string = r'"(?:[^"\\]++|\\.)*+"'
-    members = rf'(?:[^{{}}"]++|{string})*+'
+    members = rf'(?:[^{{}}"]++|{_STRING})*+'
     for _ in range(depth):
-        members = rf'(?:[^{{}}"]++|{string}|\{{{members}\}})*+'
-    pattern = literal(rf"(^\s*+\{{|{string})|(\{{){members}(\}})")
+        members = rf'(?:[^{{}}"]++|{_STRING}|\{{{members}\}})*+'
+    pattern = literal(rf"(^\s*+\{{|{_STRING})|(\{{){members}(\}})")
     return parse_object(text, "_unused string", f"regexp_replace({text}, {pattern}, '$1$2$3')")
 
 
@@ -46,12 +47,29 @@ def as_number(variant: str) -> str:
     return f"try_cast({_digits(variant)} AS double)"
 
 
-def as_whole(variant: str) -> str:
-    """The value as a 64-bit integer (12.0 is one), exact beyond 2^53; null if it is none."""
-    # Wholeness is tested before any cast can round: on the digits, or on the double that an exponent stands for.
-    is_whole = "IF(contains(_text, 'E'), try_cast(_text AS double) % 1 = 0, _text RLIKE '^-?[0-9]+([.]0+)?$')"
-    whole = "try_cast(try_cast(_text AS decimal(38, 0)) AS bigint)"
-    return let("_text", _digits(variant), f"IF({is_whole}, {whole}, NULL)")
+def as_written(text: str, fields: str) -> str:
+    """The string ``fields`` of a JSON object, in which every number appears with the digits that it was sent with."""
+    next_number = literal(rf'\G((?:{_STRING}|[^"\d-]++)*+)([\d-][\d.eE+-]*+)')
+    return f"""from_json(regexp_replace({text}, {next_number}, '$1"$2"'), '{fields}')"""
+
+
+def is_rounded(variant: str) -> str:
+    """Whether the parser made a double of the value, as it does with exponents and with more than 38 digits."""
+    return f"schema_of_variant({variant}) = 'DOUBLE'"
+
+
+def as_whole(variant: str, written: str) -> str:
+    """The value as a 64-bit integer (12.0 and 1e3 are), exact beyond 2^53; null if it is none.
+
+    Wholeness is judged on digits. ``written`` has those of a value that :func:`is_rounded`, and is used only then.
+    """
+    sign, units, fraction, exponent = (f"regexp_extract(_text, {literal(_NUMBER)}, {no})" for no in range(1, 5))
+    zeros = f"IF({exponent} = '', 0L, try_cast({exponent} AS int)) + length({units}) - length(_figures)"
+    shifted = f"""CASE WHEN {units} = '' THEN NULL WHEN _figures = '' THEN 0L
+        WHEN {zeros} BETWEEN 0 AND 18 THEN try_cast({sign} || _figures || repeat('0', int({zeros})) AS bigint) END"""
+    general = let("_figures", f"trim(TRAILING '0' FROM {units} || {fraction})", shifted)
+    digits = f"IF({is_rounded(variant)}, {written}, {_digits(variant)})"
+    return let("_text", digits, f"coalesce(try_cast(_text AS bigint), {general})")
 
 
 def as_text(variant: str) -> str:

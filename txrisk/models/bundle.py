@@ -1,17 +1,18 @@
 """A deployable model: everything between a row of the feature table and a decision."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.functions.policy import Thresholds
-from txrisk.models.boosting import TreeSettings
 from txrisk.models.calibration import Calibration
 from txrisk.models.forest import Forest
+from txrisk.models.growing import TreeSettings
 from txrisk.models.scoring import probability, with_margin, with_reasons
 from txrisk.operators.encoding import Encoders
-from txrisk.operators.features import feature_vectors, vector_columns
+from txrisk.operators.features import feature_vectors, vector_columns, with_value_maps
+from txrisk.operators.feeds import STANDARD_REQUESTS, RequestSchema
 from txrisk.operators.ordered import percentiles
 from txrisk.schema import TABLE_SCHEMAS
 from txrisk.sources import files
@@ -21,6 +22,8 @@ REFERENCE_ROWS = 20_000
 
 @dataclass(frozen=True)
 class Model:
+    """``value_maps`` replace the fixed flag codes. ``requests`` has the fields to check even if no feature uses them."""
+
     version: str
     forest: Forest
     encoders: Encoders
@@ -30,14 +33,20 @@ class Model:
     monitor_columns: tuple[str, ...] = ()
     latency_p95_ms: float = 0.0
     notes: dict = field(default_factory=dict)
+    value_maps: Mapping[str, Mapping[str, int]] = field(default_factory=dict)
+    requests: RequestSchema = STANDARD_REQUESTS
 
     @property
     def feature_names(self) -> tuple[str, ...]:
         return self.forest.feature_names
 
+    @property
+    def request_schema(self) -> RequestSchema:
+        return self.requests.covering(self.feature_names)
+
     def vectors(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``keep`` and the model's input vector for each row of a feature table."""
-        return feature_vectors(features, self.feature_names, self.encoders, keep)
+        return feature_vectors(with_value_maps(features, self.value_maps), self.feature_names, self.encoders, keep)
 
     def score(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``keep``, ``raw_score``, ``score`` and ``decision`` for each row of a feature table."""
@@ -82,6 +91,8 @@ class Model:
             "latency_p95_ms": self.latency_p95_ms,
             **asdict(self.settings),
             "notes": self.notes,
+            "value_maps": self.value_maps,
+            "request_schema": asdict(self.request_schema),
         }
 
     @classmethod
@@ -97,6 +108,7 @@ class Model:
             monitor_columns=tuple(about["monitor_columns"]),
             latency_p95_ms=about["latency_p95_ms"],
             notes=about.get("notes", {}),
+            **inputs_among(about),
         )
 
     def save(self, folder: str) -> None:
@@ -114,3 +126,10 @@ class Model:
         nodes = spark.read.schema(TABLE_SCHEMAS["model_nodes"]).parquet(f"{folder}/nodes")
         codes = spark.read.schema(TABLE_SCHEMAS["model_encoders"]).parquet(f"{folder}/encoders")
         return cls.assemble(about, nodes, codes)
+
+
+def inputs_among(about: dict) -> dict:
+    """The fields ``value_maps`` and ``requests`` of the model with the description ``about``."""
+    fields = about.get("request_schema", asdict(STANDARD_REQUESTS))
+    schema = RequestSchema(tuple(fields["numbers"]), tuple(fields["texts"]))
+    return {"value_maps": about.get("value_maps", {}), "requests": schema}

@@ -36,6 +36,12 @@ class Term(NamedTuple):
     end: int | None
 
 
+def champion_before(terms: list[Term], second: int) -> str:
+    """The version that served last before an epoch second."""
+    founder, *promoted = terms
+    return next((term for term in reversed(promoted) if term.start < second * 1_000_000), founder).version
+
+
 def champion_terms(versions: DataFrame, runs: DataFrame) -> DataFrame:
     """The first registered version serves from its registration, every promoted one from its run."""
     founder = versions.orderBy("registered_at").limit(1)
@@ -117,6 +123,13 @@ class Registry:
         registered = self.table("model_versions").selectExpr("unix_micros(registered_at)", "model_version")
         return [version for _, version in sorted(registered.collect())]
 
+    def unjudged(self, registered_at: datetime) -> str | None:
+        """The challenger that a run registered at that moment without recording its decision, if any."""
+        judged = self.table("retrain_runs").selectExpr("challenger_version AS model_version")
+        same_time = self.table("model_versions").where(F.col("registered_at") == registered_at)
+        found = same_time.join(judged, "model_version", "left_anti").select("model_version").collect()
+        return next((version for (version,) in found if version != self.terms()[0].version), None)
+
     def log_schema(self) -> str:
         """The columns of a prediction log, with every feature that a registered version monitors."""
         monitored = self.table("model_versions").selectExpr("explode(monitor_columns)").distinct().collect()

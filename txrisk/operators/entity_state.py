@@ -1,10 +1,4 @@
-"""What the scoring stream remembers of cards and pseudo-users, as a table of events.
-
-A pseudo-user's events within seven days of its latest one keep their own times. Older ones are summed into
-one event per device and email domain, which preserves lifetime totals and the values it has used. A card's
-state is the sum of its pseudo-users'. Being rows, not one value per key, the state of even the busiest
-card is spread over many tasks.
-"""
+"""The batch side of the streams' memory: what enters it, and which requests come too late for it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,94 +6,45 @@ from pyspark.sql import functions as F
 from txrisk.operators.history import AMOUNT_SUM, SQUARE_SUM, as_events
 from txrisk.operators.hot_keys import salted_lookup
 from txrisk.operators.ordered import running_totals
-from txrisk.schema import RETENTION_SECONDS, WINDOWS
-from txrisk.session import broadcast_bytes
-from txrisk.sources.scratch import materialize
+from txrisk.schema import RETENTION_SECONDS
 
-ENTITY_SCHEMA = """card1 bigint, entity_kind string, entity_key string, n_seen bigint, amt_sum double, amt_sumsq double,
-    last_dt bigint, n_recent bigint, amt_recent double, oldest_recent_dt bigint, devices array<string>,
-    emails array<string>"""
+SEED_SCHEMA = f"""entity_key string, card1 bigint, device string, email string, transaction_dt bigint, n bigint,
+    amt {AMOUNT_SUM}, amt_sq {SQUARE_SUM}, transaction_id bigint"""
 
 _POSITION = "struct(transaction_dt, transaction_id)"
-_IS_RECENT = f"transaction_dt >= last_dt - {RETENTION_SECONDS}"
 
-# An upper bound on a broadcast entry for a card or pseudo-user, whose keys are made of three numbers.
-_KEY_BYTES = 128
 
+def entity_cells(payments: DataFrame) -> DataFrame:
+    """Each payment once for its card and once for its pseudo-user, which alone keeps devices and email domains."""
+    both = as_events(payments).selectExpr("*", "explode(array_compact(array(string(card1), uid))) AS entity_key")
+    used = (f"IF(entity_key = uid, {kind}, NULL) AS {kind}" for kind in ("device", "email"))
+    return both.selectExpr("entity_key", "card1", *used, "transaction_dt", "n", "amt", "amt_sq")
 
-def _with_last_time(events: DataFrame, key: str) -> DataFrame:
-    latest = events.groupBy(key).agg(F.expr("max(transaction_dt) AS last_dt"))
-    return salted_lookup(events, latest, key, _POSITION)
 
+def _retained(cells: DataFrame) -> DataFrame:
+    """Sum cells by second within seven days of their entity's latest. Older ones stay apart only by device and email."""
 
-def _fold(events: DataFrame, *apart: str) -> DataFrame:
-    """Sum the events that agree in entity, device, email and the expressions ``apart``, at their last position."""
-    return (
-        events.groupBy("card1", "uid", "device", "email", *map(F.expr, apart))
-        .agg(
-            F.expr(f"max({_POSITION}) AS position"),
-            F.expr("sum(n) AS n"),
-            F.expr(f"CAST(sum(amt) AS {AMOUNT_SUM}) AS amt"),
-            F.expr(f"CAST(sum(amt_sq) AS {SQUARE_SUM}) AS amt_sq"),
+    def summed(rows: DataFrame, apart: str) -> DataFrame:
+        return (
+            rows.groupBy("entity_key", "card1", "device", "email", F.expr(apart).alias("_apart"))
+            .agg(
+                *(F.expr("max(transaction_dt) AS transaction_dt"), F.expr("sum(n) AS n")),
+                F.expr(f"CAST(sum(amt) AS {AMOUNT_SUM}) AS amt"),
+                F.expr(f"CAST(sum(amt_sq) AS {SQUARE_SUM}) AS amt_sq"),
+            )
+            .drop("_apart")
         )
-        .selectExpr("card1", "uid", "position.*", "n", "amt", "amt_sq", "device", "email")
-    )
-
 
-def expire(events: DataFrame) -> DataFrame:
-    """Fold the events that no window can reach any more into their pseudo-user's totals."""
-    return _fold(_with_last_time(events, "uid"), f"IF({_IS_RECENT}, transaction_dt, NULL)")
+    latest = cells.groupBy("entity_key").agg(F.expr("max(transaction_dt) AS last_dt"))
+    dated = salted_lookup(summed(cells, "transaction_dt"), latest, "entity_key", "transaction_dt, device", alike=cells)
+    return summed(dated, f"IF(transaction_dt >= last_dt - {RETENTION_SECONDS}, transaction_dt, NULL)")
 
 
-def relevant_past(events: DataFrame, payments: DataFrame) -> DataFrame:
-    """As much of the stored events as the features of ``payments`` depend on.
-
-    Other cards are dropped, and a card's other pseudo-users count only towards the card. An event keeps
-    its own time only if the far edge of a window of its own card's payments can fall on either side of it.
-    So what is shuffled follows the size of the micro-batch, not the week of traffic behind a busy card.
-    """
-    count = payments.count()
-    if not count:
-        return events.limit(0)
-
-    def mark_arriving(rows: DataFrame, key: str) -> DataFrame:
-        times = (F.min("transaction_dt").alias(f"{key}_first"), F.max("transaction_dt").alias(f"{key}_last"))
-        keys = as_events(payments).groupBy(key).agg(*times, F.lit(True).alias(f"{key}_arrives"))
-        if count * _KEY_BYTES <= broadcast_bytes(events.sparkSession):
-            return rows.join(F.broadcast(keys), key, "left")
-        return salted_lookup(rows, keys, key, _POSITION)
-
-    marked = mark_arriving(mark_arriving(events, "card1").where("card1_arrives"), "uid")
-    blanks = {"uid": "string(card1)", "device": "NULL", "email": "NULL"}
-    pooled = marked.withColumns({name: F.expr(f"IF(uid_arrives, {name}, {blank})") for name, blank in blanks.items()})
-    edges = [(f"card1_first - {span}", f"card1_last - {span}") for span in WINDOWS.values()]
-    near_edge = " OR ".join(f"transaction_dt BETWEEN {first} AND {last}" for first, last in edges)
-    edges_passed = " + ".join(f"int(transaction_dt >= {first})" for first, _ in edges)
-    return materialize(_fold(pooled, edges_passed, f"IF({near_edge}, transaction_dt, NULL)"))
-
-
-def entity_summary(events: DataFrame) -> DataFrame:
-    """One row per card and per pseudo-user: lifetime totals, the last seven days, and the values used."""
-    entities = events.selectExpr("*", "explode(array(string(card1), uid)) AS entity_key")
-    is_user = "entity_kind = 'uid'"
-    return (
-        _with_last_time(entities, "entity_key")
-        .selectExpr("*", "IF(entity_key = uid, 'uid', 'card1') AS entity_kind")
-        .groupBy("card1", "entity_kind", "entity_key")
-        .agg(
-            F.expr("sum(n) AS n_seen"),
-            F.expr("double(sum(amt)) AS amt_sum"),
-            F.expr("double(sum(amt_sq)) AS amt_sumsq"),
-            F.expr("max(transaction_dt) AS last_dt"),
-            F.expr(f"sum(IF({_IS_RECENT}, n, 0)) AS n_recent"),
-            F.expr(f"double(sum(IF({_IS_RECENT}, amt, NULL))) AS amt_recent"),
-            F.expr(f"min(IF({_IS_RECENT}, transaction_dt, NULL)) AS oldest_recent_dt"),
-            *(
-                F.expr(f"IF({is_user}, sort_array(collect_set(IF({is_user}, {kind}, NULL))), NULL) AS {kind}s")
-                for kind in ("device", "email")
-            ),
-        )
-    )
+def seed_rows(payments: DataFrame) -> DataFrame:
+    """What the streams need of a history: its retained cells and, without ``entity_key``, each card's last position."""
+    latest = payments.groupBy("card1").agg(F.expr(f"max({_POSITION}) AS position")).select("card1", "position.*")
+    fronts = latest.selectExpr(*(f"bigint({name}) AS {name}" for name in latest.columns))
+    return _retained(entity_cells(payments)).unionByName(fronts, allowMissingColumns=True)
 
 
 def mark_late(requests: DataFrame, past: DataFrame) -> DataFrame:

@@ -1,17 +1,19 @@
 """The feature table, and the model input vectors made from it."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.payment import flag_code, row_feature_columns
 from txrisk.functions.sql import unfused
 from txrisk.operators.encoding import Encoders, is_encoded, source_column
 from txrisk.operators.history import history_features
+from txrisk.operators.hot_keys import Census, count_keys
 from txrisk.operators.prepare import with_identity
-from txrisk.schema import CATEGORY_COLUMNS, HISTORY_FEATURES, IDENTITY, MAPPED_FEATURES, TRANSACTIONS
+from txrisk.schema import CATEGORY_COLUMNS, EVENT_ORDER, HISTORY_FEATURES, IDENTITY, MAPPED_FEATURES, TRANSACTIONS
 from txrisk.session import broadcast_bytes, shuffle_partitions
+from txrisk.sources.buckets import SLICE
 
 # Raw columns that labels, costs, row features, history or encoders read; the rest only feed the trees.
 _WORKING_COLUMNS = ("transaction_id", "transaction_dt", "transaction_amt", "is_fraud", "d1", *CATEGORY_COLUMNS)
@@ -23,42 +25,49 @@ _HISTORY_ROW_BYTES = 768
 
 
 def feature_table(
-    transactions: DataFrame, identity: DataFrame | None = None, for_inputs: Iterable[str] | None = None
+    transactions: DataFrame,
+    identity: DataFrame | None = None,
+    for_inputs: Iterable[str] | None = None,
+    cards: Census | None = None,
 ) -> DataFrame:
     """All raw columns, the pseudo-user, and the row and history features of every transaction.
 
     History is computed on a few narrow columns, which also carry the identity row as one value, so the hundreds
-    of raw columns meet a single join and are never sorted by card. Filter the result, not the input: later rows
-    need the earlier ones as history.
+    of raw columns meet a single join and are never sorted by card. If the transactions are bucketed by time slice,
+    that join leaves them in place. Filter the result, not the input: later rows need the earlier ones as history.
     A table that is only meant ``for_inputs`` of models has these packed right at the scans.
     """
     if for_inputs is not None:
         names = list(for_inputs)
         transactions = pack_inputs(transactions, names)
         identity = None if identity is None else pack_inputs(identity, names)
-    strategy = _join_strategy(transactions)
-    if identity is None:
-        return with_features(transactions, history_features(transactions, cards=transactions).hint(strategy))
-    devices = identity.selectExpr("transaction_id", "device_info", "struct(* EXCEPT (transaction_id)) AS _identity")
-    history = history_features(with_identity(transactions, devices), cards=transactions, carry=["_identity"])
-    raw = (f"`{name}`" for name in transactions.columns)
-    joined = transactions.join(history.hint(strategy), "transaction_id")
-    return joined.selectExpr(*raw, "_identity.*", *HISTORY_FEATURES, *row_feature_columns())
-
-
-def _join_strategy(transactions: DataFrame) -> str:
+    cards = cards or count_keys(transactions, "card1")
+    is_bucketed = SLICE in transactions.columns
+    place = [SLICE, *EVENT_ORDER] if is_bucketed else ["transaction_id"]
+    payments, carried = transactions, []
+    if identity is not None:
+        devices = identity.selectExpr("transaction_id", "device_info", "struct(* EXCEPT (transaction_id)) AS _identity")
+        payments, carried = with_identity(transactions, devices), ["_identity"]
+    # The keys keep their stored types, since a cast would hide the buckets from the planner.
+    history = history_features(payments, cards=cards, carry=[*place[:-1], *carried])
+    strategy = "merge" if is_bucketed else _join_strategy(transactions.sparkSession, cards.rows)
+    raw = (*(f"`{name}`" for name in transactions.columns if name != SLICE), *(f"{name}.*" for name in carried))
+    return transactions.join(history.hint(strategy), place).selectExpr(*raw, *HISTORY_FEATURES, *row_feature_columns())
+
+
+def _join_strategy(spark: SparkSession, rows: int) -> str:
     """Hash the history where a partition of it is small, and sort both sides otherwise.
 
     Left alone, Spark goes by file sizes and would broadcast raw rows that are forty times as large in memory.
     """
-    spark = transactions.sparkSession
-    partition_bytes = transactions.count() * _HISTORY_ROW_BYTES / shuffle_partitions(spark)
+    partition_bytes = rows * _HISTORY_ROW_BYTES / shuffle_partitions(spark)
     return "shuffle_hash" if partition_bytes <= broadcast_bytes(spark) else "merge"
 
 
-def with_features(payments: DataFrame, history: DataFrame, key: str = "transaction_id") -> DataFrame:
-    """Add the row features and the already computed ``history`` features to ``payments``."""
-    return payments.join(history, key).selectExpr("*", *row_feature_columns())
+def with_value_maps(rows: DataFrame, value_maps: Mapping[str, Mapping[str, int]]) -> DataFrame:
+    """Add the ``<column>_map`` features that ``rows`` can supply and does not have yet."""
+    due = (column for column in value_maps if column in rows.columns and f"{column}_map" not in rows.columns)
+    return rows.selectExpr("*", *(f"{flag_code(column, value_maps[column])} AS {column}_map" for column in due))
 
 
 def _packed_places(rows: DataFrame) -> dict[str, tuple[str, int]]:

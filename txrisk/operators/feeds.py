@@ -4,13 +4,24 @@ These are per-row expressions without a shuffle, so they apply to tables and str
 well over a hundred fields; they travel as one array per kind (whole, number, text), which keeps plans narrow.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from txrisk.functions.json_fields import as_number, as_text, as_whole, is_missing, parse_object, without_nested_members
+from txrisk.functions.json_fields import (
+    as_number,
+    as_text,
+    as_whole,
+    as_written,
+    is_missing,
+    is_rounded,
+    parse_object,
+    without_nested_members,
+)
 from txrisk.functions.sql import let, text_array
-from txrisk.schema import NUMERIC_FIELDS, REQUEST_VENDOR_COLUMNS, TEXT_FIELDS
+from txrisk.schema import ENGINEERED_FEATURES, NUMERIC_COLUMNS, NUMERIC_FIELDS, REQUEST_VENDOR_COLUMNS, TEXT_FIELDS
 
 PRODUCT_CODES = ("W", "C", "R", "H", "S")
 MAX_AMOUNT = 1_000_000
@@ -20,7 +31,6 @@ MAX_LABELS_PER_POST = 10_000
 _WHOLE_FIELDS = ("transaction_id", "transaction_dt", "card1")
 _REQUIRED_FIELDS = (*_WHOLE_FIELDS, "transaction_amt", "product_cd")
 _LABEL_FIELDS = ("transaction_id", "is_fraud", "transaction_dt")
-_DECODERS = {"whole": as_whole, "number": as_number, "text": as_text}
 _TYPE_MESSAGES = {"whole": "must be a whole 64-bit number", "number": "must be a number", "text": "must be a string"}
 
 # Per field, the condition that puts a decoded value out of range, and the message for it.
@@ -38,11 +48,37 @@ def request_fields(vendor_columns: Sequence[str] = REQUEST_VENDOR_COLUMNS) -> li
     return list(dict.fromkeys((*_WHOLE_FIELDS, *NUMERIC_FIELDS, *vendor_columns, *TEXT_FIELDS)))
 
 
-def _by_kind(fields: Sequence[str]) -> Kinds:
-    kinds = {kind: [] for kind in _DECODERS}
-    for name in fields:
-        kinds["whole" if name in _WHOLE_FIELDS else "text" if name in TEXT_FIELDS else "number"].append(name)
-    return kinds
+@dataclass(frozen=True)
+class RequestSchema:
+    """The numeric and text fields that a model reads from a request, besides its id, time and card.
+
+    The defaults are those that are required, or needed for the pseudo-user and the row and history features.
+    """
+
+    numbers: tuple[str, ...] = ("transaction_amt", "addr1", "d1")
+    texts: tuple[str, ...] = ("product_cd", "p_emaildomain", "r_emaildomain", "device_info")
+
+    @property
+    def fields(self) -> tuple[str, ...]:
+        return (*_WHOLE_FIELDS, *self.numbers, *self.texts)
+
+    def covering(self, feature_names: Iterable[str]) -> "RequestSchema":
+        """This schema with the raw columns behind the features added."""
+        known, is_number = {*self.fields, *ENGINEERED_FEATURES, "uid"}, {}
+        for name in feature_names:
+            if (column := re.sub("_(map|freq|te)$", "", name)) not in known:
+                is_number.setdefault(column, column == name or column in NUMERIC_COLUMNS)
+        texts = (column for column in is_number if not is_number[column])
+        return RequestSchema((*self.numbers, *filter(is_number.get, is_number)), (*self.texts, *texts))
+
+    def by_kind(self, fields: Sequence[str] | None = None) -> Kinds:
+        kinds = {kind: [] for kind in _TYPE_MESSAGES}
+        for name in fields or self.fields:
+            kinds["whole" if name in _WHOLE_FIELDS else "text" if name in self.texts else "number"].append(name)
+        return kinds
+
+
+STANDARD_REQUESTS = RequestSchema((), TEXT_FIELDS).covering(request_fields())
 
 
 def _places(kinds: Kinds) -> dict[str, str]:
@@ -77,7 +113,10 @@ def _decode(rows: DataFrame, kinds: Kinds) -> DataFrame:
 
     overflows = "array_max(_usual.ready) = double('inf') OR array_min(_usual.ready) = double('-inf')"
     usual = let("_usual", parsed("payload", "double", "NULL", values["number"]), f"IF({overflows}, NULL, _usual)")
-    typed = {kind: f"transform(_raw.{kind}, _value -> {decode('_value')})" for kind, decode in _DECODERS.items()}
+    sent = as_written("payload", ", ".join(f"{name} string" for name in _WHOLE_FIELDS))
+    whole = as_whole("_value", let("_body", sent, f"CAST({values['whole']} AS array<string>)[_place]"))
+    decoded = {"whole": whole, "number": as_number("_value"), "text": as_text("_value")}
+    typed = {kind: f"transform(_raw.{kind}, (_value, _place) -> {value})" for kind, value in decoded.items()}
     typed["number"] = f"coalesce(_raw.ready, {typed['number']})"
     careful = let("_flat", without_nested_members("payload"), parsed("_flat", "variant", values["number"], "NULL"))
     with_raw = _once(rows, f"coalesce({usual}, {careful})", "_raw")
@@ -88,9 +127,9 @@ def _typed_columns(kinds: Kinds) -> list[str]:
     return [f"_typed.{place} AS {name}" for name, place in _places(kinds).items()]
 
 
-def decode_payloads(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+def decode_payloads(rows: DataFrame, fields: Sequence[str], schema: RequestSchema = STANDARD_REQUESTS) -> DataFrame:
     """Replace ``payload`` by the typed ``fields``; one that is absent or of the wrong type is null."""
-    kinds, others = _by_kind(fields), [name for name in rows.columns if name != "payload"]
+    kinds, others = schema.by_kind(fields), [name for name in rows.columns if name != "payload"]
     return _decode(rows, kinds).selectExpr(*others, *_typed_columns(kinds))
 
 
@@ -118,19 +157,24 @@ def _request_errors(kinds: Kinds) -> str:
     return f"IF(_raw IS NULL, array({_UNREADABLE}), sort_array(array_compact(concat({', '.join(checks)}))))"
 
 
-def check_requests(requests: DataFrame, vendor_columns: Sequence[str] = REQUEST_VENDOR_COLUMNS) -> DataFrame:
+def check_requests(requests: DataFrame, schema: RequestSchema = STANDARD_REQUESTS) -> DataFrame:
     """Add the typed input fields and ``errors``: a ``(field, message, error_type)`` for every bad field."""
-    kinds = _by_kind(request_fields(vendor_columns))
+    kinds = schema.by_kind()
     checked = _once(_decode(requests, kinds), _request_errors(kinds), "errors")
     return checked.selectExpr(*requests.columns, "errors", *_typed_columns(kinds))
 
 
 def check_label_posts(posts: DataFrame) -> DataFrame:
     """Add the typed ``labels`` of each post and its ``errors``; one bad label rejects the whole post."""
-    label = f"struct<{', '.join(f'{name} variant' for name in _LABEL_FIELDS)}>"
-    values = ", ".join(f"{as_whole(f'_label.{name}')} AS {name}" for name in _LABEL_FIELDS)
-    raw = _once(posts, parse_object("payload", f"labels array<{label}>", "_body.labels"), "_raw")
-    typed = _once(raw, f"transform(_raw, _label -> struct({values}))", "labels")
+
+    def labels_as(kind: str) -> str:
+        return f"labels array<struct<{', '.join(f'{name} {kind}' for name in _LABEL_FIELDS)}>>"
+
+    rounded = " OR ".join(is_rounded(f"_label.{name}") for name in _LABEL_FIELDS)
+    values = ", ".join(f"{as_whole(f'_label.{name}', f'_sent[_place].{name}')} AS {name}" for name in _LABEL_FIELDS)
+    raw = _once(posts, parse_object("payload", labels_as("variant"), "_body.labels"), "_raw")
+    sent = f"IF(exists(_raw, _label -> {rounded}), {as_written('payload', labels_as('string'))}.labels, NULL)"
+    typed = _once(raw, let("_sent", sent, f"transform(_raw, (_label, _place) -> struct({values}))"), "labels")
 
     has_time = f"NOT {is_missing('_raw[_place].transaction_dt')}"
     rules = {
@@ -169,6 +213,7 @@ def label_rows(accepted_posts: DataFrame) -> DataFrame:
 def encode_payloads(payments: DataFrame, vendor_columns: Sequence[str] = REQUEST_VENDOR_COLUMNS) -> DataFrame:
     """Id, time, ``n_fields`` and a JSON ``payload`` of the non-null input fields; labels never appear."""
     fields = request_fields(vendor_columns)
-    filled = " + ".join(f"size(array_compact(array({', '.join(names)})))" for names in _by_kind(fields).values())
+    kinds = STANDARD_REQUESTS.by_kind(fields)
+    filled = " + ".join(f"size(array_compact(array({', '.join(names)})))" for names in kinds.values())
     payload = f"to_json(struct({', '.join(fields)}), map('ignoreNullFields', 'true'))"
     return payments.selectExpr("transaction_id", "transaction_dt", f"{filled} AS n_fields", f"{payload} AS payload")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.payment import PSEUDO_USER
 from txrisk.functions.sql import MONEY
-from txrisk.operators.hot_keys import count_keys
+from txrisk.operators.hot_keys import Census, count_keys
 from txrisk.operators.ordered import EARLIER_ROWS, with_range
 from txrisk.schema import EVENT_ORDER, RETENTION_SECONDS, WINDOWS
 from txrisk.session import task_count
@@ -58,19 +58,19 @@ def history_features(
     payments: DataFrame,
     key: str = "transaction_id",
     past: DataFrame | None = None,
-    cards: DataFrame | None = None,
+    cards: DataFrame | Census | None = None,
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """``key``, the ``carry`` expressions and the 24 history features of every payment.
 
     ``key`` identifies a row of ``payments``. ``past`` holds earlier events that count as history but get
-    no row. ``cards`` may name a cheaper table with the same ``card1`` values, used to find hot cards.
+    no row. ``cards`` may name a cheaper table in which to find the hot cards, or be their finished census.
     """
     packed, unpacked = ([f"struct({', '.join(carry)}) AS _carried"], ["_carried.*"]) if carry else ([], [])
     events = as_events(payments, f"{key} AS _key", "transaction_amt", *packed)
     if past is not None:
         events = events.unionByName(past, allowMissingColumns=True)
-    census = count_keys(events if cards is None else cards, "card1")
+    census = cards if isinstance(cards, Census) else count_keys(events if cards is None else cards, "card1")
     is_hot = F.col("card1").isin(list(census.hot)).eqNullSafe(True)
     ordinary = events.where(~is_hot).repartition(task_count(events.sparkSession, census.rows), "card1")
     totals = _window_totals(_window_first_uses(_window_totals(ordinary, "card1")), "uid")

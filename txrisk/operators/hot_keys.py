@@ -1,6 +1,7 @@
 """Finding keys that are too frequent for one task, and joining in spite of them."""
 
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,18 +19,37 @@ class Census(NamedTuple):
     hot: dict
 
 
-def count_keys(rows: DataFrame, key: str) -> Census:
+def count_keys(rows: DataFrame, key: str, unique: Sequence[str] = ()) -> Census:
     """Find the values of ``key`` that would more than fill a shuffle partition.
 
     Fewer than ``slice_limit`` values can exceed ``2 / slice_limit`` of the rows, which bounds the result.
+    The same pass fails unless the columns ``unique`` are never null and together never repeated.
     """
     total = rows.count()
     slice_rows = total / slice_limit(rows.sparkSession)
     hot_above = max(2 * slice_rows, min_task_rows(rows.sparkSession))
-    hot = rows.groupBy(key).count().where(F.col("count") > hot_above).collect() if total > hot_above else []
+    if unique:
+        hot = _hot_among_unique(rows, key, unique, hot_above)
+    else:
+        hot = rows.groupBy(key).count().where(F.col("count") > hot_above).collect() if total > hot_above else []
     return Census(total, {value: math.ceil(count / slice_rows) for value, count in hot})
 
 
+def _hot_among_unique(rows: DataFrame, key: str, unique: Sequence[str], hot_above: float) -> list:
+    is_broken = " OR ".join(["n > 1", *(f"{column} IS NULL" for column in unique)])
+    hot, broken = (
+        rows.groupBy(*unique)
+        .agg(F.count("*").alias("n"), F.min(key).alias("value"))
+        .groupBy("value")
+        .agg(F.sum("n").alias("count"), F.expr(f"min(IF({is_broken}, struct({', '.join(unique)}), NULL)) AS broken"))
+        .selectExpr(f"collect_list(IF(count > {hot_above}, struct(value, count), NULL))", "min(broken)")
+        .collect()[0]
+    )
+    if broken:
+        raise ValueError(f"the table has a repeated or null {', '.join(unique)}: {broken.asDict()}")
+    return hot
+
+
 def salted_lookup(
     rows: DataFrame, lookup: DataFrame, key: str, row_id: str, alike: DataFrame | None = None
 ) -> DataFrame:

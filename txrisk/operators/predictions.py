@@ -103,11 +103,17 @@ def live_performance(predictions: DataFrame, labels: DataFrame, window: int = PE
 def current_performance(current: DataFrame, labels: DataFrame, window: int = PERFORMANCE_WINDOW) -> DataFrame:
     """:func:`live_performance` for predictions that are already down to one per transaction."""
     current = current.select("transaction_id", "transaction_dt", "score", "decision")
-    labelled = materialize(current.join(latest_labels(labels).drop("received_at"), "transaction_id"))
+    return outcome_performance(current.join(latest_labels(labels), "transaction_id"), window)
+
+
+def outcome_performance(outcomes: DataFrame, window: int = PERFORMANCE_WINDOW) -> DataFrame:
+    """:func:`live_performance` for a table with each transaction's current prediction and, if known, its label."""
+    columns = ("transaction_id", "transaction_dt", "score", "decision", "is_fraud")
+    labelled = materialize(outcomes.where("is_fraud IS NOT NULL").select(*columns))
     scoped = labelled.selectExpr("*", "'all' AS scope").unionByName(
         most_recent(labelled, window).selectExpr("*", "'recent' AS scope")
     )
-    return performance(scoped, small_frame(labels.sparkSession, [("all",), ("recent",)], "scope string"))
+    return performance(scoped, small_frame(outcomes.sparkSession, [("all",), ("recent",)], "scope string"))
 
 
 def latency_summary(log: DataFrame, budget_ms: float = LATENCY_BUDGET_MS) -> DataFrame:

@@ -12,15 +12,24 @@ from txrisk.models.registry import Registry
 from txrisk.operators.drift import DriftRules, drift_summary
 from txrisk.operators.encoding import Encoders
 from txrisk.operators.features import feature_vectors
-from txrisk.operators.predictions import current_performance, latest_predictions, most_recent, with_logged_columns
+from txrisk.operators.predictions import (
+    current_performance,
+    latest_predictions,
+    most_recent,
+    outcome_performance,
+    with_logged_columns,
+)
 from txrisk.operators.retraining import RetrainRules
 from txrisk.operators.serving_skew import feature_mismatches, logged_values, score_agreement
 from txrisk.plans.retraining import retraining_under_way
 from txrisk.schema import LOGGED_FEATURES
 from txrisk.session import small_frame
 from txrisk.sources import files
+from txrisk.sources.logs import PredictionLog
 from txrisk.sources.scratch import materialize
 
+_CHOOSING_COLUMNS = ("transaction_dt", "model_version", "logged_at", "score", "decision")
+
 
 def check_drift(
     predictions: DataFrame,
@@ -36,17 +45,46 @@ def check_drift(
     The summary, with live performance added, is returned and written to a timestamped file and to
     ``latest.json``. Other versions' predictions are left out, since their encodings are not comparable.
     """
+    latest = materialize(latest_predictions(predictions, _CHOOSING_COLUMNS))
+    performance = current_performance(latest, labels)
+    return _report_drift(predictions, latest, performance, registry, report_dir, version, rules, now)
+
+
+def check_recent_drift(
+    log: PredictionLog,
+    outcomes: DataFrame,
+    registry: Registry,
+    report_dir: str,
+    version: str | None = None,
+    rules: DriftRules = DriftRules(),
+    now: datetime | None = None,
+) -> dict:
+    """:func:`check_drift` from the latest partitions of the log, and from the table of current ``outcomes``."""
+    version = version or registry.champion()
+    tail = log.covering(version, rules.window)
+    latest = latest_predictions(tail, _CHOOSING_COLUMNS)
+    return _report_drift(tail, latest, outcome_performance(outcomes), registry, report_dir, version, rules, now)
+
+
+def _report_drift(
+    predictions: DataFrame,
+    latest: DataFrame,
+    performance: DataFrame,
+    registry: Registry,
+    report_dir: str,
+    version: str | None,
+    rules: DriftRules,
+    now: datetime | None,
+) -> dict:
     spark, version, now = registry.spark, version or registry.champion(), now or datetime.now(UTC)
     watched, reference = registry.describe(version)["monitor_columns"], registry.reference(version)
     columns = [name for name in watched if name in {*predictions.columns} & {*reference.columns}]
-    narrow = ["transaction_dt", "model_version", "logged_at", "score", "decision"]
-    latest = materialize(latest_predictions(predictions, narrow))
     chosen = most_recent(latest.where(F.col("model_version") == version), rules.window)
     current = with_logged_columns(chosen, predictions, columns)
     check = small_frame(spark, [(version, watched)], "model_version string, monitor_columns array<string>")
 
     summary = drift_summary(check, reference, current, columns, rules).collect()[0].asDict(recursive=True)
-    summary["performance"] = {row.scope: row.asDict() for row in current_performance(latest, labels).collect()}
+    summary["performance"] = {row.scope: row.asDict() for row in performance.collect()}
     summary |= {"checked_at": now, "rules": asdict(rules)}
     for name in (f"drift-{now:%Y%m%dT%H%M%S}.json", "latest.json"):
         files.write_json(spark, f"{report_dir}/{name}", summary)

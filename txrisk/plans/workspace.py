@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.models.registry import Registry
 from txrisk.schema import TABLE_SCHEMAS
-from txrisk.sources.logs import read_log
+from txrisk.sources.logs import PredictionLog, read_log
+from txrisk.streaming.labels import OutcomeTable
+from txrisk.streaming.requests import FeatureState
+from txrisk.streaming.scoring import ScoringStream
 
 
 @dataclass(frozen=True)
@@ -27,6 +30,7 @@ class Workspace:
     state: str = "feature_state"
     predictions: str = "logs/predictions"
     set_aside: str = "logs/set_aside_requests"
+    reloads: str = "logs/model_reloads"
     labels: str = "logs/labels"
     quarantine: str = "logs/rejected_posts"
     checkpoints: str = "checkpoints"
@@ -47,3 +51,19 @@ class Workspace:
 
     def label_log(self, spark: SparkSession) -> DataFrame:
         return read_log(spark, self.labels, TABLE_SCHEMAS["label_log"])
+
+    def partitioned_log(self, registry: Registry) -> PredictionLog:
+        return PredictionLog(registry.spark, self.predictions, registry.log_schema())
+
+    def current_outcomes(self, predictions: DataFrame, labels: DataFrame) -> DataFrame:
+        """The drift job's own table of outcomes, after it has taken in what is new in the two streams."""
+        outcomes = OutcomeTable(predictions.sparkSession, f"{self.drift_reports}/outcomes")
+        outcomes.start(predictions, labels, f"{self.drift_reports}/outcomes_checkpoint").awaitTermination()
+        return outcomes.read()
+
+    def feature_state(self, spark: SparkSession) -> FeatureState:
+        return FeatureState(spark, self.state, f"{self.checkpoints}/scoring")
+
+    def scoring(self, registry: Registry, version: str | None = None, backfill: bool = False) -> ScoringStream:
+        logs = self.predictions, self.set_aside, self.reloads
+        return ScoringStream(registry, self.feature_state(registry.spark), *logs, version, backfill)

@@ -10,6 +10,7 @@ from txrisk.plans.preparation import build_features, store_encoders
 from txrisk.queries import inputs
 from txrisk.schema import (
     AMOUNT_FEATURES,
+    EVENT_ORDER,
     FLAG_CODES,
     FREQUENCY_FEATURES,
     HISTORY_FEATURES,
@@ -18,6 +19,7 @@ from txrisk.schema import (
     TARGET_FEATURES,
     VELOCITY_FEATURES,
 )
+from txrisk.sources.buckets import store_bucketed
 from txrisk.sources.scratch import scratch_folder
 
 
@@ -55,6 +57,14 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.selectExpr("transaction_id", "uid", *ROW_FEATURES, *HISTORY_FEATURES)
 
 
+def bucketed_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the payments in buckets of time, as ingest does, and build the feature table without moving them again."""
+    out, count = scratch_folder(spark, "features"), inputs.transactions(spark, data_dir).count()
+    payments = store_bucketed(inputs.payments(spark, data_dir), f"{out}/transactions", EVENT_ORDER, count)
+    stored = build_features(payments, f"{out}/features")
+    return stored.selectExpr("transaction_id", "uid", *ROW_FEATURES, *HISTORY_FEATURES)
+
+
 def value_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flag columns as fixed numeric codes."""
     codes = (f"{flag_code(column)} AS {column}_map" for column in FLAG_CODES)

@@ -62,3 +62,5 @@ FEATURE_MATRIX = statement(
            count(*) FILTER (value IS NULL)::INT AS n_missing
     FROM cells JOIN places USING (model_version, feature) GROUP BY row_key""",
 )
+
+BUCKETED_FEATURE_TABLE = BUILD_FEATURE_TABLE

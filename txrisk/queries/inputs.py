@@ -1,7 +1,6 @@
 """The inputs and settings that the queries share."""
 
 from collections.abc import Iterable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,24 +14,17 @@ from txrisk.schema import TABLE_SCHEMAS
 from txrisk.sources.logs import read_log
 from txrisk.sources.scratch import scratch_folder
 from txrisk.sources.tables import read_table, table_path
+from txrisk.streaming.runner import read_in_order, read_stream
 
 SERVED_VERSION = "3"
 FIRST_VERSION = "1"
 
 ROUND_CAP = "spark.txrisk.roundCap"
-TRIAL_ROUND_CAP = "spark.txrisk.trialRoundCap"
 
-# A round takes several Spark jobs, so the interactive queries boost for minutes at most; those that make over thirty
-# fits use shorter ones still. The command-line jobs have the full budget.
-INTERACTIVE_BUDGET = Budget(round_cap=150)
-SEARCH_BUDGET = Budget(round_cap=60, trial_round_cap=10)
 
-
-def budget(spark: SparkSession, default: Budget = INTERACTIVE_BUDGET) -> Budget:
-    """The ``default`` training budget, with the round caps that the session sets."""
-    rounds = int(spark.conf.get(ROUND_CAP, str(default.round_cap)))
-    trial_rounds = int(spark.conf.get(TRIAL_ROUND_CAP, str(default.trial_round_cap)))
-    return replace(default, round_cap=rounds, trial_round_cap=trial_rounds)
+def budget(spark: SparkSession) -> Budget:
+    """The full training budget, unless the session sets another round cap."""
+    return Budget(round_cap=int(spark.conf.get(ROUND_CAP, str(Budget.round_cap))))
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +57,16 @@ def label_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_log(spark, table_path(data_dir, "label_log"), TABLE_SCHEMAS["label_log"])
 
 
+def stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table as a stream, read where it lies."""
+    return read_stream(spark, table_path(data_dir, table), TABLE_SCHEMAS[table])
+
+
+def request_feed(spark: SparkSession, data_dir: str, table: str = "score_requests") -> DataFrame:
+    """A table of requests as a stream of several micro-batches, in the order of their arrival."""
+    return read_in_order(read_table(spark, data_dir, table), ["received_at", "request_id"], min_batches=2)
+
+
 def served_model(spark: SparkSession, data_dir: str) -> Model:
     return Registry(spark, data_dir).load(SERVED_VERSION)
 

@@ -9,17 +9,27 @@ from txrisk.models.registry import Registry, from_micros
 from txrisk.operators import predictions
 from txrisk.operators.drift import DriftRules, column_distances
 from txrisk.operators.feeds import decode_payloads
-from txrisk.plans.monitoring import check_drift, check_serving_skew, consider_retraining, mismatches_by_version
+from txrisk.plans.monitoring import (
+    check_drift,
+    check_recent_drift,
+    check_serving_skew,
+    consider_retraining,
+    mismatches_by_version,
+)
+from txrisk.plans.workspace import Workspace
 from txrisk.queries import inputs
 from txrisk.schema import LOGGED_FEATURES
 from txrisk.session import records
 from txrisk.sources.scratch import scratch_folder
 from txrisk.sources.tables import read_table
+from txrisk.streaming.runner import start_append
 
 DECODED_FIELDS = ("transaction_amt", "product_cd", "card1", "d1", "id_02", "v35", "p_emaildomain", "device_info")
 
 _COMPARED = ("model_version", "column_name", "n_reference", "n_current")
 _LIMIT = double(DriftRules.column_limit)
+_ALARM_SCHEMA = """status string, current_rows bigint, first_dt bigint, last_dt bigint, mean_score double,
+    n_monitored int, drifted_columns array<string>, drifted_share double, score_drift double, drift_detected boolean"""
 
 
 def recent_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,12 +93,17 @@ def _drift_check(spark: SparkSession, data_dir: str, now: datetime | None = None
 
 def drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drift alarm for the served model's latest predictions."""
-    return records(
-        spark,
-        [_drift_check(spark, data_dir)],
-        """status string, current_rows bigint, first_dt bigint, last_dt bigint, mean_score double, n_monitored int,
-        drifted_columns array<string>, drifted_share double, score_drift double, drift_detected boolean""",
-    )
+    return records(spark, [_drift_check(spark, data_dir)], _ALARM_SCHEMA)
+
+
+def partitioned_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the predictions into a log that is partitioned by time, and raise the alarm from its last partitions."""
+    space, models = Workspace.at(scratch_folder(spark, "drift")), Registry(spark, data_dir)
+    logged, labels = (inputs.stream(spark, data_dir, table) for table in ("prediction_log", "label_log"))
+    start_append(logged, space.predictions, space.checkpoints).awaitTermination()
+    log, outcomes = space.partitioned_log(models), space.current_outcomes(logged, labels)
+    summary = check_recent_drift(log, outcomes, models, space.drift_reports, inputs.SERVED_VERSION)
+    return records(spark, [summary], _ALARM_SCHEMA)
 
 
 def monitor_and_retrain(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -188,3 +188,5 @@ SKEW_BY_FEATURE = statement(
            count(*) FILTER ((value IS NULL) <> (logged IS NULL)) AS n_one_null
     FROM compared GROUP BY ALL""",
 )
+
+PARTITIONED_DRIFT_MONITOR = DRIFT_MONITOR

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txrisk.models import importance, registry, scoring
 from txrisk.models.boosting import stopping_curve
 from txrisk.models.bundle import REFERENCE_ROWS, Model
+from txrisk.models.stages import RiskScorer
 from txrisk.operators.sampling import sample_condition
 from txrisk.plans.evaluation import describe_models, score_table, stress_test
 from txrisk.queries import inputs
@@ -79,8 +80,8 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     stored, folder = registry.Registry(spark, data_dir), scratch_folder(spark, "bundles")
     copies = []
     for number, version in enumerate(stored.versions()):
-        stored.load(version).save(f"{folder}/{number}")
-        copies.append(Model.load(spark, f"{folder}/{number}"))
+        RiskScorer(stored.load(version)).save(f"{folder}/{number}")
+        copies.append(RiskScorer.read().session(spark).load(f"{folder}/{number}").model)
     names = [name for copy in copies for name in copy.feature_names]
     return describe_models(inputs.features(spark, data_dir, names), copies)
 

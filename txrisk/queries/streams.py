@@ -1,51 +1,32 @@
 """The streaming jobs, run to the end of the stored tables.
 
-Jobs whose result depends on order get the table in ordered instalments, and are stopped and restarted from their
-checkpoint after each. The others read it where it lies.
+Jobs whose result depends on order read their table as time-ranged files, a few per micro-batch. The others read it
+where it lies.
 """
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
+from txrisk.functions.payment import PSEUDO_USER
 from txrisk.models.registry import Registry
 from txrisk.plans.workspace import Workspace
 from txrisk.queries import inputs
-from txrisk.schema import AMOUNT_FEATURES, NOVELTY_FEATURES, TABLE_SCHEMAS, VELOCITY_FEATURES
+from txrisk.schema import AMOUNT_FEATURES, EVENT_ORDER, NOVELTY_FEATURES, TABLE_SCHEMAS, VELOCITY_FEATURES
 from txrisk.sources.logs import append_once, read_log
 from txrisk.sources.scratch import scratch_folder
-from txrisk.sources.tables import read_table, table_path
 from txrisk.streaming import dashboards, series
 from txrisk.streaming.labels import LABEL_SCHEMA, OutcomeTable, start_label_intake
-from txrisk.streaming.replay import Replay, backfill, instalment_cuts
-from txrisk.streaming.requests import FeatureState
-from txrisk.streaming.runner import Batch, read_stream, start_append, start_batches
-from txrisk.streaming.scoring import ScoringStream
-
-_ARRIVAL = "unix_micros(received_at)"
+from txrisk.streaming.requests import Arrivals
+from txrisk.streaming.runner import catch_up, read_in_order, read_stream, start_append
+from txrisk.streaming.scoring import RELOAD_SCHEMA, ScoringStream
 
 
 def _workspace(spark: SparkSession) -> Workspace:
     return Workspace.at(scratch_folder(spark, "stream"))
 
 
-def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_stream(spark, table_path(data_dir, table), TABLE_SCHEMAS[table])
-
-
-def _requests(spark: SparkSession, data_dir: str) -> Replay:
-    requests = read_table(spark, data_dir, "score_requests")
-    return Replay(requests, _ARRIVAL, instalment_cuts(requests, _ARRIVAL, at_least=2))
-
-
-def _run(feed: Replay, handle: Callable[[DataFrame, Batch], None], space: Workspace) -> None:
-    backfill(lambda rows: start_batches(rows, handle, space.checkpoints), feed)
-
-
 def warm_online_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of every card and pseudo-user after loading all history before the live slice."""
-    state = FeatureState(spark, _workspace(spark).state)
+    state = _workspace(spark).feature_state(spark)
     state.warm(inputs.payments(spark, data_dir).where(inputs.bounds(spark, data_dir).condition("history")))
     return state.entities().drop("oldest_recent_dt")
 
@@ -58,24 +39,24 @@ def stream_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     shown = ["transaction_id", *VELOCITY_FEATURES, *AMOUNT_FEATURES]
 
-    def emit(features: DataFrame, batch: Batch) -> None:
-        append_once(features.selectExpr(*shown), space.features, batch.name)
+    def emit(arrivals: Arrivals) -> None:
+        append_once(arrivals.rows.selectExpr(*shown), space.features, arrivals.batch.name)
 
-    _run(Replay(payments, "transaction_dt"), partial(FeatureState(spark, space.state).take_payments, emit=emit), space)
+    catch_up(space.feature_state(spark).start_payments(read_in_order(payments, EVENT_ORDER, min_batches=3), emit))
     return read_log(spark, space.features, ", ".join(f"{n} {'double' if '_amt_' in n else 'bigint'}" for n in shown))
 
 
 def stream_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
     """New devices and email domains on the request feed, starting from state warmed with all transactions."""
     space = _workspace(spark)
-    state = FeatureState(spark, space.state)
+    state = space.feature_state(spark)
     state.warm(inputs.payments(spark, data_dir))
 
-    def emit(features: DataFrame, batch: Batch) -> None:
-        novelty = features.select("request_id", "transaction_id", "uid", *NOVELTY_FEATURES)
-        append_once(novelty, space.features, batch.name)
+    def emit(arrivals: Arrivals) -> None:
+        novelty = arrivals.rows.selectExpr("request_id", "transaction_id", f"{PSEUDO_USER} AS uid", *NOVELTY_FEATURES)
+        append_once(novelty, space.features, arrivals.batch.name)
 
-    _run(_requests(spark, data_dir), partial(state.take_requests, set_aside_dir=space.set_aside, emit=emit), space)
+    catch_up(state.start_requests(inputs.request_feed(spark, data_dir), space.set_aside, emit))
     return read_log(
         spark,
         space.features,
@@ -87,23 +68,20 @@ def stream_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_state_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state that the request feed leaves behind: lifetime totals, and the events of the last seven days."""
     space = _workspace(spark)
-    state = FeatureState(spark, space.state)
-    _run(_requests(spark, data_dir), partial(state.take_requests, set_aside_dir=space.set_aside), space)
+    state = space.feature_state(spark)
+    catch_up(state.start_requests(inputs.request_feed(spark, data_dir), space.set_aside))
     return state.entities().drop("amt_sumsq", "devices", "emails")
 
 
-def _score_feed(spark: SparkSession, data_dir: str, version: str | None) -> ScoringStream:
-    space = _workspace(spark)
-    state = FeatureState(spark, space.state)
-    state.warm(inputs.payments(spark, data_dir))
-    scoring = ScoringStream(Registry(spark, data_dir), state, space.predictions, space.set_aside, version)
-    backfill(partial(scoring.start, checkpoint=space.checkpoints), _requests(spark, data_dir))
+def _score_feed(spark: SparkSession, data_dir: str, scoring: ScoringStream) -> ScoringStream:
+    scoring.state.warm(inputs.payments(spark, data_dir))
+    catch_up(scoring.start(inputs.request_feed(spark, data_dir)))
     return scoring
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every request: scored and explained by the served model, late, or invalid."""
-    scoring = _score_feed(spark, data_dir, inputs.SERVED_VERSION)
+    scoring = _score_feed(spark, data_dir, _workspace(spark).scoring(Registry(spark, data_dir), inputs.SERVED_VERSION))
     scored = scoring.predictions().selectExpr(
         *("request_id", "'scored' AS status", "transaction_id", "activity.card1_cnt_24h", "activity.uid_n_prev"),
         *("score", "decision", "reasons.feature AS reasons"),
@@ -114,14 +92,23 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request feed scored by whichever model was champion at each arrival, on one unbroken state."""
-    scored = _score_feed(spark, data_dir, version=None).predictions()
+    scored = _score_feed(spark, data_dir, _workspace(spark).scoring(Registry(spark, data_dir))).predictions()
     return scored.select("request_id", "transaction_id", "model_version", "activity.card1_n_prev", "score", "decision")
 
 
+def stream_model_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per minute of the request feed: the predictions, the versions that made them, and good and failed reloads."""
+    space = _workspace(spark)
+    _score_feed(spark, data_dir, space.scoring(Registry(spark, data_dir), backfill=True))
+    logged = read_stream(spark, space.predictions, TABLE_SCHEMAS["prediction_log"])
+    events = dashboards.serving_events(logged, read_stream(spark, space.reloads, RELOAD_SCHEMA))
+    return _caught_up(dashboards.Dashboard(dashboards.MODEL_RELOADS, events, space.dashboards), space)
+
+
 def stream_ingest_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label log that the valid label posts produce."""
     space = _workspace(spark)
-    posts = _stream(spark, data_dir, "label_posts")
+    posts = inputs.stream(spark, data_dir, "label_posts")
     start_label_intake(posts, space.labels, space.quarantine, space.checkpoints).awaitTermination()
     return read_log(spark, space.labels, LABEL_SCHEMA).selectExpr(
         "post_id", "label_no", "transaction_id", "int(is_fraud) AS is_fraud", "transaction_dt", "received_at"
@@ -132,15 +119,19 @@ def stream_label_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current prediction and label per transaction, kept up to date from both logs."""
     space = _workspace(spark)
     outcomes = OutcomeTable(spark, space.state)
-    log, labels = _stream(spark, data_dir, "prediction_log"), _stream(spark, data_dir, "label_log")
+    log, labels = inputs.stream(spark, data_dir, "prediction_log"), inputs.stream(spark, data_dir, "label_log")
     outcomes.start(log, labels, space.checkpoints).awaitTermination()
-    return outcomes.read()
+    return outcomes.read().drop("transaction_dt")
 
 
 def append_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append all predictions to a new log, and read that log back."""
-    space = _workspace(spark)
-    start_append(_stream(spark, data_dir, "prediction_log"), space.predictions, space.checkpoints).awaitTermination()
+    """Append all predictions to a new log in several batches, with a restart after the first, and read it back."""
+    space, logged = _workspace(spark), read_in_order(inputs.prediction_log(spark, data_dir), ["logged_at"], 4)
+    hourly = start_append(logged, space.predictions, space.checkpoints, interval="1 hour")
+    while hourly.lastProgress is None:
+        hourly.awaitTermination(0.05)
+    hourly.stop()
+    start_append(logged, space.predictions, space.checkpoints).awaitTermination()
     return space.prediction_log(spark).selectExpr(
         *("transaction_id", "logged_at", "model_version", "score", "decision", "uid_amt_zscore"),
         "length(payload) AS payload_length",
@@ -148,26 +139,26 @@ def append_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _caught_up(job: series.TickSeries | dashboards.Dashboard, space: Workspace) -> DataFrame:
-    job.start(space.checkpoints).awaitTermination()
+    job.start(f"{space.checkpoints}/dashboard").awaitTermination()
     return job.read()
 
 
 def stream_drift_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drift check every five minutes, following the champion as it changes."""
-    space, log = _workspace(spark), _stream(spark, data_dir, "prediction_log")
+    space, log = _workspace(spark), inputs.stream(spark, data_dir, "prediction_log")
     return _caught_up(series.drift_series(log, Registry(spark, data_dir), space.dashboards), space)
 
 
 def stream_performance_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live average precision, recall and precision every five minutes as labels arrive."""
     space = _workspace(spark)
-    log, labels = _stream(spark, data_dir, "prediction_log"), _stream(spark, data_dir, "label_log")
+    log, labels = inputs.stream(spark, data_dir, "prediction_log"), inputs.stream(spark, data_dir, "label_log")
     return _caught_up(series.performance_series(log, labels, space.dashboards), space)
 
 
 def _panel(spark: SparkSession, data_dir: str, table: str, panel: dashboards.Panel) -> DataFrame:
     space = _workspace(spark)
-    return _caught_up(dashboards.Dashboard(panel, _stream(spark, data_dir, table), space.dashboards), space)
+    return _caught_up(dashboards.Dashboard(panel, inputs.stream(spark, data_dir, table), space.dashboards), space)
 
 
 def stream_decision_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -219,3 +219,22 @@ STREAM_BUCKET_QUANTILES = statement(
 STREAM_LABEL_RATE = f"""
 SELECT window_start, count(*) AS n_labels, sum(is_fraud)::BIGINT AS n_frauds, avg(is_fraud) AS fraud_share
 FROM (SELECT {_window_start("received_at", 60, 5)} AS window_start, is_fraud FROM label_log) GROUP BY window_start"""
+
+# The columns of the unattended service's ticks that do not depend on any model.
+TICKS_OF_THE_LONG_FEEDS = statement(
+    "score_requests AS (FROM long_score_requests)",
+    "label_posts AS (FROM long_label_posts)",
+    _accepted("card_txns"),
+    f"received AS MATERIALIZED ({STREAM_INGEST_LABELS})",
+    """windows AS (
+        SELECT DISTINCT (epoch_us(received_at) // 300000000 + 1) * 300 AS tick
+        FROM (SELECT received_at FROM score_requests UNION ALL SELECT received_at FROM label_posts))""",
+    "span AS (SELECT unnest(range(min(tick), max(tick), 300)) AS tick FROM windows)",
+    """ticks AS (
+        SELECT to_timestamp(tick) AS tick_at
+        FROM (FROM windows UNION FROM span WHERE strftime(to_timestamp(tick), '%a %H:%M') = 'Sun 03:00'))""",
+    """SELECT tick_at, (SELECT count(*) FROM accepted WHERE received_at < tick_at) AS scored_rows,
+           (SELECT count(DISTINCT transaction_id) FROM accepted a JOIN received r USING (transaction_id)
+            WHERE greatest(a.received_at, r.received_at) < tick_at) AS labelled_rows
+    FROM ticks""",
+)

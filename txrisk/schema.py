@@ -79,6 +79,7 @@ VELOCITY_FEATURES = tuple(
 AMOUNT_FEATURES = ("uid_amt_mean_prev", "uid_amt_std_prev", "uid_amt_to_mean", "uid_amt_zscore")
 NOVELTY_FEATURES = ("uid_n_devices_prev", "uid_device_is_new", "uid_n_emails_prev", "uid_email_is_new")
 HISTORY_FEATURES = VELOCITY_FEATURES + AMOUNT_FEATURES + NOVELTY_FEATURES
+ENGINEERED_FEATURES = ROW_FEATURES + HISTORY_FEATURES
 FREQUENCY_FEATURES = tuple(f"{column}_freq" for column in FREQUENCY_COLUMNS)
 TARGET_FEATURES = tuple(f"{column}_te" for column in TARGET_COLUMNS)
 ENCODED_FEATURES = FREQUENCY_FEATURES + TARGET_FEATURES
@@ -152,5 +153,5 @@ TABLE_SCHEMAS: dict[str, T.StructType | str] = {
     "retrain_runs": """challenger_version string, run_at timestamp, run_trigger string, champion_version string,
         holdout_rows bigint, holdout_frauds bigint, champion_pr_auc double, challenger_pr_auc double,
         challenger_latency_p95_ms double, decision string, reason string, champion_cost double,
-        challenger_cost double""",
+        challenger_cost double, drift_summary string""",
 }

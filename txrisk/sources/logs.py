@@ -1,36 +1,130 @@
 """Append-only Parquet logs."""
 
 import uuid
+from collections.abc import Sequence
+from datetime import datetime
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txrisk.session import small_frame
 from txrisk.sources import files
 
+# A prediction log's partition columns. They are derived, so its files are complete without their folder names.
+PARTITIONS = {
+    "logged_hour": "coalesce(floor(unix_seconds(logged_at) / 3600), -1)",
+    "event_day": "coalesce(transaction_dt div 86400, -1)",
+    "served_by": "concat('v', coalesce(model_version, ''))",
+}
 
-def append_once(rows: DataFrame, log_dir: str, entry: str) -> None:
+
+def append_once(rows: DataFrame, log_dir: str, entry: str, partition_by: Sequence[str] = ()) -> None:
     """Add ``rows`` to a log as the sub-folder ``entry``, all at once; a repeated call changes nothing."""
     spark, target = rows.sparkSession, f"{log_dir}/{entry}"
     if not files.exists(spark, target):
         draft = f"{log_dir}/_draft-{uuid.uuid4().hex}"
-        rows.write.parquet(draft)
+        rows.write.parquet(draft, partitionBy=list(partition_by) or None)
         files.publish(spark, draft, target)
 
 
+def _has_manifest(spark: SparkSession, log_dir: str) -> bool:
+    """Whether Spark's file sink writes the log. Readers then take its list of committed files and list no folders."""
+    return files.exists(spark, f"{log_dir}/_spark_metadata")
+
+
 def read_log(spark: SparkSession, log_dir: str, schema: str, extra_columns: bool = False) -> DataFrame:
     """All finished files of a log, aligned by column name; a missing or empty log has no rows.
 
     The result has the columns of ``schema``. With ``extra_columns`` it also has every other column
     found in any file, such as features that only some model versions log.
     """
-    reader = spark.read.option("recursiveFileLookup", True)
+    reader = spark.read.option("recursiveFileLookup", not _has_manifest(spark, log_dir))
     try:
         if not extra_columns:
-            return reader.schema(schema).parquet(log_dir)
-        found = reader.option("mergeSchema", True).parquet(log_dir)
+            return reader.schema(schema).parquet(log_dir).drop(*PARTITIONS)
+        found = reader.option("mergeSchema", True).parquet(log_dir).drop(*PARTITIONS)
         return small_frame(spark, [], schema).unionByName(found, allowMissingColumns=True)
     except AnalysisException as error:
         if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return small_frame(spark, [], schema)
+
+
+def with_partitions(predictions: DataFrame) -> DataFrame:
+    return predictions.selectExpr("*", *(f"{value} AS {name}" for name, value in PARTITIONS.items()))
+
+
+class _Partition(NamedTuple):
+    hour: int
+    day: int
+    version: str
+
+
+class PredictionLog:
+    """A log in ``folder`` that is partitioned by hour of logging, day of the event and model version.
+
+    The folder names alone tell which hours can hold a version's latest events, so a drift check reads only those.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
+        self._spark, self._folder, self._schema = spark, folder, schema
+        self._staging = f"{folder}/_entries"
+
+    def append_once(self, predictions: DataFrame, entry: str) -> None:
+        """Write an entry once, then move its parts to their partitions. A repeated call finishes the moves."""
+        append_once(with_partitions(predictions).hint("rebalance", *PARTITIONS), self._staging, entry, PARTITIONS)
+        for part in files.matching(self._spark, f"{self._staging}/{entry}", "*=*/*=*/*=*"):
+            files.publish(self._spark, f"{self._staging}/{entry}/{part}", f"{self._folder}/{part}/{entry}")
+
+    def entries(self, prefix: str) -> list[str]:
+        return files.matching(self._spark, self._staging, f"{prefix}*")
+
+    def read(self, from_hour: int | None = None) -> DataFrame:
+        """At least the rows logged from an epoch hour on. Files outside the partitions are always read."""
+        if from_hour is None:
+            return read_log(self._spark, self._folder, self._schema)
+        reader = self._spark.read.schema(self._schema)
+        if _has_manifest(self._spark, self._folder):
+            return reader.parquet(self._folder).where(f"logged_hour >= {from_hour}").drop(*PARTITIONS)
+        paths = [f"{self._folder}/{name}" for name, hour in self._hours().items() if hour is None or hour >= from_hour]
+        if not paths:
+            return small_frame(self._spark, [], self._schema)
+        return reader.option("recursiveFileLookup", True).parquet(*paths)
+
+    def covering(self, version: str, count: int, since: datetime | None = None) -> DataFrame:
+        """An end of the log that holds the current rows of the ``count`` latest events scored by ``version``.
+
+        That is true now, and was at every moment ``since`` then. A row can only be replaced by one logged later, so
+        an end of the log knows which of its rows are current. It is lengthened until it has enough such rows on
+        event days for which the version logged nothing earlier.
+        """
+        if None in self._hours().values():
+            return self.read()
+        own = [part for part in self._partitions() if part.version == version]
+        days, taken = sorted({part.day for part in own}, reverse=True), 1
+        while taken < len(days):
+            first_day = days[taken - 1]
+            tail = self.read(min(part.hour for part in own if part.day >= first_day))
+            if tail.count() >= count and _steady_count(tail, version, first_day, since) >= count:
+                return tail
+            taken *= 2
+        return self.read(min(own).hour) if own else small_frame(self._spark, [], self._schema)
+
+    def _hours(self) -> dict[str, int | None]:
+        names = files.list_names(self._spark, self._folder)
+        return {name: int(name.partition("=")[2]) if name.startswith("logged_hour=") else None for name in names}
+
+    def _partitions(self) -> list[_Partition]:
+        paths = files.matching(self._spark, self._folder, "/".join(f"{name}=*" for name in PARTITIONS))
+        values = ([unquote(name.partition("=")[2]) for name in path.split("/")] for path in paths)
+        return [_Partition(int(hour), int(day), served_by[1:]) for hour, day, served_by in values]
+
+
+def _steady_count(tail: DataFrame, version: str, first_day: int, since: datetime | None) -> int:
+    """The transactions logged before ``since`` whose every row in ``tail`` has the version and a late enough day."""
+    fits = F.bool_and((F.col("model_version") == version) & F.expr(f"{PARTITIONS['event_day']} >= {first_day}"))
+    steady = fits & (F.min("logged_at") < since) if since else fits
+    return tail.groupBy("transaction_id").agg(steady.alias("steady")).where("steady").count()

@@ -59,6 +59,12 @@ class Dashboard:
         return self._present(self._table.read())
 
 
+def serving_events(predictions: DataFrame, reloads: DataFrame) -> DataFrame:
+    """The stream that :data:`MODEL_RELOADS` counts: predictions, and reloads with their ``status``."""
+    attempts = reloads.selectExpr("reloaded_at AS logged_at", "model_version", "status")
+    return predictions.select("logged_at", "model_version").unionByName(attempts, allowMissingColumns=True)
+
+
 def _slide(panes: DataFrame, length: str, step: str, aggregates: Sequence[str]) -> DataFrame:
     windows = panes.groupBy(F.window("window_start", length, step)).agg(*map(F.expr, aggregates))
     return windows.selectExpr("window.start AS window_start", "* EXCEPT (window)")
@@ -136,6 +142,16 @@ ERROR_RATES = Panel(
     _error_rates,
     prepare=check_requests,
 )
+MODEL_RELOADS = Panel(
+    "logged_at",
+    "1 minute",
+    (
+        "count_if(status IS NULL) AS n_scored",
+        "sort_array(collect_set(IF(status IS NULL, model_version, NULL))) AS model_versions",
+        *(f"count_if(status = '{status}') AS reloads_{status}" for status in ("ok", "failed")),
+    ),
+    lambda panes: panes,
+)
 SCORE_HISTOGRAM = Panel("logged_at", "5 minutes", (_cumulative_counts("score"),), _score_histogram)
 BUCKET_QUANTILES = Panel(
     "logged_at",

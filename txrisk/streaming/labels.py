@@ -35,7 +35,8 @@ class OutcomeTable:
     """
 
     _SCHEMA = """transaction_id bigint, label struct<received_at timestamp, is_fraud int>,
-        prediction struct<logged_at timestamp, model_version string, score double, decision string>"""
+        prediction struct<logged_at timestamp, model_version string, score double, decision string,
+        transaction_dt bigint>"""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._table = UpsertTable(spark, folder, self._SCHEMA, self._latest)
@@ -47,7 +48,8 @@ class OutcomeTable:
     def start(
         self, predictions: DataFrame, labels: DataFrame, checkpoint: str, interval: str | None = None
     ) -> StreamingQuery:
-        scored = predictions.selectExpr("transaction_id", "(logged_at, model_version, score, decision) AS prediction")
+        prediction = "struct(logged_at, model_version, score, decision, transaction_dt) AS prediction"
+        scored = predictions.selectExpr("transaction_id", prediction)
         labelled = labels.selectExpr("transaction_id", "struct(received_at, int(is_fraud) AS is_fraud) AS label")
         changes = labelled.unionByName(scored, allowMissingColumns=True)
         return start_batches(changes, self._table.upsert, checkpoint, interval)

@@ -1,94 +1,167 @@
-"""Online history features: micro-batches of payments read the stored state, then join it.
+"""Online history features: two streams whose keyed state remembers every card and pseudo-user.
 
-The features come from the operator that builds the offline table, with the state as its past, so the two
-agree by construction. A micro-batch writes its outputs first and commits the state last; after a failure
-it is repeated on the same state and finds its finished outputs in place.
+*Admission* knows each card's latest position, and logs every request as accepted, late or invalid. The *feature*
+stream follows that log and knows the history. Its features come from the operator that builds the offline table,
+with the state as their past, so the two agree by construction. Spark commits the state with the batch; a batch that
+is repeated after a failure meets the same state and finds its finished outputs in place.
 """
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import DataFrame, SparkSession
-
-from txrisk.operators.entity_state import ENTITY_SCHEMA, entity_summary, expire, mark_late, relevant_past
-from txrisk.operators.features import pack_inputs, with_features
-from txrisk.operators.feeds import accepted, check_requests
-from txrisk.operators.history import EVENT_SCHEMA, as_events, history_features
-from txrisk.schema import vendor_inputs
+import threading
+import time
+import uuid
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from txrisk.operators.entity_state import SEED_SCHEMA, entity_cells, mark_late, seed_rows
+from txrisk.operators.feeds import STANDARD_REQUESTS, RequestSchema, accepted, check_requests
+from txrisk.operators.history import history_features
+from txrisk.operators.hot_keys import Census
+from txrisk.schema import EVENT_ORDER
+from txrisk.session import as_struct, min_task_rows, overridden
+from txrisk.sources import files
 from txrisk.sources.logs import append_once
-from txrisk.sources.scratch import materialize
-from txrisk.sources.tables import spread
-from txrisk.streaming.bucketed import CardTables
-from txrisk.streaming.runner import Batch
+from txrisk.sources.scratch import Scratch
+from txrisk.streaming.runner import Batch, catch_up, read_stream, start_batches
+from txrisk.streaming.state import earlier_events, earlier_positions, read_entities
 
 SET_ASIDE_SCHEMA = """request_id bigint, received_at timestamp, payload string, status string, transaction_id bigint,
     errors array<struct<field string, message string, error_type string>>"""
+_JUDGED_SCHEMA = f"""{SET_ASIDE_SCHEMA}, transaction_dt bigint, transaction_amt double, card1 bigint, addr1 double,
+    d1 double, device_info string, p_emaildomain string"""
+
+_STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A commit then uploads only the entries that its batch changed.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.pollingDelay": "100ms",
+}
+# A stream copies the session's settings as it starts, so two must not be starting at once.
+_STARTING = threading.Lock()
 
-Emit = Callable[[DataFrame, Batch], None]
+
+class Arrivals(NamedTuple):
+    """The accepted ``rows`` of a micro-batch with their history features.
+
+    Handling them ``began`` at that epoch second, and they were received from the microsecond ``first`` to ``last``.
+    """
+
+    rows: DataFrame
+    batch: Batch
+    began: float
+    first: int | None
+    last: int | None
+
+
+Emit = Callable[[Arrivals], None]
 
 
 class FeatureState:
-    """The history of all cards and pseudo-users, kept in ``folder`` in ``buckets`` of cards.
+    """The history of all cards and pseudo-users. It lives in the streams' ``checkpoints``, by default in ``folder``.
 
-    A micro-batch reads and rewrites only the buckets of its cards. Their expired events are folded each time.
+    A micro-batch reads, expires and writes only the entries of its own cards and pseudo-users.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
-        schemas = {"events": EVENT_SCHEMA, "entities": ENTITY_SCHEMA}
-        self.tables = CardTables(spark, folder, schemas, entity_summary, buckets)
+    def __init__(self, spark: SparkSession, folder: str, checkpoints: str | None = None):
+        self._spark, self._folder, self._checkpoints = spark, folder, checkpoints or f"{folder}/checkpoints"
+
+    def _generation(self) -> str:
+        return max(files.list_names(self._spark, f"{self._folder}/seeds"), default="unseeded")
+
+    def checkpoint(self, stream: str) -> str:
+        return f"{self._checkpoints}/{self._generation()}/{stream}"
 
     def warm(self, payments: DataFrame) -> None:
-        """Discard the state and load ``payments`` as the history to start from."""
-        self.tables.merge(materialize(as_events(payments)), expire, batch=None)
+        """Start anew, with ``payments`` as the history. The streams forget their state and how far they had read."""
+        number = len(files.list_names(self._spark, f"{self._folder}/seeds")) + 1
+        append_once(seed_rows(payments), f"{self._folder}/seeds", f"{number:06d}-{uuid.uuid4().hex[:12]}")
+        catch_up([self._start_features(self._accepted_requests(), "request_id", None, None)])
 
     def entities(self) -> DataFrame:
-        """The current state as it is stored: one row per card and per pseudo-user."""
-        return self.tables.read("entities").drop("card1")
+        """The current state, read from outside the streams: one row per card and per pseudo-user."""
+        return read_entities(self._spark, self.checkpoint("features"))
 
-    def take_payments(self, payments: DataFrame, batch: Batch, emit: Emit) -> None:
-        """Handle typed payments that arrive in event order; ``emit`` receives their ids and history features."""
-        if self.tables.has(batch):
-            return
-        emit(history_features(payments, past=relevant_past(self.tables.read("events", payments), payments)), batch)
-        self.tables.merge(as_events(payments), expire, batch)
+    def start_payments(self, payments: DataFrame, emit: Emit, interval: str | None = None) -> list[StreamingQuery]:
+        """Follow typed payments whose micro-batches come in event order. One that goes back in time is an error."""
+        return [self._start_features(payments, "transaction_id", emit, interval)]
 
-    def take_requests(
+    def start_requests(
         self,
         requests: DataFrame,
-        batch: Batch,
         set_aside_dir: str,
         emit: Emit | None = None,
-        for_inputs: Sequence[str] = (),
-    ) -> None:
-        """Handle raw requests; ``emit`` receives the accepted ones as a feature table ``for_inputs`` of models.
+        schema: RequestSchema = STANDARD_REQUESTS,
+        interval: str | None = None,
+    ) -> list[StreamingQuery]:
+        """Follow raw requests; ``emit`` receives the accepted ones and must be safe to repeat.
 
-        Invalid requests, and late ones that are not after everything their card has seen (retries among
-        them), are logged in ``set_aside_dir`` and leave the state alone.
+        Requests that break the ``schema``, and late ones that are not after everything their card has seen (retries
+        among them), are logged in ``set_aside_dir`` and leave the state alone.
         """
-        if self.tables.has(batch):
-            return
-        judged, timely, stored = self._judge(requests, for_inputs)
-        set_aside = judged.where("is_late IS NOT false").selectExpr(
-            *("request_id", "received_at", "payload", "IF(is_late, 'late', 'invalid') AS status"),
-            *("IF(is_late, transaction_id, NULL) AS transaction_id", "errors"),
-        )
-        append_once(set_aside.hint("rebalance"), set_aside_dir, batch.name)
-        if emit:
-            emit(_request_features(timely, stored), batch)
-        self.tables.merge(as_events(timely), expire, batch)
-
-    def preview(self, requests: DataFrame, for_inputs: Sequence[str] = ()) -> DataFrame:
-        """The feature table that :meth:`take_requests` would emit; the state stays as it is."""
-        _, timely, stored = self._judge(requests, for_inputs)
-        return _request_features(timely, stored)
-
-    def _judge(self, requests: DataFrame, for_inputs: Sequence[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """All requests with their ``errors`` and ``is_late``, the timely ones, and their cards' stored events."""
-        checked = materialize(pack_inputs(check_requests(spread(requests), vendor_inputs(for_inputs)), for_inputs))
-        valid = accepted(checked)
-        stored = self.tables.read("events", valid)
-        judged = materialize(checked.join(mark_late(valid, stored), "request_id", "left"))
-        return judged, judged.where("NOT is_late").drop("errors", "is_late"), stored
-
-
-def _request_features(timely: DataFrame, stored: DataFrame) -> DataFrame:
-    return with_features(timely, history_features(timely, "request_id", relevant_past(stored, timely)), "request_id")
+        kept = [name for name in as_struct(_JUDGED_SCHEMA).names if name != "status"]
+        checked = check_requests(requests, schema).select(kept)
+        judge = partial(self._judge, f"{self._folder}/requests/{self._generation()}", set_aside_dir)
+        positions = self._seeded(accepted(checked).select("card1", *EVENT_ORDER), "entity_key IS NULL")
+        admission = self._start("admission", checked, earlier_positions(positions), judge, interval)
+        return [admission, self._start_features(self._accepted_requests(), "request_id", emit, interval)]
+
+    def _accepted_requests(self) -> DataFrame:
+        judged = read_stream(self._spark, f"{self._folder}/requests/{self._generation()}", _JUDGED_SCHEMA)
+        return judged.where("status = 'accepted'").drop("status", "errors")
+
+    def _seeded(self, rows: DataFrame, wanted: str) -> DataFrame:
+        """``rows`` together with the ``wanted`` seeds, which arrive with a stream's first batch."""
+        seeds = read_stream(self._spark, f"{self._folder}/seeds/{self._generation()}", SEED_SCHEMA).where(wanted)
+        return rows.selectExpr("*", "false AS is_seed").union(seeds.selectExpr(*rows.columns, "true"))
+
+    def _start(self, name: str, rows: DataFrame, past: DataFrame, handle: Callable, interval: str | None):
+        """Hand each micro-batch of ``rows`` to ``handle``, with the state's answers as further rows in ``past``."""
+        both = rows.unionByName(past.selectExpr("struct(*) AS past"), allowMissingColumns=True)
+        with _STARTING, overridden(self._spark, _STREAM_SETTINGS):
+            return start_batches(both, handle, self.checkpoint(name), interval or "0 seconds")
+
+    def _start_features(self, payments: DataFrame, key: str, emit: Emit | None, interval: str | None) -> StreamingQuery:
+        cells = self._seeded(entity_cells(payments), "entity_key IS NOT NULL")
+        handle = partial(self._add_features, key, emit) if emit else _discard
+        return self._start("features", payments, earlier_events(cells), handle, interval)
+
+    def _judge(self, judged_dir: str, set_aside_dir: str, both: DataFrame, batch: Batch) -> None:
+        with Scratch(self._spark) as scratch:
+            checked, fronts = _apart(scratch.table(both, "requests"))
+            verdicts = checked.join(mark_late(accepted(checked), fronts), "request_id", "left").withColumns(
+                {
+                    "status": F.expr("CASE WHEN is_late THEN 'late' WHEN NOT is_late THEN 'accepted' ELSE 'invalid' END"),
+                    "transaction_id": F.expr("IF(is_late IS NULL, NULL, transaction_id)"),
+                }
+            )
+            append_once(verdicts.drop("is_late"), judged_dir, batch.name)
+        judged = self._spark.read.schema(SET_ASIDE_SCHEMA).parquet(f"{judged_dir}/{batch.name}")
+        append_once(judged.where("status <> 'accepted'").hint("rebalance"), set_aside_dir, batch.name)
+
+    def _add_features(self, key: str, emit: Emit, both: DataFrame, batch: Batch) -> None:
+        began, metrics = time.time(), Observation()
+        received = F.unix_micros("received_at") if "received_at" in both.columns else F.lit(None).cast("long")
+        sizes = F.count("*").alias("rows"), F.count(key).alias("payments")
+        observed = both.observe(metrics, *sizes, F.min(received).alias("first"), F.max(received).alias("last"))
+        with Scratch(self._spark) as scratch:
+            payments, past = _apart(scratch.table(observed, "payments"))
+            seen = metrics.get
+            if seen["payments"]:
+                cards = Census(seen["rows"], {}) if seen["rows"] <= min_task_rows(self._spark) else None
+                featured = payments.join(history_features(payments, key, past, cards), key)
+                emit(Arrivals(featured, batch, began, seen["first"], seen["last"]))
+
+
+def _apart(both: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return both.where("past IS NULL").drop("past"), both.where("past IS NOT NULL").select("past.*")
+
+
+def _discard(both: DataFrame, _: Batch) -> None:
+    """A stateful operator commits its state only if its output is read."""
+    both.write.format("noop").mode("append").save()

@@ -1,15 +1,19 @@
 """Starting streams whose micro-batches are handled as ordinary DataFrames."""
 
+import math
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from txrisk.session import min_task_rows, shuffle_partitions, task_count
 from txrisk.sources import files
+from txrisk.sources.logs import PARTITIONS, with_partitions
+from txrisk.sources.scratch import scratch_folder
 
 
 class Batch(NamedTuple):
@@ -24,16 +28,39 @@ class Batch(NamedTuple):
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet", max_bytes: int | None = None
+    spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet", **limits: int
 ) -> DataFrame:
-    """The files at or below ``path`` as a stream, at most about ``max_bytes`` of them per micro-batch."""
-    reader = spark.readStream.format(file_format).schema(schema).option("recursiveFileLookup", True)
-    if max_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_bytes)
+    """The files at or below ``path`` as a stream, within ``limits`` such as ``maxBytesPerTrigger``."""
+    reader = spark.readStream.format(file_format).schema(schema).options(recursiveFileLookup=True, **limits)
     # As a pattern, the path may name a single file, or a folder that does not exist yet.
     return reader.load(re.sub(r"([^/]+)/*$", r"{\1}", path))
 
 
+def read_in_order(table: DataFrame, order: Sequence[str], min_batches: int) -> DataFrame:
+    """A stored table as a rate-limited stream whose micro-batches are consecutive stretches of ``order``.
+
+    The file source takes the oldest files first, so the table is written as ranges of the order and dated to match.
+    """
+    spark, rows, folder = table.sparkSession, table.count(), scratch_folder(table.sparkSession, "ranges")
+    batches = max(math.ceil(rows / (min_task_rows(spark) * shuffle_partitions(spark))), min_batches)
+    per_batch = task_count(spark, rows // batches)
+    table.repartitionByRange(batches * per_batch, *order).write.parquet(folder)
+    files.date_in_name_order(spark, folder)
+    return read_stream(spark, folder, table.schema, maxFilesPerTrigger=per_batch)
+
+
+def catch_up(streams: Sequence[StreamingQuery]) -> None:
+    """Let running streams, each of which may feed the next, handle all that has arrived. Then stop them."""
+    try:
+        for stream in streams:
+            # The first call can be answered by a look at the source that began before its last file appeared.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+    finally:
+        for stream in streams:
+            stream.stop()
+
+
 def _triggered(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> DataStreamWriter:
     writer = writer.option("checkpointLocation", checkpoint)
     return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
@@ -60,6 +87,7 @@ def start_batches(
     return _triggered(writer, checkpoint, interval).start()
 
 
-def start_append(rows: DataFrame, log_dir: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-    """Append a stream to a Parquet log exactly once. Spark's file sink shows readers only committed files."""
-    return _triggered(rows.writeStream.format("parquet"), checkpoint, interval).start(log_dir)
+def start_append(predictions: DataFrame, log_dir: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    """Append a stream to a partitioned prediction log exactly once. Readers see only the files that it committed."""
+    writer = with_partitions(predictions).writeStream.format("parquet").partitionBy(*PARTITIONS)
+    return _triggered(writer, checkpoint, interval).start(log_dir)

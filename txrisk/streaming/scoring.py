@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from txrisk.functions.payment import row_feature_columns
 from txrisk.models.bundle import Model
-from txrisk.models.registry import Registry
+from txrisk.models.registry import Registry, from_micros
 from txrisk.operators.features import vector_columns
-from txrisk.schema import LOGGED_FEATURES, TABLE_SCHEMAS
-from txrisk.sources.logs import append_once, read_log
-from txrisk.sources.scratch import materialize
-from txrisk.streaming.requests import SET_ASIDE_SCHEMA, FeatureState
-from txrisk.streaming.runner import Batch, start_batches
+from txrisk.operators.feeds import decode_payloads
+from txrisk.schema import HISTORY_FEATURES, LOGGED_FEATURES, TABLE_SCHEMAS
+from txrisk.session import small_frame
+from txrisk.sources.logs import PredictionLog, append_once, read_log
+from txrisk.sources.scratch import Scratch
+from txrisk.streaming.requests import SET_ASIDE_SCHEMA, Arrivals, Emit, FeatureState
 
 logger = logging.getLogger(__name__)
 
@@ -25,15 +27,18 @@ _ACTIVITY = ("card1_cnt_24h", "card1_n_prev", "uid_n_prev")
 PREDICTION_SCHEMA = f"""{TABLE_SCHEMAS["prediction_log"]}, request_id bigint, features array<float>,
     activity struct<{", ".join(f"{name} bigint" for name in _ACTIVITY)}>,
     reasons array<struct<feature string, feature_value float, contribution double>>"""
+RELOAD_SCHEMA = "reloaded_at timestamp, model_version string, status string, error string"
 
 
 class ScoringStream:
     """Scores each request with the model that was champion when it was received, or with a pinned ``version``.
 
-    The registry is consulted for every micro-batch, so a promotion takes effect without a restart and
-    without touching the feature state. With ``backfill`` a prediction is stamped with its request's arrival
-    time instead of the wall clock. Its ``latency_ms`` runs from the start of its micro-batch, through validation
-    and feature lookup, to its explained score.
+    The registry is consulted for every micro-batch, so a promotion takes effect without a restart and without
+    touching the feature state. Every switch of models, and every attempt that fails, is logged in ``reload_dir``.
+    Requests are validated against the schema of the model that serves when the stream starts.
+
+    With ``backfill`` a prediction is stamped with its request's arrival time instead of the wall clock. Its
+    ``latency_ms`` runs from the start of its micro-batch, through the feature lookup, to its explained score.
     """
 
     def __init__(
@@ -42,82 +47,90 @@ class ScoringStream:
         state: FeatureState,
         log_dir: str,
         set_aside_dir: str,
+        reload_dir: str,
         version: str | None = None,
         backfill: bool = False,
     ):
-        self._registry, self._state, self._version = registry, state, version
-        self._log_dir, self._set_aside_dir = log_dir, set_aside_dir
-        self._clock = "received_at" if backfill else "current_timestamp()"
+        self._spark, self._registry, self._version, self._backfill = registry.spark, registry, version, backfill
+        self.state, self.log = state, PredictionLog(registry.spark, log_dir, PREDICTION_SCHEMA)
+        self._set_aside_dir, self._reload_dir = set_aside_dir, reload_dir
         self._loaded: dict[str, Model] = {}
+        self._serving: str | None = None
 
-    def start(self, requests: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-        return start_batches(requests, self.handle, checkpoint, interval)
+    def start(self, requests: DataFrame, interval: str | None = None, emit: Emit | None = None) -> list[StreamingQuery]:
+        """Start the streams. An ``emit`` of the caller's takes the place of :meth:`score`, and should call it."""
+        versions = [version for version, _ in self._terms()]
+        schema = self._newest_loadable(versions, None, []).request_schema
+        return self.state.start_requests(requests, self._set_aside_dir, emit or self.score, schema, interval)
 
     def predictions(self) -> DataFrame:
-        return read_log(self._registry.spark, self._log_dir, PREDICTION_SCHEMA)
+        return self.log.read()
 
     def set_aside(self) -> DataFrame:
-        return read_log(self._registry.spark, self._set_aside_dir, SET_ASIDE_SCHEMA)
-
-    def handle(self, requests: DataFrame, batch: Batch) -> None:
-        began, duties = time.time(), self._duties(requests)
-        self._loaded = {model.version: model for model in duties.values()}
-
-        def log(features: DataFrame, batch: Batch) -> None:
-            append_once(self._score(features, duties, began), self._log_dir, batch.name)
-
-        if duties:
-            names = [name for model in duties.values() for name in model.feature_names]
-            self._state.take_requests(requests, batch, self._set_aside_dir, log, names)
-
-    def preview(self, requests: DataFrame) -> DataFrame:
-        """The predictions that :meth:`handle` would log next; the logs and the state stay as they are."""
-        began, duties = time.time(), self._duties(requests)
-        if not duties:
-            return self.predictions().limit(0)
-        names = [name for model in duties.values() for name in model.feature_names]
-        return self._score(self._state.preview(requests, names), duties, began)
-
-    def _score(self, features: DataFrame, duties: dict[str, Model], began: float) -> DataFrame:
-        features = materialize(features) if len(duties) > 1 else features
-        records = (self._records(features.where(duty), model, began) for duty, model in duties.items())
-        return reduce(lambda a, b: a.unionByName(b, True), records)
-
-    def _duties(self, requests: DataFrame) -> dict[str, Model]:
-        """The models that this micro-batch needs, each under the condition that selects its requests."""
-        if self._version is not None:
-            return {"true": self._newest_loadable([self._version])}
-        terms = self._registry.terms()
+        return read_log(self._spark, self._set_aside_dir, SET_ASIDE_SCHEMA)
+
+    def reloads(self) -> DataFrame:
+        return read_log(self._spark, self._reload_dir, RELOAD_SCHEMA)
+
+    def score(self, arrivals: Arrivals, entry: str | None = None) -> None:
+        """Log the predictions for some arrivals once, under the name of their batch or as the given ``entry``."""
+        entry, reloads = entry or arrivals.batch.name, []
+        duties = self._duties(arrivals, reloads)
+        if reloads:
+            append_once(small_frame(self._spark, reloads, RELOAD_SCHEMA).coalesce(1), self._reload_dir, entry)
+        with Scratch(self._spark) as scratch:
+            rows = scratch.table(arrivals.rows, "arrivals") if len(duties) > 1 else arrivals.rows
+            records = (self._records(rows.where(duty), model, arrivals.began) for duty, model in duties.items())
+            self.log.append_once(reduce(lambda a, b: a.unionByName(b, True), records), entry)
+
+    def _terms(self) -> list[tuple[str, int]]:
+        """The versions to serve, each with the microsecond from which it does."""
+        terms = [(self._version, 0)] if self._version else [term[:2] for term in self._registry.terms()]
         if not terms:
             raise LookupError(f"no model is registered in {self._registry.folder}")
-        term_no = " + ".join(["0", *(f"int(unix_micros(received_at) >= {term.start})" for term in terms[1:])])
-        return {
-            f"{term_no} = {number}": self._newest_loadable([term.version for term in terms[: number + 1]])
-            for (number,) in sorted(requests.selectExpr(term_no).distinct().collect())
-        }
+        return terms
+
+    def _duties(self, arrivals: Arrivals, reloads: list) -> dict[str, Model]:
+        """The models that these arrivals need, each under the condition that selects its requests."""
+        versions, (_, *starts) = zip(*self._terms())
+        first, last = arrivals.first or 0, arrivals.last or 0
+        term_no = " + ".join(["0", *(f"IF(unix_micros(received_at) >= {start}, 1, 0)" for start in starts)])
+        duties = {}
+        for number in range(sum(start <= first for start in starts), sum(start <= last for start in starts) + 1):
+            moment = max([first, *starts[:number]]) if self._backfill else int(time.time() * 1e6)
+            model = duties[f"{term_no} = {number}"] = self._newest_loadable(versions[: number + 1], moment, reloads)
+            if self._serving not in (None, model.version):
+                reloads.append((from_micros(moment), model.version, "ok", None))
+            self._serving = model.version
+        self._loaded = {model.version: model for model in duties.values()}
+        return duties
 
-    def _newest_loadable(self, versions: list[str]) -> Model:
+    def _newest_loadable(self, versions: list[str], moment: int | None, reloads: list) -> Model:
         """The last of ``versions``; if it is broken, its predecessor keeps serving until it can be loaded."""
         *earlier, version = versions
         if version not in self._loaded:
             try:
                 model = self._registry.load(version)
                 logger.info("loaded model %s; encoders joined by shuffle: %s", version, model.encoders.oversized)
-            except Exception:
+            except Exception as error:
                 if not earlier:
                     raise
                 logger.exception("cannot load model %s, keeping its predecessor", version)
-                return self._newest_loadable(earlier)
+                reloads.append((from_micros(moment), version, "failed", str(error)))
+                return self._newest_loadable(earlier, moment, reloads)
             self._loaded[version] = model
         return self._loaded[version]
 
-    def _records(self, features: DataFrame, model: Model, began: float) -> DataFrame:
+    def _records(self, arrived: DataFrame, model: Model, began: float) -> DataFrame:
         """Log rows with the whole input vector, and the monitored features also as columns of their own."""
-        keep = ["request_id", "received_at", "transaction_id", "transaction_dt", "payload", "activity"]
-        vectors = model.vectors(features.selectExpr("*", f"struct({', '.join(_ACTIVITY)}) AS activity"), keep)
-        named = list(dict.fromkeys([*LOGGED_FEATURES, *model.monitor_columns]))
+        request = f"struct(request_id, received_at, payload, struct({', '.join(_ACTIVITY)}) AS activity) AS request"
+        schema, keep = model.request_schema, ["request", "transaction_id", "transaction_dt"]
+        typed = decode_payloads(arrived.selectExpr(request, "payload", *HISTORY_FEATURES), schema.fields, schema)
+        vectors = model.vectors(typed.selectExpr("*", *row_feature_columns()), keep)
+        named = vector_columns(model.feature_names, list(dict.fromkeys([*LOGGED_FEATURES, *model.monitor_columns])))
+        clock = "request.received_at" if self._backfill else "current_timestamp()"
         return (
             model.serve_vectors(vectors, [*keep, "features"], began)
-            .selectExpr("*", f"{self._clock} AS logged_at", *vector_columns(model.feature_names, named))
+            .selectExpr("request.*", "* EXCEPT (request)", f"{clock} AS logged_at", *named)
             .withColumn("model_version", F.lit(model.version))
         )
