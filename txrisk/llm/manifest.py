@@ -36,9 +36,12 @@ def _joined(digests: Column) -> Column:
 
 def leaf_digest(fields: Sequence[str | Column] = FIELDS) -> Column:
     """The SHA-256, in hex, of the fields: each ``-`` if null, else its length in bytes, a colon and its text."""
-    values = ((F.col(field) if isinstance(field, str) else field).cast("string") for field in fields)
-    framed = (F.concat(F.octet_length(value).cast("string"), F.lit(":"), value) for value in values)
-    return F.sha2(F.concat(*(F.coalesce(field, F.lit("-")) for field in framed)), 256)
+    pieces = []
+    for field in fields:
+        value = (F.col(field) if isinstance(field, str) else field).cast("string")
+        frame = F.concat(F.octet_length(value).cast("string"), F.lit(":"))
+        pieces += [F.coalesce(frame, F.lit("-")), value]
+    return F.sha2(F.concat_ws("", *pieces), 256)
 
 
 def fold_proof(leaf: Column, proof: Column) -> Column:

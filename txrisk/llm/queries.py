@@ -117,9 +117,9 @@ def merkle_proofs(spark: SparkSession, folder: str) -> DataFrame:
 
     The drill presents the documents whose id has an even checksum without their line breaks.
     """
-    stripped = F.expr(r"IF(crc32(string(doc_id)) % 2 = 0, replace(text, '\n', ''), text)")
-    presented = leaf_digest([stripped if field == "text" else field for field in FIELDS])
-    altered = F.when(stripped != F.col("text"), presented)
+    is_altered = F.expr(r"crc32(string(doc_id)) % 2 = 0 AND contains(text, '\n')")
+    stripped = F.replace(F.col("text"), F.lit("\n"))
+    altered = F.when(is_altered, leaf_digest([stripped if field == "text" else field for field in FIELDS]))
     manifest = build_manifest(read_table(spark, folder, "documents"), carry={"altered_leaf": altered})
     return manifest.select(
         *("doc_id", "leaf", "subroot", "root"),
