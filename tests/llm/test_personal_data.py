@@ -7,10 +7,13 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, rows_of
+from tests.support import data_dir
+from txrisk.llm import queries
 from txrisk.llm.entities import find_mentions, may_hold_entities
 from txrisk.llm.names import FEMALE, GIVEN_NAMES, MALE, family_gender, script_of
 from txrisk.llm.personal_data import replace_personal_data
 from txrisk.llm.surrogates import propose, render
+from txrisk.sources.tables import read_table
 
 KEY = b"test key"
 
@@ -29,6 +32,12 @@ EXAMPLES = [
     ("secret", "id AKIA{}", "ABCDEFGHIJ234567"),
     ("secret", 'token = "{}"', "0123456789abcdef0123456789abcdef"),
     ("secret", "db_password={}. Next", "hunter2Xy"),
+    ("iban", "{} EUR", "ES91 2100 0418 4502 0005 1332"),
+    ("iban", "{} BIC GKCCBEBB", "BE68 5390 0754 7034"),
+    ("secret", "Authorization: Bearer eyJ{}", "hbGciOiJIUzI1NiJ9.eyJzdWIiOiJ0ZXN0In0.c2lnbmF0dXJl"),
+    ("secret", "Bearer {}.", "mF_9.B5f-4.1JqMxyz01"),
+    ("secret", "postgres://bob:{}@db/x", "s3cretpw"),
+    ("phone", "ring 0{}.", "20 7946 0958"),
 ]
 
 
@@ -64,9 +73,54 @@ def test_look_alikes_are_left_alone(text):
     assert [mention for mention in mentions(text)] == []
 
 
+NAMED = {
+    "Mr. John Fitzgerald Kennedy": "John Fitzgerald Kennedy",
+    "Frau Dr. Ilke van der Zandt kam": "Ilke Zandt",
+    "Yesterday Wei Zhang met Aisha Khan and Kevin Brown.": "Wei Zhang Aisha Khan Kevin Brown",
+    "Smith, John": "Smith John",
+    "by John\n  Smith\nReport": "John Smith",
+    "Thanks, Mary The report is late. The end.": "Mary",
+    "Maria Okafor Report, a report": "Maria Okafor",
+    "Dear Oluwaseun Adeyemi, as Tove Lindqvist said, Lindqvist is away": "Oluwaseun Adeyemi Tove Lindqvist Lindqvist",
+    "Okafor called": "",
+    "Dear Customer, the New York office moved. However, Maria stays.": "",
+}
+
+
+@pytest.mark.parametrize("text", NAMED)
+def test_whole_names_are_found_and_ordinary_words_are_not(text):
+    assert [text[found.start : found.end] for found in mentions(text)] == NAMED[text].split()
+
+
+def test_the_query_equals_a_rewrite_in_one_process(spark):
+    folder = data_dir("sf0.01")
+    texts = dict(read_table(spark, folder, "documents").select("doc_id", "text").collect())
+    found = {number: mentions(text) for number, text in texts.items()}
+    waiting = sorted({mention[2:] for some in found.values() for mention in some})
+    taken, surrogates = {entity[:2] for entity in waiting}, {}
+    for attempt in range(9):
+        for kind, value, gender in (entity for entity in waiting if entity[:2] not in surrogates):
+            proposal = propose(queries.surrogate_key(spark), kind, value, gender, attempt)
+            if (kind, proposal) not in taken:
+                taken.add((kind, proposal))
+                surrogates[kind, value] = proposal
+    for number, text in texts.items():
+        for start, end, kind, value, _ in reversed(found[number]):
+            texts[number] = text = text[:start] + render(kind, surrogates[kind, value], text[start:end]) + text[end:]
+    assert dict(queries.surrogate_texts(spark, folder).select("doc_id", "text").collect()) == texts and surrogates
+
+
+def test_running_out_of_surrogates_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr("txrisk.llm.personal_data._MAX_ATTEMPTS", 2)
+    monkeypatch.setattr("txrisk.llm.personal_data.propose", lambda *_, **__: "only@one.org")
+    with pytest.raises(RuntimeError, match="surrogates"):
+        replace_personal_data(documents(spark, [(1, "a@b.org c@d.org")]), KEY)
+
+
 def test_the_cues_hide_nothing_from_the_detectors(monkeypatch):
     given = [name for names in GIVEN_NAMES.values() for name in names]
     texts = [f"{form} SMITH" for name in given for form in (name, name.upper(), name[:-1] + name[-1].upper())]
+    texts += filter(NAMED.get, NAMED)
     texts = pa.array(texts + [frame.format(written) for _, frame, written in EXAMPLES])
     screened, suspects = list(find_mentions(texts)), may_hold_entities(texts).to_pylist()
     monkeypatch.setattr("txrisk.llm.entities._holds", lambda texts, cue: [True] * len(texts))

@@ -9,7 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from txrisk.llm.names import GIVEN_NAMES, TITLES, UNKNOWN, family_gender
+from txrisk.llm.names import UNKNOWN
+from txrisk.llm.people import NAME_CUE, find_names
 
 
 class Mention(NamedTuple):
@@ -73,13 +74,41 @@ _FOUR_BLOCKS = r"([2-6][0-9]{3}([ -])[0-9]{4}\2[0-9]{4}\2[0-9]{4})"
 _NORTH_AMERICAN = r"(?:\+?1[ .-]?)?((?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})"
 _IPV4 = r"((?:[0-9]{1,3}\.){3}[0-9]{1,3})(?!\w|\.[0-9])"
 _IPV6 = r"(?i)(?<![\w:])([23f][0-9a-f]{3}(?::[0-9a-f]{0,4}){2,7})(?![\w:])"
+_NATIONAL_PHONE = r"\(?0([1-9][0-9]{1,3}\)?[ /-][0-9]{3,4}[ -]?[0-9]{3,4}|[1-9](?:[ .][0-9]{2}){4})"
+
+# The number of characters in an IBAN, with the countries that use it.
+_IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE RS",
+    23: "AE IL",
+    24: "CZ ES PK RO SA SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC",
+    28: "CY HU PL",
+    29: "BR UA",
+    31: "MT",
+}
+_SIZED_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in _IBAN_LENGTHS.items()
+)
 
 # Where mentions overlap, the earlier detector wins.
 _DETECTORS = (
     _Detector("secret", _PRIVATE_KEY, rf"-----BEGIN [A-Z ]{{0,20}}{_PRIVATE_KEY}([\w+/=\s]{{16,}}+)-----END"),
     _Detector("secret", _KEY_PREFIX, rf"(?<![\w-]){_KEY_PREFIX}(?=[a-z_-]*+[A-Z0-9])([A-Za-z0-9_-]{{16,}})"),
+    _Detector("secret", "eyJ", r"(?<![\w-])eyJ([\w-]{8,}+\.[\w-]{8,}+\.[\w-]*+)"),
+    _Detector("secret", "Bearer ", r"\bBearer (?=[A-Za-z._~+/-]*+[0-9])([\w.~+/-]{15,}[\w~+/-]=*)"),
+    _Detector("secret", "://[^ /@]*:", r"://[^\s:/@]*+:([^\s/@]++)@"),
     _Detector("secret", _ASSIGNMENT, _ASSIGNMENT + _ASSIGNED),
     _Detector("email", "@", r"(?<![\w.%+-])([\w.%+-]++@(?:[\w-]++\.){1,8}\p{L}{2,24})(?!\w)", str.lower),
+    _Detector("iban", r"[A-Z]{2}[0-9]{2}", rf"\b({_SIZED_IBAN})\b", _iban),
     _Detector("iban", r"[A-Z]{2}[0-9]{2}", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b", _iban),
     _Detector("card", r"[0-9]{13}", rf"{_START}([2-6][0-9]{{12,18}}){_END}", _card),
     _Detector("card", r"[0-9]{4}[ -]", _START + _FOUR_BLOCKS + _END, _card),
@@ -89,33 +118,10 @@ _DETECTORS = (
     _Detector("ipv6", r":[0-9a-fA-F]{0,4}:", _IPV6, _address),
     _Detector("phone", r"[0-9]{3}[ .-][0-9]{4}", _START + _NORTH_AMERICAN + _END, _phone),
     _Detector("phone", r"\+[0-9]", rf"{_START}\+(?:[17]|[2-9][0-9])((?:[ .-]?\(?[0-9]\)?){{6,12}}[0-9]){_END}", _phone),
+    _Detector("phone", r"0[1-9][0-9]{0,3}\)?[ ./-][0-9]{2}", _START + _NATIONAL_PHONE + _END, _phone),
 )
 
-_GENDERS = {name.lower(): gender for (_, gender), names in GIVEN_NAMES.items() for name in names}
-_TITLE = "|".join(regex.escape(title) for title in TITLES)
-_NAME = r"\p{Lu}\p{L}*+(?:['-]\p{Lu}\p{L}*+)?(?<=\p{L}{2})"
-_NAME_CUE = rf"(?:{_TITLE}|(?i:{'|'.join(name for names in GIVEN_NAMES.values() for name in names)})) "
-_TITLED_NAME = rf"\b({_TITLE}) (?:(?:Dr|Prof)\. )?(?:({_NAME}) (?:\p{{Lu}}\. )?)?({_NAME})"
-_FULL_NAME = rf"\b({_NAME})(?= (?:\p{{Lu}}\. )?({_NAME}))"
-
-_ANY_CUE = "|".join([*(detector.cue for detector in _DETECTORS), _NAME_CUE])
-
-
-def _names(text: str) -> Iterator[Mention]:
-    """People are introduced by a title, or by a known given name with a family name. Every use of these names in
-    the same text is then a mention, also where one stands alone."""
-    people = {}
-    for title, given, family in regex.findall(_TITLED_NAME, text):
-        people[family.lower()] = ("family_name", family_gender(family))
-        if given:
-            people[given.lower()] = ("given_name", _GENDERS.get(given.lower(), TITLES[title]))
-    for given, family in regex.findall(_FULL_NAME, text):
-        if given.lower() in _GENDERS and family != given:
-            people[given.lower()] = ("given_name", _GENDERS[given.lower()])
-            people.setdefault(family.lower(), ("family_name", family_gender(family)))
-    for match in regex.finditer(rf"\b{_NAME}", text) if people else ():
-        if person := people.get(match[0].lower()):
-            yield Mention(*match.span(), person[0], match[0].lower(), person[1])
+_ANY_CUE = "|".join([*(detector.cue for detector in _DETECTORS), NAME_CUE])
 
 
 def _matches(detector: _Detector, text: str) -> Iterator[Mention]:
@@ -149,7 +155,7 @@ def find_mentions(texts: pa.Array) -> Iterator[tuple[int, Mention]]:
     for detector in _DETECTORS:
         for place in np.flatnonzero(_holds(texts, detector.cue)):
             found[place].extend(_matches(detector, strings[place]))
-    for place in np.flatnonzero(_holds(texts, _NAME_CUE)):
-        found[place].extend(_names(strings[place]))
+    for place in np.flatnonzero(_holds(texts, NAME_CUE)):
+        found[place].extend(map(Mention._make, find_names(strings[place])))
     for row, text, mentions in zip(rows.tolist(), strings, found):
         yield from ((row, mention) for mention in sorted(_without_overlaps(mentions, len(text))))

@@ -5,18 +5,41 @@ import unicodedata
 FEMALE, MALE, UNKNOWN = "f", "m", ""
 
 GIVEN_NAMES = {
-    ("LATIN", FEMALE): """Alice Anna Barbara Camille Carmen Catherine Charlotte Claire Elena Elizabeth Emily Emma Fatima
-        Hannah Isabel Jane Jennifer Jessica Julia Katrin Laura Linda Lucía Margaret Maria María Marie Mary Olivia
+    ("LATIN", FEMALE): """Aisha Alice Anna Barbara Camille Carmen Catherine Charlotte Claire Elena Elizabeth Emily Emma
+        Fatima Hannah Isabel Jane Jennifer Jessica Julia Katrin Laura Linda Lucía Margaret Maria María Marie Mary Olivia
         Patricia Priya Sarah Sofia Sophie Susan Ursula""".split(),
     ("LATIN", MALE): """Ahmed Andrew Antonio Carlos Charles Daniel David François George Hans Jacques James Javier John
-        Jonas José Joseph Juan Jürgen Klaus Luis Matthew Michael Miguel Nicolas Paul Peter Pierre Rahul Richard Robert
-        Stefan Steven Thomas William Wolfgang""".split(),
+        Jonas José Joseph Juan Jürgen Kevin Klaus Luis Matthew Michael Miguel Nicolas Paul Peter Pierre Rahul Richard
+        Robert Stefan Steven Thomas William Wolfgang""".split(),
     ("CYRILLIC", FEMALE): "Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
     ("CYRILLIC", MALE): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
     ("GREEK", FEMALE): "Αναστασία Βασιλική Δήμητρα Ελένη Μαρία Σοφία".split(),
     ("GREEK", MALE): "Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Χρήστος".split(),
 }
 
+# Frequent family names that are not also everyday English words.
+FAMILY_NAMES = """Anderson Chen Davis Dubois Fernández Garcia García González Gupta Hernández Huang Hussain Ivanov
+    Jackson Johnson Jones Khan Kim Kowalski Kumar Liu López Martínez Moreau Müller Nguyen Patel Rodríguez Rossi Santos
+    Sato Schmidt Sharma Silva Singh Smith Tanaka Taylor Thompson Wang Williams Wilson Yang Zhang Zhao""".split()
+
+# Lower-case words that may stand inside a name.
+PARTICLES = "al ben bin da de del della der di dos du el ibn la le ten ter van von zu".split()
+
+# Words that are often capitalised next to a name without being part of it.
+ORDINARY_WORDS = frozenset(
+    """about after all also an and are as at avenue because before best but by call can company contact customer das
+    dear der die el everyone for from he hello her here hi his how however if in inc is it la later le les los ltd madam
+    meanwhile my no not now of on or our please regards she sir so street team thank thanks that the their then there
+    these they this to today university was we what when where which while who why with yesterday you your""".split()
+)
+
+# Phrases that come right before a person's name, and right after it.
+INTRODUCTIONS = [
+    *("Dear", "Hello", "Hi", "Thanks", "Regards", "regards", "Sincerely", "Name", "name is", "Attn", "Contact"),
+    *("signed by", "Signed by", "written by", "Written by", "Liebe", "Lieber", "Cher", "Chère", "Estimado", "Estimada"),
+]
+ACTIONS = ["said", "says", "wrote", "asked", "replied", "told", "called", "was born", "sagte", "schrieb", "dijo"]
+
 # Forms of address in English, German, French and Spanish, with the gender that they imply.
 TITLES = {
     **dict.fromkeys(["Mrs.", "Mrs", "Ms.", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra."], FEMALE),

@@ -69,9 +69,12 @@ def replace_personal_data(documents: DataFrame, key: bytes) -> DataFrame:
     """Rewrite ``text`` with surrogates, and add ``replaced``: their ``start``, ``end`` and ``kind`` in the new text.
 
     It finds personal names, email addresses, phone, card, bank-account and social-security numbers, IP addresses,
-    and keys, tokens and passwords. An entity gets the same surrogate wherever and however it is written, and
-    different entities get different ones. Keep ``key`` secret: whoever has it can test guesses against surrogates.
+    and keys, tokens and passwords. An entity gets the same surrogate wherever it is found and however it is written,
+    and different ones get different surrogates. Keep ``key`` secret: whoever has it can test guesses against them.
 
+    - A name is replaced throughout each text that somewhere shows it to be a person's. A text that has only the
+      bare word keeps it, since the word may mean something else there.
+    - If a kind's surrogates run out, so that an entity collides 64 times, the job fails rather than leak or merge it.
     - Texts without entities, null and empty ones included, are unchanged. Texts of any length are searched in full.
     - Of overlapping mentions, the more specific kind wins. Numbers that fail their checksum are left alone.
     - Repeated rows and rows without an id are rewritten like any other. An empty table gives an empty result.
