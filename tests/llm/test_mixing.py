@@ -1,12 +1,17 @@
-from dataclasses import replace
+import math
+import time
+from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import WORDS, documents, odd_rows, prose, rows_of, with_clashes
-from txrisk.llm.mixing import Mixture, calibrate, mix_sources, rake
+from tests.support import settings
+from txrisk.llm.mixing import Mixture, calibrate, mix_sources
+from txrisk.llm.raking import rake
 from txrisk.llm.topics import with_topics
+from txrisk.session import BROADCAST_BYTES, small_frame
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +45,7 @@ def test_a_value_that_runs_out_gives_all_it_has():
 def test_the_sample_has_the_target_shares(corpus):
     targets = {"source": {"web": 2, "books": 1, None: 1}, "lang": {"en": 0.6, "de": 0.4}}
     calibration = calibrate(corpus, Mixture(targets=targets, token_share=0.2))
-    report, mixed = calibration.report(), calibration.sample(corpus).toPandas()
+    report, mixed = calibration.report().toPandas(), calibration.sample(corpus).toPandas()
     assert report.expected.tolist() == pytest.approx(report.wanted.tolist(), rel=1e-4)
     drawn = mixed[mixed.kept].fillna({"source": "none"})
     assert drawn.n_tokens.sum() / mixed.n_tokens.sum() == pytest.approx(0.2, abs=0.01)
@@ -51,7 +56,7 @@ def test_the_sample_has_the_target_shares(corpus):
 
 def test_flattened_targets_agree_with_each_other(corpus):
     calibration = calibrate(corpus, Mixture(exponent=0.5, token_share=0.3))
-    report = calibration.report()
+    report = calibration.report().toPandas()
     assert report.expected.tolist() == pytest.approx(report.wanted.tolist(), rel=1e-4)
     sources = report[(report.dimension == "source") & (report.available > 0)]
     assert (sources.wanted / sources.available**0.5).std() == pytest.approx(0, abs=1e-6)
@@ -60,15 +65,17 @@ def test_flattened_targets_agree_with_each_other(corpus):
 
 def test_values_that_are_not_held_in_memory_get_the_same_probabilities(corpus):
     mixture = Mixture(targets={"lang": {"en": 0.6, "de": 0.4}}, exponent=0.5, token_share=0.2)
-    in_memory, as_table = calibrate(corpus, mixture), calibrate(corpus, replace(mixture, max_values=2))
-    assert in_memory.rare_cells is None and as_table.rare_cells is not None
+    in_memory = calibrate(corpus, mixture)
+    with settings(corpus.sparkSession, {BROADCAST_BYTES: 2_000}):
+        as_table = calibrate(corpus, mixture)
+    assert in_memory.rare_up_to == 0 and as_table.cells.where(f"documents > {as_table.rare_up_to}").count() == 3
     expected, found = (
         calibration.sample(corpus).select("doc_id", "probability").toPandas().sort_values("doc_id").to_numpy()
         for calibration in (in_memory, as_table)
     )
-    np.testing.assert_allclose(found, expected, rtol=1e-4)
-    report = as_table.report()
-    assert len(report) == 9 and report.expected.tolist() == pytest.approx(report.wanted.tolist(), rel=1e-4)
+    np.testing.assert_allclose(found, expected, rtol=1e-6)
+    report = as_table.report().toPandas()
+    assert len(report) == 10 and report.expected.tolist() == pytest.approx(report.wanted.tolist(), rel=1e-4)
 
 
 def test_each_of_thousands_of_sources_gets_its_own_share(spark):
@@ -79,6 +86,39 @@ def test_each_of_thousands_of_sources_gets_its_own_share(spark):
     assert (drawn / mixed.n_tokens**0.5).std() == pytest.approx(0, abs=1e-9)
 
 
+@pytest.mark.parametrize("budget", [1 << 20, 100], ids=["in memory", "as a table"])
+def test_cells_that_saturate_get_the_probabilities_of_a_plain_loop_and_a_miss_is_reported(spark, budget, caplog):
+    tokens = {("a", "en"): 900, ("a", "de"): 40, ("b", "en"): 100, ("b", "de"): 10, ("c", "de"): 200, ("c", "en"): 50}
+    targets = {"source": {"a": 4, "b": 1, "c": 2}, "lang": {"en": 4.5, "de": 2.5}}
+    factors = defaultdict(lambda: 1.0)
+
+    def probability(cell: tuple) -> float:
+        return min(math.prod(factors[value] for value in cell), 1)
+
+    for weights in [*reversed(targets.values())] * 5:
+        reached = Counter()
+        for cell, count in tokens.items():
+            reached.update(dict.fromkeys(cell, count * probability(cell)))
+        for value, weight in weights.items():
+            factors[value] *= 650 * weight / 7 / reached[value]
+
+    rows = small_frame(spark, [(*cell, n) for cell, n in tokens.items()], "source string, lang string, n_tokens long")
+    with settings(spark, {BROADCAST_BYTES: budget}):
+        cells = calibrate(rows, Mixture(list(targets), targets, max_sweeps=5)).cells.collect()
+    assert [row.probability for row in cells] == pytest.approx([probability(row.names) for row in cells], abs=1e-9)
+    assert max(row.probability for row in cells) == 1 and "after 5 sweeps the marginals are missed" in caplog.text
+
+
+def test_thousands_of_sources_by_language_and_topic_are_raked_within_a_minute(spark):
+    rows = spark.range(96_000).selectExpr(
+        "id % 3000 AS source", "id div 3000 % 4 AS lang", "id div 12000 AS topic", "1 + 90000 div (1 + source) AS size"
+    )
+    began = time.monotonic()
+    calibration = calibrate(rows.selectExpr("*", "size * (1 + pmod(hash(source, lang, topic), 9)) AS n_tokens"))
+    assert time.monotonic() - began < 60 and calibration.cells.where("probability = 1").count() > 0
+    assert calibration.report().count() == 3_012
+
+
 def test_topics_follow_vocabulary(spark):
     random = Random(0)
     rows = [(n, prose(random, 80, WORDS[50 * (n % 2) :][:50])) for n in range(100)]

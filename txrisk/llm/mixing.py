@@ -4,26 +4,28 @@ Tokens are totalled per cell, a combination of source, language and topic. Rakin
 of every dimension such that the sample has the wanted tokens in each. A document's probability is the product of
 its three factors, at most 1, and a hash draws against it.
 
-A few values per dimension are raked in memory, and no document is shuffled. Any larger number is raked as a table,
-to the same marginals, and only the documents with a rare value are joined with it.
+Cells whose measured size fits the broadcast budget are raked in memory, and no document is shuffled. More are raked
+as a table, to the same probabilities, and only the documents of rare cells are joined with it.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.sql import uniform
-from txrisk.llm.table_raking import LARGEST_PRODUCT, rake_table, with_wanted_tokens
+from txrisk.functions.sql import double, text_array, uniform
+from txrisk.llm.raking import MAX_SWEEPS, flatten, flatten_table, rake, rake_table
 from txrisk.llm.tasks import spare_name
-from txrisk.session import small_frame
+from txrisk.session import broadcast_bytes, small_frame
 from txrisk.sources.scratch import Scratch, stash
 
-_SWEEPS = 2000
-_TOLERANCE = 1e-7
+_MARGINAL = "value string, wanted double"
+_CELL_BYTES = "aggregate(names, 96L, (bytes, name) -> bytes + 16 + coalesce(octet_length(name), 0))"
 
 
 @dataclass(frozen=True)
@@ -31,48 +33,49 @@ class Mixture:
     """What to draw: ``token_share`` of all tokens, with ``targets[dimension][value]`` as relative weights.
 
     Values are compared as text, and one that a dimension's targets omit gets nothing. A dimension without targets
-    is flattened: its shares are raised to ``exponent``. Only the targeted and the ``max_values`` largest values of
-    a dimension are held in memory. The rest stay in a table, where each has its own marginal and factor too.
+    is flattened: its shares are raised to ``exponent``, within the combinations of the dimensions settled before it.
+    So the marginals agree even where, say, topics follow languages.
     """
 
     dimensions: Sequence[str] = ("source", "lang", "topic")
     targets: Mapping[str, Mapping[str | None, float]] = field(default_factory=dict)
     token_share: float = 0.5
     exponent: float = 0.7
-    max_values: int = 100
+    max_sweeps: int = MAX_SWEEPS
     seed: int = 0
 
+    def targeted_tokens(self, tokens: float) -> dict[int, dict[str | None, float]]:
+        """Wanted tokens per value, by the place of each dimension that has targets."""
+        wanted = {}
+        for place, dimension in enumerate(self.dimensions):
+            if (weights := self.targets.get(dimension)) is not None:
+                per_weight = self.token_share * tokens / (sum(weights.values()) or 1)
+                wanted[place] = {value: per_weight * weight for value, weight in weights.items()}
+        return wanted
+
 
 @dataclass(frozen=True)
 class Calibration:
-    """Every cell's ``tokens`` and ``probabilities``. ``codes[d]`` numbers its value among ``values[d]``, with one
-    more number for the rest, and ``wanted[d]`` has the tokens that each of these should contribute.
+    """The ``cells`` with their ``names``, ``tokens`` and ``probability``, and the ``marginals`` that were wanted.
 
-    Where there are ``rare_cells``, the rest is only summed up here, and that table has the probabilities.
+    Cells with more than ``rare_up_to`` documents are few enough to be broadcast.
     """
 
     mixture: Mixture
-    values: list[list[str | None]]
-    codes: np.ndarray
-    tokens: np.ndarray
-    wanted: list[np.ndarray]
-    probabilities: np.ndarray
-    rare_cells: DataFrame | None = None
-
-    def report(self) -> pd.DataFrame:
+    cells: DataFrame
+    marginals: DataFrame
+    rare_up_to: int
+
+    def report(self) -> DataFrame:
         """Available, wanted and expected tokens per value. The last two differ only where targets cannot be met."""
-        return pd.concat(
-            pd.DataFrame(
-                {
-                    "dimension": dimension,
-                    "value": [*values, "(rest)"],
-                    "available": np.bincount(codes, self.tokens, len(wanted)),
-                    "wanted": wanted,
-                    "expected": np.bincount(codes, self.tokens * self.probabilities, len(wanted)),
-                }
-            )
-            for dimension, values, codes, wanted in zip(self.mixture.dimensions, self.values, self.codes, self.wanted)
+        reached = (
+            self.cells.selectExpr("*", "posexplode(names) AS (place, value)")
+            .groupBy("place", "value")
+            .agg(F.sum("tokens").alias("available"), F.expr("sum(tokens * probability) AS expected"))
         )
+        dimension = F.expr(f"{text_array(self.mixture.dimensions)}[place] AS dimension")
+        sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("available", "wanted", "expected"))
+        return reached.unionByName(self.marginals, allowMissingColumns=True).groupBy(dimension, "value").agg(*sums)
 
     def sample(self, documents: DataFrame) -> DataFrame:
         """Add ``probability`` and ``kept``."""
@@ -81,120 +84,71 @@ class Calibration:
 
     def with_probability(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of each row's cell, which is 0 for a cell that the calibration has not seen."""
-        cell, chance, dimensions = spare_name(), spare_name(), self.mixture.dimensions
-
-        def looked_up(rows: DataFrame, key: Column, cells: DataFrame) -> DataFrame:
-            found = rows.join(cells, key == F.col(cell), "left")
-            return found.withColumn("probability", F.coalesce(chance, F.lit(0.0))).drop(cell, chance)
-
-        held, codes = zip(self.codes.T.tolist(), self.probabilities.tolist()), _cell(dimensions, self.values)
-        held = F.broadcast(small_frame(rows.sparkSession, held, f"{cell} array<int>, {chance} double"))
-        if self.rare_cells is None:
-            return looked_up(rows, codes, held)
-        is_rare = _is_rare(codes, self.values)
-        rare = looked_up(rows.where(is_rare), _names(dimensions), self.rare_cells.toDF(cell, chance))
-        return looked_up(rows.where(~is_rare), codes, held).union(rare)
+        cell, chance = spare_name(), spare_name()
+        cells = self.cells.select(F.col("names").alias(cell), F.col("probability").alias(chance), "documents")
+        is_own, is_common = _names(self.mixture.dimensions) == F.col(cell), F.col("documents") > self.rare_up_to
+        found = rows.join(F.broadcast(cells.where(is_common).drop("documents")), is_own, "left")
+        if self.rare_up_to:
+            rare = found.where(F.isnull(chance)).drop(cell, chance).join(cells.drop("documents"), is_own, "left")
+            found = found.where(F.isnotnull(chance)).union(rare)
+        return found.withColumn("probability", F.coalesce(chance, F.lit(0.0))).drop(cell, chance)
 
 
 def _names(dimensions: Sequence[str]) -> Column:
     return F.array(*(F.col(dimension).cast("string") for dimension in dimensions))
 
 
-def _is_rare(codes: Column, values: list[list[str | None]]) -> Column:
-    return F.array_max(F.array(*(codes[place] == len(named) for place, named in enumerate(values))))
-
-
-def _cell(dimensions: Sequence[str], values: list[list[str | None]]) -> Column:
-    def code(dimension: str, named: list[str | None]) -> Column:
-        position = F.array_position(F.lit(named).cast("array<string>"), F.col(dimension).cast("string"))
-        of_null = named.index(None) if None in named else len(named)
-        return F.when(position > 0, position - 1).when(position == 0, len(named)).otherwise(of_null).cast("int")
+def _raked_in_memory(cells: DataFrame, mixture: Mixture, targeted: dict[int, dict]) -> tuple[DataFrame, DataFrame]:
+    spark, table, places = cells.sparkSession, cells.toArrow(), range(len(mixture.dimensions))
+    names = [pc.list_element(table["names"], place).combine_chunks().dictionary_encode("encode") for place in places]
+    values, codes = [name.dictionary.to_pylist() for name in names], [name.indices.to_numpy() for name in names]
+    tokens, marginals = table["tokens"].to_numpy(), dict(targeted)
 
-    return F.array(*map(code, dimensions, values))
+    def raked(own: Sequence[int]) -> np.ndarray:
+        wanted = [np.array([marginals[place].get(value, 0.0) for value in values[place]]) for place in own]
+        return rake(tokens, [codes[place] for place in own], wanted, mixture.max_sweeps)
 
-
-def _ratio(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
-    return np.divide(numerator, denominator, out=np.zeros(np.shape(numerator)), where=denominator > 0)
-
-
-def rake(tokens: np.ndarray, codes: Sequence[np.ndarray], wanted: Sequence[np.ndarray]) -> np.ndarray:
-    """Sampling probabilities per cell whose expected tokens match every dimension's ``wanted`` totals.
-
-    Where totals contradict each other or exceed what there is, earlier dimensions come closest.
-    """
-    products = np.ones(len(tokens))
-    for _ in range(_SWEEPS):
-        worst = 0.0
-        for code, totals in zip(reversed(codes), reversed(wanted)):
-            reached = np.bincount(code, tokens * np.minimum(products, 1), len(totals))
-            products = np.minimum(products * _ratio(totals, reached)[code], LARGEST_PRODUCT)
-            worst = max(worst, np.abs(totals - reached).max())
-        if worst <= _TOLERANCE * tokens.sum():
-            break
-    return np.minimum(products, 1)
-
-
-def _targeted_tokens(mixture: Mixture, values: list[list], budget: float) -> dict[int, np.ndarray]:
-    """Wanted tokens per value, by the place of each dimension that has targets."""
-    wanted = {}
-    for place, dimension in enumerate(mixture.dimensions):
-        if dimension in mixture.targets:
-            weights = np.array([*(mixture.targets[dimension].get(value, 0) for value in values[place]), 0.0])
-            wanted[place] = budget * _ratio(weights, weights.sum())
-    return wanted
-
-
-def _marginals(start: Calibration, targeted: dict[int, np.ndarray]) -> list[np.ndarray]:
-    """Wanted tokens per value. Each untargeted dimension is flattened within the combinations of those settled
-    before it, so the marginals agree even where, say, topics follow languages."""
-    mixture, values, codes = start.mixture, start.values, start.codes
-    drawn, wanted = start.tokens * start.probabilities, dict(targeted)
-    for place in (place for place in range(len(values)) if place not in wanted):
-        outer = np.unique(np.vstack([codes[list(wanted)], 0 * codes[place]]), axis=1, return_inverse=True)[1]
-        inner = np.unique(np.vstack([outer, codes[place]]), axis=1, return_inverse=True)[1]
-        flattened = _ratio(drawn, np.bincount(inner, drawn)[inner] ** (1 - mixture.exponent))
-        drawn = flattened * _ratio(np.bincount(outer, drawn), np.bincount(outer, flattened))[outer]
-        wanted[place] = np.bincount(codes[place], drawn, len(values[place]) + 1)
-    return [wanted[place] for place in range(len(values))]
+    drawn = tokens * (raked(list(targeted)) if targeted else mixture.token_share)
+    for place in (place for place in places if place not in targeted):
+        drawn = flatten(drawn, [codes[settled] for settled in marginals], codes[place], mixture.exponent)
+        marginals[place] = dict(zip(values[place], np.bincount(codes[place], drawn).tolist()))
+    wanted = ((place, *total) for place in places for total in marginals[place].items())
+    with_probability = table.append_column("probability", pa.array(raked(places), pa.float64()))
+    return spark.createDataFrame(with_probability), small_frame(spark, wanted, f"place int, {_MARGINAL}")
 
 
 def _raked_as_table(
-    cells: DataFrame, start: Calibration, targeted: dict[int, np.ndarray], scratch: Scratch
-) -> Calibration:
-    """Flatten and rake the cells where they lie, and collect only their totals per held value."""
-    mixture, values, places = start.mixture, start.values, range(len(start.values))
-    columns = (_names(mixture.dimensions), _cell(mixture.dimensions, values), "n_tokens", "probability")
-    cells = start.with_probability(cells).select(*columns).toDF("names", "codes", "tokens", "product")
-    flattened = [place for place in places if place not in targeted]
-    cells = with_wanted_tokens(cells, list(targeted), flattened, mixture.exponent, scratch)
-    cells = rake_table(cells, len(values), scratch)
-    mean = F.expr("coalesce(try_divide(sum(tokens * probability), sum(tokens)), avg(probability))")
-    _, wanted, probabilities = zip(*sorted(cells.groupBy("codes").agg(F.sum("wanted"), mean).collect()))
-    wanted = [targeted.get(place, np.bincount(start.codes[place], wanted, len(values[place]) + 1)) for place in places]
-    rare_cells = stash(cells.where(_is_rare(F.col("codes"), values)).select("names", "probability"), "rare-cells")
-    return replace(start, wanted=wanted, probabilities=np.array(probabilities), rare_cells=rare_cells)
+    cells: DataFrame, mixture: Mixture, targeted: dict[int, dict], scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    spark, places = cells.sparkSession, range(len(mixture.dimensions))
+    marginals = {place: small_frame(spark, own.items(), _MARGINAL) for place, own in targeted.items()}
+    if targeted:
+        drawn = rake_table(cells, marginals, mixture.max_sweeps, scratch)
+    else:
+        drawn = cells.selectExpr("*", f"{double(mixture.token_share)} AS probability")
+    drawn = drawn.selectExpr("names", "tokens * probability AS drawn")
+    for place in (place for place in places if place not in targeted):
+        drawn = flatten_table(drawn, list(marginals), place, mixture.exponent, scratch)
+        totals = drawn.groupBy(F.expr(f"names[{place}] AS value")).agg(F.sum("drawn").alias("wanted"))
+        marginals[place] = scratch.table(totals, "marginals")
+    raked = rake_table(cells, {place: marginals[place] for place in places}, mixture.max_sweeps, scratch)
+    wanted = reduce(DataFrame.union, (marginals[place].selectExpr(f"{place} AS place", "*") for place in places))
+    return stash(raked, "cells"), stash(wanted, "marginals")
 
 
 def calibrate(documents: DataFrame, mixture: Mixture = Mixture()) -> Calibration:
-    """Total the ``n_tokens`` of all documents per cell and rake them to the mixture."""
-    cells = documents.groupBy(*(F.col(name).cast("string").alias(name) for name in mixture.dimensions))
-    with Scratch(documents.sparkSession) as scratch:
-        cells = scratch.table(cells.agg(F.sum(F.greatest("n_tokens", F.lit(0))).alias("n_tokens")), "cells")
-        values = []
-        for name in mixture.dimensions:
-            largest = cells.groupBy(name).agg(F.sum("n_tokens").alias("n_tokens")).orderBy(F.desc("n_tokens"), name)
-            largest = [row[0] for row in largest.head(mixture.max_values)]
-            values.append(list(dict.fromkeys([*mixture.targets.get(name, ()), *largest])))
-        totals = sorted(cells.groupBy(_cell(mixture.dimensions, values)).sum("n_tokens").collect())
-        codes = np.array([cell for cell, _ in totals], np.int64).reshape(-1, len(values)).T
-        tokens = np.array([count for _, count in totals], np.float64)
-        targeted = _targeted_tokens(mixture, values, mixture.token_share * tokens.sum())
-        shares = rake(tokens, codes[list(targeted)], list(targeted.values())) if targeted else mixture.token_share
-        start = Calibration(mixture, values, codes, tokens, [], np.full(len(tokens), shares, np.float64))
-        if any(len(named) in codes[place] for place, named in enumerate(values) if place not in targeted):
-            return _raked_as_table(cells, start, targeted, scratch)
-    wanted = _marginals(start, targeted)
-    return replace(start, wanted=wanted, probabilities=rake(tokens, codes, wanted))
+    """Total the ``n_tokens`` of all documents per cell and rake them to the mixture. A miss is logged as a warning."""
+    spark, by_cell = documents.sparkSession, documents.groupBy(_names(mixture.dimensions).alias("names"))
+    sizes = F.expr("double(sum(greatest(n_tokens, 0))) AS tokens"), F.expr("count(*) AS documents")
+    with Scratch(spark) as scratch:
+        cells = scratch.table(by_cell.agg(*sizes), "cells")
+        totals = cells.selectExpr("sum(tokens)", "sum(documents)", f"sum({_CELL_BYTES})", f"max({_CELL_BYTES})")
+        tokens, rows, size, widest = (total or 0 for total in totals.first())
+        targeted = mixture.targeted_tokens(tokens)
+        if size <= broadcast_bytes(spark):
+            return Calibration(mixture, *_raked_in_memory(cells, mixture, targeted), rare_up_to=0)
+        rare_up_to = rows * widest // max(broadcast_bytes(spark), 1)
+        return Calibration(mixture, *_raked_as_table(cells, mixture, targeted, scratch), rare_up_to)
 
 
 def mix_sources(documents: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
@@ -203,7 +157,7 @@ def mix_sources(documents: DataFrame, mixture: Mixture = Mixture()) -> DataFrame
     - Null is a value like any other in a dimension. Null or negative token counts are 0; such documents, and those
       with empty texts, are drawn at their cell's rate. A long document weighs by its tokens.
     - The id decides the draw, or the text where there is none, so repeated rows stay or go together.
-    - A value with fewer tokens than its target gives all it has. Ties decide only which values are held in memory.
+    - A value with fewer tokens than its target gives all it has. Tied values get equal shares.
     - An empty table gives an empty result. Other columns are passed on; those named like the new ones are replaced.
     """
     return calibrate(documents, mixture).sample(documents)

@@ -1,5 +1,6 @@
 """Topics for a corpus that comes without any: spherical k-means over hashed profiles of content words."""
 
+import logging
 from functools import partial
 
 import numpy as np
@@ -12,7 +13,10 @@ from txrisk.llm.tasks import Batches, fields, per_text, sum_over_tasks, with_fie
 from txrisk.llm.words import WITHOUT_PUNCTUATION, split_words
 from txrisk.sources.scratch import Scratch
 
+logger = logging.getLogger(__name__)
+
 _DIMENSIONS = 256
+_SETTLED_COSINE = 0.999
 _CONTENT_WORD_BYTES = 4
 
 
@@ -41,10 +45,11 @@ def _assign(centres: np.ndarray, texts: pa.Array) -> pa.Array:
     return fields(n_tokens=counts, topic=(profiles @ centres.T).argmax(axis=1).astype(np.int32))
 
 
-def with_topics(documents: DataFrame, topics: int = 8, iterations: int = 4) -> DataFrame:
+def with_topics(documents: DataFrame, topics: int = 8, iterations: int = 12) -> DataFrame:
     """Add ``topic``, a cluster number learned from all documents, and the word count ``n_tokens``.
 
-    A text without content words, null included, has topic 0. Columns of these names are replaced.
+    A text without content words, null included, has topic 0. Columns of these names are replaced. Passes end once
+    the centres stand still; if that takes more than ``iterations``, a warning is logged.
     """
     profile = per_text(lambda texts: to_blobs(_profiles(texts)[1]), "binary")
     with Scratch(documents.sparkSession) as scratch:
@@ -55,5 +60,10 @@ def with_topics(documents: DataFrame, topics: int = 8, iterations: int = 4) -> D
         centres = _unit(blob_matrix(pa.array(starts or [bytes(_DIMENSIONS)]), np.int8))
         for _ in range(iterations):
             sums = sum_over_tasks(profiles, partial(_cluster_sums, centres), centres.size)
-            centres = _unit(sums.reshape(centres.shape))
+            before, sums = centres, sums.reshape(centres.shape)
+            centres = _unit(sums)
+            if (before * sums).sum() >= _SETTLED_COSINE * (centres * sums).sum():
+                break
+        else:
+            logger.warning("the topics' centres were still moving after %d passes", iterations)
     return with_fields(documents, per_text(partial(_assign, centres), "n_tokens long, topic int"))
