@@ -49,6 +49,31 @@ def test_state_is_carried_so_that_windows_and_neighbours_change_no_score(weights
     assert replace(NETWORK, window=1).log_likelihoods(weights, *stream)[:9] == pytest.approx(alone)
 
 
+def test_the_network_equals_the_textbook_equations(weights):
+    def softmax(logits: np.ndarray) -> np.ndarray:
+        return np.exp(logits) / np.exp(logits).sum()
+
+    own, text, state, total = NETWORK.view(weights), [3, 9, 9, 1, 10, 4, END], np.zeros(5), 0.0
+    for symbol, following in zip([END, *text], text):
+        fed = np.split(own.from_input @ own.embedding[symbol] + own.gate_bias[:, 0], 3)
+        recalled = np.split(own.from_state @ state, 3)
+        reset, update = (1 / (1 + np.exp(-fed[gate] - recalled[gate])) for gate in (0, 1))
+        state = update * state + (1 - update) * np.tanh(fed[2] + reset * recalled[2])
+        group, member = divmod(following, NETWORK.classes)
+        total += np.log(softmax(own.class_output @ [*state, 1])[group])
+        total += np.log(softmax(own.symbol_output[group] @ [*state, 1])[member])
+    assert NETWORK.log_likelihoods(weights, np.array(text), bounds_of([len(text)])) == pytest.approx([total])
+
+
+def test_the_layout_of_the_table_changes_no_score(spark):
+    random, settings = Random(4), LanguageModelSettings(words=25, endings=10, phases=2, shard_tokens=2_000)
+    table = documents(spark, [(n, counting(random, 60)) for n in range(150)])
+    one, many = (fit_language_model(table.repartition(partitions), settings) for partitions in (1, 16))
+    assert (one.weights == many.weights).all()
+    scores = [dict(one.score(table.repartition(count)).select("doc_id", "score").collect()) for count in (1, 16)]
+    assert scores[0] == pytest.approx(scores[1], rel=1e-5)
+
+
 def test_counts_are_exact_and_the_network_beats_them_on_unseen_text(spark):
     random = Random(3)
     training = [(n, counting(random, 200)) for n in range(300)] + [(300, None), (None, "É KAKAKA")]

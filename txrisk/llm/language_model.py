@@ -4,8 +4,9 @@ The network predicts symbols: a frequent word, or else a word's ending. A word's
 its share of that symbol's occurrences, from the counts of all words. The vocabulary is therefore open and grows
 with the corpus, while the network stays small enough to read every token.
 
-Training is data-parallel. In each phase every task trains on its part of a new slice of the documents, and the
-tasks' weights are averaged (McDonald, Hall and Mann, 2010). The slices double in size and cover everything once.
+Training is data-parallel. In each phase a new slice of the documents is cut into shards, and the weights learned
+from the shards are averaged (McDonald, Hall and Mann, 2010). The slices double in size and cover everything once, so
+a larger corpus has more of them. Slices, shards and their order come from hashes, never from the table's layout.
 """
 
 import math
@@ -19,26 +20,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.sql import double
-from txrisk.llm.arrays import bounds_of, owners_of, to_lists
+from txrisk.llm.arrays import bounds_of, from_blobs, owners_of, to_blobs, to_lists
 from txrisk.llm.gru import END, Gru, Trainer
-from txrisk.llm.tasks import Batches, in_portions, sum_over_tasks
+from txrisk.llm.tasks import Batches, in_portions, sum_over_tasks, whole_groups
 from txrisk.llm.words import LOWER_CASE, Words, split_words
 from txrisk.sources.scratch import Scratch, stash
 
 _OTHER_ENDING = 1
 _ENDING_BYTES = 3
 _COUNTED_AT_ONCE = 1 << 21
+_WEIGHT_GRID = 1 << 16
+_LAST_RATE_SHARE = 1 / 8
 
 
 @dataclass(frozen=True)
 class LanguageModelSettings:
     """So many ``words`` and ``endings`` have a symbol of their own. Tasks hold the counts of the ``held_words`` most
-    frequent words, among them all hot ones; the others are joined. ``smoothing`` is added to every count."""
+    frequent words, among them all hot ones; the others are joined. ``smoothing`` is added to every count.
+    Training takes at least ``phases`` phases, in shards of about ``shard_tokens``."""
 
     words: int = 800
     endings: int = 798
     hidden: int = 24
     phases: int = 4
+    shard_tokens: int = 1 << 21
     learning_rate: float = 0.02
     smoothing: float = 0.1
     held_words: int = 1 << 18
@@ -89,14 +94,44 @@ class _Vocabulary:
         return np.insert(symbols.astype(np.int32), bounds[1:], END), hashes, ranks, bounds
 
 
-def _train(vocabulary: _Vocabulary, network: Gru, flat: np.ndarray, rate: float, batches: Batches):
-    """The number of tokens that this task learned from, and its weights times that number."""
-    trainer, tokens = Trainer(network, flat, rate), 0
-    for batch in batches:
-        symbols = np.concatenate([vocabulary.encode(part["text"])[0] for part in in_portions([batch])])
+def _encode(vocabulary: _Vocabulary, dtype: np.dtype, batches: Batches) -> Batches:
+    for batch in in_portions(batches):
+        symbols, _, _, bounds = vocabulary.encode(batch["text"])
+        blobs = to_blobs(symbols.astype(dtype), bounds + np.arange(len(bounds)))
+        yield pa.record_batch({"draw": batch["draw"], "symbols": blobs})
+
+
+def _train(network: Gru, flat: np.ndarray, rate: float, batches: Batches):
+    """For each shard, the number of its tokens and the weights learned from it times that number."""
+    for shard in whole_groups(batches, "shard", rows=1):
+        trainer, (symbols, _) = Trainer(network, flat, rate), from_blobs(shard["symbols"], _symbol_type(network))
         trainer.learn(symbols)
-        tokens += len(symbols)
-    yield tokens * np.concatenate([[1.0], trainer.flat])
+        # On a grid, the weights add up to the same sum in any order.
+        yield len(symbols) * np.concatenate([[1.0], np.rint(trainer.flat * _WEIGHT_GRID) / _WEIGHT_GRID])
+
+
+def _symbol_type(network: Gru) -> np.dtype:
+    return np.min_scalar_type(network.symbols)
+
+
+def _learn_weights(
+    documents: DataFrame, vocabulary: _Vocabulary, network: Gru, masses: np.ndarray, settings: LanguageModelSettings
+) -> np.ndarray:
+    shards, weights = masses.sum() / settings.shard_tokens, network.initial_weights(masses / masses.sum())
+    phases = max(settings.phases, math.ceil(shards).bit_length())
+    slices, texts = (1 << phases) - 1, documents.select(F.xxhash64("doc_id", "text").alias("draw"), "text")
+    with Scratch(documents.sparkSession) as scratch:
+        encoded = texts.mapInArrow(partial(_encode, vocabulary, _symbol_type(network)), "draw long, symbols binary")
+        encoded = scratch.table(encoded, "symbols")
+        for phase in range(phases):
+            count = math.ceil(shards * (1 << phase) / slices)
+            own = encoded.where(f"length(bin(pmod(draw, {slices}) + 1)) = {phase + 1}")
+            own = own.selectExpr("*", f"int(pmod(xxhash64(draw), {count})) AS shard").repartitionById(count, "shard")
+            rate = settings.learning_rate * _LAST_RATE_SHARE ** (phase / max(phases - 1, 1))
+            train = partial(_train, network, weights, rate)
+            total = sum_over_tasks(own.sortWithinPartitions("shard", "draw"), train, len(weights) + 1)
+            weights = (total[1:] / total[0]).astype(np.float32) if total[0] else weights
+    return weights
 
 
 def _score(vocabulary: _Vocabulary, log_counts, log_masses, network: Gru, flat, batches: Batches) -> Batches:
@@ -203,12 +238,7 @@ def fit_language_model(
     endings = pd.Index(endings["ending"].to_numpy())
     symbols = _Vocabulary(pd.Index(held_words[:modelled]), endings, modelled)
     network = Gru(len(masses), settings.hidden)
-    weights = network.initial_weights(masses / masses.sum())
-    phase_of = F.expr(f"length(bin(pmod(xxhash64(doc_id), {(1 << settings.phases) - 1}) + 1)) - 1")
-    for phase in range(settings.phases):
-        train = partial(_train, symbols, network, weights, settings.learning_rate / 2**phase)
-        total = sum_over_tasks(documents.where(phase_of == phase).select("text"), train, len(weights) + 1)
-        weights = (total[1:] / total[0]).astype(np.float32) if total[0] else weights
+    weights = _learn_weights(documents, symbols, network, masses, settings)
     return LanguageModel(
         _Vocabulary(pd.Index(held_words), endings, modelled),
         held_counts,
