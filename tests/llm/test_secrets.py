@@ -57,6 +57,8 @@ CLEAN = [
     "a = b\nb = a\npwd = a",
     "self.pwd = userInput\ncall(pwd=other)",
 ]
+SYNTAX = [*"()[]{},:=+\"'\n\\ &|$<>", "a", "pwd", "--x", "ENV", "setX", "'''", "&b "]
+HOSTILE = ["pwd=", "pwd:", "pwd=(", "pwd = pwd + 'x'\n", "\\' ", "f('pwd', ", "<pwd>", "a.", "\n", "#a:", " a: |\n"]
 
 
 def literals_of(spark, texts) -> dict:
@@ -87,7 +89,8 @@ def base_spans(text: str) -> list[str]:
 
 
 def test_the_query_keeps_every_pattern_match_and_adds_the_lexed_ones(spark, tmp_path):
-    pieces = ["ToKen", "apikey", "ſecret", "passwd", "=", ": ", '"', " ", "\n", "🙂", "AKIA", "A1" * 8, "abc123", "0f" * 9]
+    pieces = ["ToKen", "apikey", "ſecret", "passwd", "=", ": ", '"', " ", "\n", "🙂"]
+    pieces += ["AKIA", "A1" * 8, "abc123", "0f" * 9]
     random = Random(2)
     texts = ["".join(random.choices(pieces, k=25)) for _ in range(1_500)]
     texts += [None, "", prose(random, 100_000) + ' pwd = "l4st!"', *ASSIGNED, *PROPAGATED]
@@ -116,14 +119,14 @@ def test_overlapping_secrets_are_masked_as_one(spark):
 
 
 @settings(max_examples=2_000)
-@given(st.lists(st.sampled_from([*"()[]{},:=+\"'\n\\ &|$<>", "a", "pwd", "--x", "ENV", "setX", "'''", "&b "]), max_size=20))
+@given(st.lists(st.sampled_from(SYNTAX), max_size=20))
 def test_any_text_parses_and_literals_lie_where_they_say(pieces):
     bindings = parse_bindings(text := "".join(pieces))
     for _, literal, _ in propagate(bindings, list(range(len(bindings)))):
         assert text[literal.start : literal.end] == literal.text
 
 
-@pytest.mark.parametrize("piece", ["pwd=", "pwd:", "pwd=(", "pwd = pwd + 'x'\n", "\\' ", "f('pwd', ", "<pwd>", "a.", "\n"])
+@pytest.mark.parametrize("piece", HOSTILE)
 def test_hostile_texts_take_linear_time(piece):
-    began, bindings = time.process_time(), parse_bindings(piece * 50_000)
+    began, bindings = time.process_time(), parse_bindings(f"so {piece * 50_000} on")
     assert len(list(propagate(bindings, list(range(len(bindings)))))) <= 50_000 and time.process_time() - began < 5

@@ -23,7 +23,7 @@ _TOKEN = re.compile(
     re.VERBOSE,
 )
 _BARE_VALUE = re.compile(r"[ \t]*+(?:&(?P<anchor>[\w-]++)[ \t]++)?(?P<value>[^\s;,&\"'`]*+)")
-_BLOCK_VALUE = re.compile(r"[ \t]*+[|>][+-]?\r?\n(?P<indent>[ \t]++)(?P<value>[^\r\n]*+(?:\r?\n(?P=indent)[^\r\n]*+)*+)")
+_BLOCK_VALUE = re.compile(r"[ \t]*+[|>][+-]?\r?\n(?P<pad>[ \t]++)(?P<value>[^\r\n]*+(?:\r?\n(?P=pad)[^\r\n]*+)*+)")
 _LINE_END = re.compile(r"[ \t]*+(?:[#;\r\n]|\Z)")
 _CODE = re.compile(r"[$@]?[\w.]*+[(\[{]")
 _INTERPOLATION = re.compile(r"(?:\$?\{+ *|[$%]\(|^[$*])([A-Za-z_][\w.-]*+)(?: *\}+|\)s?|$)")
@@ -69,11 +69,11 @@ def tokenize(text: str) -> Iterator[Token]:
 
 
 class _Statements:
-    """Reads the bindings of one text. Each token joins the value of at most one bare and one coded binding."""
+    """Reads the bindings of one text. Each token joins the value of at most one binding of each form."""
 
     def __init__(self, text: str):
         self._text, self._tokens = text, [*tokenize(text), *[_END] * 4]
-        self._bare_until = self._code_until = 0
+        self._block_until = self._bare_until = self._code_until = 0
 
     def __iter__(self) -> Iterator[Binding]:
         tokens = self._tokens
@@ -108,12 +108,15 @@ class _Statements:
         text, name, operator = self._text, self._tokens[target], self._tokens[at]
         if operator.start < self._bare_until:
             return
-        if block := _BLOCK_VALUE.match(text, operator.end):
+        if operator.start >= self._block_until and (block := _BLOCK_VALUE.match(text, operator.end)):
+            self._block_until = block.end()
             yield self._bound(name.text, Token("string", block["value"], *block.span("value")))
             return
-        is_code = _CODE.match(text, self._tokens[at + 1].start) and self._tokens[at + 1].text != "$"
-        bare = None if is_code else _BARE_VALUE.match(text, operator.end)
-        if bare and bare["value"] and self._is_setting(target, at, bare):
+        following, opens_line = self._tokens[at + 1], self._opens_line(target)
+        is_option = target == at or (operator.text == "=" and name.end + 1 == following.start)
+        is_code = following.text != "$" and _CODE.match(text, following.start)
+        bare = _BARE_VALUE.match(text, operator.end) if (is_option or opens_line) and not is_code else None
+        if bare and bare["value"] and (is_option or _LINE_END.match(text, bare.end())):
             self._bare_until = bare.end()
             binding = self._bound(name.text, Token("bare", bare["value"], *bare.span("value")))
         else:
@@ -122,11 +125,8 @@ class _Statements:
         if bare and bare["anchor"]:
             yield Binding(bare["anchor"], [], [name.text])
 
-    def _is_setting(self, target: int, at: int, bare: re.Match) -> bool:
-        name, operator = self._tokens[target], self._tokens[at]
-        is_tight = operator.text == "=" and name.end == operator.start and bare.start("value") == operator.end
-        opens_line = self._tokens[target - 1].kind == "line" or self._tokens[target - 1].text in ("-", "#")
-        return target == at or is_tight or bool(opens_line and _LINE_END.match(self._text, bare.end()))
+    def _opens_line(self, at: int) -> bool:
+        return self._tokens[at - 1 - (self._tokens[at - 1].text in ("-", "#"))].kind == "line"
 
     @staticmethod
     def _bound(name: str, literal: Token) -> Binding:
