@@ -1,3 +1,6 @@
+import math
+from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -27,6 +30,22 @@ def test_unlabelled_junk_goes_and_clean_text_stays(spark, corpus):
     assert {row["count"] for row in result} == {"clash"}
 
 
+def test_log_weights_equal_those_of_plain_unhashed_counts(spark):
+    def grams(text: str) -> list:
+        words = text.split()
+        shapes = [(word[0].isupper(), word[-1].isalpha(), word == before) for before, word in pairwise(["", *words])]
+        return [*words, *shapes, *pairwise(words), *pairwise(shapes)]
+
+    random = Random(2)
+    texts = [prose(random, 30, ["the", "cat", "Sat", "on!"][: 3 + number % 2]) for number in range(40)]
+    good, raw = (Counter(gram for text in some for gram in grams(text)) for some in (texts[:20:2], texts))
+    ratios = {gram: (good[gram] * raw.total() / good.total() + 50) / (raw[gram] + 50) for gram in raw}
+    known = labels(spark, [(n, 1 - n % 2, 0) for n in range(20)])
+    result = importance_resample(documents(spark, enumerate(texts)), known)
+    expected = [sum(math.log(ratios[gram]) for gram in grams(text)) for text in texts]
+    assert [row["log_weight"] for row in rows_of(result.orderBy("doc_id"))] == pytest.approx(expected)
+
+
 def test_a_given_size_takes_the_largest_keys_whatever_the_layout(spark, corpus):
     known = labels(spark, [(n, 1, 0) for n in range(1, 100, 5)])
     result = rows_of(importance_resample(documents(spark, corpus), known, size=37))

@@ -50,3 +50,13 @@ def test_the_language_model_beats_the_counts_on_held_out_documents(spark, folder
     assert {n for n, row in scores.items() if row["held_out"]} == held_out and set(scores) == set(texts)
     assert scores[0]["train_tokens"] == sum(len(words_of(text)) + 1 for n, text in texts.items() if n not in held_out)
     assert sum(scores[n]["score"] for n in held_out) > 0.97 * sum(scores[n]["base_score"] for n in held_out)
+
+
+def test_the_filters_agree_with_the_labels_and_the_mixture_draws_half_the_tokens(spark, folder, texts):
+    labels = read_table(spark, folder, "labels").toPandas()
+    good = queries.quality_resampling(spark, folder).toPandas()
+    toxic = queries.toxicity_chain(spark, folder).withColumnRenamed("toxic", "flagged").toPandas()
+    known, mixed = labels.merge(good).merge(toxic), queries.raked_mixture(spark, folder).toPandas()
+    assert len(good) == len(toxic) == len(mixed) == len(texts)
+    assert (known.kept == known.quality).mean() > 0.95 and (known.flagged == known.toxic).mean() > 0.95
+    assert mixed.probability @ mixed.n_tokens == pytest.approx(mixed.n_tokens.sum() / 2, rel=0.01)

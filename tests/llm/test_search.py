@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from tests.llm.corpus import with_clashes
 from tests.support import settings
@@ -76,3 +77,9 @@ def test_few_or_no_candidates(spark):
     assert top_k_by_inner_product(vectors.where("vec_id = 0"), vectors).collect() == [(0, 1, 1, 511 * 1024)]
     assert top_k_by_inner_product(vectors, vectors.limit(0)).collect() == []
     assert top_k_by_inner_product(vectors.limit(0), vectors.limit(0)).collect() == []
+
+
+def test_a_vector_whose_scores_could_overflow_is_an_error(spark):
+    vectors = fixed_point(small_frame(spark, [(0, [1e9]), (1, [1.0])], EMBEDDINGS), 1024)
+    with pytest.raises(PythonException, match="64 bits"):
+        top_k_by_inner_product(vectors, vectors).collect()

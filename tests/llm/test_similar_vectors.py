@@ -73,6 +73,12 @@ def test_different_vectors_under_one_id_add_up_their_links(spark):
     assert sorted(map(tuple, found.collect())) == [(1, 4, 1, True), (1, 4, 1, True), (2, 2, 1, False)]
 
 
+def test_a_cosine_exactly_at_the_threshold_links(spark):
+    rows = small_frame(spark, [(1, [1.0, 0.0], 1), (2, [24.0, 7.0], 1)], EMBEDDINGS)
+    for cosine, links in ((24 / 25, 1), (math.nextafter(24 / 25, 1), 0)):
+        assert {row.n_links for row in near_duplicate_vectors(rows, cosine=cosine).collect()} == {links}
+
+
 def test_odd_rows_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)] + [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None)]

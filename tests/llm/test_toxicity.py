@@ -29,6 +29,32 @@ def test_what_a_fold_passes_on_does_not_depend_on_its_own_labels():
     assert (before == after)[folds == 0].all() and (before != after)[folds > 0].all()
 
 
+def test_the_chain_equals_plain_newton_fits_on_out_of_fold_probabilities():
+    random = np.random.default_rng(2)
+    matrix, folds = random.random((1500, 6)) < 0.15, np.arange(1500) % 3
+    truth = np.column_stack([matrix[:, :width].any(axis=1) ^ (random.random(1500) < 0.05) for width in (1, 2)]) * 1.0
+
+    def predict(extras: np.ndarray, labels: np.ndarray, known: np.ndarray, served: np.ndarray) -> np.ndarray:
+        hits, seen = labels[known] @ matrix[known], matrix[known].sum(axis=0)
+        rate = (labels[known].sum() + 1) / (known.sum() + 2)
+        evidence = np.log((hits / rate + 1) / ((seen - hits) / (1 - rate) + 1))
+        evidence *= hits - seen * rate > 4.5 * np.sqrt(seen * rate * (1 - rate))
+        x = np.c_[matrix * evidence, 5 * extras][known]
+        w = np.zeros(x.shape[1])
+        for _ in range(30):
+            p = 1 / (1 + np.exp(-x @ w))
+            w -= np.linalg.solve((x.T * p * (1 - p)) @ x + 0.1 * np.eye(len(w)), x.T @ (p - labels[known]) + 0.1 * w)
+        return 1 / (1 + np.exp(-np.c_[matrix * evidence, 5 * served] @ w))
+
+    unseen = served = np.ones((1500, 1))
+    for column in truth.T:
+        served = np.c_[served, predict(unseen, column, folds >= 0, served)]
+        unseen = np.c_[unseen, np.choose(folds, [predict(unseen, column, folds != fold, unseen) for fold in range(3)])]
+    models, out_of_fold = fit_chain(presence(matrix), truth, folds)
+    assert np.abs(out_of_fold - unseen[:, 1:]).max() < 0.02
+    assert np.abs(predict_chain(presence(matrix), models) - served[:, 1:]).max() < 0.02
+
+
 def test_unlabelled_toxic_documents_are_found_and_put_in_their_category(spark):
     # Made-up abuse: two cue words, and an invented one that only the labels can teach.
     random, abuse = Random(2), {0: "Idiot!", 1: "(scum)", 2: "grobnak"}

@@ -90,6 +90,7 @@ def top_k_by_inner_product(
     - Ties go to the smaller id. With ``skip_own``, a query does not find the candidate that has its id.
     - A query with fewer than ``k`` candidates gets them all; if either table is empty, so is the result.
     - Rows with a null id, vector or component take no part. Short and empty vectors are filled up with zeros.
+    - A vector of length 2^31 or more is an error, since its scores might not fit in 64 bits.
     - Of rows that share an id, the smallest vector counts. Other columns are ignored.
     """
     usable = "vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)"
