@@ -139,7 +139,7 @@ def test_the_quarantines_hold_exactly_what_is_not_accepted(spark):
 def test_whole_numbers_with_an_exponent_keep_every_digit(spark):
     payload = request('"note":"a \\" 1e5","transaction_id":9007199254740993e0')
     assert check_requests(feed(spark, "score_requests", [payload])).first().transaction_id == 9007199254740993
-    post = '{"labels": [{"transaction_id": 1, "is_fraud": 0}, {"transaction_id": 90071992547409.93e2, "is_fraud": 1e0}]}'
+    post = '{"labels": [{"transaction_id":1,"is_fraud":0}, {"transaction_id":90071992547409.93e2,"is_fraud":1e0}]}'
     labels = label_rows(accepted(check_label_posts(feed(spark, "label_posts", [post]))))
     assert labels.select("transaction_id", "is_fraud").collect() == [(1, 0), (9007199254740993, 1)]
 

@@ -35,10 +35,12 @@ def test_the_drift_check_leaves_old_partitions_unread_and_sees_late_rescores(spa
     registry.write_reference(model, spark.range(99).selectExpr("id / 99 AS score", "float(id) AS transaction_amt"))
     entries = [logged(number, 36 * number, 864 * number) for number in range(1_000)]
     late = 10 * HOUR
-    entries += [logged(3, late, 3 * 864), logged(999, late, 999 * 864, "2"), logged(998, late, 0), logged(5, late, 10**6)]
+    entries += [logged(3, late, 3 * 864), logged(999, late, 999 * 864, "2")]
+    entries += [logged(998, late, 0), logged(5, late, 10**6)]
     rows, log = records(spark, entries, SCHEMA), space.partitioned_log(registry)
     append_once(rows, space.exported, "all")
-    append_once(rows.selectExpr("transaction_id", "transaction_id % 2 is_fraud", "logged_at received_at"), space.labels, "a")
+    labels = rows.selectExpr("transaction_id", "transaction_id % 2 AS is_fraud", "logged_at AS received_at")
+    append_once(labels, space.labels, "all")
     feeds = read_stream(spark, space.exported, SCHEMA), read_stream(spark, space.labels, TABLE_SCHEMAS["label_log"])
     if writer == "entries":
         log.append_once(rows, "all")
@@ -86,7 +88,7 @@ def test_an_entry_that_was_cut_off_is_finished_and_not_written_again(spark, tmp_
         log.append_once(records(spark, [logged(number, number * HOUR, 0) for number in range(3)], SCHEMA), "entry")
     assert list(keyed(log.read())) == [0]
     log.append_once(records(spark, [logged(number, 9 * HOUR, 0) for number in range(3)], SCHEMA), "entry")
-    assert {number: row["logged_at"] for number, row in keyed(log.read()).items()} == {n: at(n * HOUR) for n in range(3)}
+    assert {n: row["logged_at"] for n, row in keyed(log.read()).items()} == {n: at(n * HOUR) for n in range(3)}
 
 
 def test_the_append_query_commits_several_batches_around_a_restart(spark, monkeypatch):

@@ -22,7 +22,7 @@ REFERENCE_ROWS = 20_000
 
 @dataclass(frozen=True)
 class Model:
-    """``value_maps`` replace the fixed flag codes. ``requests`` has the fields to check even if no feature uses them."""
+    """``value_maps`` replace the fixed flag codes. ``requests`` has fields to check even if no feature uses them."""
 
     version: str
     forest: Forest

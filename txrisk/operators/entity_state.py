@@ -22,7 +22,7 @@ def entity_cells(payments: DataFrame) -> DataFrame:
 
 
 def _retained(cells: DataFrame) -> DataFrame:
-    """Sum cells by second within seven days of their entity's latest. Older ones stay apart only by device and email."""
+    """Sum cells by second within a week of their entity's latest. Older ones stay apart only by device and email."""
 
     def summed(rows: DataFrame, apart: str) -> DataFrame:
         return (

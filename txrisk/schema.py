@@ -155,3 +155,4 @@ TABLE_SCHEMAS: dict[str, T.StructType | str] = {
         challenger_latency_p95_ms double, decision string, reason string, champion_cost double,
         challenger_cost double, drift_summary string""",
 }
+TABLE_SCHEMAS |= {f"long_{feed}": TABLE_SCHEMAS[feed] for feed in ("score_requests", "label_posts")}

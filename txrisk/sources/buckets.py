@@ -5,7 +5,6 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txrisk.functions.sql import number_array, text
 from txrisk.session import shuffle_partitions
@@ -26,7 +25,8 @@ _KEYS_PER_BUCKET = 64
 
 def _bucket_keys(spark: SparkSession, buckets: int) -> list[int]:
     """For each bucket in turn, a number that Spark hashes to it."""
-    tried = spark.range(_KEYS_PER_BUCKET * buckets).selectExpr("int(id) AS key", f"pmod(hash(key), {buckets}) AS bucket")
+    keys = spark.range(_KEYS_PER_BUCKET * buckets).selectExpr("int(id) AS key")
+    tried = keys.selectExpr("key", f"pmod(hash(key), {buckets}) AS bucket")
     return [key for _, key in sorted(tried.groupBy("bucket").min("key").collect())]
 
 
@@ -36,13 +36,13 @@ def store_bucketed(rows: DataFrame, path: str, order: Sequence[str], count: int)
     Each file is also a bucket of the added column ``time_slice``. Anything computed from the rows that keeps this
     column can be sent back to their files, however wide they are. Slices are of equal size whatever the skew.
     """
-    spark, name = rows.sparkSession, _table_name()
+    spark, name = rows.sparkSession, f"txrisk_buckets_{uuid.uuid4().hex}"
     most = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     buckets = max(min(math.ceil(count / _MIN_BUCKET_ROWS), most), 1)
     key = f"{number_array(_bucket_keys(spark, buckets), 'int')}[spark_partition_id()] AS {SLICE}"
     writer = rows.repartitionByRange(buckets, *order).selectExpr("*", key).write.bucketBy(buckets, SLICE)
     writer.sortBy(SLICE, *order).saveAsTable(name, "parquet", "overwrite", path=files.qualified(spark, path))
-    files.write_json(spark, f"{path}/_buckets.json", {"buckets": buckets, "order": list(order)})
+    files.write_json(spark, f"{path}/_buckets.json", {"table": name, "buckets": buckets, "order": list(order)})
     return spark.table(name)
 
 
@@ -51,14 +51,9 @@ def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
     plain, layout = spark.read.parquet(path), files.read_json(spark, f"{path}/_buckets.json")
     if layout is None:
         return plain
-    name = _table_name()
     spark.sql(
-        f"""CREATE TABLE {name} ({plain.schema.toDDL()}) USING parquet CLUSTERED BY ({SLICE})
+        f"""CREATE TABLE IF NOT EXISTS {layout["table"]} ({plain.schema.toDDL()}) USING parquet CLUSTERED BY ({SLICE})
         SORTED BY ({", ".join([SLICE, *layout["order"]])}) INTO {layout["buckets"]:d} BUCKETS
         LOCATION {text(files.qualified(spark, path))}"""
     )
-    return spark.table(name)
-
-
-def _table_name() -> str:
-    return f"txrisk_buckets_{uuid.uuid4().hex}"
+    return spark.table(layout["table"])

@@ -134,13 +134,12 @@ class FeatureState:
     def _judge(self, judged_dir: str, set_aside_dir: str, both: DataFrame, batch: Batch) -> None:
         with Scratch(self._spark) as scratch:
             checked, fronts = _apart(scratch.table(both, "requests"))
-            verdicts = checked.join(mark_late(accepted(checked), fronts), "request_id", "left").withColumns(
-                {
-                    "status": F.expr("CASE WHEN is_late THEN 'late' WHEN NOT is_late THEN 'accepted' ELSE 'invalid' END"),
-                    "transaction_id": F.expr("IF(is_late IS NULL, NULL, transaction_id)"),
-                }
+            verdicts = checked.join(mark_late(accepted(checked), fronts), "request_id", "left").selectExpr(
+                "* EXCEPT (is_late, transaction_id)",
+                "CASE WHEN is_late THEN 'late' WHEN NOT is_late THEN 'accepted' ELSE 'invalid' END AS status",
+                "IF(is_late IS NULL, NULL, transaction_id) AS transaction_id",
             )
-            append_once(verdicts.drop("is_late"), judged_dir, batch.name)
+            append_once(verdicts, judged_dir, batch.name)
         judged = self._spark.read.schema(SET_ASIDE_SCHEMA).parquet(f"{judged_dir}/{batch.name}")
         append_once(judged.where("status <> 'accepted'").hint("rebalance"), set_aside_dir, batch.name)
 
