@@ -4,12 +4,15 @@ Each model sees a text's features and the probabilities that the models before i
 out-of-fold predictions, so a later model learns how far they can be trusted on text they have not seen.
 """
 
+import logging
 from collections import deque
 from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
+logger = logging.getLogger(__name__)
+
 _L2 = 0.1
 _SIGNIFICANT = 4.5
 _ITERATIONS = 100
@@ -60,6 +63,8 @@ def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point
             direction /= 2
         history.append((direction, trial[1] - gradient))
         point, (value, gradient) = point + direction, trial
+    else:
+        logger.warning("a linear model was still improving after %d steps", _ITERATIONS)
     return point
 
 

@@ -4,6 +4,7 @@ The plan is made from the number of pieces of each length alone, so its cost and
 on the corpus.
 """
 
+import logging
 import math
 from bisect import bisect_right
 from collections import Counter
@@ -12,6 +13,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+logger = logging.getLogger(__name__)
+
 # Lengths are grouped into at most this many classes, which keeps the combinations few for any window.
 _CLASSES = 256
 
@@ -60,6 +63,8 @@ def repeat_counts(parts: np.ndarray, histogram: np.ndarray, tolerance: float = 0
             counts = counts + steps.min() * (free - counts)
             used, counts, columns = (np.delete(kept, negative[steps.argmin()], 0) for kept in (used, counts, columns))
         counts = free
+    else:
+        logger.warning("the least-squares plan had not settled, so more pieces are packed greedily")
     return np.bincount(used, counts, len(parts))
 
 
