@@ -175,8 +175,12 @@ class Registry:
         """Append a retraining decision; a promotion takes effect with it."""
         self._append("retrain_runs", run)
 
+    def run_times(self) -> list[datetime]:
+        stamps = self.table("retrain_runs").selectExpr("unix_micros(run_at)").dropna()
+        return [from_micros(stamp) for (stamp,) in stamps.collect()]
+
     def last_run_at(self) -> datetime | None:
-        return from_micros(self.table("retrain_runs").selectExpr("unix_micros(max(run_at))").collect()[0][0])
+        return max(self.run_times(), default=None)
 
     def write_reference(self, model: Model, rows: DataFrame) -> None:
         """Replace a version's drift reference."""

@@ -1,6 +1,6 @@
 """Online history features: two streams whose keyed state remembers every card and pseudo-user.
 
-*Admission* knows each card's latest position, and logs every request as accepted, late or invalid. The *feature*
+*Admission* knows each card's latest position, sets late and invalid requests aside and logs the others. The *feature*
 stream follows that log and knows the history. Its features come from the operator that builds the offline table,
 with the state as their past, so the two agree by construction. Spark commits the state with the batch; a batch that
 is repeated after a failure meets the same state and finds its finished outputs in place.
@@ -31,8 +31,8 @@ from txrisk.streaming.state import earlier_events, earlier_positions, read_entit
 
 SET_ASIDE_SCHEMA = """request_id bigint, received_at timestamp, payload string, status string, transaction_id bigint,
     errors array<struct<field string, message string, error_type string>>"""
-_JUDGED_SCHEMA = f"""{SET_ASIDE_SCHEMA}, transaction_dt bigint, transaction_amt double, card1 bigint, addr1 double,
-    d1 double, device_info string, p_emaildomain string"""
+_ADMITTED_SCHEMA = """request_id bigint, received_at timestamp, payload string, transaction_id bigint, card1 bigint,
+    transaction_dt bigint, transaction_amt double, addr1 double, d1 double, device_info string, p_emaildomain string"""
 
 _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -81,7 +81,7 @@ class FeatureState:
         """Start anew, with ``payments`` as the history. The streams forget their state and how far they had read."""
         number = len(files.list_names(self._spark, f"{self._folder}/seeds")) + 1
         append_once(seed_rows(payments), f"{self._folder}/seeds", f"{number:06d}-{uuid.uuid4().hex[:12]}")
-        catch_up([self._start_features(self._accepted_requests(), "request_id", None, None)])
+        catch_up([self._start_features(self._admitted(), "request_id", None, None)])
 
     def entities(self) -> DataFrame:
         """The current state, read from outside the streams: one row per card and per pseudo-user."""
@@ -104,16 +104,17 @@ class FeatureState:
         Requests that break the ``schema``, and late ones that are not after everything their card has seen (retries
         among them), are logged in ``set_aside_dir`` and leave the state alone.
         """
-        kept = [name for name in as_struct(_JUDGED_SCHEMA).names if name != "status"]
-        checked = check_requests(requests, schema).select(kept)
-        judge = partial(self._judge, f"{self._folder}/requests/{self._generation()}", set_aside_dir)
+        checked = check_requests(requests, schema).select(*as_struct(_ADMITTED_SCHEMA).names, "errors")
+        admit = partial(self._admit, self._admitted_dir(), set_aside_dir)
         positions = self._seeded(accepted(checked).select("card1", *EVENT_ORDER), "entity_key IS NULL")
-        admission = self._start("admission", checked, earlier_positions(positions), judge, interval)
-        return [admission, self._start_features(self._accepted_requests(), "request_id", emit, interval)]
+        admission = self._start("admission", checked, earlier_positions(positions), admit, interval)
+        return [admission, self._start_features(self._admitted(), "request_id", emit, interval)]
 
-    def _accepted_requests(self) -> DataFrame:
-        judged = read_stream(self._spark, f"{self._folder}/requests/{self._generation()}", _JUDGED_SCHEMA)
-        return judged.where("status = 'accepted'").drop("status", "errors")
+    def _admitted_dir(self) -> str:
+        return f"{self._folder}/admitted/{self._generation()}"
+
+    def _admitted(self) -> DataFrame:
+        return read_stream(self._spark, self._admitted_dir(), _ADMITTED_SCHEMA)
 
     def _seeded(self, rows: DataFrame, wanted: str) -> DataFrame:
         """``rows`` together with the ``wanted`` seeds, which arrive with a stream's first batch."""
@@ -131,17 +132,18 @@ class FeatureState:
         handle = partial(self._add_features, key, emit) if emit else _discard
         return self._start("features", payments, earlier_events(cells), handle, interval)
 
-    def _judge(self, judged_dir: str, set_aside_dir: str, both: DataFrame, batch: Batch) -> None:
+    def _admit(self, admitted_dir: str, set_aside_dir: str, both: DataFrame, batch: Batch) -> None:
+        """The admitted requests are logged last, so whoever sees them also sees what their batch set aside."""
         with Scratch(self._spark) as scratch:
             checked, fronts = _apart(scratch.table(both, "requests"))
-            verdicts = checked.join(mark_late(accepted(checked), fronts), "request_id", "left").selectExpr(
-                "* EXCEPT (is_late, transaction_id)",
-                "CASE WHEN is_late THEN 'late' WHEN NOT is_late THEN 'accepted' ELSE 'invalid' END AS status",
-                "IF(is_late IS NULL, NULL, transaction_id) AS transaction_id",
+            late = scratch.table(mark_late(accepted(checked), fronts).where("is_late"), "late")
+            judged, is_bad = checked.join(late, "request_id", "left"), "is_late IS true OR size(errors) > 0"
+            set_aside = judged.where(is_bad).selectExpr(
+                *("request_id", "received_at", "payload", "IF(is_late, 'late', 'invalid') AS status"),
+                *("IF(is_late, transaction_id, NULL) AS transaction_id", "errors"),
             )
-            append_once(verdicts, judged_dir, batch.name)
-        judged = self._spark.read.schema(SET_ASIDE_SCHEMA).parquet(f"{judged_dir}/{batch.name}")
-        append_once(judged.where("status <> 'accepted'").hint("rebalance"), set_aside_dir, batch.name)
+            append_once(set_aside.hint("rebalance"), set_aside_dir, batch.name)
+            append_once(judged.where(f"NOT ({is_bad})").drop("is_late", "errors"), admitted_dir, batch.name)
 
     def _add_features(self, key: str, emit: Emit, both: DataFrame, batch: Batch) -> None:
         began, metrics = time.time(), Observation()
