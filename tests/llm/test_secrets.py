@@ -37,8 +37,19 @@ ASSIGNED = {
     'secret = (\n  "first#1"\n  "second#2"\n)': ["first#1", "second#2"],
     'It\'s simple: 🙂 # pwd = "old#one1"': ["old#one1"],
     'PASSPHRASE = """two\nlines"""': ["two\nlines"],
+    "env:\n- name: DB_PASS\n  value: k8s!pw1\n- name: DB_HOST\n  value: h0st!one": ["k8s!pw1"],
+    '<add key="Mail.ApiKey2" value="n3t!cfg"/>': ["n3t!cfg"],
+    "<property><name>fs.secret.key</name><value>h4d00p!x</value></property>": ["h4d00p!x"],
+    '[{"ParameterKey": "DbPwd", "ParameterValue": "st4ck#x"}]': ["st4ck#x"],
+    'variable "db_pass" {\n  type = string\n  default = "t3rra#x"\n}': ["t3rra#x"],
+    'user, pwd, host = "b0b#one", "tup!e2x", "h0st#one"': ["tup!e2x"],
+    'var dbPass string = "g0pher#x"': ["g0pher#x"],
+    'char pwd[] = "c#arr4y", passphrase[16] = "s1zed#x";': ["c#arr4y", "s1zed#x"],
+    "CREATE USER a IDENTIFIED BY 'my$ql1'; ALTER ROLE b WITH PASSWORD 'pg#r0le';": ["my$ql1", "pg#r0le"],
 }
 PROPAGATED = {
+    'variable "seed" {\n  default = "v4r#ref"\n}\ndb_pass = var.seed': ["v4r#ref"],
+    'a, b = "l3ft#x", "r1ght#x"\npwd = b': ["r1ght#x"],
     'a = "x9!kQ2"\nb = a\nunused = "z8!mP3"\npwd = b': ["x9!kQ2"],
     'head = "sk-4f!"; tail = "9Zq#x"; self.apiKey = head + tail': ["sk-4f!", "9Zq#x"],
     'v = "stale#1"\nv = "fresh#2"\npwd = v\nv = "later#3"': ["fresh#2"],
@@ -56,9 +67,12 @@ CLEAN = [
     'key = "name"\nmonkey = "Ab3$xyz9!"\nauthor = "J. Doe-2"\ncompass = "N0rth!"',
     "a = b\nb = a\npwd = a",
     "self.pwd = userInput\ncall(pwd=other)",
+    "- name: DB_PASS\n  valueFrom: vault\n- id: 2\n  value: n0t!mine",
+    'He was identified by "Agent-007!" at once.',
 ]
-SYNTAX = [*"()[]{},:=+\"'\n\\ &|$<>", "a", "pwd", "--x", "ENV", "setX", "'''", "&b "]
+SYNTAX = [*"()[]{},:=+\"'\n\\ &|$<>", "a", "pwd", "--x", "ENV", "setX", "'''", "&b ", "name", "value", " = "]
 HOSTILE = ["pwd=", "pwd:", "pwd=(", "pwd = pwd + 'x'\n", "\\' ", "f('pwd', ", "<pwd>", "a.", "\n", "#a:", " a: |\n"]
+HOSTILE += ["a, ", "\na, b = ", "name: a\n", "type: a\n"]
 
 
 def literals_of(spark, texts) -> dict:

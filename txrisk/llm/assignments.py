@@ -7,7 +7,7 @@ code in the middle of prose. Comments are lexed like the rest: a credential that
 import re
 from bisect import bisect_left
 from collections import defaultdict, deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 _TOKEN = re.compile(
@@ -30,6 +30,13 @@ _INTERPOLATION = re.compile(r"(?:\$?\{+ *|[$%]\(|^[$*])([A-Za-z_][\w.-]*+)(?: *\
 
 # Words that introduce a name and its value without an operator between them.
 _DECLARATIONS = frozenset({"define", "ENV", "ARG", "setenv"})
+# Keywords of SQL and Terraform that a string follows directly, and the name that each gives it.
+_KEYWORDS = {"IDENTIFIED BY": "password", "PASSWORD": "password", "variable": "name"}
+# The fields of a record that describes a setting: its name, remarks that may come between, and its value.
+_NAME_FIELDS = frozenset({"name", "key", "parameterkey", "param-name"})
+_REMARK_FIELDS = frozenset({"type", "description", "sensitive"})
+_VALUE_FIELDS = frozenset({"value", "default", "parametervalue", "param-value"})
+_SETTING_NAME = re.compile(r"[^\W\d][\w.:/-]*+")
 # Calls whose first argument is the name of a setting, or a prompt for it, and not its value.
 _LOOKUP = re.compile(r"(?i)env|get|fetch|lookup|read|load|open|input|prompt|config")
 
@@ -80,11 +87,17 @@ class _Statements:
         for at, token in enumerate(tokens):
             if token.kind == "element":
                 yield self._bound(token.text, token._replace(text=self._text[token.start : token.end]))
+            elif token.text in ("=", ":=") and token.kind == "bind" and len(names := self._listed_names(at)) > 1:
+                yield from self._in_parallel(names, at)
             elif token.kind == "bind" and (target := self._target(at)) is not None:
                 yield from self._assigned(target, at)
             elif token.kind == "string" and tokens[at - 1].kind == "open" and tokens[at + 1].kind == "comma":
                 if tokens[at - 1].text == "(" and tokens[at - 2].kind == "name":
                     yield self._coded(token.text, at + 2)
+            elif token.kind == "string" and tokens[at - 1].kind == "name":
+                last = tokens[at - 1].text
+                if name := _KEYWORDS.get(last) or _KEYWORDS.get(f"{tokens[at - 2].text} {last}"):
+                    yield self._bound(name, token)
             elif token.kind == "name":
                 if token.text.startswith("--") or tokens[at - 1].text in _DECLARATIONS:
                     if tokens[at + 1].kind != "bind" and not tokens[at + 1].text.startswith("-"):
@@ -92,12 +105,35 @@ class _Statements:
                 elif tokens[at + 1].text == "(" and re.search(r"\b(?:set|with)[A-Z_]\w*$", token.text):
                     yield self._coded(token.text, at + 2)
 
+    def _listed_names(self, at: int) -> list[str]:
+        """The names, separated by commas, that fill the line up to the operator ``at``."""
+        tokens, first = self._tokens, at - 1
+        while tokens[first].kind == "name" and tokens[first - 1].kind == "comma":
+            first -= 2
+        is_statement = tokens[first].kind == "name" and (self._opens_line(first) or tokens[first - 1].text == "var")
+        # Without a space before the operator, it is a keyword argument on a continuation line.
+        is_spaced = tokens[at].start > tokens[at - 1].end
+        return [token.text for token in tokens[first:at:2]] if is_statement and is_spaced else []
+
+    def _in_parallel(self, names: list[str], at: int) -> Iterator[Binding]:
+        """The bindings of ``a, b = x, y``, as far as there are values."""
+        for name in names:
+            yield self._coded(name, at + 1)
+            if self._tokens[self._code_until].kind != "comma":
+                return
+            at = self._code_until
+
     def _target(self, at: int) -> int | None:
-        """The token that names what the operator ``at`` binds: ``x =``, ``"x":``, ``a["x"] =`` or ``x: str =``."""
+        """The token that names what the operator ``at`` binds.
+
+        The forms are ``x =``, ``"x":``, ``a["x"] =``, and with a type ``x: str =``, ``x[8] =`` and ``var x string =``.
+        """
         tokens, before = self._tokens, at - 1
         if tokens[at].text == ":" and tokens[at + 1].kind == "name" and tokens[at + 2].text == "=":
             return None if tokens[at + 2].start > tokens[at + 1].end else before
         if tokens[before].text == "]":
+            before -= 2 if tokens[at - 2].kind == "open" else 3 if tokens[at - 2].text.isdecimal() else 1
+        elif tokens[before].text == "string" and tokens[at - 3].text in ("var", "const"):
             before -= 1
         elif tokens[at].text == "=" and tokens[at].start > tokens[before].end and tokens[at - 2].text == ":":
             before -= 2
@@ -179,8 +215,23 @@ class _Statements:
         return at
 
 
+def _with_records_named(bindings: Iterable[Binding]) -> list[Binding]:
+    """Make one binding of a record such as ``name: X`` and ``value: Y``, which binds Y to X."""
+    merged, naming = [], None
+    for binding in bindings:
+        field = binding.name.lower()
+        if naming is not None and field in _VALUE_FIELDS:
+            binding = binding._replace(name=merged.pop(naming).literals[0].text)
+        if field in _NAME_FIELDS and len(binding.literals) == 1 and _SETTING_NAME.fullmatch(binding.literals[0].text):
+            naming = len(merged)
+        elif field not in _REMARK_FIELDS:
+            naming = None
+        merged.append(binding)
+    return merged
+
+
 def parse_bindings(text: str) -> list[Binding]:
-    return list(_Statements(text))
+    return _with_records_named(_Statements(text))
 
 
 def propagate(bindings: list[Binding], targets: list[int]) -> Iterator[tuple[int, Token, int]]:
