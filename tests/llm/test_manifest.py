@@ -96,6 +96,23 @@ def test_only_true_rows_with_true_proofs_verify(spark):
     ]
 
 
+def test_a_lost_row_shows_in_the_root_and_every_change_is_named(spark):
+    rows = [(n, f"text {n}", "en", "ab"[n % 2]) for n in range(5)] + [(None, None, None, None)]
+    table, nothing = documents(spark, rows), documents(spark, [])
+    built = build_manifest(table)
+    assert merkle.corpus_root(table) == built.first().root != merkle.corpus_root(documents(spark, rows[1:]))
+    assert merkle.corpus_root(nothing) is None and merkle.changes_since(table, built).count() == 0
+    later = documents(spark, [*rows[1:4], rows[1], (4, "", "en", "a"), (9, "new", "en", "a")])
+    changes = merkle.changes_since(later.withColumn("leaf", F.lit(1)), built)
+    assert {row.doc_id: row[1:] for row in changes.collect()} == {
+        None: (0, 1, "missing"),
+        0: (0, 1, "missing"),
+        1: (1, 0, "recounted"),
+        4: (1, 1, "altered"),
+        9: (1, 0, "added"),
+    }
+
+
 def test_the_drill_fails_exactly_the_documents_that_lost_a_line_break(spark):
     folder, expected = data_dir("sf0.01"), set()
     for row, leaf, subroot, root, path in plain_manifest(rows_of(read_table(spark, folder, "documents"))):

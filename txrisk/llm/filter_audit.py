@@ -148,3 +148,17 @@ def audit_filters(documents: DataFrame, labels: DataFrame, filters: Filters, par
     its label rows does. Texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     return fold_orders(mask_cells(documents, labels, filters, part), filters.letters)
+
+
+def price_orders(audit: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """The ``cost`` of each ``filter_order`` in each ``part`` of an audit, and its ``rank`` there, cheapest first.
+
+    All orders keep the same documents, but a filter is paid, at its letter's entry in ``costs``, only for those that
+    reach it. Ties go to the alphabetically first order. A letter without a cost is an error.
+    """
+    letter = F.substring("filter_order", F.col("step"), F.lit(1))
+    prices = F.create_map(*(F.lit(item) for name, cost in costs.items() for item in (name, float(cost))))
+    price = F.coalesce(F.try_element_at(prices, letter), F.raise_error(F.concat(F.lit("no cost for filter "), letter)))
+    spent = F.sum(price * (F.col("kept") + F.col("removed"))).alias("cost")
+    rank = "row_number() OVER (PARTITION BY part ORDER BY cost, filter_order) AS rank"
+    return audit.groupBy("part", "filter_order").agg(spent).selectExpr("*", rank)

@@ -134,6 +134,33 @@ def _source_leaves(rows: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
+def _rows(documents: DataFrame, fields: Sequence[str], carry: Mapping[str, Column]) -> DataFrame:
+    carried = [value.alias(name) for name, value in carry.items()]
+    row = F.struct("doc_id", "source", F.unhex(leaf_digest(fields)).alias("leaf"), *carried)
+    return documents.select(row.alias("row"))
+
+
+def _grow_all(rows: DataFrame, arity: int, scratch: Scratch) -> tuple[list, DataFrame, list, DataFrame]:
+    """The levels and the tops of the sources' trees, and then those of the tree above them."""
+    if arity < 2:
+        raise ValueError("a node needs at least two children")
+    lower, subroots = _grow(_source_leaves(rows, scratch), 0, arity, scratch)
+    subroots = _ranked(subroots.withColumn("subroot", F.col("digest")), ["first"], scratch)
+    bottom = subroots.selectExpr("*", "0 AS tree", "rank AS position", f"{subroots.count()}L AS width")
+    upper, top = _grow(bottom.withColumn("row", F.when(F.lit(False), F.col("row"))), len(lower) + 1, arity, scratch)
+    return lower, subroots, upper, top
+
+
+def corpus_root(documents: DataFrame, fields: Sequence[str] = FIELDS, arity: int = 3) -> str | None:
+    """The root of :func:`build_manifest` without the cost of the proofs; an empty table has none.
+
+    Proofs show that rows belong to a corpus. Only an equal root shows that none is missing.
+    """
+    with Scratch(documents.sparkSession) as scratch:
+        *_, top = _grow_all(_rows(documents, fields, {}), arity, scratch)
+        return top.agg(F.max(_hex(F.col("digest")))).first()[0]
+
+
 def build_manifest(
     documents: DataFrame, fields: Sequence[str] = FIELDS, arity: int = 3, carry: Mapping[str, Column] | None = None
 ) -> DataFrame:
@@ -147,15 +174,9 @@ def build_manifest(
     A null field differs from an empty one. Texts are hashed whole where they lie, other columns are ignored, a
     lone row is its own root with an empty proof, and an empty table gives no rows.
     """
-    if arity < 2:
-        raise ValueError("a node needs at least two children")
-    carried = [value.alias(name) for name, value in (carry or {}).items()]
-    row = F.struct("doc_id", "source", F.unhex(leaf_digest(fields)).alias("leaf"), *carried)
     with Scratch(documents.sparkSession) as scratch:
-        lower, subroots = _grow(_source_leaves(documents.select(row.alias("row")), scratch), 0, arity, scratch)
-        subroots, base = _ranked(subroots.withColumn("subroot", F.col("digest")), ["first"], scratch), len(lower) + 1
-        bottom = subroots.selectExpr("*", "0 AS tree", "rank AS position", f"{subroots.count()}L AS width")
-        upper, top = _grow(bottom.withColumn("row", F.when(F.lit(False), F.col("row"))), base, arity, scratch)
+        lower, subroots, upper, top = _grow_all(_rows(documents, fields, carry or {}), arity, scratch)
+        base = len(lower) + 1
 
         # Sources differ in depth, so a subroot reaches its place in the upper tree by a step without siblings.
         no_steps = f"CAST(array() AS {_PROOF}) AS proof"
@@ -180,3 +201,26 @@ def verify_documents(documents: DataFrame, manifest: DataFrame, root: str, field
     presented = documents.groupBy("doc_id", leaf_digest(fields).alias("leaf")).count()
     judged = presented.join(sound.withColumn("found", F.lit(True)), "leaf", "left")
     return judged.selectExpr("doc_id", "count AS copies", "found IS NOT NULL AS verified")
+
+
+def changes_since(documents: DataFrame, manifest: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """Each ``doc_id`` whose rows differ from the manifest's, with its ``rows_added``, ``rows_lost`` and ``change``.
+
+    That is ``added`` or ``missing`` for an id on one side only, ``recounted`` if only the number of its repeated rows
+    differs, and ``altered`` otherwise. Rows without an id count as one id. Copies are summed before the shuffle, and
+    equal tables, or two empty ones, give no rows.
+    """
+    present = documents.select("doc_id", leaf_digest(fields).alias("leaf"), F.lit(True).alias("is_present"))
+    leaves = present.union(manifest.select("doc_id", "leaf", F.lit(False))).groupBy("doc_id", "leaf")
+    change = """CASE WHEN sum(listed) = 0 THEN 'added' WHEN sum(found) = 0 THEN 'missing'
+        WHEN every(listed > 0 AND found > 0) THEN 'recounted' ELSE 'altered' END AS change"""
+    return (
+        leaves.agg(F.expr("count_if(is_present) AS found"), F.expr("count_if(NOT is_present) AS listed"))
+        .groupBy("doc_id")
+        .agg(
+            F.expr("sum(greatest(found - listed, 0)) AS rows_added"),
+            F.expr("sum(greatest(listed - found, 0)) AS rows_lost"),
+            F.expr(change),
+        )
+        .where("rows_added + rows_lost > 0")
+    )
