@@ -13,6 +13,7 @@ from tests.forests import tiny_model
 from tests.payments import SCHEMA, history_of, make_payments, position
 from tests.support import assert_fields, at, keyed, settings
 from txrisk.models.registry import Registry
+from txrisk.operators.feeds import RequestSchema
 from txrisk.operators.history import history_features
 from txrisk.plans.workspace import Workspace
 from txrisk.schema import HISTORY_FEATURES, TABLE_SCHEMAS
@@ -209,3 +210,20 @@ def test_a_broken_champion_is_counted_and_serves_as_soon_as_it_can_be_loaded(spa
     board = dashboards.Dashboard(dashboards.MODEL_RELOADS, events, space.dashboards)
     board.start(f"{space.checkpoints}/board").awaitTermination()
     assert [row[1:] for row in sorted(board.read().collect())] == [(2, ["1"], 0, 1), (1, ["2"], 1, 0)]
+
+
+def test_a_running_stream_takes_over_the_request_schema_of_a_new_champion(spark, service, tmp_path):
+    (registry, scoring, _), space = service, Workspace.at(str(tmp_path))
+    streams = scoring.start(read_stream(spark, space.requests, TABLE_SCHEMAS["score_requests"]))
+    registry.register(tiny_model(spark, requests=RequestSchema().covering(["id_07"])), at(1))
+    registry.record_run({"challenger_version": "2", "run_at": at(1), "decision": "PROMOTED"})
+    # Only the first model reads c1, and only the second id_07. Three requests arrive in each one's term.
+    fields = [{"c1": "many"}, {"id_07": "many"}, {}] * 2
+    feed = [payment(number, dt, **fields[number]) for number, dt in enumerate([900, 10, 20, 30, 900, 40])]
+    append_once(as_requests(spark, feed), space.requests, "all")
+    catch_up(streams)
+
+    invalid = scoring.set_aside().select("request_id", "errors.field")
+    assert sorted(invalid.collect()) == [(0, ["c1"]), (4, ["id_07"])]
+    scored = scoring.predictions().select("request_id", "model_version", "activity.card1_n_prev")
+    assert sorted(scored.collect()) == [(1, "1", 0), (2, "1", 1), (3, "2", 2), (5, "2", 3)]

@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 
 from tests.forests import tiny_model
-from tests.support import NOON, at, data_dir, keyed
+from tests.support import NOON, Inbox, assert_same_table, at, data_dir, keyed
 from txrisk.models.registry import Registry
 from txrisk.operators.drift import DriftRules
 from txrisk.plans.monitoring import check_drift, check_recent_drift
+from txrisk.plans.series import drift_at, presented
 from txrisk.plans.workspace import Workspace
 from txrisk.queries import inputs, streams
 from txrisk.schema import TABLE_SCHEMAS
@@ -17,6 +18,7 @@ from txrisk.session import records
 from txrisk.sources import files
 from txrisk.sources.logs import PredictionLog, append_once
 from txrisk.streaming.runner import read_stream, start_append
+from txrisk.streaming.series import drift_series
 
 DAY, HOUR, SCHEMA = 86_400, 3_600, TABLE_SCHEMAS["prediction_log"]
 FIRST_HOUR = int(NOON.timestamp()) // HOUR
@@ -59,6 +61,27 @@ def test_the_drift_check_leaves_old_partitions_unread_and_sees_late_rescores(spa
     assert (pruned["first_dt"], pruned["last_dt"]) == (749 * 864, 10**6)
 
 
+def test_the_drift_series_leaves_old_partitions_unread_across_a_promotion(spark, tmp_path):
+    registry, rules = Registry(spark, f"{tmp_path}/models"), DriftRules(window=150, min_rows=20)
+    for second in (0, 1):
+        model = registry.register(tiny_model(spark, monitor_columns=("transaction_amt",)), at(second))
+        registry.write_reference(model, spark.range(99).selectExpr("id / 99 AS score", "float(id) AS transaction_amt"))
+    registry.record_run({"challenger_version": "2", "run_at": at(9 * HOUR), "decision": "PROMOTED"})
+    entries = [logged(n, HOUR * (n // 100) + n % 100, 864 * n, "1" if n < 900 else "2") for n in range(1_000)]
+    entries += [logged(3, 8 * HOUR, 10**6), logged(799, 8 * HOUR, 0)]
+    rows = records(spark, entries, SCHEMA)
+    feed = Inbox(rows, f"logged_at >= '{at(8 * HOUR)}'", tmp_path / "inbox")
+    checks = drift_series(feed.stream, registry, f"{tmp_path}/series", rules)
+    for delivery in (0, 1):
+        feed.deliver(delivery)
+        checks.start(f"{tmp_path}/checkpoint").awaitTermination()
+        # The first four hours are corrupted on purpose, so that any read of them fails.
+        old = [part for hour in range(4) for part in tmp_path.glob(f"series/log/*={FIRST_HOUR + hour}/**/*.parquet")]
+        assert len([part.write_bytes(b"unreadable") for part in old]) >= 4
+    whole = drift_at(rows, [(FIRST_HOUR + hour) * HOUR + 300 for hour in range(10)], registry, rules)
+    assert_same_table(checks.read().toArrow(), presented(whole).toArrow())
+
+
 def test_an_end_of_the_log_holds_the_same_window_as_all_of_it(spark, tmp_path):
     draw, log, entries = random.Random(4), PredictionLog(spark, str(tmp_path), SCHEMA), []
     for number in range(600):

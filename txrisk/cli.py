@@ -13,7 +13,6 @@ from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.functions.policy import Costs
 from txrisk.models.boosting import Budget
@@ -32,7 +31,7 @@ from txrisk.session import build_session
 from txrisk.sources.buckets import SLICE, read_bucketed
 from txrisk.streaming import dashboards, series
 from txrisk.streaming.labels import OutcomeTable, start_label_intake
-from txrisk.streaming.runner import catch_up, read_stream
+from txrisk.streaming.runner import Stream, catch_up, read_stream
 from txrisk.streaming.scoring import RELOAD_SCHEMA
 
 
@@ -93,7 +92,7 @@ def _label_posts(spark: SparkSession, space: Workspace, feed_format: str) -> Dat
     return read_stream(spark, space.label_posts, TABLE_SCHEMAS["label_posts"], feed_format)
 
 
-def _watch(streams: Sequence[StreamingQuery], seconds: float = float("inf")) -> None:
+def _watch(streams: Sequence[Stream], seconds: float = float("inf")) -> None:
     """Wait until all streams have stopped or the time is up; the failure of any one is raised at once."""
     deadline = time.monotonic() + seconds
     while time.monotonic() < deadline:

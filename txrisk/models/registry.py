@@ -15,7 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.models.bundle import Model
+from txrisk.models.bundle import Model, inputs_among
+from txrisk.operators.feeds import RequestSchema
 from txrisk.schema import LOGGED_FEATURES, TABLE_SCHEMAS
 from txrisk.session import records
 from txrisk.sources import files
@@ -142,6 +143,12 @@ class Registry:
         nodes, codes = self._rows_of("model_nodes", version), self._rows_of("model_encoders", version)
         return Model.assemble(self.describe(version), nodes, codes)
 
+    def request_schema(self, version: str) -> RequestSchema:
+        """The fields that a version reads from a request, found without loading its trees."""
+        bundle = self._stored(f"bundles/{version}")
+        about = files.read_json(self.spark, f"{bundle}/model.json") if bundle else self.describe(version)
+        return inputs_among(about)["requests"].covering(about["feature_names"])
+
     def encoder_entries(self) -> DataFrame:
         """The encoder tables of all versions, bundled or not."""
         bundled = (

@@ -5,7 +5,7 @@ well over a hundred fields; they travel as one array per kind (whole, number, te
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -80,6 +80,9 @@ class RequestSchema:
 
 STANDARD_REQUESTS = RequestSchema((), TEXT_FIELDS).covering(request_fields())
 
+# Request schemas, each under the epoch microsecond from which it is in force. The first also holds before its time.
+SchemaTerms = Mapping[int, RequestSchema]
+
 
 def _places(kinds: Kinds) -> dict[str, str]:
     return {name: f"{kind}[{place}]" for kind, names in kinds.items() for place, name in enumerate(names)}
@@ -164,6 +167,26 @@ def check_requests(requests: DataFrame, schema: RequestSchema = STANDARD_REQUEST
     return checked.selectExpr(*requests.columns, "errors", *_typed_columns(kinds))
 
 
+def check_requests_on_arrival(requests: DataFrame, terms: SchemaTerms) -> DataFrame:
+    """Add the fields that all schemas share, and the ``errors`` under the schema in force at ``received_at``.
+
+    Each payload is parsed by its own schema only. The plan reads ``requests`` once however many schemas there are, so
+    a stream can resume from its checkpoint with other terms.
+    """
+    first, *later = sorted(terms)
+    schemas = list(dict.fromkeys(terms[start] for start in (first, *later)))
+    in_force = "0"
+    for start in later:
+        in_force = f"IF(unix_micros(received_at) >= {start}, {schemas.index(terms[start])}, {in_force})"
+    verdict = f"struct(errors, {', '.join(RequestSchema().fields)})"
+    rows = requests.selectExpr("struct(*) AS _request", f"{in_force} AS _schema", "NULL AS _verdict")
+    for number, schema in enumerate(schemas):
+        is_due = f"_schema = {number}"
+        checked = check_requests(rows.selectExpr("*", f"IF({is_due}, _request.payload, NULL) AS payload"), schema)
+        rows = checked.selectExpr("_request", "_schema", f"IF({is_due}, {verdict}, _verdict) AS _verdict")
+    return rows.select("_request.*", "_verdict.*")
+
+
 def check_label_posts(posts: DataFrame) -> DataFrame:
     """Add the typed ``labels`` of each post and its ``errors``; one bad label rejects the whole post."""
 

@@ -104,14 +104,19 @@ class PredictionLog:
         if None in self._hours().values():
             return self.read()
         own = [part for part in self._partitions() if part.version == version]
+        if not own:
+            return small_frame(self._spark, [], self._schema)
         days, taken = sorted({part.day for part in own}, reverse=True), 1
         while taken < len(days):
-            first_day = days[taken - 1]
-            tail = self.read(min(part.hour for part in own if part.day >= first_day))
-            if tail.count() >= count and _steady_count(tail, version, first_day, since) >= count:
-                return tail
-            taken *= 2
-        return self.read(min(own).hour) if own else small_frame(self._spark, [], self._schema)
+            first_day, taken = days[taken - 1], 2 * taken
+            first_hour = min(part.hour for part in own if part.day >= first_day)
+            if first_hour == min(own).hour:
+                break
+            if since is None or first_hour * 3_600 < since.timestamp():
+                tail = self.read(first_hour)
+                if tail.count() >= count and _steady_count(tail, version, first_day, since) >= count:
+                    return tail
+        return self.read(min(own).hour)
 
     def _hours(self) -> dict[str, int | None]:
         names = files.list_names(self._spark, self._folder)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.operators.entity_state import SEED_SCHEMA, entity_cells, mark_late, seed_rows
-from txrisk.operators.feeds import STANDARD_REQUESTS, RequestSchema, accepted, check_requests
+from txrisk.operators.feeds import STANDARD_REQUESTS, SchemaTerms, accepted, check_requests_on_arrival
 from txrisk.operators.history import history_features
 from txrisk.operators.hot_keys import Census
 from txrisk.schema import EVENT_ORDER
@@ -26,7 +26,7 @@ from txrisk.session import as_struct, min_task_rows, overridden
 from txrisk.sources import files
 from txrisk.sources.logs import append_once
 from txrisk.sources.scratch import Scratch
-from txrisk.streaming.runner import Batch, catch_up, read_stream, start_batches
+from txrisk.streaming.runner import Batch, ReplannedStream, Stream, catch_up, read_stream, start_batches
 from txrisk.streaming.state import earlier_events, earlier_positions, read_entities
 
 SET_ASIDE_SCHEMA = """request_id bigint, received_at timestamp, payload string, status string, transaction_id bigint,
@@ -96,18 +96,27 @@ class FeatureState:
         requests: DataFrame,
         set_aside_dir: str,
         emit: Emit | None = None,
-        schema: RequestSchema = STANDARD_REQUESTS,
+        schemas: Callable[[], SchemaTerms] = lambda: {0: STANDARD_REQUESTS},
         interval: str | None = None,
-    ) -> list[StreamingQuery]:
+    ) -> list[Stream]:
         """Follow raw requests; ``emit`` receives the accepted ones and must be safe to repeat.
 
-        Requests that break the ``schema``, and late ones that are not after everything their card has seen (retries
-        among them), are logged in ``set_aside_dir`` and leave the state alone.
+        Requests that break the schema in force at their arrival, and late ones that are not after everything their
+        card has seen (retries among them), are logged in ``set_aside_dir`` and leave the state alone. The ``schemas``
+        are asked for anew before every micro-batch.
         """
-        checked = check_requests(requests, schema).select(*as_struct(_ADMITTED_SCHEMA).names, "errors")
-        admit = partial(self._admit, self._admitted_dir(), set_aside_dir)
-        positions = self._seeded(accepted(checked).select("card1", *EVENT_ORDER), "entity_key IS NULL")
-        admission = self._start("admission", checked, earlier_positions(positions), admit, interval)
+        admitted_dir = self._admitted_dir()
+
+        def start_admission(terms: SchemaTerms, confirm: Callable[[], None]) -> StreamingQuery:
+            def admit(both: DataFrame, batch: Batch) -> None:
+                confirm()
+                self._admit(admitted_dir, set_aside_dir, both, batch)
+
+            checked = check_requests_on_arrival(requests, terms).select(*as_struct(_ADMITTED_SCHEMA).names, "errors")
+            positions = self._seeded(accepted(checked).select("card1", *EVENT_ORDER), "entity_key IS NULL")
+            return self._start("admission", checked, earlier_positions(positions), admit, interval)
+
+        admission = ReplannedStream(schemas, start_admission)
         return [admission, self._start_features(self._admitted(), "request_id", emit, interval)]
 
     def _admitted_dir(self) -> str:

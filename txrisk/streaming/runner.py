@@ -4,8 +4,9 @@ import math
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -27,6 +28,51 @@ class Batch(NamedTuple):
         return f"batch-{self.stream}-{self.number:08d}"
 
 
+class ReplannedStream:
+    """A stream whose plan rests on settings that can change while it runs, such as the schema of its input.
+
+    Spark fixes a plan when the stream starts. So ``start(settings, confirm)`` has to call ``confirm`` before it reads
+    a micro-batch. That ends the stream if the ``current`` settings have changed, and whoever waits for it starts it
+    again. Spark then repeats the unfinished batch from the checkpoint, under the new plan.
+    """
+
+    def __init__(self, current: Callable[[], Any], start: Callable[[Any, Callable[[], None]], StreamingQuery]):
+        self._current, self._start = current, start
+        self._plan()
+
+    def processAllAvailable(self) -> None:
+        self._wait(lambda query: query.processAllAvailable())
+
+    def awaitTermination(self, timeout: int | None = None) -> bool | None:
+        return self._wait(lambda query: query.awaitTermination(timeout))
+
+    def stop(self) -> None:
+        self._query.stop()
+        self._is_outdated = False
+
+    def _plan(self) -> None:
+        self._settings, self._is_outdated = self._current(), False
+        self._query = self._start(self._settings, self._confirm)
+
+    def _confirm(self) -> None:
+        if self._current() != self._settings:
+            self._is_outdated = True
+            raise InterruptedError("the stream's settings have changed; it resumes with a new plan")
+
+    def _wait(self, wait: Callable[[StreamingQuery], Any]) -> Any:
+        while True:
+            try:
+                return wait(self._query)
+            except StreamingQueryException:
+                if not self._is_outdated:
+                    raise
+                self._query.stop()
+                self._plan()
+
+
+Stream = StreamingQuery | ReplannedStream
+
+
 def read_stream(
     spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet", **limits: int
 ) -> DataFrame:
@@ -49,7 +95,7 @@ def read_in_order(table: DataFrame, order: Sequence[str], min_batches: int) -> D
     return read_stream(spark, folder, table.schema, maxFilesPerTrigger=per_batch)
 
 
-def catch_up(streams: Sequence[StreamingQuery]) -> None:
+def catch_up(streams: Sequence[Stream]) -> None:
     """Let running streams, each of which may feed the next, handle all that has arrived. Then stop them."""
     try:
         for stream in streams:

@@ -6,18 +6,18 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.functions.payment import row_feature_columns
 from txrisk.models.bundle import Model
 from txrisk.models.registry import Registry, from_micros
 from txrisk.operators.features import vector_columns
-from txrisk.operators.feeds import decode_payloads
+from txrisk.operators.feeds import RequestSchema, SchemaTerms, decode_payloads
 from txrisk.schema import HISTORY_FEATURES, LOGGED_FEATURES, TABLE_SCHEMAS
 from txrisk.session import small_frame
 from txrisk.sources.logs import PredictionLog, append_once, read_log
 from txrisk.sources.scratch import Scratch
 from txrisk.streaming.requests import SET_ASIDE_SCHEMA, Arrivals, Emit, FeatureState
+from txrisk.streaming.runner import Stream
 
 logger = logging.getLogger(__name__)
 
@@ -35,7 +35,7 @@ class ScoringStream:
 
     The registry is consulted for every micro-batch, so a promotion takes effect without a restart and without
     touching the feature state. Every switch of models, and every attempt that fails, is logged in ``reload_dir``.
-    Requests are validated against the schema of the model that serves when the stream starts.
+    A request is validated against the schema of its own champion, so successive models may read different fields.
 
     With ``backfill`` a prediction is stamped with its request's arrival time instead of the wall clock. Its
     ``latency_ms`` runs from the start of its micro-batch, through the feature lookup, to its explained score.
@@ -55,13 +55,26 @@ class ScoringStream:
         self.state, self.log = state, PredictionLog(registry.spark, log_dir, PREDICTION_SCHEMA)
         self._set_aside_dir, self._reload_dir = set_aside_dir, reload_dir
         self._loaded: dict[str, Model] = {}
+        self._schemas: dict[str, RequestSchema] = {}
         self._serving: str | None = None
 
-    def start(self, requests: DataFrame, interval: str | None = None, emit: Emit | None = None) -> list[StreamingQuery]:
+    def start(self, requests: DataFrame, interval: str | None = None, emit: Emit | None = None) -> list[Stream]:
         """Start the streams. An ``emit`` of the caller's takes the place of :meth:`score`, and should call it."""
-        versions = [version for version, _ in self._terms()]
-        schema = self._newest_loadable(versions, None, []).request_schema
-        return self.state.start_requests(requests, self._set_aside_dir, emit or self.score, schema, interval)
+        self._newest_loadable([version for version, _ in self._terms()], None, [])
+        return self.state.start_requests(requests, self._set_aside_dir, emit or self.score, self.schemas, interval)
+
+    def schemas(self) -> SchemaTerms:
+        """The request schemas of the champions, where they change. An unreadable one leaves the last in force."""
+        terms, in_force = {}, None
+        for version, start in self._terms():
+            try:
+                schema = self._schemas[version] = self._schemas.get(version) or self._registry.request_schema(version)
+            except Exception:
+                logger.exception("cannot read the request schema of model %s", version)
+                continue
+            if schema != in_force:
+                terms[start if terms else 0] = in_force = schema
+        return terms
 
     def predictions(self) -> DataFrame:
         return self.log.read()

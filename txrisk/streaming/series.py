@@ -2,7 +2,8 @@
 
 A micro-batch is added to a narrow copy of the log, and only the ticks that can see one of its rows are
 summarised again: the latest ones in normal operation, earlier ones too when a row arrives late. Windows
-move forward, so it is nearly always enough to read the log from where the last settled window began.
+move forward, so only the end of the copy is read. The drift check finds that end by its time partitions. Labels may
+come at any time before or after their prediction, so the metrics find it by where the last settled window began.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,23 +17,29 @@ from txrisk.operators.drift import DriftRules
 from txrisk.operators.hot_keys import prune
 from txrisk.operators.predictions import PERFORMANCE_WINDOW
 from txrisk.operators.ticks import tick_of
-from txrisk.plans.series import DRIFT_SCHEMA, PERFORMANCE_SCHEMA, drift_at, performance_at, presented
-from txrisk.sources.logs import append_once, read_log
+from txrisk.plans.series import DRIFT_SCHEMA, PERFORMANCE_SCHEMA, performance_at, presented, recent_drift_at
+from txrisk.sources.logs import PredictionLog, append_once, read_log
 from txrisk.sources.scratch import materialize
 from txrisk.streaming.runner import Batch, start_batches
 from txrisk.streaming.upsert import LatestRows
 
 
 class TickSeries:
-    """Keeps ``summarise(log, ticks)`` current as rows arrive.
+    """Keeps ``summarise(ticks, horizon)`` current as rows arrive, after ``append`` has logged them under a name.
 
-    Each row has the first ``tick`` that sees it, and ``makes_tick``: whether that tick belongs in the series.
+    Each row has the first ``tick`` that sees it, and ``makes_tick``: whether that tick belongs in the series. The
+    horizon is the event time at which the window before the ticks began, if that was full.
     """
 
     def __init__(
-        self, rows: DataFrame, folder: str, schema: str, summarise: Callable[[DataFrame, Sequence[int]], DataFrame]
+        self,
+        rows: DataFrame,
+        folder: str,
+        schema: str,
+        append: Callable[[DataFrame, str], None],
+        summarise: Callable[[Sequence[int], int | None], DataFrame],
     ):
-        self._rows, self._log_dir, self._summarise = rows, f"{folder}/log", summarise
+        self._rows, self._append, self._summarise = rows, append, summarise
         self._summaries = LatestRows(rows.sparkSession, f"{folder}/summaries", schema, "tick")
 
     def start(self, checkpoint: str, interval: str | None = None) -> StreamingQuery:
@@ -45,25 +52,12 @@ class TickSeries:
         return self.read().orderBy(F.desc("tick_at")).limit(1)
 
     def _handle(self, rows: DataFrame, batch: Batch) -> None:
-        append_once(rows, self._log_dir, batch.name)
+        self._append(rows, batch.name)
         stored, earliest = self._summaries.read(), rows.agg(F.min("tick")).collect()[0][0]
         known = stored.select("tick").union(rows.where("makes_tick").select("tick"))
         ticks = sorted(tick for (tick,) in known.where(F.col("tick") >= earliest).distinct().collect())
         horizon = stored.where(F.col("tick") < earliest).selectExpr("max_by(full_from_dt, tick)").collect()[0][0]
-        log = read_log(rows.sparkSession, self._log_dir, rows.schema)
-        self._summaries.upsert(self._revise(log, ticks, horizon), batch)
-
-    def _revise(self, log: DataFrame, ticks: list[int], horizon: int | None) -> DataFrame:
-        """Summarise from the transactions at or after ``horizon``, and from the whole log only where needed.
-
-        A window that fills without reaching below the horizon is exact, since all that was left out is older.
-        """
-        if horizon is None:
-            return self._summarise(log, ticks)
-        tail = prune(log, log.where(f"transaction_dt >= {horizon}").select("transaction_id").distinct())
-        settled = materialize(self._summarise(tail, ticks).where(f"full_from_dt >= {horizon}"))
-        done = {tick for (tick,) in settled.select("tick").collect()}
-        return settled.union(self._summarise(log, [tick for tick in ticks if tick not in done]))
+        self._summaries.upsert(self._summarise(ticks, horizon), batch)
 
 
 def drift_series(
@@ -75,7 +69,10 @@ def drift_series(
         *("transaction_id", "transaction_dt", "logged_at", "model_version", "score", *features),
         *(f"{tick_of('logged_at')} AS tick", "true AS makes_tick"),
     )
-    return TickSeries(rows, folder, DRIFT_SCHEMA, lambda log, ticks: drift_at(log, ticks, registry, rules))
+    log = PredictionLog(registry.spark, f"{folder}/log", rows.schema.toDDL())
+    return TickSeries(
+        rows, folder, DRIFT_SCHEMA, log.append_once, lambda ticks, _: recent_drift_at(log, ticks, registry, rules)
+    )
 
 
 def performance_series(
@@ -88,7 +85,20 @@ def performance_series(
         .selectExpr("*", f"{tick_of('coalesce(logged_at, received_at)')} AS tick", "logged_at IS NULL AS makes_tick")
     )
 
-    def summarise(log: DataFrame, ticks: Sequence[int]) -> DataFrame:
+    def append(arrived: DataFrame, entry: str) -> None:
+        append_once(arrived, f"{folder}/log", entry)
+
+    def measure(log: DataFrame, ticks: Sequence[int]) -> DataFrame:
         return performance_at(log.where("NOT makes_tick"), log.where("makes_tick"), ticks, window)
 
-    return TickSeries(rows, folder, PERFORMANCE_SCHEMA, summarise)
+    def summarise(ticks: Sequence[int], horizon: int | None) -> DataFrame:
+        """A window that fills without reaching below the horizon is exact, since all that was left out is older."""
+        log = read_log(rows.sparkSession, f"{folder}/log", rows.schema)
+        if horizon is None:
+            return measure(log, ticks)
+        tail = prune(log, log.where(f"transaction_dt >= {horizon}").select("transaction_id").distinct())
+        settled = materialize(measure(tail, ticks).where(f"full_from_dt >= {horizon}"))
+        done = {tick for (tick,) in settled.select("tick").collect()}
+        return settled.union(measure(log, [tick for tick in ticks if tick not in done]))
+
+    return TickSeries(rows, folder, PERFORMANCE_SCHEMA, append, summarise)
