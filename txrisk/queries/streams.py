@@ -50,7 +50,7 @@ def stream_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
     """New devices and email domains on the request feed, starting from state warmed with all transactions."""
     space = _workspace(spark)
     state = space.feature_state(spark)
-    state.warm(inputs.payments(spark, data_dir))
+    state.seed(inputs.payments(spark, data_dir))
 
     def emit(arrivals: Arrivals) -> None:
         novelty = arrivals.rows.selectExpr("request_id", "transaction_id", f"{PSEUDO_USER} AS uid", *NOVELTY_FEATURES)
@@ -74,7 +74,7 @@ def stream_state_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _score_feed(spark: SparkSession, data_dir: str, scoring: ScoringStream) -> ScoringStream:
-    scoring.state.warm(inputs.payments(spark, data_dir))
+    scoring.state.seed(inputs.payments(spark, data_dir))
     catch_up(scoring.start(inputs.request_feed(spark, data_dir)))
     return scoring
 

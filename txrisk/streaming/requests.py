@@ -77,10 +77,17 @@ class FeatureState:
     def checkpoint(self, stream: str) -> str:
         return f"{self._checkpoints}/{self._generation()}/{stream}"
 
-    def warm(self, payments: DataFrame) -> None:
-        """Start anew, with ``payments`` as the history. The streams forget their state and how far they had read."""
+    def seed(self, payments: DataFrame) -> None:
+        """Start anew, with ``payments`` as the history. The streams forget their state and how far they had read.
+
+        They take the history in with their next start, ahead of any request and side by side.
+        """
         number = len(files.list_names(self._spark, f"{self._folder}/seeds")) + 1
         append_once(seed_rows(payments), f"{self._folder}/seeds", f"{number:06d}-{uuid.uuid4().hex[:12]}")
+
+    def warm(self, payments: DataFrame) -> None:
+        """Like :meth:`seed`, but the history is loaded now, so it can be read and delays no request."""
+        self.seed(payments)
         catch_up([self._start_features(self._admitted(), "request_id", None, None)])
 
     def entities(self) -> DataFrame:
