@@ -96,7 +96,7 @@ def test_names_are_weighed_by_their_last_words():
 
 def base_spans(text: str) -> list[str]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [(m.start(2), 0, "assign", m.end(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
+    found = [(m.start(), 0, "assign", m.end()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
     found += [(m.start(), 1, "access", m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [(m.start(), 2, "hex", m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return [f"{kind}:{start}:{end}" for start, _, kind, end in sorted(found)]
@@ -120,6 +120,14 @@ def test_the_query_keeps_every_pattern_match_and_adds_the_lexed_ones(spark, tmp_
         assert spans == base if number >= len(texts) else number < 1_502 or len(spans) > len(base)
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_is_masked(spark, tmp_path):
+    table = documents(spark, [(1, f'🙂 Token = "{"0f" * 12}"')])
+    table.write.parquet(table_path(tmp_path, "documents"))
+    row, spans = queries.secret_spans(spark, str(tmp_path)).first(), "assign:2:35,hex:11:35"
+    assert (row.spans, row.base_sha256) == (spans, sha256(spans.encode()).hexdigest())
+    assert redact_secrets(scan_secrets(table), "_").first().text == '🙂 Token = "_"'
+
+
 def test_odd_rows_pass_through_without_a_shuffle(spark):
     table = documents(spark, odd_rows(0))
     scanned = redact_secrets(scan_secrets(table.selectExpr("*", "1 AS secrets")))
