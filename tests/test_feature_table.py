@@ -7,11 +7,15 @@ from tests.support import assert_same_table, data_dir, physical_plan, run_sql, s
 from txrisk.operators.features import feature_table
 from txrisk.operators.prepare import downcast
 from txrisk.plans.preparation import build_features
-from txrisk.queries import inputs
-from txrisk.schema import EVENT_ORDER
-from txrisk.session import BROADCAST_BYTES
+from txrisk.queries import inputs, stored_models
+from txrisk.schema import EVENT_ORDER, model_features
+from txrisk.session import BROADCAST_BYTES, MIN_TASK_ROWS
 from txrisk.sources.buckets import IN_PLACE_JOINS, read_bucketed, store_bucketed
 
+IDENTITY_READERS = [
+    stored_models.batch_score,
+]
+
 
 def test_the_stored_table_has_every_raw_value_and_can_be_pruned_by_its_keys(spark, tmp_path):
     folder = data_dir("sf0.001")
@@ -31,6 +35,26 @@ def test_identity_is_read_once_and_history_is_hashed_only_within_the_budget(spar
     assert plan.count("FileScan") == 3 and plan.count(join) == 1
 
 
+@pytest.mark.parametrize("names", [(), model_features()])
+def test_a_long_identity_table_is_not_broadcast_however_small_its_files_are(spark, names):
+    folder = data_dir("sf0.001")
+    expected = inputs.features(spark, folder, names).toArrow()
+    with settings(spark, {MIN_TASK_ROWS: inputs.identity(spark, folder).count() - 1}):
+        features = inputs.features(spark, folder, names)
+        assert "Broadcast" not in physical_plan(features) + physical_plan(inputs.payments(spark, folder))
+        assert features.toArrow().sort_by("transaction_id").equals(expected.sort_by("transaction_id"))
+
+
+@pytest.mark.parametrize("query", IDENTITY_READERS)
+def test_queries_join_a_long_identity_table_by_shuffle(spark, query, monkeypatch):
+    def stop_with_plan(payments, **_):
+        raise InterruptedError(physical_plan(payments))
+
+    monkeypatch.setattr("txrisk.operators.features.history_features", stop_with_plan)
+    with settings(spark, {MIN_TASK_ROWS: 50}), pytest.raises(InterruptedError, match="ShuffledHashJoin"):
+        query(spark, data_dir("sf0.001"))
+
+
 def test_a_bucketed_table_is_in_event_order_and_its_raw_rows_stay_in_place(spark, tmp_path, any_size):
     names = "transaction_amt card1 addr1 d1 p_emaildomain r_emaildomain device_info v1".split()
     payments = downcast(inputs.payments(spark, data_dir("sf0.01")).select(*EVENT_ORDER, *names))
