@@ -4,6 +4,9 @@ from dataclasses import astuple, replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import functions as F
 
 from tests.support import data_dir, roc_auc, settings
 from txrisk.models import boosting
@@ -14,7 +17,7 @@ from txrisk.models.scoring import with_margin, with_raw_scores
 from txrisk.models.tuning import SEARCH_SPACE, best_of, compare_weightings, trial_settings
 from txrisk.plans.training import tune
 from txrisk.queries import inputs, training
-from txrisk.session import small_frame
+from txrisk.session import BROADCAST_BYTES, small_frame
 
 NAMES = ["signal", "gappy", "noise", "absent"]
 SMALL_TREES = TreeSettings(learning_rate=0.3, max_leaves=8, min_leaf_rows=10, feature_share=0.75)
@@ -57,6 +60,43 @@ def test_stored_trees_route_training_rows_as_the_learner_did(train):
     assert scored.groupby("score").is_fraud.mean().is_monotonic_increasing
 
 
+def test_a_tree_has_the_leaves_of_a_plain_regression_tree(train, any_size):
+    coarse = train.withColumn("features", F.expr("transform(features, value -> round(value, 1))"))
+    forest = Booster(coarse, NAMES).fit(TreeSettings(1.0, 8, 10, 1.0, 1.0, l2_penalty=0.0), rounds=1)
+    prior = (train.where("is_fraud = 1").count() + 0.5) / (train.count() + 1)
+    rows = with_margin(coarse, forest, coarse.columns).selectExpr(
+        *("margin", "transform(features, value -> coalesce(value, -99)) AS filled"),
+        *(f"IF(is_fraud = 1, {prior}d, 1 - {prior}d) AS own", "(2 * is_fraud - 1) / greatest(own, 0.25d) AS label"),
+        "(1 - own) * greatest(own, 0.25d) AS weight",
+    )
+    rows = rows.withColumn("features", array_to_vector(F.col("filled")))
+    plain = DecisionTreeRegressor(maxDepth=3, maxBins=255, minInstancesPerNode=10, weightCol="weight").fit(rows)
+    both = plain.transform(rows).select("margin", "prediction").toPandas()
+    assert both.margin.nunique() > 5
+    assert both.margin.tolist() == pytest.approx((both.prediction + np.log(prior / (1 - prior))).tolist(), abs=1e-9)
+
+
+@pytest.mark.parametrize("budget", [1_000, 40_000])
+def test_nodes_beyond_a_tasks_budget_get_the_same_splits_from_merged_histograms(spark, budget):
+    booster = Booster(labelled_vectors(spark, 12_000, seed=3), NAMES)
+    expected = booster.fit(SMALL_TREES, rounds=3)
+    with settings(spark, {BROADCAST_BYTES: budget}):
+        merged = booster.fit(SMALL_TREES, rounds=3)
+    pd.testing.assert_frame_equal(merged.nodes.to_pandas(), expected.nodes.to_pandas(), rtol=1e-9)
+
+
+def test_the_levels_of_small_nodes_take_no_passes_of_their_own(spark, train):
+    booster, context, jobs = Booster(train, NAMES), spark.sparkContext, []
+    for leaves in (2, 64):
+        context.setLocalProperty("spark.jobGroup.id", f"{leaves} leaves")
+        try:
+            booster.fit(replace(SMALL_TREES, max_leaves=leaves), rounds=3)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"{leaves} leaves")))
+    assert 0 < jobs[1] <= jobs[0]
+
+
 def test_a_fit_depends_on_neither_layout_nor_length(train):
     short = Booster(train, NAMES).fit(SMALL_TREES, rounds=2)
     longer = Booster(train.repartition(5, "is_fraud"), NAMES).fit(SMALL_TREES, rounds=4)
