@@ -15,6 +15,7 @@ from txrisk.sources.buckets import IN_PLACE_JOINS, read_bucketed, store_bucketed
 IDENTITY_READERS = [
     stored_models.batch_score,
     training.logistic_baseline,
+    stored_models.model_save_load,
 ]
 
 
