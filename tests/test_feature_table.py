@@ -16,6 +16,7 @@ IDENTITY_READERS = [
     stored_models.batch_score,
     training.logistic_baseline,
     stored_models.model_save_load,
+    stored_models.path_attribution,
 ]
 
 
