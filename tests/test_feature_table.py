@@ -17,6 +17,7 @@ IDENTITY_READERS = [
     training.logistic_baseline,
     stored_models.model_save_load,
     stored_models.path_attribution,
+    stored_models.reason_codes,
 ]
 
 
