@@ -18,6 +18,7 @@ IDENTITY_READERS = [
     stored_models.model_save_load,
     stored_models.path_attribution,
     stored_models.reason_codes,
+    stored_models.shapley_summary,
 ]
 
 
