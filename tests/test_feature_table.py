@@ -7,7 +7,7 @@ from tests.support import assert_same_table, data_dir, physical_plan, run_sql, s
 from txrisk.operators.features import feature_table
 from txrisk.operators.prepare import downcast
 from txrisk.plans.preparation import build_features
-from txrisk.queries import inputs, stored_models, training
+from txrisk.queries import inputs, monitoring, stored_models, training
 from txrisk.schema import EVENT_ORDER, model_features
 from txrisk.session import BROADCAST_BYTES, MIN_TASK_ROWS
 from txrisk.sources.buckets import IN_PLACE_JOINS, read_bucketed, store_bucketed
@@ -19,6 +19,7 @@ IDENTITY_READERS = [
     stored_models.path_attribution,
     stored_models.reason_codes,
     stored_models.shapley_summary,
+    monitoring.skew_check,
 ]
 
 
