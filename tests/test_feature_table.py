@@ -20,6 +20,7 @@ IDENTITY_READERS = [
     stored_models.reason_codes,
     stored_models.shapley_summary,
     monitoring.skew_check,
+    stored_models.build_drift_reference,
 ]
 
 
