@@ -21,6 +21,7 @@ IDENTITY_READERS = [
     stored_models.shapley_summary,
     monitoring.skew_check,
     stored_models.build_drift_reference,
+    stored_models.early_stopping_curve,
 ]
 
 
