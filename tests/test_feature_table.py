@@ -7,6 +7,7 @@ from tests.support import assert_same_table, data_dir, physical_plan, run_sql, s
 from txrisk.operators.features import feature_table
 from txrisk.operators.prepare import downcast
 from txrisk.plans.preparation import build_features
+from txrisk.queries import features as feature_queries
 from txrisk.queries import inputs, monitoring, stored_models, training
 from txrisk.schema import EVENT_ORDER, model_features
 from txrisk.session import BROADCAST_BYTES, MIN_TASK_ROWS
@@ -22,6 +23,7 @@ IDENTITY_READERS = [
     monitoring.skew_check,
     stored_models.build_drift_reference,
     stored_models.early_stopping_curve,
+    feature_queries.feature_matrix,
 ]
 
 
