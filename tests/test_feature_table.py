@@ -24,6 +24,7 @@ IDENTITY_READERS = [
     stored_models.build_drift_reference,
     stored_models.early_stopping_curve,
     feature_queries.feature_matrix,
+    training.build_training_matrix,
 ]
 
 
