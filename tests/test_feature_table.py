@@ -25,6 +25,7 @@ IDENTITY_READERS = [
     stored_models.early_stopping_curve,
     feature_queries.feature_matrix,
     training.build_training_matrix,
+    training.rules_baseline,
 ]
 
 
