@@ -26,6 +26,7 @@ IDENTITY_READERS = [
     feature_queries.feature_matrix,
     training.build_training_matrix,
     training.rules_baseline,
+    monitoring.skew_by_feature,
 ]
 
 
