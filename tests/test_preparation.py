@@ -4,11 +4,12 @@ import math
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
 from tests.payments import SCHEMA, make_payments
-from tests.support import data_dir, keyed
+from tests.support import data_dir, keyed, settings
 from txrisk.operators.feeds import request_fields
 from txrisk.operators.prepare import conform, downcast, known_labels
 from txrisk.operators.profile import amount_histogram
@@ -16,7 +17,7 @@ from txrisk.operators.sampling import sample_cards, sample_rows
 from txrisk.plans.preparation import build_features, export_requests, ingest
 from txrisk.queries import inputs, preparation
 from txrisk.schema import IDENTITY, TRANSACTIONS
-from txrisk.session import records, small_frame
+from txrisk.session import MIN_TASK_ROWS, records, small_frame
 
 AWKWARD_TEXT = ' "Télé", back\\slash\\ '
 
@@ -53,6 +54,19 @@ def test_ingest_joins_narrows_and_orders(spark, tmp_path):
     assert json.loads((tmp_path / "out" / "_summary.json").read_text()) == {"rows": 2, "fraud_rate": 0.5}
 
 
+def test_a_longer_extract_gets_more_slices_instead_of_larger_ones(spark, tmp_path):
+    transactions = [raw(number, number * 37 % 1_000) for number in range(8_000)] + [raw(8_000, None)]
+    identities = [{"transaction_id": number, "device_info": f"d{number}"} for number in range(0, 8_001, 4)]
+    with settings(spark, {"spark.sql.shuffle.partitions": 2, MIN_TASK_ROWS: 2_001}):
+        run_ingest(spark, tmp_path, transactions, identities)
+    names = ["transaction_dt", "transaction_id", "device_info"]
+    parts = [pq.read_table(part, columns=names).to_pylist() for part in sorted(tmp_path.glob("out/*.parquet"))]
+    assert len(parts) == 4 and max(map(len, parts)) < 3_000
+    ordered = [(None, 8_000), *sorted((number * 37 % 1_000, number) for number in range(8_000))]
+    expected = [(dt, number, None if number % 4 else f"d{number}") for dt, number in ordered]
+    assert [tuple(row.values()) for part in parts for row in part] == expected
+
+
 @pytest.mark.parametrize("transactions, identities", [([raw(1, 5), raw(1, 6)], []), ([raw(1, 5)], [raw(4, 0)] * 2)])
 def test_ingest_refuses_a_repeated_id(spark, tmp_path, transactions, identities):
     with pytest.raises(ValueError, match="repeated"):
