@@ -6,12 +6,12 @@ import pytest
 from tests.support import assert_same_table, data_dir, physical_plan, run_sql, settings
 from txrisk.operators.features import feature_table
 from txrisk.operators.prepare import downcast
-from txrisk.plans.preparation import build_features
+from txrisk.plans.preparation import build_features, sliced_payments
 from txrisk.queries import features as feature_queries
 from txrisk.queries import inputs, monitoring, stored_models, training
 from txrisk.schema import EVENT_ORDER, model_features
-from txrisk.session import BROADCAST_BYTES, MIN_TASK_ROWS
-from txrisk.sources.buckets import IN_PLACE_JOINS, read_bucketed, store_bucketed
+from txrisk.session import BROADCAST_BYTES, MIN_TASK_ROWS, small_frame
+from txrisk.sources.buckets import IN_PLACE_JOINS, SLICE, Slices, read_bucketed, store_bucketed
 
 IDENTITY_READERS = [
     stored_models.batch_score,
@@ -82,3 +82,16 @@ def test_a_bucketed_table_is_in_event_order_and_its_raw_rows_stay_in_place(spark
         above_raw_scan = re.split(r"FileScan [^\n]*v1#", physical_plan(features))[0]
         assert "SortMergeJoin" in above_raw_scan and not re.search(r"Exchange|Sort \[", above_raw_scan)
         assert_same_table(features.toArrow(), feature_table(payments).toArrow())
+
+
+def test_payments_reach_their_slices_in_one_shuffle_also_with_repeated_and_null_ids(spark):
+    rows = [(1, 10, 0.5), (1, 10, 0.5), (1, 90, 1.5), (2, 50, 2.5), (None, 60, 3.5), (3, None, 4.5)]
+    transactions = small_frame(spark, rows, "transaction_id bigint, transaction_dt bigint, wide double")
+    devices = [(1, "a"), (3, "b"), (3, "c"), (None, "d"), (4, "e")]
+    identity = small_frame(spark, devices, "transaction_id bigint, device_info string")
+    with settings(spark, IN_PLACE_JOINS | {"spark.sql.shuffle.partitions": 2, MIN_TASK_ROWS: 2_000}):
+        slices = Slices(transactions, EVENT_ORDER, 6_000)
+        payments = slices.gather(sliced_payments(transactions, identity, transactions, slices))
+        assert re.split(r"TableScan [^\n]*wide#", physical_plan(payments))[0].count("Exchange") == 1
+        expected = transactions.join(identity, "transaction_id", "left").collect()
+        assert sorted(payments.drop(SLICE).collect(), key=str) == sorted(expected, key=str)

@@ -6,7 +6,7 @@ from txrisk.functions.payment import flag_code, row_feature_columns
 from txrisk.operators.encoding import CategoryCounts, fold_number
 from txrisk.operators.history import history_features
 from txrisk.operators.prepare import with_identity
-from txrisk.plans.preparation import build_features, store_encoders
+from txrisk.plans.preparation import build_features, sliced_payments, store_encoders
 from txrisk.queries import inputs
 from txrisk.schema import (
     AMOUNT_FEATURES,
@@ -19,7 +19,7 @@ from txrisk.schema import (
     TARGET_FEATURES,
     VELOCITY_FEATURES,
 )
-from txrisk.sources.buckets import store_bucketed
+from txrisk.sources.buckets import Slices
 from txrisk.sources.scratch import scratch_folder
 
 
@@ -59,9 +59,10 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucketed_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the payments in buckets of time, as ingest does, and build the feature table without moving them again."""
-    out, count = scratch_folder(spark, "features"), inputs.transactions(spark, data_dir).count()
-    payments = store_bucketed(inputs.payments(spark, data_dir), f"{out}/transactions", EVENT_ORDER, count)
-    stored = build_features(payments, f"{out}/features")
+    out, transactions = scratch_folder(spark, "features"), inputs.transactions(spark, data_dir)
+    slices = Slices(transactions, EVENT_ORDER, transactions.count())
+    payments = sliced_payments(transactions, inputs.identity(spark, data_dir), transactions, slices)
+    stored = build_features(slices.store(payments, f"{out}/transactions"), f"{out}/features")
     return stored.selectExpr("transaction_id", "uid", *ROW_FEATURES, *HISTORY_FEATURES)
 
 
