@@ -3,23 +3,30 @@
 Payments never reach a key one by one. They are first summed by many tasks, to one position per card or one *cell*
 per entity and second, so the rows that the busiest key receives follow the time span and not its traffic. The keys
 only answer with what they knew before; the per-payment work is left to the batch operators, which split hot keys.
+
+Every key of Spark's state costs several calls between Python and the store. A large state therefore hashes its cards
+and pseudo-users onto *pages*, each of which is one key.
 """
 
+import json
+import pickle
 import sys
 from bisect import bisect_left
-from collections import defaultdict
+from collections import defaultdict, namedtuple
 from collections.abc import Iterable, Iterator, Sequence
 from decimal import Decimal, localcontext
-from functools import cache
-from itertools import batched, count, pairwise, zip_longest
+from itertools import batched, count, groupby, pairwise, zip_longest
+from operator import attrgetter, itemgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.streaming.stateful_processor import MapState, StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import ArrayType
 
 from txrisk.operators.history import AMOUNT_SUM, EVENT_SCHEMA, SQUARE_SUM
 from txrisk.schema import EVENT_ORDER, RETENTION_SECONDS, WINDOWS
+from txrisk.session import as_struct
 
 SLICE_SECONDS = 256
 
@@ -28,41 +35,55 @@ _SLICE = f"seconds array<bigint>, counts array<bigint>, amounts array<{AMOUNT_SU
 _ENTITY = f"""n_seen bigint, amt_sum {AMOUNT_SUM}, last_dt bigint, n_recent bigint, amt_recent {AMOUNT_SUM},
     oldest_recent_dt bigint, amt_sumsq {SQUARE_SUM}, devices array<string>, emails array<string>,
     slice_starts array<bigint>, {_SLICE}"""
+_FRONT = f"card1 bigint, {_POSITION}"
 
 _BATCHES_PER_SUM = 64
+_ROWS_PER_PACK = 10_000
 _DECIMAL_DIGITS = 40
 _ZERO = Decimal(0)
 _NOTHING = (None, 0, _ZERO)
 # Summaries of the past are numbered from here, so they precede the payments of their own second.
 _FIRST_SUMMARY_ID = -(2**62)
 
+_as_json = json.JSONEncoder(separators=(",", ":"), check_circular=False, default=str).encode
+
+
+def _advance_front(card: int, stored: tuple | None, rows: Iterable[Row]) -> tuple[tuple, list[tuple]]:
+    """Move a card's latest position forward, and answer with the one before. Seeds count as known already."""
+    latest = {True: stored or (), False: ()}
+    for row in rows:
+        latest[row.is_seed] = max(latest[row.is_seed], (row.transaction_dt, row.transaction_id))
+    known, arriving = latest[True], latest[False]
+    return max(known, arriving), [(card, *known)] if known and arriving else []
+
 
 class _CardFront(StatefulProcessor):
-    """Moves a card's latest position forward, and answers with the one before. Seeds count as known already."""
+    """Keeps each card's latest position under a key of its own."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._front = handle.getValueState("front", _POSITION)
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        latest = {True: self._front.get() or (), False: ()}
-        for row in rows:
-            latest[row.is_seed] = max(latest[row.is_seed], (row.transaction_dt, row.transaction_id))
-        known, arriving = latest[True], latest[False]
-        self._front.update(max(known, arriving))
-        if known and arriving:
-            yield Row(card1=key[0], transaction_dt=known[0], transaction_id=known[1])
+        front, answers = _advance_front(key[0], self._front.get(), rows)
+        self._front.update(front)
+        return (Row("card1", "transaction_dt", "transaction_id")(*answer) for answer in answers)
 
 
 class _RunningTotals:
     """An entity's ``(second, count, amount)`` so far, at the end of each second in which it paid.
 
     The ``newest`` time slice is part of the entity's row. Full slices are entries of their own, under their
-    ``starts``, and are read only if the edge of a window falls into them.
+    ``owner`` and ``starts``, and are read only if the edge of a window falls into them.
     """
 
-    def __init__(self, slices: MapState, starts: Sequence[int], *newest: Sequence):
-        self._slices, self.starts, self.newest = slices, list(starts), list(zip(*newest))
-        self._full = cache(lambda start: list(zip(*slices.getValue((start,)))))
+    def __init__(self, slices: MapState, owner: tuple, starts: Sequence[int], *newest: Sequence):
+        self._slices, self._owner, self._read = slices, owner, {}
+        self.starts, self.newest = list(starts), list(zip(*newest))
+
+    def _full(self, start: int) -> list[tuple]:
+        if start not in self._read:
+            self._read[start] = list(zip(*self._slices.getValue((*self._owner, start))))
+        return self._read[start]
 
     @property
     def latest(self) -> tuple:
@@ -86,20 +107,20 @@ class _RunningTotals:
             self.newest.pop()
         elif len(self.newest) >= SLICE_SECONDS:
             self.starts.append(self.newest[0][0])
-            self._slices.updateValue((self.starts[-1],), _columns(self.newest))
+            self._slices.updateValue((*self._owner, self.starts[-1]), _columns(self.newest))
             self.newest = []
         self.newest.append((second, n_before + n, amount_before + amount))
 
     def expire(self, horizon: int) -> int:
         """Keep of the time before ``horizon`` only its final totals. Returns the first second that is left."""
         while self.starts and [*self.starts[1:2], self.newest[0][0]][0] < horizon:
-            self._slices.removeKey((self.starts.pop(0),))
+            self._slices.removeKey((*self._owner, self.starts.pop(0)))
         entries, place = self._locate(horizon)
         oldest = entries[place][0] if place < len(entries) else [*self.starts[1:2], self.newest[0][0]][0]
         if place > 1:
             del entries[: place - 1]
             if self.starts:
-                self._slices.updateValue((self.starts[0],), _columns(entries))
+                self._slices.updateValue((*self._owner, self.starts[0]), _columns(entries))
         return oldest
 
 
@@ -110,12 +131,24 @@ def _columns(entries: Iterable[tuple]) -> tuple[list, ...]:
 class _Entity:
     """A card or pseudo-user between reading its row of the state and writing it."""
 
-    def __init__(self, stored: tuple | None, slices: MapState):
+    def __init__(self, stored: Sequence | None, slices: MapState, owner: tuple = ()):
         self._squares, devices, emails, *totals = stored[6:] if stored else (_ZERO, (), (), ())
-        self._devices, self._emails, self._totals = set(devices), set(emails), _RunningTotals(slices, *totals)
+        self._devices, self._emails, self._totals = set(devices), set(emails), _RunningTotals(slices, owner, *totals)
+
+    def advance(self, entity_key: str, rows: Iterable[Row]) -> tuple[tuple, Iterable[tuple]]:
+        """Absorb cells. Returns the new row, and the past of those that are no seeds as events."""
+        cells = defaultdict(list)
+        for row in rows:
+            cells[row.is_seed].append(row)
+        seeds, new = cells[True], cells[False]
+        with localcontext(prec=_DECIMAL_DIGITS):
+            self.absorb(seeds)
+            past = self.past_for(cell.transaction_dt for cell in new) if new and self._totals.newest else []
+            self.absorb(new)
+            return self.settled(), _as_events(new[0].card1, entity_key, past) if past else ()
 
     def absorb(self, cells: list[Row]) -> None:
-        for cell in sorted(cells, key=lambda cell: cell.transaction_dt):
+        for cell in sorted(cells, key=attrgetter("transaction_dt")):
             self._totals.add(cell.transaction_dt, cell.n, cell.amt)
             self._squares += cell.amt_sq
         self._devices |= {cell.device for cell in cells} - {None}
@@ -140,38 +173,93 @@ class _Entity:
 
 
 class _EntityHistory(StatefulProcessor):
-    """Answers new cells with their entity's past, and then absorbs them. Seeds are only absorbed."""
+    """Keeps each entity under a key of its own."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._entity = handle.getValueState("entity", _ENTITY)
         self._slices = handle.getMapState("slices", "start bigint", _SLICE)
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        cells = defaultdict(list)
-        for row in rows:
-            cells[row.is_seed].append(row)
-        seeds, new = cells[True], cells[False]
-        with localcontext(prec=_DECIMAL_DIGITS):
-            entity = _Entity(self._entity.get(), self._slices)
-            entity.absorb(seeds)
-            past = entity.past_for(cell.transaction_dt for cell in new) if new else []
-            entity.absorb(new)
-            self._entity.update(entity.settled())
-        return _as_events(new[0].card1, key[0], past) if past else iter(())
+        settled, events = _Entity(self._entity.get(), self._slices).advance(key[0], rows)
+        self._entity.update(settled)
+        event = Row("card1", "uid", "transaction_dt", "transaction_id", "n", "amt", "amt_sq", "device", "email")
+        return (event(*values) for values in events)
 
 
-def _as_events(card: int, entity_key: str, past: list[tuple]) -> Iterator[Row]:
+def _as_events(card: int, entity_key: str, past: list[tuple]) -> Iterator[tuple]:
     """A card's totals are the sum over its pseudo-users. Its own past is booked on one that is named like the card,
     and the past of a real pseudo-user is moved from there to its own name."""
-    event = Row("card1", "uid", "transaction_dt", "transaction_id", "n", "amt", "amt_sq", "device", "email")
     for number, (second, n, amount, *rest) in zip(count(_FIRST_SUMMARY_ID), past):
-        yield event(card, entity_key, second, number, n, amount, *rest)
+        yield card, entity_key, second, number, n, amount, *rest
         if n and entity_key != str(card):
-            yield event(card, str(card), second, number, -n, amount.copy_negate(), _ZERO, None, None)
+            yield card, str(card), second, number, -n, amount.copy_negate(), _ZERO, None, None
+
+
+class _Pages(StatefulProcessor):
+    """Keeps the rows of a page's members as JSON arrays in one value, and decodes only those that a batch touches.
+
+    It receives packs of rows with the columns ``names``, of which the first is the member, and answers in packs too.
+    """
+
+    def __init__(self, names: Sequence[str]):
+        self._names = names
 
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._page = handle.getValueState("page", "members map<string, string>")
+        self._record = namedtuple("Record", self._names)._make
+
+    def advance(self, member: int | str, stored: list | None, rows: list[tuple]) -> tuple[tuple, Iterable[tuple]]:
+        """A member's new row and its answers."""
+        raise NotImplementedError
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        arrived, (members,), answers = defaultdict(list), self._page.get() or ({},), []
+        for row in rows:
+            for values in pickle.loads(row.pack):
+                arrived[values[0]].append(self._record(values))
+        for member, own in arrived.items():
+            stored = members.get(str(member))
+            settled, answered = self.advance(member, stored and json.loads(stored), own)
+            members[str(member)] = _as_json(settled)
+            answers += answered
+        self._page.update((members,))
+        return (Row(pack=_as_json(some)) for some in batched(answers, _ROWS_PER_PACK))
+
+
+class _FrontPages(_Pages):
+    def advance(self, member: int, stored: list | None, rows: list[tuple]) -> tuple[tuple, Iterable[tuple]]:
+        return _advance_front(member, stored and tuple(stored), rows)
+
+
+class _EntityPages(_Pages):
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        super().init(handle)
+        self._slices = handle.getMapState("slices", "entity_key string, start bigint", _SLICE)
+
+    def advance(self, member: str, stored: list | None, rows: list[tuple]) -> tuple[tuple, Iterable[tuple]]:
+        if stored:
+            *others, squares, devices, emails, starts, seconds, counts, amounts = stored
+            stored = *others, Decimal(squares), devices, emails, starts, seconds, counts, map(Decimal, amounts)
+        return _Entity(stored, self._slices, (member,)).advance(member, rows)
 
-def _combined(rows: DataFrame, values: Sequence[str], function: str) -> DataFrame:
-    """Aggregate, within each task, the rows that differ only in ``values``; ``last`` picks their largest tuple."""
+
+def _packs(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The rows of each ``page``, which is the table's first column, as a few pickled lists."""
+    for batch in table.sort_by("page").to_batches(_ROWS_PER_PACK):
+        # NumPy converts much faster, but would turn a missing integer into NaN.
+        pages, *columns = (c.to_pylist() if c.null_count else c.to_numpy(False).tolist() for c in batch.columns)
+        by_page = groupby(zip(pages, zip(*columns)), itemgetter(0))
+        packs = {page: pickle.dumps([row for _, row in rows]) for page, rows in by_page}
+        yield pa.record_batch({"page": list(packs), "pack": list(packs.values())})
+
+
+def _combined(rows: DataFrame, values: Sequence[str], function: str, pages: int = 0) -> DataFrame:
+    """Aggregate, within each task, the rows that differ only in ``values``; ``last`` picks their largest tuple.
+
+    With ``pages``, the results are packed by the page of their first column.
+    """
+    if pages:
+        rows = rows.selectExpr(f"pmod(xxhash64({rows.columns[0]}), {pages}) AS page", "*")
     names = rows.columns
     keys = [name for name in names if name not in values]
 
@@ -181,28 +269,60 @@ def _combined(rows: DataFrame, values: Sequence[str], function: str) -> DataFram
             ordered = table.sort_by([(name, "ascending") for name in values]) if function == "last" else table
             grouped = ordered.group_by(keys, use_threads=False).aggregate([(name, function) for name in values])
             columns = [grouped[name if name in keys else f"{name}_{function}"] for name in names]
-            yield from pa.table(columns, names).cast(table.schema).to_batches()
+            combined = pa.table(columns, names).cast(table.schema)
+            yield from _packs(combined) if pages else combined.to_batches()
+
+    return rows.mapInArrow(combine, "page bigint, pack binary" if pages else rows.schema.toNullable())
 
-    return rows.mapInArrow(combine, rows.schema.toNullable())
 
+def _typed(values: str, schema: str) -> list[str]:
+    """Expressions for the fields of ``schema``, from an array of their ``values`` as text."""
+    return [
+        f"from_json({values}[{place}], '{field.dataType.simpleString()}') AS {field.name}"
+        if isinstance(field.dataType, ArrayType)
+        else f"CAST({values}[{place}] AS {field.dataType.simpleString()}) AS {field.name}"
+        for place, field in enumerate(as_struct(schema))
+    ]
 
-def earlier_positions(requests: DataFrame) -> DataFrame:
-    """For each card in a micro-batch of valid ``requests``, the latest position that earlier batches reached."""
-    fronts = _combined(requests.select("card1", "is_seed", *EVENT_ORDER), EVENT_ORDER, "last")
-    return fronts.groupBy("card1").transformWithState(_CardFront(), f"card1 bigint, {_POSITION}", "append", "none")
+
+def _answers(packs: DataFrame, processor: _Pages, schema: str) -> DataFrame:
+    answered = packs.groupBy("page").transformWithState(processor, "pack string", "append", "none")
+    rows = answered.selectExpr("explode(from_json(pack, 'array<array<string>>')) AS answer")
+    return rows.selectExpr(*_typed("answer", schema))
+
+
+def earlier_positions(requests: DataFrame, pages: int = 0) -> DataFrame:
+    """For each card in a micro-batch of valid ``requests``, the latest position that earlier batches reached.
+
+    The number of ``pages`` must stay the same for a checkpoint. Without any, each card is a key of its own.
+    """
+    positions = requests.select("card1", "is_seed", *EVENT_ORDER)
+    fronts = _combined(positions, EVENT_ORDER, "last", pages)
+    if pages:
+        return _answers(fronts, _FrontPages(positions.columns), _FRONT)
+    return fronts.groupBy("card1").transformWithState(_CardFront(), _FRONT, "append", "none")
 
 
-def earlier_events(cells: DataFrame) -> DataFrame:
+def earlier_events(cells: DataFrame, pages: int = 0) -> DataFrame:
     """For each entity in a micro-batch of ``cells``, events that sum up what earlier batches knew of it."""
     sums = ("n", "amt", "amt_sq")
-    by_second = _combined(_combined(cells, sums, "sum").repartition("entity_key", "transaction_dt"), sums, "sum")
+    spread = _combined(cells, sums, "sum").repartition("entity_key", "transaction_dt")
+    by_second = _combined(spread, sums, "sum", pages)
+    if pages:
+        return _answers(by_second, _EntityPages(cells.columns), EVENT_SCHEMA)
     return by_second.groupBy("entity_key").transformWithState(_EntityHistory(), EVENT_SCHEMA, "append", "none")
 
 
-def read_entities(spark: SparkSession, checkpoint: str) -> DataFrame:
+def read_entities(spark: SparkSession, checkpoint: str, pages: int = 0) -> DataFrame:
     """One row per card and pseudo-user, as of the last batch that the stream of :func:`earlier_events` committed."""
-    stored = spark.read.format("statestore").option("stateVarName", "entity").load(checkpoint)
-    return stored.select("key.*", "value.*").selectExpr(
+    stored = spark.read.format("statestore").option("stateVarName", "page" if pages else "entity").load(checkpoint)
+    if pages:
+        members = stored.selectExpr("explode(value.members) AS (entity_key, member)")
+        decoded = members.selectExpr("entity_key", "from_json(member, 'array<string>') AS fields")
+        entities = decoded.selectExpr("entity_key", *_typed("fields", _ENTITY))
+    else:
+        entities = stored.select("key.*", "value.*")
+    return entities.selectExpr(
         *("IF(contains(entity_key, '_'), 'uid', 'card1') AS entity_kind", "entity_key", "n_seen"),
         *("double(amt_sum) AS amt_sum", "double(amt_sumsq) AS amt_sumsq", "last_dt"),
         *("n_recent", "double(amt_recent) AS amt_recent", "oldest_recent_dt"),
