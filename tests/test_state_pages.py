@@ -13,6 +13,7 @@ from txrisk.streaming.runner import catch_up, read_stream
 
 PAGED_QUERIES = [
     streams.warm_online_state,
+    streams.stream_novelty,
 ]
 
 
