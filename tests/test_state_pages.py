@@ -3,9 +3,9 @@
 import pytest
 
 from tests.payments import SCHEMA, make_payments
-from tests.support import data_dir, settings
+from tests.support import assert_same_table, data_dir, physical_plan, run_sql, settings
 from tests.test_online_state import DAY, generated, payment, stored
-from txrisk.queries import streams
+from txrisk.queries import streams, streams_sql
 from txrisk.session import MIN_TASK_ROWS, records
 from txrisk.sources.logs import append_once
 from txrisk.streaming.requests import FeatureState
@@ -14,6 +14,7 @@ from txrisk.streaming.runner import catch_up, read_stream
 PAGED_QUERIES = [
     streams.warm_online_state,
     streams.stream_novelty,
+    streams.stream_velocity,
 ]
 
 
@@ -58,3 +59,15 @@ def test_queries_keep_a_large_state_on_pages(spark, query, monkeypatch):
         monkeypatch.setattr(f"txrisk.streaming.requests.{operator}", stop_with_pages)
     with settings(spark, {MIN_TASK_ROWS: 20}), pytest.raises(InterruptedError, match="on 64 pages"):
         query(spark, data_dir("sf0.001"))
+
+
+def test_velocity_from_pages_matches_its_statement(spark):
+    folder = data_dir("sf0.001")
+    assert_same_table(streams.stream_velocity(spark, folder).toArrow(), run_sql(streams_sql.STREAM_VELOCITY, folder))
+
+
+def test_a_long_micro_batch_is_not_broadcast_however_small_its_files_are(spark, tmp_path):
+    state, inbox, plans = FeatureState(spark, str(tmp_path / "state")), str(tmp_path / "inbox"), []
+    append_once(generated(spark, 1_000, 0, "id", "id % 200"), inbox, "0")
+    catch_up(state.start_payments(read_stream(spark, inbox, SCHEMA), lambda new: plans.append(physical_plan(new.rows))))
+    assert len(plans) == 1 and "Broadcast" not in plans[0]

@@ -42,7 +42,9 @@ def stream_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     def emit(arrivals: Arrivals) -> None:
         append_once(arrivals.rows.selectExpr(*shown), space.features, arrivals.batch.name)
 
-    catch_up(space.feature_state(spark).start_payments(read_in_order(payments, EVENT_ORDER, min_batches=3), emit))
+    state = space.feature_state(spark)
+    state.reset(payments.count())
+    catch_up(state.start_payments(read_in_order(payments, EVENT_ORDER, min_batches=3), emit))
     return read_log(spark, space.features, ", ".join(f"{n} {'double' if '_amt_' in n else 'bigint'}" for n in shown))
 
 
