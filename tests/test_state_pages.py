@@ -10,11 +10,13 @@ from txrisk.session import MIN_TASK_ROWS, records
 from txrisk.sources.logs import append_once
 from txrisk.streaming.requests import FeatureState
 from txrisk.streaming.runner import catch_up, read_stream
+from txrisk.streaming.state import _combined
 
 PAGED_QUERIES = [
     streams.warm_online_state,
     streams.stream_novelty,
     streams.stream_velocity,
+    streams.stream_state_retention,
 ]
 
 
@@ -71,3 +73,9 @@ def test_a_long_micro_batch_is_not_broadcast_however_small_its_files_are(spark,
     append_once(generated(spark, 1_000, 0, "id", "id % 200"), inbox, "0")
     catch_up(state.start_payments(read_stream(spark, inbox, SCHEMA), lambda new: plans.append(physical_plan(new.rows))))
     assert len(plans) == 1 and "Broadcast" not in plans[0]
+
+
+def test_a_task_sums_a_long_partition_piece_by_piece(spark):
+    rows = spark.range(0, 600_000, numPartitions=1).selectExpr("7L AS card1", "1L AS n")
+    sums = [row.n for row in _combined(rows, ["n"], "sum").collect()]
+    assert sum(sums) == 600_000 and max(sums) <= 160_000

@@ -13,6 +13,7 @@ from txrisk.queries import inputs
 from txrisk.schema import AMOUNT_FEATURES, EVENT_ORDER, NOVELTY_FEATURES, TABLE_SCHEMAS, VELOCITY_FEATURES
 from txrisk.sources.logs import append_once, read_log
 from txrisk.sources.scratch import scratch_folder
+from txrisk.sources.tables import read_table
 from txrisk.streaming import dashboards, series
 from txrisk.streaming.labels import LABEL_SCHEMA, OutcomeTable, start_label_intake
 from txrisk.streaming.requests import Arrivals
@@ -71,6 +72,7 @@ def stream_state_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state that the request feed leaves behind: lifetime totals, and the events of the last seven days."""
     space = _workspace(spark)
     state = space.feature_state(spark)
+    state.reset(read_table(spark, data_dir, "score_requests").count())
     catch_up(state.start_requests(inputs.request_feed(spark, data_dir), space.set_aside))
     return state.entities().drop("amt_sumsq", "devices", "emails")
 

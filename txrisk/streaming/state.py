@@ -37,7 +37,8 @@ _ENTITY = f"""n_seen bigint, amt_sum {AMOUNT_SUM}, last_dt bigint, n_recent bigi
     slice_starts array<bigint>, {_SLICE}"""
 _FRONT = f"card1 bigint, {_POSITION}"
 
-_BATCHES_PER_SUM = 64
+# Bounds what a Python worker holds, however long its partition is.
+_BATCHES_PER_SUM = 16
 _ROWS_PER_PACK = 10_000
 _DECIMAL_DIGITS = 40
 _ZERO = Decimal(0)
