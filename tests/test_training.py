@@ -14,6 +14,7 @@ from txrisk.models.baselines import with_logistic_score
 from txrisk.models.boosting import Booster, Budget, Candidate, stopping_curve
 from txrisk.models.growing import TreeSettings
 from txrisk.models.scoring import with_margin, with_raw_scores
+from txrisk.models.splits import histogram
 from txrisk.models.tuning import SEARCH_SPACE, best_of, compare_weightings, trial_settings
 from txrisk.plans.training import tune
 from txrisk.queries import inputs, training
@@ -85,6 +86,17 @@ def test_nodes_beyond_a_tasks_budget_get_the_same_splits_from_merged_histograms(
     pd.testing.assert_frame_equal(merged.nodes.to_pandas(), expected.nodes.to_pandas(), rtol=1e-9)
 
 
+@pytest.mark.parametrize("share", [0.0, 0.01, 0.8])
+def test_a_histogram_sums_its_members_payment_by_payment(share):
+    draw = np.random.default_rng(4)
+    bins, pulls = draw.integers(0, 9, (7_000, 5), np.uint8), draw.normal(size=7_000) + 1j * draw.random(7_000)
+    members, expected = np.flatnonzero(draw.random(7_000) < share), np.zeros((3, 5, 9))
+    for member in members:
+        for feature, place in enumerate(bins[member]):
+            expected[:, feature, place] += pulls[member].real, pulls[member].imag, 1
+    assert np.array_equal(histogram(bins, pulls, members, 9), expected)
+
+
 def test_the_levels_of_small_nodes_take_no_passes_of_their_own(spark, train):
     booster, context, jobs = Booster(train, NAMES), spark.sparkContext, []
     for leaves in (2, 64):
