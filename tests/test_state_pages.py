@@ -14,6 +14,7 @@ from txrisk.streaming.state import _combined
 
 PAGED_QUERIES = [
     streams.warm_online_state,
+    streams.stream_model_reloads,
     streams.stream_novelty,
     streams.stream_velocity,
     streams.stream_state_retention,
