@@ -15,6 +15,7 @@ from txrisk.streaming.state import _combined
 PAGED_QUERIES = [
     streams.warm_online_state,
     streams.stream_model_reloads,
+    streams.stream_score_requests,
     streams.stream_novelty,
     streams.stream_velocity,
     streams.stream_state_retention,
