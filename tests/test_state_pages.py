@@ -18,6 +18,7 @@ PAGED_QUERIES = [
     streams.stream_score_requests,
     streams.stream_novelty,
     streams.stream_velocity,
+    streams.stream_model_refresh,
     streams.stream_state_retention,
 ]
 
