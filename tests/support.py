@@ -108,6 +108,12 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def executed_broadcasts(rows: DataFrame) -> int:
+    """How many tables Spark's driver collects and broadcasts to compute ``rows``; a reused one counts once."""
+    rows.collect()
+    return physical_plan(rows).partition("== Initial Plan ==")[0].count("- BroadcastExchange")
+
+
 def roc_auc(scored: pd.DataFrame) -> float:
     """The share of (fraud, legitimate) pairs in which the fraud scores higher; ties count half."""
     frauds, others = (scored.score[scored.is_fraud == label].to_numpy() for label in (1, 0))

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tests.payments import SCHEMA, make_payments
-from tests.support import assert_fields, data_dir, keyed
+from tests.support import assert_fields, data_dir, executed_broadcasts, keyed
 from txrisk.functions.payment import category_key
 from txrisk.models.dataset import encode_for_training
 from txrisk.operators.encoding import CategoryCounts, source_column
@@ -41,6 +41,11 @@ def test_only_codes_within_the_budget_are_broadcast(spark, as_if_large):
     assert set(encoders.oversized) == {"card1", "device_info"}
 
 
+def test_all_columns_share_one_broadcast_whichever_codes_they_read(spark):
+    payments = records(spark, make_payments(300), SCHEMA)
+    assert executed_broadcasts(CategoryCounts(payments, FEATURES).encoders().apply(payments, FEATURES, ())) == 1
+
+
 def test_out_of_fold_codes_use_only_the_other_folds(spark):
     folder = data_dir("sf0.001")
     values = inputs.payments(spark, folder).select("transaction_id", *TARGET_COLUMNS).toPandas().fillna("missing")
