@@ -13,6 +13,7 @@ from txrisk.models.boosting import stopping_curve
 from txrisk.models.bundle import Model
 from txrisk.models.registry import Registry, model_roles
 from txrisk.models.scoring import mean_absolute_shapley, with_contributions, with_margin, with_reasons
+from txrisk.models.trees import Node, add_shapley_values
 from txrisk.operators.features import feature_table
 from txrisk.queries import inputs, stored_models
 from txrisk.session import records, small_frame
@@ -96,6 +97,19 @@ def test_shapley_values_equal_the_sum_over_all_coalitions(spark, case):
     assert dict(mean_absolute_shapley(vectors(spark, rows), forest).collect()) == pytest.approx(expected, abs=1e-12)
 
 
+def test_many_rows_share_the_integrals_of_a_leaf_and_get_the_values_of_single_rows(case, monkeypatch):
+    _, rows, forest = case
+    matrix, widths, exp = np.tile(np.array(rows, np.float32).T, 20), [], np.exp
+    together, singly = np.zeros(matrix.shape), np.zeros((len(NAMES), len(rows)))
+    monkeypatch.setattr(np, "exp", lambda exponents: widths.append(exponents.shape[1]) or exp(exponents))
+    for nodes in forest.trees:
+        tree = list(map(Node._make, nodes))
+        add_shapley_values(tree, matrix, together)
+        for row in range(len(rows)):
+            add_shapley_values(tree, matrix[:, row : row + 1], singly[:, row : row + 1])
+    assert together == pytest.approx(np.tile(singly, 20), abs=1e-12) and 1 < max(widths) <= 2 ** len(NAMES)
+
+
 def test_a_threshold_between_two_floats_splits_them(spark):
     above = np.float32(0.1)
     forest = forest_of(spark, [split("a", 0.1, leaf(-1.0), leaf(1.0))], ["a"])
