@@ -4,10 +4,10 @@ import pytest
 
 from tests.forests import forest_of, leaf, split, tiny_model
 from tests.payments import SCHEMA, make_payments
-from tests.support import executed_broadcasts
+from tests.support import executed_broadcasts, keyed, settings
 from txrisk.operators.encoding import CategoryCounts
 from txrisk.plans.evaluation import describe_models
-from txrisk.session import records
+from txrisk.session import BROADCAST_BYTES, MIN_TASK_ROWS, records
 
 FEATURES = ("card1_freq", "addr1_freq", "card1_te", "device_info_te")
 
@@ -22,3 +22,12 @@ def test_describing_models_takes_one_broadcast_for_each(spark, payments):
     fitted = (CategoryCounts(payments, FEATURES, smoothing).encoders() for smoothing in (1, 100))
     models = [tiny_model(spark, version=str(no), forest=forest, encoders=codes) for no, codes in enumerate(fitted)]
     assert executed_broadcasts(describe_models(payments, models)) == 2
+
+
+@pytest.mark.parametrize("task_rows, hot_key_tables", [(1_000, 0), (10, 1)])
+def test_codes_beyond_the_budget_stay_off_the_driver(spark, payments, task_rows, hot_key_tables):
+    counts, names = CategoryCounts(payments, FEATURES), ["card1_freq", "card1_te"]
+    expected = keyed(counts.encoders().apply(payments, names, ["transaction_id"]))
+    with settings(spark, {BROADCAST_BYTES: 1, MIN_TASK_ROWS: task_rows}):
+        coded = counts.encoders().apply(payments, names, ["transaction_id"])
+        assert executed_broadcasts(coded) == hot_key_tables and keyed(coded) == expected

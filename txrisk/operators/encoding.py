@@ -74,7 +74,7 @@ class Encoders:
             renamed = (f"lookup_key AS _key_{column}", f"codes AS _codes_{column}")
             if column in self.oversized:
                 codes = self._codes.where(f"source = '{column}'").selectExpr(*renamed)
-                coded = salted_lookup(coded, codes, f"_key_{column}", "transaction_id", alike=keyed)
+                coded = salted_lookup(coded, codes, f"_key_{column}", "transaction_id", keyed, self._sizes[column])
             else:
                 coded = coded.join(shared.selectExpr(*renamed), f"_key_{column}", "left")
         return coded.selectExpr(*keep, *map(_picked_code, features))
@@ -95,13 +95,17 @@ class Encoders:
             .agg(F.expr(f"array({both}) AS codes"))
         )
 
+    @cached_property
+    def _sizes(self) -> dict[str, int]:
+        """The bytes that each column's codes take in memory."""
+        size = F.expr(f"sum(octet_length(category_key) + {_ENTRY_OVERHEAD_BYTES})")
+        return dict(self.table.groupBy(F.expr(_SOURCE)).agg(size).collect())
+
     @cached_property
     def oversized(self) -> list[str]:
         """The columns left over once the smallest ones have used up the broadcast budget."""
-        size = F.expr(f"sum(octet_length(category_key) + {_ENTRY_OVERHEAD_BYTES})")
-        sizes = dict(self.table.groupBy(F.expr(_SOURCE)).agg(size).collect())
-        smallest_first = sorted(sizes, key=sizes.get)
-        used = accumulate(map(sizes.get, smallest_first))
+        smallest_first = sorted(self._sizes, key=self._sizes.get)
+        used = accumulate(map(self._sizes.get, smallest_first))
         budget = broadcast_bytes(self.table.sparkSession)
         return [column for column, total in zip(smallest_first, used) if total > budget]
 

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.session import broadcast_bytes, min_task_rows, slice_limit, small_frame
+from txrisk.session import broadcast_bytes, min_task_rows, shuffle_join, slice_limit, small_frame
 
 _KEY_BYTES = 64
 
@@ -51,15 +51,17 @@ def _hot_among_unique(rows: DataFrame, key: str, unique: Sequence[str], hot_abov
 
 
 def salted_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, row_id: str, alike: DataFrame | None = None
+    rows: DataFrame, lookup: DataFrame, key: str, row_id: str, alike: DataFrame | None = None, size: int | None = None
 ) -> DataFrame:
     """Left-join a table with one row per ``key``, spreading each hot key's rows by ``row_id``.
 
-    ``alike`` may name a table with the same keys as ``rows`` that is cheaper to count.
+    ``alike`` may name a table with the same keys as ``rows`` that is cheaper to count. The ``lookup`` is never
+    broadcast: it is hashed partition by partition if its ``size`` in memory allows that, and otherwise sorted.
     """
     hot = count_keys(rows if alike is None else alike, key).hot
+    strategy = "merge" if size is None else shuffle_join(rows.sparkSession, size)
     if not hot:
-        return rows.join(lookup, key, "left")
+        return rows.join(lookup.hint(strategy), key, "left")
     salts = F.broadcast(small_frame(rows.sparkSession, hot.items(), f"{key} {dict(rows.dtypes)[key]}, _salts int"))
     salted = rows.join(salts, key, "left").selectExpr(
         "* EXCEPT (_salts)", f"int(pmod(xxhash64({row_id}), coalesce(_salts, 1))) AS _salt"
@@ -67,7 +69,7 @@ def salted_lookup(
     copies = lookup.join(salts, key, "left").selectExpr(
         "* EXCEPT (_salts)", "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
     )
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+    return salted.join(copies.hint(strategy), [key, "_salt"], "left").drop("_salt")
 
 
 def prune(rows: DataFrame, keys: DataFrame) -> DataFrame:
