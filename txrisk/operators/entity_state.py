@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.operators.history import AMOUNT_SUM, SQUARE_SUM, as_events
-from txrisk.operators.hot_keys import salted_lookup
+from txrisk.operators.hot_keys import count_keys, salted_lookup
 from txrisk.operators.ordered import running_totals
 from txrisk.schema import RETENTION_SECONDS
+from txrisk.session import task_count
 
 SEED_SCHEMA = f"""entity_key string, card1 bigint, device string, email string, transaction_dt bigint, n bigint,
     amt {AMOUNT_SUM}, amt_sq {SQUARE_SUM}, transaction_id bigint"""
@@ -16,35 +17,52 @@ _POSITION = "struct(transaction_dt, transaction_id)"
 
 def entity_cells(payments: DataFrame) -> DataFrame:
     """Each payment once for its card and once for its pseudo-user, which alone keeps devices and email domains."""
-    both = as_events(payments).selectExpr("*", "explode(array_compact(array(string(card1), uid))) AS entity_key")
+    return _cells(as_events(payments))
+
+
+def _cells(events: DataFrame) -> DataFrame:
+    both = events.selectExpr("*", "explode(array_compact(array(string(card1), uid))) AS entity_key")
     used = (f"IF(entity_key = uid, {kind}, NULL) AS {kind}" for kind in ("device", "email"))
     return both.selectExpr("entity_key", "card1", *used, "transaction_dt", "n", "amt", "amt_sq")
 
 
-def _retained(cells: DataFrame) -> DataFrame:
-    """Sum cells by second within a week of their entity's latest. Older ones stay apart only by device and email."""
-
-    def summed(rows: DataFrame, apart: str) -> DataFrame:
-        return (
-            rows.groupBy("entity_key", "card1", "device", "email", F.expr(apart).alias("_apart"))
-            .agg(
-                *(F.expr("max(transaction_dt) AS transaction_dt"), F.expr("sum(n) AS n")),
-                F.expr(f"CAST(sum(amt) AS {AMOUNT_SUM}) AS amt"),
-                F.expr(f"CAST(sum(amt_sq) AS {SQUARE_SUM}) AS amt_sq"),
-            )
-            .drop("_apart")
+def _summed(cells: DataFrame, apart: str) -> DataFrame:
+    return (
+        cells.groupBy("entity_key", "card1", "device", "email", F.expr(apart).alias("_apart"))
+        .agg(
+            *(F.expr("max(transaction_dt) AS transaction_dt"), F.expr("sum(n) AS n")),
+            F.expr(f"CAST(sum(amt) AS {AMOUNT_SUM}) AS amt"),
+            F.expr(f"CAST(sum(amt_sq) AS {SQUARE_SUM}) AS amt_sq"),
         )
+        .drop("_apart")
+    )
+
 
+def _retained(payments: DataFrame) -> DataFrame:
+    """Sum cells by second within a week of their entity's latest. Older ones stay apart only by device and email.
+
+    The payments of ordinary cards take one shuffle, which serves their pseudo-users and the sums too. The cells of
+    cards too large for one task stay spread, and look their entity's latest second up.
+    """
+    census, events = count_keys(payments, "card1"), as_events(payments)
+    is_hot = F.coalesce(F.col("card1").isin(list(census.hot)), F.lit(None in census.hot))
+    recent = f"IF(transaction_dt >= last_dt - {RETENTION_SECONDS}, transaction_dt, NULL)"
+    ordinary = _cells(events.where(~is_hot).repartition(task_count(payments.sparkSession, census.rows), "card1"))
+    last_dt = F.expr("max(transaction_dt) OVER (PARTITION BY card1, entity_key)")
+    retained = _summed(ordinary.withColumn("last_dt", last_dt), recent)
+    if not census.hot:
+        return retained
+    cells = _cells(events.where(is_hot))
     latest = cells.groupBy("entity_key").agg(F.expr("max(transaction_dt) AS last_dt"))
-    dated = salted_lookup(summed(cells, "transaction_dt"), latest, "entity_key", "transaction_dt, device", alike=cells)
-    return summed(dated, f"IF(transaction_dt >= last_dt - {RETENTION_SECONDS}, transaction_dt, NULL)")
+    dated = salted_lookup(_summed(cells, "transaction_dt"), latest, "entity_key", "transaction_dt, device", alike=cells)
+    return retained.unionByName(_summed(dated, recent))
 
 
 def seed_rows(payments: DataFrame) -> DataFrame:
     """What the streams need of a history: its retained cells and, without ``entity_key``, each card's last position."""
     latest = payments.groupBy("card1").agg(F.expr(f"max({_POSITION}) AS position")).select("card1", "position.*")
     fronts = latest.selectExpr(*(f"bigint({name}) AS {name}" for name in latest.columns))
-    return _retained(entity_cells(payments)).unionByName(fronts, allowMissingColumns=True)
+    return _retained(payments).unionByName(fronts, allowMissingColumns=True)
 
 
 def mark_late(requests: DataFrame, past: DataFrame) -> DataFrame:
