@@ -4,9 +4,10 @@ import pytest
 
 from tests.forests import forest_of, leaf, split, tiny_model
 from tests.payments import SCHEMA, make_payments
-from tests.support import executed_broadcasts, keyed, settings
-from txrisk.operators.encoding import CategoryCounts
+from tests.support import assert_same_table, executed_broadcasts, keyed, settings
+from txrisk.operators.encoding import CategoryCounts, Encoders
 from txrisk.plans.evaluation import describe_models
+from txrisk.schema import TABLE_SCHEMAS
 from txrisk.session import BROADCAST_BYTES, MIN_TASK_ROWS, records
 
 FEATURES = ("card1_freq", "addr1_freq", "card1_te", "device_info_te")
@@ -24,6 +25,22 @@ def test_describing_models_takes_one_broadcast_for_each(spark, payments):
     assert executed_broadcasts(describe_models(payments, models)) == 2
 
 
+def test_models_that_are_described_together_share_one_broadcast_budget(spark, payments):
+    forest = forest_of(spark, [split("device_info_te", 0.2, leaf(-1.0), leaf(1.0))], ["device_info_te"])
+
+    def described(count: int):
+        entries = ({"feature": "device_info_te", "category_key": "x" * 920, "encoded": no / 4} for no in range(count))
+        tables = (records(spark, [entry], TABLE_SCHEMAS["model_encoders"]) for entry in entries)
+        fitted = (tiny_model(spark, forest=forest, encoders=Encoders(table, no / 4)) for no, table in enumerate(tables))
+        return describe_models(payments, list(fitted))
+
+    expected = described(3).toArrow()
+    with settings(spark, {BROADCAST_BYTES: 2_500}):
+        assert executed_broadcasts(described(2)) == 2
+        assert executed_broadcasts(three := described(3)) == 0
+        assert_same_table(three.toArrow(), expected)
+
+
 @pytest.mark.parametrize("task_rows, hot_key_tables", [(1_000, 0), (10, 1)])
 def test_codes_beyond_the_budget_stay_off_the_driver(spark, payments, task_rows, hot_key_tables):
     counts, names = CategoryCounts(payments, FEATURES), ["card1_freq", "card1_te"]
