@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from txrisk.functions.sql import is_close
 from txrisk.operators.ordered import ladder_quantiles, value_ladder
 from txrisk.operators.predictions import latest_predictions
+from txrisk.session import min_task_rows, shuffle_join
+
+# The size in memory of a prediction's logged values.
+_LOGGED_ROW_BYTES = 320
 
 
 def logged_values(log: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -18,6 +22,17 @@ def logged_values(log: DataFrame, columns: Sequence[str]) -> DataFrame:
     return latest_predictions(log, columns).selectExpr("transaction_id", f"struct({', '.join(columns)}) AS logged")
 
 
+def with_logged_values(features: DataFrame, log: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows of ``features`` that were logged, with their :func:`logged_values`.
+
+    The log grows with the traffic, so Spark may broadcast it only while its counted rows are few.
+    """
+    spark, count, logged = log.sparkSession, log.count(), logged_values(log, columns)
+    if count > min_task_rows(spark):
+        logged = logged.hint(shuffle_join(spark, count * _LOGGED_ROW_BYTES))
+    return features.join(logged, "transaction_id")
+
+
 def feature_mismatches(
     pairs: DataFrame, vector_names: Sequence[str], compared: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from txrisk.operators.predictions import (
     with_logged_columns,
 )
 from txrisk.operators.retraining import RetrainRules
-from txrisk.operators.serving_skew import feature_mismatches, logged_values, score_agreement
+from txrisk.operators.serving_skew import feature_mismatches, logged_values, score_agreement, with_logged_values
 from txrisk.plans.retraining import retraining_under_way
 from txrisk.schema import LOGGED_FEATURES
 from txrisk.session import small_frame
@@ -128,9 +128,7 @@ def consider_retraining(
 def check_serving_skew(features: DataFrame, predictions: DataFrame, model: Model, report_path: str) -> dict:
     """Recompute the logged transactions that the feature table has, and report how the log differs."""
     compared = [name for name in model.feature_names if name in predictions.columns]
-    columns = ["score", "decision", *compared]
-    logged = logged_values(predictions, columns)
-    vectors = model.vectors(features.join(logged, "transaction_id"), ["logged"])
+    vectors = model.vectors(with_logged_values(features, predictions, ["score", "decision", *compared]), ["logged"])
     pairs = materialize(model.score_vectors(vectors, ["logged", "features"]))
 
     mismatches = feature_mismatches(pairs, model.feature_names, compared)
