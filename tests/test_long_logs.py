@@ -4,6 +4,7 @@ import pytest
 
 from tests.forests import tiny_model
 from tests.support import at, physical_plan, settings
+from txrisk.models.registry import Registry
 from txrisk.plans import monitoring
 from txrisk.schema import TABLE_SCHEMAS
 from txrisk.session import MIN_TASK_ROWS, records
@@ -38,3 +39,12 @@ def test_the_skew_report_joins_a_long_log_by_shuffle(spark, features, log, tmp_p
         monkeypatch.setattr("txrisk.models.bundle.feature_vectors", stop_with_plan)
         with pytest.raises(InterruptedError, match=r"ShuffledHashJoin \[transaction_id"):
             report()
+
+
+def test_mismatches_by_version_join_a_long_log_by_shuffle(spark, features, log, tmp_path, monkeypatch):
+    registry = Registry(spark, str(tmp_path))
+    registry.register(tiny_model(spark))
+    monkeypatch.setattr(monitoring, "feature_vectors", stop_with_plan)
+    with settings(spark, {MIN_TASK_ROWS: 49}), pytest.raises(InterruptedError) as stopped:
+        monitoring.mismatches_by_version(features, log, registry)
+    assert stopped.match(r"ShuffledHashJoin \[transaction_id") and str(stopped.value).count("BroadcastExchange") == 1

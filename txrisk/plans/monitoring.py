@@ -20,7 +20,7 @@ from txrisk.operators.predictions import (
     with_logged_columns,
 )
 from txrisk.operators.retraining import RetrainRules
-from txrisk.operators.serving_skew import feature_mismatches, logged_values, score_agreement, with_logged_values
+from txrisk.operators.serving_skew import feature_mismatches, score_agreement, with_logged_values
 from txrisk.plans.retraining import retraining_under_way
 from txrisk.schema import LOGGED_FEATURES
 from txrisk.session import small_frame
@@ -151,10 +151,10 @@ def mismatches_by_version(features: DataFrame, predictions: DataFrame, registry:
 
     Each prediction is recomputed with the encoders of its own version, all versions in one pass.
     """
-    logged = logged_values(predictions, ["model_version", *LOGGED_FEATURES]).selectExpr("*", "logged.model_version")
+    logged = with_logged_values(features, predictions, ["model_version", *LOGGED_FEATURES])
     # One row per training run.
     priors = registry.table("model_versions").select("model_version", "target_prior")
-    rows = features.join(logged.join(F.broadcast(priors), "model_version"), "transaction_id")
+    rows = logged.selectExpr("*", "logged.model_version").join(F.broadcast(priors), "model_version")
     encoders = Encoders(registry.encoder_entries(), "target_prior", scope=("model_version",))
     pairs = feature_vectors(rows, LOGGED_FEATURES, encoders, ["model_version", "logged"])
     return feature_mismatches(pairs, LOGGED_FEATURES, LOGGED_FEATURES, ["model_version"])
