@@ -21,6 +21,7 @@ from operator import attrgetter, itemgetter
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import MapState, StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import ArrayType
 
@@ -36,6 +37,7 @@ _ENTITY = f"""n_seen bigint, amt_sum {AMOUNT_SUM}, last_dt bigint, n_recent bigi
     oldest_recent_dt bigint, amt_sumsq {SQUARE_SUM}, devices array<string>, emails array<string>,
     slice_starts array<bigint>, {_SLICE}"""
 _FRONT = f"card1 bigint, {_POSITION}"
+_SUMS = ("n", "amt", "amt_sq")
 
 # Bounds what a Python worker holds, however long its partition is.
 _BATCHES_PER_SUM = 16
@@ -244,6 +246,10 @@ class _EntityPages(_Pages):
         return _Entity(stored, self._slices, (member,)).advance(member, rows)
 
 
+def _page(member: str, pages: int) -> str:
+    return f"pmod(xxhash64({member}), {pages})"
+
+
 def _packs(table: pa.Table) -> Iterator[pa.RecordBatch]:
     """The rows of each ``page``, which is the table's first column, as a few pickled lists."""
     for batch in table.sort_by("page").to_batches(_ROWS_PER_PACK):
@@ -260,7 +266,7 @@ def _combined(rows: DataFrame, values: Sequence[str], function: str, pages: int
     With ``pages``, the results are packed by the page of their first column.
     """
     if pages:
-        rows = rows.selectExpr(f"pmod(xxhash64({rows.columns[0]}), {pages}) AS page", "*")
+        rows = rows.selectExpr(f"{_page(rows.columns[0], pages)} AS page", "*")
     names = rows.columns
     keys = [name for name in names if name not in values]
 
@@ -304,11 +310,20 @@ def earlier_positions(requests: DataFrame, pages: int = 0) -> DataFrame:
     return fronts.groupBy("card1").transformWithState(_CardFront(), _FRONT, "append", "none")
 
 
+def partly_summed(cells: DataFrame) -> DataFrame:
+    """``cells`` with those of one entity and second added up within each task. Seeds are such sums already."""
+    return _combined(cells, _SUMS, "sum")
+
+
 def earlier_events(cells: DataFrame, pages: int = 0) -> DataFrame:
-    """For each entity in a micro-batch of ``cells``, events that sum up what earlier batches knew of it."""
-    sums = ("n", "amt", "amt_sq")
-    spread = _combined(cells, sums, "sum").repartition("entity_key", "transaction_dt")
-    by_second = _combined(spread, sums, "sum", pages)
+    """For each entity in a micro-batch of partly summed ``cells``, events that sum up what earlier batches knew of it.
+
+    Seeds are dealt by page, so that a page gets them in a few packs however large the state is.
+    """
+    place = "xxhash64(entity_key, transaction_dt)"
+    if pages:
+        place = f"IF(is_seed, {_page('entity_key', pages)}, {place})"
+    by_second = _combined(cells.repartition(F.expr(place)), _SUMS, "sum", pages)
     if pages:
         return _answers(by_second, _EntityPages(cells.columns), EVENT_SCHEMA)
     return by_second.groupBy("entity_key").transformWithState(_EntityHistory(), EVENT_SCHEMA, "append", "none")
